@@ -56,7 +56,7 @@ def tally(value: Column | str, times: Column | None = None) -> Column:
 
 def total(column: str, digits: int | None = None) -> Column:
     """The sum that the tally in `column` stands for, rounded half away from zero; null without values."""
-    return _quotient(column, f"IF(`{column}`.count = 0, NULL, 1)", digits)
+    return _quotient(column, f"IF(`{column}`.count != 0, 1, NULL)", digits)
 
 
 def total_or_zero(column: str, digits: int | None = None) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions import clock
 from farelake.schemas import ORIGIN
 from farelake.session import side_by_side
-from farelake.sources.scratch import checkpoint_and_measure
+from farelake.sources.scratch import checkpoint
 from farelake.sources.storage import join
 
 _HOURS = range(24)
@@ -32,13 +32,13 @@ def cluster_zones(profiles: DataFrame, path: str, clusters: int = 4, starts: int
 
     K-means runs until no zone changes sides. Where it ends depends on where it starts, so the best of several is kept.
     """
-    points, found = checkpoint_and_measure(profiles.sortWithinPartitions(ORIGIN), zones=F.count("*"))
-    points = points.withColumn("features", array_to_vector(F.col("profile")))
+    points = checkpoint(profiles.sortWithinPartitions(ORIGIN)).withColumn("features", array_to_vector(F.col("profile")))
+    clusters = min(clusters, points.select("profile").distinct().count())
 
     def fit(seed: int):
         return KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
 
-    if found["zones"]:
+    if clusters > 1:
         models = side_by_side(profiles.sparkSession, fit, range(starts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -28,15 +28,19 @@ _ADMISSION = struct(
 )
 
 
-def to_silver(trips: DataFrame) -> DataFrame:
-    """Conform and enrich trips, typed or all text. This is a projection: one row out for each row in."""
-    derived = {
+def derived_columns() -> dict[str, Column]:
+    """What silver computes from a trip's delivered columns."""
+    return {
         "vendor_id": F.col(VENDOR),
         "pickup_date": clock.pickup_date(),
         "pickup_hour": clock.pickup_hour(),
         "trip_duration_minutes": clock.trip_minutes(),
     }
-    return conform(trips, SILVER_TRIPS, derived)
+
+
+def to_silver(trips: DataFrame) -> DataFrame:
+    """Conform and enrich trips, typed or all text. This is a projection: one row out for each row in."""
+    return conform(trips, SILVER_TRIPS, derived_columns())
 
 
 def transform_month(lake: Lake, year: int, month: int | str, mode: str = OVERWRITE) -> int:
@@ -59,8 +63,10 @@ def load_silver(lake: Lake, trips: DataFrame) -> int:
 
 def read_silver(lake: Lake, periods: Sequence[Period], required: Sequence[str], reader: str) -> DataFrame:
     """The yellow trips of stored periods, for a `reader` that cannot work without the `required` columns."""
-    require_columns(lake.silver.stored_columns(periods), required, reader)
-    return lake.silver.read_periods(periods).where(F.col("service_type") == YELLOW.name)
+    stored = lake.silver.stored_columns(periods)
+    require_columns(stored, required, reader)
+    trips = lake.silver.read_periods(periods)
+    return trips.where(F.col("service_type") == YELLOW.name) if "service_type" in stored else trips
 
 
 def admit_sources(spark: SparkSession, sources: Mapping[str, DataFrame], folder: str) -> DataFrame:

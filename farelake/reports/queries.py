@@ -1,13 +1,14 @@
 """The reports, run on a folder of consolidated tables. Layers and exports go below `root`, by default scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.functions import clock
 from farelake.lake import Lake
 from farelake.operators.shares import total_by_join
 from farelake.periods import DEFAULT_MONTHS, DEFAULT_YEAR, Months, periods_of
 from farelake.plans import gold
-from farelake.plans.silver import to_silver
+from farelake.plans.silver import derived_columns, to_silver
 from farelake.quality.report import report_run
 from farelake.reports import answers, insights
 from farelake.reports.statements import run_sql
@@ -99,4 +100,5 @@ def avg_duration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.trip_facts(to_silver(read_traced(spark, data_dir)))
+    as_in_gold = derived_columns() | {"payment_type": F.col("payment_type").try_cast("int")}
+    return insights.trip_facts(read_trips(spark, data_dir).withColumns(as_in_gold))
