@@ -1,4 +1,7 @@
-"""Cheap estimates with a known error, from summaries of bounded size that tasks build and Spark merges."""
+"""Cheap estimates with a known error, from summaries of bounded size that tasks build and Spark merges.
+
+A sketch aggregate interprets its arguments row by row, so they are computed in a `select` of their own, which compiles.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +13,7 @@ from farelake.functions.months import month_label
 from farelake.functions.routes import has_route
 from farelake.periods import PERIOD
 from farelake.schemas import DESTINATION, ORIGIN, PICKUP, ROUTE
+from farelake.sources.parquet import replace_folder
 from farelake.sources.storage import join
 
 
@@ -23,12 +27,13 @@ def approximate_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 9
     fractions = [percent / 100 for percent in percents]
     summaries = [
         F.struct(
-            F.count(measure).alias("value_count"), F.percentile_approx(measure, fractions, accuracy).alias("estimates")
+            F.count(name).alias("value_count"), F.percentile_approx(name, fractions, accuracy).alias("estimates")
         ).alias(name)
-        for name, measure in measures.items()
+        for name in measures
     ]
     return (
-        trips.groupBy(*PERIOD)
+        trips.select(*PERIOD, *[measure.alias(name) for name, measure in measures.items()])
+        .groupBy(*PERIOD)
         .agg(*summaries)
         .unpivot(list(PERIOD), list(measures), "measure_name", "summary")
         .select("*", F.posexplode("summary.estimates").alias("level", "estimate"))
@@ -49,12 +54,11 @@ def store_route_sketches(trips: DataFrame, folder: str, precision: int = 14) ->
     """
     days = (
         trips.where(has_route() & F.col(PICKUP).isNotNull())
-        .groupBy(clock.pickup_date().alias("pickup_date"))
-        .agg(F.count("*").alias("total_trips"), F.hll_sketch_agg(F.xxhash64(*ROUTE), precision).alias("routes"))
+        .select(clock.pickup_date().alias("pickup_date"), F.xxhash64(*ROUTE).alias("route"))
+        .groupBy("pickup_date")
+        .agg(F.count("*").alias("total_trips"), F.hll_sketch_agg("route", precision).alias("routes"))
     )
-    path = join(folder, "daily_route_sketches")
-    days.write.mode("overwrite").parquet(path)
-    return trips.sparkSession.read.schema(days.schema).parquet(path)
+    return replace_folder(days, join(folder, "daily_route_sketches"))
 
 
 def distinct_routes(sketches: DataFrame) -> DataFrame:
@@ -78,10 +82,11 @@ def frequent_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
     two shares, and m is chosen so that no miscount can carry a route across it.
     """
     route = F.concat_ws(">", *[F.col(zone).cast("string") for zone in ROUTE])
-    leaders = F.call_function("approx_top_k", route, F.lit(2 * one_in), F.lit(16 * one_in))
+    leaders = F.call_function("approx_top_k", F.col("route"), F.lit(2 * one_in), F.lit(16 * one_in))
     zones = F.split("item", ">")
     return (
         trips.where(has_route())
+        .select(*PERIOD, route.alias("route"))
         .groupBy(*PERIOD)
         .agg(F.count("*").alias("period_trips"), leaders.alias("leaders"))
         .select(*PERIOD, "period_trips", F.inline("leaders"))

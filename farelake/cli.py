@@ -22,7 +22,7 @@ from farelake.reports.answers import export_answers
 from farelake.reports.insights import run_insights
 from farelake.reports.statements import STATEMENTS, run_sql
 from farelake.schemas import YELLOW
-from farelake.session import start_session
+from farelake.session import start_session, tuned
 from farelake.sources.exports import Report
 from farelake.sources.stored import OVERWRITE, WRITE_MODES
 from farelake.streaming.ingestion import follow_landing
@@ -39,8 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = start_session(f"farelake {options.command}")
+    lake = Lake(spark, options.root, **{name: getattr(options, name) for name in _LAYER_PATHS})
     try:
-        options.job(Lake(spark, options.root, **{name: getattr(options, name) for name in _LAYER_PATHS}), options)
+        with tuned(spark):
+            options.job(lake, options)
     except (StageError, FileNotFoundError, ValueError, PySparkException) as error:
         log.error("%s", error)
         return 1

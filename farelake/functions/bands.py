@@ -1,5 +1,6 @@
 """Sorting a measure into labelled bands."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -26,10 +27,7 @@ class Bands:
 
     def index(self, measure: str) -> Column:
         """The number of a value's band. Group by this and name the groups afterwards: integers hash faster."""
-        band = F.when(F.col(measure).isNull(), len(self.labels))
-        for number, bound in enumerate(self.bounds):
-            band = band.when(F.col(measure) < bound, number)
-        return band.otherwise(len(self.bounds))
+        return F.expr(self._case(measure, range(len(self))))
 
     def label(self, index: Column | str) -> Column:
         """The label of a band number."""
@@ -37,8 +35,12 @@ class Bands:
 
     def label_sql(self, measure: str) -> str:
         """The label of a value's band, as SQL text."""
-        below = " ".join(f"WHEN {measure} < {bound} THEN {label!r}" for bound, label in zip(self.bounds, self.labels))
-        return f"CASE WHEN {measure} IS NULL THEN {self.null_label!r} {below} ELSE {self.labels[-1]!r} END"
+        return self._case(measure, [*self.labels, self.null_label])
+
+    def _case(self, measure: str, outcomes: Sequence[int | str]) -> str:
+        *bounded, highest, missing = outcomes
+        below = " ".join(f"WHEN {measure} < {bound} THEN {outcome!r}" for bound, outcome in zip(self.bounds, bounded))
+        return f"CASE WHEN {measure} IS NULL THEN {missing!r} {below} ELSE {highest!r} END"
 
 
 # Trip distance in miles. The labels sort in band order.

@@ -11,6 +11,8 @@ from farelake.schemas import DROPOFF, PICKUP
 
 MINUTES_PER_DAY = 24 * 60
 
+_DAYS_BEFORE_1970 = 1970 * 366
+
 
 def wall_clock(text: str) -> Column:
     """A literal wall-clock time."""
@@ -24,11 +26,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_second(time: str) -> Column:
     """The second that a time falls in, counted from 1970."""
-    epoch = wall_clock("1970-01-01")
-    # unix_timestamp is fast, but before 1970 it cuts fractions towards the later second.
-    return F.when(F.col(time) < epoch, F.floor(seconds_between(epoch, F.col(time))).cast("bigint")).otherwise(
-        F.unix_timestamp(time)
-    )
+    # unix_timestamp is fast, but before 1970 it cuts fractions towards the later second. So those times are first
+    # moved past 1970, by whole days.
+    shifted = f"unix_timestamp(`{time}` + INTERVAL {_DAYS_BEFORE_1970} DAYS) - {_DAYS_BEFORE_1970 * 86400}"
+    return F.expr(f"IF(`{time}` < TIMESTAMP_NTZ '1970-01-01', {shifted}, unix_timestamp(`{time}`))")
 
 
 def epoch_minute(time: str) -> Column:

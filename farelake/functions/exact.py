@@ -25,21 +25,20 @@ _LARGEST_EXACT = 1e13
 _REST_PER_UNIT = 10**12
 
 
-def split(value: Column | str, times: Column | None = None) -> Column:
-    """The tally of one value, or of `times` copies of it. A null counts for nothing."""
-    value = F.col(value) if isinstance(value, str) else value
-    in_range = F.abs(value) < _LARGEST_EXACT
-    cents = F.rint(value * 100)
-    nearest = cents / 100
-    below_cent = value.try_cast("decimal(32,18)") - nearest.try_cast("decimal(16,2)")
-    parts = (
-        value.isNotNull().cast("bigint"),
-        F.when(in_range, cents).cast("bigint"),
-        F.when(~in_range, value * float(_REST_PER_UNIT))
-        .when(nearest != value, (below_cent * _REST_PER_UNIT).cast("double"))
-        .otherwise(0.0),
+def split(value: str, times: str = "1") -> Column:
+    """The tally of one value, or of `times` copies of it. Both are SQL expressions. A null counts for nothing."""
+    value = f"CAST({value} AS DOUBLE)"
+    in_range, cents = f"ABS({value}) < {_LARGEST_EXACT}D", f"RINT({value} * 100)"
+    below_cent = f"TRY_CAST({value} AS DECIMAL(32,18)) - TRY_CAST({cents} / 100 AS DECIMAL(16,2))"
+    return F.expr(
+        f"""STRUCT(
+            ({times}) * IF({value} IS NULL, 0L, 1L) AS count,
+            ({times}) * CAST(IF({in_range}, {cents}, NULL) AS BIGINT) AS cents,
+            ({times}) * CASE WHEN NOT {in_range} THEN {value} * {_REST_PER_UNIT}D
+                             WHEN {cents} / 100 != {value} THEN CAST(({below_cent}) * {_REST_PER_UNIT} AS DOUBLE)
+                             ELSE 0D END AS rest
+        )"""
     )
-    return F.struct(*[(part if times is None else part * times).alias(name) for name, part in zip(_FIELDS, parts)])
 
 
 def add(tallies: Column | str, over: WindowSpec | None = None) -> Column:
@@ -49,7 +48,7 @@ def add(tallies: Column | str, over: WindowSpec | None = None) -> Column:
     return F.struct(*[(part if over is None else part.over(over)).alias(name) for name, part in sums.items()])
 
 
-def tally(value: Column | str, times: Column | None = None) -> Column:
+def tally(value: str, times: str = "1") -> Column:
     """Aggregate: the tally of a group's values."""
     return add(split(value, times))
 

@@ -58,7 +58,7 @@ def period_start() -> Column:
 
 def is_period(period: Period) -> Column:
     """Whether a row belongs to `period`."""
-    return (F.col(YEAR) == period.year) & (F.col(MONTH) == period.month_text)
+    return F.expr(f"{YEAR} = {period.year} AND {MONTH} = '{period.month_text}'")
 
 
 def in_periods(periods: Iterable[Period]) -> Column:
@@ -68,9 +68,9 @@ def in_periods(periods: Iterable[Period]) -> Column:
 
 def value_for_period(values: Mapping[Period, object], data_type: str) -> Column:
     """The entry of `values` for the row's period; null if there is none."""
-    labels = F.lit([str(period) for period in values]).cast("array<string>")
+    numbers = F.lit([period.number for period in values]).cast("array<int>")
     entries = F.lit(list(values.values())).cast(f"array<{data_type}>")
-    return F.try_element_at(F.map_from_arrays(labels, entries), period_label())
+    return F.try_element_at(F.map_from_arrays(numbers, entries), period_number())
 
 
 def picked_up_in_period() -> Column:

@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
-from farelake.functions.months import is_period, value_for_period
-from farelake.operators.conform import union_all
+from farelake.functions.months import value_for_period
 from farelake.periods import PERIOD, Period
 from farelake.sources.storage import Footprint, footprint
 from farelake.sources.stored import PeriodTable
@@ -65,7 +65,11 @@ def _is_fragmented(found: Footprint, target_size: int) -> bool:
 
 
 def _rewrite(table: PeriodTable, files: Mapping[Period, int]) -> None:
+    first_tasks = dict(zip(files, accumulate(files.values(), initial=0)))
+
     def deal_out(rows: DataFrame) -> DataFrame:
-        return union_all([rows.where(is_period(period)).repartition(count) for period, count in files.items()])
+        # A row's place in its file stays the same when a lost task is run again, so it goes to the same task again.
+        turn = F.pmod(F.hash("_metadata.file_name") + F.col("_metadata.row_index"), value_for_period(files, "int"))
+        return rows.repartitionById(sum(files.values()), value_for_period(first_tasks, "int") + turn.cast("int"))
 
     table.rewrite(table.read_periods(list(files)), list(files), deal_out)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions import clock, exact
 from farelake.functions.months import month_label, period_label, period_number, picked_up_in_period
 from farelake.periods import PERIOD
+from farelake.sources.parquet import replace_folder
 from farelake.sources.storage import join
 
 
@@ -20,10 +21,7 @@ def refile_trips(trips: DataFrame, folder: str) -> DataFrame:
     in_place = trips.where(at_home).withColumn("pickup_month", period_label())
     strays = trips.where(~at_home).withColumn("pickup_month", month_label(clock.pickup_date()))
     refiled = in_place.union(strays.hint("rebalance", "pickup_month"))
-
-    path = join(folder, "trips_by_pickup_month")
-    refiled.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(path)
-    return trips.sparkSession.read.schema(refiled.schema).parquet(path)
+    return replace_folder(refiled, join(folder, "trips_by_pickup_month"), "pickup_month")
 
 
 def arrival_delays(refiled: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def compare_issues(old: DataFrame, new: DataFrame) -> DataFrame:
         F.sum(kept).alias("unchanged_rows"),
         F.sum(before - kept).alias("removed_rows"),
         F.sum(after - kept).alias("added_rows"),
-        exact.tally("total_amount", times=after - before).alias("revenue_change"),
+        exact.tally("total_amount", times="after - before").alias("revenue_change"),
     )
     return days.withColumn("revenue_change", exact.total_or_zero("revenue_change", 2))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions import clock
 from farelake.schemas import ORIGIN
 from farelake.session import side_by_side
+from farelake.sources.parquet import replace_folder
 from farelake.sources.scratch import checkpoint
 from farelake.sources.storage import join
 
@@ -48,8 +49,7 @@ def cluster_zones(profiles: DataFrame, path: str, clusters: int = 4, starts: int
         F.min(ORIGIN).alias("cluster_id"),
         F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})").alias("centre"),
     )
-    centres.write.mode("overwrite").parquet(join(path, "centres"))
-    stored = profiles.sparkSession.read.schema(centres.schema).parquet(join(path, "centres"))
+    stored = replace_folder(centres, join(path, "centres"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(stored, "prediction").select(

@@ -18,6 +18,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     The planner can only guess the size of an aggregate, and adaptive execution learns it after the other side has
     been shuffled already. Beyond the limit the join is a sort-merge join, whose hot keys adaptive execution splits.
     """
+    kept, small = _measure(rows)
+    return F.broadcast(kept) if small else kept.hint("merge")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle most of the `rows` whose `keys` do not occur in `wanted`. Those that do all stay.
+
+    Only hashes of the keys are broadcast. If even they are beyond the limit, no row is dropped.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes, small = _measure(wanted.select(key_hash.alias("wanted_hash")).distinct())
+    return rows.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi") if small else rows
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equally named `keys`, with null equal to null. The keys of `left` are kept."""
+    renamed = {key: f"right_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, computed once, and whether they are within the broadcast limit."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         raise ValueError("Only flat rows can be measured")
     row_size = F.lit(8 * (len(rows.columns) + 1))
@@ -26,11 +49,4 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
             row_size += F.coalesce(F.octet_length(field.name), F.lit(0))
     kept, measured = checkpoint_and_measure(rows, size=F.sum(row_size))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(kept) if measured["size"] <= limit else kept.hint("merge")
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named `keys`, with null equal to null. The keys of `left` are kept."""
-    renamed = {key: f"right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return kept, measured["size"] <= limit

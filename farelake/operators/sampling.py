@@ -9,47 +9,51 @@ from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.ranks import at_fraction, slice_sizes
 from farelake.sources.scratch import checkpoint
 
-_SLICE_BITS = 14
 _COPIES_PER_CHUNK = 10_000
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int, slice_size: int = 100_000
+) -> DataFrame:
     """Draw exactly one in `one_in` rows of each stratum, rounded up, and add `stratum_rows` and `weight`.
 
-    Every row gets a ticket, a hash of the seed, its values and its number among its identical copies, and the lowest
-    tickets win. So the sample depends on neither row order nor partitioning, and copies are drawn independently.
-    Tickets are counted by slice to find where each stratum's quota ends, and only the winning slices are ranked.
+    Every row gets a ticket between 0 and its stratum's size, from a hash of the seed, its values and its number among
+    its identical copies, and the lowest tickets win. So the sample depends on neither row order nor partitioning, and
+    copies are drawn independently. Only tickets that can hope to win are kept, and they are ranked slice by slice.
     """
-    cell = [*strata, "slice"]
-    tickets = (
-        _numbered_copies(rows)
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *rows.columns, "copy"))
-        .withColumn("slice", F.shiftright("ticket", 64 - _SLICE_BITS))
-    )
-    size = F.col("value_count")
+    size = F.col("stratum_rows")
     quota = at_fraction(1, one_in)(size)
-    winning_slices = broadcast_if_small(slice_sizes(tickets, strata).where(F.col("before") < quota))
+    ticket = (F.xxhash64(F.lit(seed), *rows.columns, "copy") / 2.0**64 + 0.5) * size
+    # The chance that fewer than the quota are hopeful is below e ** -50 (Chernoff), and the job would fail on it.
+    hopeful = ticket <= quota + 10 * F.sqrt(quota) + 100
+
+    sizes = broadcast_if_small(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
+    last_copies = join_null_safe(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("copy")), sizes, strata)
+    entrants = _all_copies(checkpoint(last_copies.where(hopeful | (F.col("copy") > 0)))).where(hopeful)
+    tickets = checkpoint(entrants.withColumns({"ticket": ticket, "slice": F.floor(ticket / slice_size)}))
+
+    cell = [*strata, "slice"]
     place = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("ticket", *rows.columns))
+    last_place = F.when(F.col("value_count") >= quota, quota).otherwise(F.raise_error("Draw again with another seed"))
     return (
-        join_null_safe(tickets, winning_slices, cell)
+        join_null_safe(tickets, slice_sizes(tickets, strata), cell)
         .withColumn("place", place)
-        .where(F.col("place") <= quota)
-        .select(*rows.columns, size.alias("stratum_rows"), (size / quota).alias("weight"))
+        .where(F.col("place") <= last_place)
+        .select(*rows.columns, size, (size / quota).alias("weight"))
     )
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """The same rows with `copy`, which counts from 0 within each set of identical rows.
+def _all_copies(last_copies: DataFrame) -> DataFrame:
+    """Each row once for every `copy` from 0 up to the one that it has.
 
-    A window would put a row repeated a billion times into one task. Counting it and spelling it out again, in chunks
-    that are spread over the cluster, does not.
+    Numbering copies with a window would put a row repeated a billion times into one task. Counting it and spelling it
+    out again, in chunks that are spread over the cluster, does not.
     """
-    counted = checkpoint(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("last_copy")))
-    last_copy, first = F.col("last_copy"), F.col("chunk")
-    few = counted.where(last_copy < _COPIES_PER_CHUNK).withColumn("chunk", F.lit(0).cast("bigint"))
-    many = counted.where(last_copy >= _COPIES_PER_CHUNK).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_CHUNK)))
+    last, first = F.col("copy"), F.col("chunk")
+    few = last_copies.where(last < _COPIES_PER_CHUNK).withColumn("chunk", F.lit(0).cast("bigint"))
+    many = last_copies.where(last >= _COPIES_PER_CHUNK).withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK)))
     )
-    chunks = few.union(many.repartition(rows.sparkSession.sparkContext.defaultParallelism))
-    copies = F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), last_copy))
-    return chunks.select(*rows.columns, F.explode(copies).alias("copy"))
+    chunks = few.union(many.repartition(last_copies.sparkSession.sparkContext.defaultParallelism))
+    copies = F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), last))
+    return chunks.withColumn("copy", F.explode(copies)).drop("chunk")

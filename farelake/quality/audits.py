@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions import exact
 from farelake.functions.months import number_label, period_number
 from farelake.functions.routes import has_route
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import broadcast_if_small, prefilter
 from farelake.operators.ranks import at_fraction, values_at
 from farelake.periods import PERIOD
 from farelake.schemas import CHARGES, ROUTE, TRIP_KEY, VENDOR
@@ -16,11 +16,13 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """For every trip and amount that was reversed: its reversals, its charges, and the reversals no charge covers.
 
     Reversals and charges are counted in one aggregation rather than joined, so many copies of a trip never pair up.
+    Few trips are ever reversed, so the others are dropped before its shuffle.
     """
-    total = F.col("total_amount")
+    total, keys = F.col("total_amount"), (*TRIP_KEY, "amount")
+    billed = trips.where(total != 0).withColumn("amount", F.abs(total))
     groups = (
-        trips.where(total != 0)
-        .groupBy(*TRIP_KEY, F.abs(total).alias("amount"))
+        prefilter(billed, billed.where(total < 0), keys)
+        .groupBy(*keys)
         .agg(
             F.count_if(total < 0).alias("reversals"),
             F.count_if(total > 0).alias("charges"),
@@ -29,8 +31,7 @@ def match_refunds(trips: DataFrame) -> DataFrame:
         )
     )
     return groups.where("reversals > 0").select(
-        *TRIP_KEY,
-        "amount",
+        *keys,
         "reversals",
         "charges",
         F.greatest(F.col("reversals") - F.col("charges"), F.lit(0)).alias("unmatched_reversals"),
@@ -51,8 +52,8 @@ def reconcile_fares(trips: DataFrame) -> DataFrame:
             F.count(gap).alias("checked_trips"),
             F.count_if(gap > 0).alias("over_trips"),
             F.count_if(gap < 0).alias("under_trips"),
-            exact.tally(gap).alias("net_gap"),
-            exact.tally(F.abs(gap)).alias("absolute_gap"),
+            exact.tally("gap").alias("net_gap"),
+            exact.tally("abs(gap)").alias("absolute_gap"),
         )
         .withColumns({name: exact.total_or_zero(name) for name in ("net_gap", "absolute_gap")})
     )

@@ -26,7 +26,7 @@ def profile_columns(trips: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
     value, times = F.col("value"), F.col("count")
     values = F.posexplode(F.array(*[F.col(name).cast("double") for name in measures])).alias("measure", "value")
     histogram = trips.select(*PERIOD, values).groupBy(*keys, "value").count()
-    means = histogram.groupBy(*keys).agg(exact.tally(value, times).alias("values"))
+    means = histogram.groupBy(*keys).agg(exact.tally("value", times="count").alias("values"))
     means = means.select(*keys, exact.mean("values").alias("mean_value"))
     filled = F.sum(F.when(value.isNotNull(), times))
     distance = value - F.col("mean_value")

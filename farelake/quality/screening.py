@@ -9,6 +9,7 @@ from farelake.functions import exact
 from farelake.operators.conform import require_columns
 from farelake.periods import PERIOD
 from farelake.quality.rules import RULE_INPUTS, fails_any_rule, trip_rules
+from farelake.sources.parquet import replace_folder
 from farelake.sources.storage import join
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -38,11 +39,7 @@ def screen_trips(trips: DataFrame, folder: str) -> Screened:
             "verdict": F.when(failed, QUARANTINED).otherwise(ACCEPTED),
         }
     )
-    path = join(folder, "screened_trips")
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict", *PERIOD).parquet(path)
-
-    stored = trips.sparkSession.read.schema(judged.schema).parquet(path)
+    stored = replace_folder(judged, join(folder, "screened_trips"), "verdict", *PERIOD)
     return Screened(
         stored.where(F.col("verdict") == ACCEPTED).select(*trips.columns),
         stored.where(F.col("verdict") == QUARANTINED).select(*trips.columns, "failed_rules", "failed_count"),

@@ -1,7 +1,8 @@
 """Working with a Spark session. Jobs take the caller's session, and no result depends on its settings."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,24 +14,45 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings that make the jobs faster without changing what they compute.
-RECOMMENDED_SETTINGS = {
+# Settings that make the jobs faster without changing what they compute. A value that the session has set wins.
+JOB_SETTINGS = {
     # A task meets only a few periods, so it can keep a file open for each instead of sorting its rows by period.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # This is also the smallest split. Trips compress so well that the default of 4 MB leaves cores idle on one month.
+    "spark.sql.files.openCostInBytes": "512k",
     # Sketch aggregates have a few hundred groups per task; by default Spark falls back to sorting after 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# Settings that can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    # A stream that runs for months would otherwise fill the shared folder with the checkpoints of past batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression takes ten calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _CONCURRENT_JOBS = 8
 
 
 def start_session(app_name: str) -> SparkSession:
-    """A session with the recommended settings, except those that the cluster or the caller has set already."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """The running session, or else a new one with the startup settings."""
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
+    )
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply the job settings that the session has left open, and leave it as it was found."""
+    left_open = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, JOB_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

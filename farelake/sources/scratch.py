@@ -5,7 +5,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from farelake.session import tuned
 from farelake.sources import storage
+from farelake.sources.parquet import replace_folder
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -34,7 +36,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keep them in the shared folder, and continue from there."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -51,6 +54,4 @@ def staged(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the planner's size estimate, which explodes when a result is joined with itself pass after
     pass. A written table has its real size.
     """
-    path = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return replace_folder(rows, new_folder(rows.sparkSession, "staged"))

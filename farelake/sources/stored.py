@@ -17,6 +17,7 @@ from farelake.periods import MONTH, PERIOD, YEAR, Months, Period, select_periods
 from farelake.schemas import INT, TEXT, struct
 from farelake.session import local_frame, side_by_side
 from farelake.sources import storage
+from farelake.sources.parquet import write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -174,7 +175,7 @@ class PeriodTable:
         pending = storage.OwnFolder(self.spark, storage.join(self._service_folder, _PENDING))
         plan = {"periods": list(periods), "schema": rows.schema.jsonValue()}
         storage.write_text(self.spark, storage.join(pending.path, _PLAN), json.dumps(plan))
-        rows.write.partitionBy(*self.partition_columns).parquet(storage.join(pending.path, "rows"))
+        write_partitions(rows, storage.join(pending.path, "rows"), *self.partition_columns, mode=APPEND)
         storage.write_text(self.spark, storage.join(pending.path, _READY), "")
         written = self._publish(pending.path, arrange)
         pending.discard(_READY)
@@ -212,13 +213,8 @@ class PeriodTable:
     def _write(self, rows: DataFrame, mode: str, periods: Sequence[Period]) -> Written:
         seen = Observation()
         counters = [F.count_if(is_period(period)).alias(str(period)) for period in periods]
-        (
-            rows.observe(seen, F.count("*").alias("rows"), *counters)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_columns)
-            .parquet(self.path)
-        )
+        counted = rows.observe(seen, F.count("*").alias("rows"), *counters)
+        write_partitions(counted, self.path, *self.partition_columns, mode=mode)
         counts = seen.get
         written = Written(counts["rows"], {period: counts[str(period)] for period in periods})
         if mode == OVERWRITE:

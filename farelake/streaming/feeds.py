@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.functions.months import period_from
 from farelake.schemas import INT, SUBMISSION_FILE, YELLOW_FILE, struct
+from farelake.session import tuned
 from farelake.sources.landing import FOLDER_MONTH, FOLDER_YEAR, LandingZone
+from farelake.sources.stored import PeriodTable
 
 
 def arriving_files(zone: LandingZone, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -31,14 +33,21 @@ def arriving_submissions(zone: LandingZone, files_per_batch: int | None = None)
     return arriving_files(zone, SUBMISSION_FILE, files_per_batch)
 
 
-def start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
-    """Start or resume a stream. With `every`, such as '1 minute', it keeps running; else it ends when caught up."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", progress).start()
+def append_files(rows: DataFrame, table: PeriodTable, progress: str, every: str | None) -> StreamingQuery:
+    """Append each batch to `table` through Spark's file sink."""
+    writer = rows.writeStream.format("parquet").partitionBy(*table.partition_columns).option("path", table.path)
+    return _start(rows.sparkSession, writer, progress, every)
 
 
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], object], progress: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch to `handle`. Of an aggregation, a batch is the new totals of the groups that changed."""
-    return start(rows.writeStream.outputMode("update").foreachBatch(handle), progress, every)
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), progress, every)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
+    """Start or resume a stream. With `every`, such as '1 minute', it keeps running; else it ends when caught up."""
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with tuned(spark):
+        return writer.option("checkpointLocation", progress).start()

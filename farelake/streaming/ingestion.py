@@ -1,6 +1,5 @@
 """Carrying landing files into bronze and silver as they arrive, each row exactly once."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -10,8 +9,7 @@ from farelake.plans.inspection import describe_files
 from farelake.plans.silver import to_silver
 from farelake.schemas import SILVER_TRIPS, YELLOW, YELLOW_FILE
 from farelake.sources.lineage import lineage, new_run_id
-from farelake.sources.stored import PeriodTable
-from farelake.streaming.feeds import arriving_files, start
+from farelake.streaming.feeds import append_files, arriving_files
 
 
 def follow_landing(
@@ -31,16 +29,11 @@ def follow_landing(
     lake.silver.require_no_batch_files()
 
     traced = arriving_files(lake.landing, schema, files_per_batch).withColumns(lineage(YELLOW.name, {}, new_run_id()))
-    to_bronze = _append(traced, lake.bronze, lake.progress("bronze"), every)
+    to_bronze = append_files(traced, lake.bronze, lake.progress("bronze"), every)
     if not every:
         to_bronze.awaitTermination()
 
     folders = lake.bronze.partition_columns
     stored_order = traced.select(*[name for name in traced.columns if name not in folders], *folders)
     bronze = lake.spark.readStream.schema(stored_order.schema).parquet(lake.bronze.path)
-    return [to_bronze, _append(to_silver(bronze), lake.silver, lake.progress("silver"), every)]
-
-
-def _append(rows: DataFrame, table: PeriodTable, progress: str, every: str | None) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").partitionBy(*table.partition_columns).option("path", table.path)
-    return start(writer, progress, every)
+    return [to_bronze, append_files(to_silver(bronze), lake.silver, lake.progress("silver"), every)]

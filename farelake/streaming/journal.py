@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from farelake.schemas import BIGINT, struct
 from farelake.session import local_frame
 from farelake.sources import storage
+from farelake.sources.parquet import replace_folder
 
 
 @dataclass(frozen=True)
@@ -25,8 +26,8 @@ class Journal:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the entry of a batch."""
-        writer = rows.select(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_columns).parquet(storage.join(self.path, f"batch={batch}"))
+        folder = storage.join(self.path, f"batch={batch}")
+        replace_folder(rows.select(*self.schema.names), folder, *self.partition_columns)
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """All entries, or those that a batch builds on. The latter leaves out what a failed attempt at it wrote."""

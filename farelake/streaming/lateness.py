@@ -17,6 +17,7 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.periods import PERIOD
 from farelake.schemas import BIGINT, DATE, INT, PICKUP, TEXT, WALL_CLOCK, YELLOW_FILE, struct
 from farelake.session import side_by_side
+from farelake.sources.parquet import replace_folder
 from farelake.sources.storage import join
 from farelake.streaming.feeds import for_each_batch
 from farelake.streaming.journal import Journal
@@ -76,4 +77,4 @@ class DailyTrips:
 
         totals = [F.sum(name).alias(name) for name in ("on_time_trips", "late_trips")]
         days = self._arrivals.read(self.spark).groupBy("pickup_date").agg(*totals)
-        days.write.mode("overwrite").parquet(join(self.folder, "daily_trips"))
+        replace_folder(days, join(self.folder, "daily_trips"))
