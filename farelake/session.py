@@ -14,18 +14,19 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings that make the jobs faster without changing what they compute. A value that the session has set wins.
+# Settings that make a job faster without changing what it computes. A value that the session has set wins. They are
+# set and unset while other threads may be running jobs, so only settings that may change at any moment belong here.
 JOB_SETTINGS = {
-    # A task meets only a few periods, so it can keep a file open for each instead of sorting its rows by period.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # This is also the smallest split. Trips compress so well that the default of 4 MB leaves cores idle on one month.
     "spark.sql.files.openCostInBytes": "512k",
     # Sketch aggregates have a few hundred groups per task; by default Spark falls back to sorting after 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
-# Settings that can only be chosen when a session starts.
-STARTUP_SETTINGS = {
+# Settings for a session that is started for these jobs.
+STARTUP_SETTINGS = JOB_SETTINGS | {
+    # A task meets only a few periods, so it can keep a file open for each instead of sorting its rows by period.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A stream that runs for months would otherwise fill the shared folder with the checkpoints of past batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression takes ten calls to the JVM each.

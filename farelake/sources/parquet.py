@@ -1,5 +1,7 @@
 """Writing Parquet folders, in a way that does not depend on the session's overwrite mode."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from farelake.session import tuned
@@ -7,8 +9,10 @@ from farelake.session import tuned
 
 def write_partitions(rows: DataFrame, path: str, *partition_columns: str, mode: str) -> None:
     """Append to, or overwrite, the partitions that occur in `rows`. All other partitions stay as they are."""
+    # An append commits whatever lies in `_temporary/<attempt>`, also what a killed job has left there.
+    own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
     with tuned(rows.sparkSession):
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode, list(partition_columns))
+        rows.write.options(partitionOverwriteMode="dynamic", **own_attempt).parquet(path, mode, list(partition_columns))
 
 
 def replace_folder(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
