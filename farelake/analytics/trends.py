@@ -74,7 +74,7 @@ def daily_series(trips: DataFrame) -> DataFrame:
     days = entries.groupBy("pickup_date").agg(
         F.bool_or(~is_total).alias("in_calendar"),
         F.sum(F.when(is_total, F.col("trips")).otherwise(0)).alias("total_trips"),
-        exact.add(F.when(is_total, F.col("amounts"))).alias("amounts"),
+        exact.add("IF(entry = 0, amounts, NULL)").alias("amounts"),
     )
     return days.where("in_calendar").select(
         "pickup_date", "total_trips", exact.total_or_zero("amounts", 2).alias("total_revenue")

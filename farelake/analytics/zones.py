@@ -68,7 +68,7 @@ def route_revenue_concentration(trips: DataFrame) -> DataFrame:
     routes = _trips_and_revenue(trips.where(has_route()), *ROUTE).where(revenue > 0)
     ranked = running_totals(
         routes,
-        -F.nanvl(value_slice(revenue, resolution=16), F.lit(float("inf"))),
+        -F.nanvl(value_slice("total_revenue", resolution=16), F.lit(float("inf"))),
         [revenue.desc(), *ROUTE],
         {"route_rank": F.lit(1), "cents": F.rint(revenue * 100)},
     )

@@ -1 +1,5 @@
-"""Column expressions. All of them are built-in Spark functions, so they run in generated JVM code."""
+"""Column expressions. All of them are built-in Spark functions, so they run in generated JVM code.
+
+Those that nearly every job uses are SQL text, held in constants or built by `*_sql` functions. Spark takes a text in
+one call, whereas every step of a `Column` expression is a dozen calls from Python to the JVM.
+"""

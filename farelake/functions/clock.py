@@ -14,59 +14,65 @@ MINUTES_PER_DAY = 24 * 60
 _DAYS_BEFORE_1970 = 1970 * 366
 
 
-def wall_clock(text: str) -> Column:
-    """A literal wall-clock time."""
-    return F.lit(text).cast("timestamp_ntz")
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """The seconds from `start` to `end`, as a decimal with microseconds."""
-    return (end - start).cast("decimal(20,6)")
-
-
-def epoch_second(time: str) -> Column:
+def epoch_second_sql(time: str) -> str:
     """The second that a time falls in, counted from 1970."""
     # unix_timestamp is fast, but before 1970 it cuts fractions towards the later second. So those times are first
     # moved past 1970, by whole days.
-    shifted = f"unix_timestamp(`{time}` + INTERVAL {_DAYS_BEFORE_1970} DAYS) - {_DAYS_BEFORE_1970 * 86400}"
-    return F.expr(f"IF(`{time}` < TIMESTAMP_NTZ '1970-01-01', {shifted}, unix_timestamp(`{time}`))")
+    shifted = f"unix_timestamp({time} + INTERVAL {_DAYS_BEFORE_1970} DAYS) - {_DAYS_BEFORE_1970 * 86400}"
+    return f"IF({time} < TIMESTAMP_NTZ '1970-01-01', {shifted}, unix_timestamp({time}))"
 
 
-def epoch_minute(time: str) -> Column:
-    """The minute that a time falls in, counted from 1970."""
-    return F.floor(epoch_second(time) / 60)
-
-
-def hour_start(date: Column, hour: Column) -> Column:
-    """The time at which an hour of a date begins."""
-    return date.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
-
-
-def iso_weekday(date: Column) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.weekday(date) + 1
+PICKUP_DATE = f"CAST({PICKUP} AS DATE)"
+PICKUP_HOUR = f"hour({PICKUP})"
+TRIP_SECONDS = f"({epoch_second_sql(DROPOFF)} - {epoch_second_sql(PICKUP)})"
+TRIP_MINUTES = f"({TRIP_SECONDS} / 60)"
 
 
 def pickup_date() -> Column:
     """The date of a trip's pickup."""
-    return F.col(PICKUP).cast("date")
+    return F.expr(PICKUP_DATE)
 
 
 def pickup_hour() -> Column:
     """The hour of a trip's pickup, 0 to 23."""
-    return F.hour(PICKUP)
+    return F.expr(PICKUP_HOUR)
 
 
 def trip_seconds() -> Column:
     """Dropoff minus pickup, each cut to whole seconds first. It may be zero or negative."""
-    return epoch_second(DROPOFF) - epoch_second(PICKUP)
+    return F.expr(TRIP_SECONDS)
 
 
 def trip_minutes() -> Column:
     """`trip_seconds` in minutes."""
-    return trip_seconds() / 60
+    return F.expr(TRIP_MINUTES)
 
 
 def picked_up_on_weekend() -> Column:
     """Whether a trip began on a Saturday or Sunday."""
-    return iso_weekday(pickup_date()) > 5
+    return F.expr(f"weekday({PICKUP_DATE}) >= 5")
+
+
+def wall_clock(text: str) -> Column:
+    """A literal wall-clock time."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """The seconds from `start` to `end`, as a decimal with microseconds."""
+    return (end - start).cast("decimal(20,6)")
+
+
+def epoch_minute(time: str) -> Column:
+    """The minute that a time falls in, counted from 1970."""
+    return F.expr(f"floor({epoch_second_sql(time)} / 60)")
+
+
+def hour_start(date: Column, hour: Column) -> Column:
+    """The time at which an hour of a date begins."""
+    return date.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
+
+
+def iso_weekday(date: Column) -> Column:
+    """1 for Monday to 7 for Sunday."""
+    return F.weekday(date) + 1

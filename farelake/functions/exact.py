@@ -13,9 +13,7 @@ Tallies add up, so they can be rolled up, windowed and kept as streaming state:
     trips.groupBy("month").agg(tally("fare").alias("fares")).select("month", mean("fares", 2), total("fares", 2))
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -25,32 +23,23 @@ _LARGEST_EXACT = 1e13
 _REST_PER_UNIT = 10**12
 
 
-def split(value: str, times: str = "1") -> Column:
-    """The tally of one value, or of `times` copies of it. Both are SQL expressions. A null counts for nothing."""
-    value = f"CAST({value} AS DOUBLE)"
-    in_range, cents = f"ABS({value}) < {_LARGEST_EXACT}D", f"RINT({value} * 100)"
-    below_cent = f"TRY_CAST({value} AS DECIMAL(32,18)) - TRY_CAST({cents} / 100 AS DECIMAL(16,2))"
-    return F.expr(
-        f"""STRUCT(
-            ({times}) * IF({value} IS NULL, 0L, 1L) AS count,
-            ({times}) * CAST(IF({in_range}, {cents}, NULL) AS BIGINT) AS cents,
-            ({times}) * CASE WHEN NOT {in_range} THEN {value} * {_REST_PER_UNIT}D
-                             WHEN {cents} / 100 != {value} THEN CAST(({below_cent}) * {_REST_PER_UNIT} AS DOUBLE)
-                             ELSE 0D END AS rest
-        )"""
-    )
+def split(value: str) -> Column:
+    """The tally of one value, a SQL expression. A null counts for nothing."""
+    return _struct(_parts(value))
 
 
-def add(tallies: Column | str, over: WindowSpec | None = None) -> Column:
-    """Add up tallies, per group or over a window."""
-    tallies = F.col(tallies) if isinstance(tallies, str) else tallies
-    sums = {name: F.sum(tallies[name]) for name in _FIELDS}
-    return F.struct(*[(part if over is None else part.over(over)).alias(name) for name, part in sums.items()])
+def tally(value: str, times: str | None = None) -> Column:
+    """Aggregate: the tally of a group's values, or of `times` copies of each. Both are SQL expressions."""
+    factor = f"({times}) * " if times else ""
+    return _struct({name: f"sum({factor}{part})" for name, part in _parts(value).items()})
 
 
-def tally(value: str, times: str = "1") -> Column:
-    """Aggregate: the tally of a group's values."""
-    return add(split(value, times))
+def add(tallies: str, over: WindowSpec | None = None) -> Column:
+    """Add up the tallies that a SQL expression gives, per group or over a window."""
+    sums = {name: f"sum(({tallies}).{name})" for name in _FIELDS}
+    if over is None:
+        return _struct(sums)
+    return F.struct(*[F.expr(part).over(over).alias(name) for name, part in sums.items()])
 
 
 def total(column: str, digits: int | None = None) -> Column:
@@ -68,31 +57,47 @@ def mean(column: str, digits: int | None = None) -> Column:
     return _quotient(column, f"NULLIF(`{column}`.count, 0)", digits)
 
 
-def ratio(numerator: Column, denominator: Column, digits: int) -> Column:
-    """The quotient of two integers, rounded half away from zero; null if the denominator is 0."""
-    return F.round(F.try_divide(numerator.cast("decimal(38,18)"), denominator), digits).cast("double")
+def ratio(numerator: str, denominator: str, digits: int) -> Column:
+    """The quotient of two integer SQL expressions, rounded half away from zero; null if the denominator is 0."""
+    return F.expr(f"double(round(try_divide(CAST({numerator} AS DECIMAL(38,18)), {denominator}), {digits}))")
 
 
-def percentage(part: Column, whole: Column, digits: int) -> Column:
+def percentage(part: str, whole: str, digits: int) -> Column:
     """One count as a percentage of another, rounded half away from zero."""
-    return ratio(part * 100, whole, digits)
+    return ratio(f"({part}) * 100", whole, digits)
 
 
-def as_decimal(value: Column) -> Column:
+def decimal_sql(value: str) -> str:
     """The exact decimal value of a double; null from 1e12 on. It is slow, so keep it to few rows."""
-    return value.try_cast("decimal(30,18)")
+    return f"TRY_CAST({value} AS DECIMAL(30,18))"
 
 
-def sum_to_cents(terms: Sequence[Column]) -> Column:
-    """The sum of a few values of one row, rounded to cents half away from zero.
+def sum_to_cents(terms: Sequence[str]) -> Column:
+    """The sum of a few columns of one row, rounded to cents half away from zero.
 
     Floating-point error can only matter next to a half cent, so only such rows are added again as decimals.
     """
-    rough = reduce(operator.add, terms) * 100
-    cents = F.rint(rough)
-    in_doubt = (F.abs(rough - cents) > 0.4) | (F.greatest(*map(F.abs, terms)) > 1e9)
-    in_decimal = F.round(reduce(operator.add, map(as_decimal, terms)), 2).cast("double")
-    return F.coalesce(F.when(in_doubt, in_decimal), cents / 100)
+    rough = f"({' + '.join(terms)}) * 100"
+    in_doubt = f"abs({rough} - rint({rough})) > 0.4D OR {' + '.join(f'abs({term})' for term in terms)} > 1e9"
+    in_decimal = f"double(round({' + '.join(map(decimal_sql, terms))}, 2))"
+    return F.expr(f"coalesce(IF({in_doubt}, {in_decimal}, NULL), rint({rough}) / 100)")
+
+
+def _parts(value: str) -> dict[str, str]:
+    value = f"CAST({value} AS DOUBLE)"
+    in_range, cents = f"ABS({value}) < {_LARGEST_EXACT}D", f"RINT({value} * 100)"
+    below_cent = f"TRY_CAST({value} AS DECIMAL(32,18)) - TRY_CAST({cents} / 100 AS DECIMAL(16,2))"
+    return {
+        "count": f"IF({value} IS NULL, 0L, 1L)",
+        "cents": f"CAST(IF({in_range}, {cents}, NULL) AS BIGINT)",
+        "rest": f"""CASE WHEN NOT {in_range} THEN {value} * {_REST_PER_UNIT}D
+                         WHEN {cents} / 100 != {value} THEN CAST(({below_cent}) * {_REST_PER_UNIT} AS DOUBLE)
+                         ELSE 0D END""",
+    }
+
+
+def _struct(fields: Mapping[str, str]) -> Column:
+    return F.expr(f"struct({', '.join(f'{field} AS {name}' for name, field in fields.items())})")
 
 
 def _quotient(column: str, divisor: str, digits: int | None) -> Column:

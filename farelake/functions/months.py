@@ -5,18 +5,27 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import pickup_date
+from farelake.functions.clock import PICKUP_DATE
 from farelake.periods import MONTH, YEAR, Period
 
+# Looking a month's two digits up is much cheaper per row than formatting them.
+_MONTH_TEXTS = f"array({', '.join(repr(f'{number:02d}') for number in range(1, 13))})"
+
+# `reference_month` as two digits, also where partition discovery has turned '01' into 1.
+PADDED_MONTH = f"IF(octet_length(string({MONTH})) = 2, string({MONTH}), lpad(string({MONTH}), 2, '0'))"
+
+# Whether a trip's pickup lies in the month of its file; null without a pickup time.
+PICKED_UP_IN_PERIOD = f"(year({PICKUP_DATE}) = {YEAR} AND get({_MONTH_TEXTS}, month({PICKUP_DATE}) - 1) = {MONTH})"
+
 
 def month_text(month: Column) -> Column:
-    """A month number as two digits. Looking it up is much cheaper per row than formatting it."""
-    return F.get(F.expr(f"array({', '.join(repr(f'{number:02d}') for number in range(1, 13))})"), month - 1)
+    """A month number as two digits."""
+    return F.get(F.expr(_MONTH_TEXTS), month - 1)
 
 
 def period_from(year: str, month: str) -> dict[str, Column]:
-    """The two period columns, taken from two integer columns."""
-    return {YEAR: F.col(year).cast("int"), MONTH: month_text(F.col(month).cast("int"))}
+    """The two period columns, taken from two SQL expressions that give whole numbers."""
+    return {YEAR: F.expr(f"int({year})"), MONTH: F.expr(f"get({_MONTH_TEXTS}, int({month}) - 1)")}
 
 
 def period_literals(period: Period) -> dict[str, Column]:
@@ -24,15 +33,9 @@ def period_literals(period: Period) -> dict[str, Column]:
     return {YEAR: F.lit(period.year), MONTH: F.lit(period.month_text)}
 
 
-def padded_month() -> Column:
-    """`reference_month` as two digits, also where partition discovery has turned '01' into 1."""
-    text = F.col(MONTH).cast("string")
-    return F.when(F.octet_length(text) == 2, text).otherwise(F.lpad(text, 2, "0"))
-
-
 def period_number() -> Column:
     """The row's `Period.number`."""
-    return F.col(YEAR) * 12 + F.col(MONTH).cast("int") - 1
+    return F.expr(f"{YEAR} * 12 + int({MONTH}) - 1")
 
 
 def number_label(number: Column) -> Column:
@@ -42,7 +45,7 @@ def number_label(number: Column) -> Column:
 
 def period_label() -> Column:
     """The period as yyyy-MM."""
-    return F.concat(F.col(YEAR).cast("string"), F.lit("-"), F.col(MONTH))
+    return F.expr(f"concat(string({YEAR}), '-', {MONTH})")
 
 
 def month_label(date: Column) -> Column:
@@ -53,12 +56,12 @@ def month_label(date: Column) -> Column:
 
 def period_start() -> Column:
     """The first day of the period."""
-    return F.make_date(F.col(YEAR), F.col(MONTH).cast("int"), F.lit(1))
+    return F.expr(f"make_date({YEAR}, int({MONTH}), 1)")
 
 
-def is_period(period: Period) -> Column:
+def is_period_sql(period: Period) -> str:
     """Whether a row belongs to `period`."""
-    return F.expr(f"{YEAR} = {period.year} AND {MONTH} = '{period.month_text}'")
+    return f"{YEAR} = {period.year} AND {MONTH} = '{period.month_text}'"
 
 
 def in_periods(periods: Iterable[Period]) -> Column:
@@ -71,9 +74,3 @@ def value_for_period(values: Mapping[Period, object], data_type: str) -> Column:
     numbers = F.lit([period.number for period in values]).cast("array<int>")
     entries = F.lit(list(values.values())).cast(f"array<{data_type}>")
     return F.try_element_at(F.map_from_arrays(numbers, entries), period_number())
-
-
-def picked_up_in_period() -> Column:
-    """Whether a trip's pickup lies in the month of its file; null without a pickup time."""
-    date = pickup_date()
-    return (F.year(date) == F.col(YEAR)) & (month_text(F.month(date)) == F.col(MONTH))

@@ -8,4 +8,4 @@ from farelake.schemas import DESTINATION, ORIGIN
 
 def has_route() -> Column:
     """Whether a trip names both of its zones."""
-    return F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull()
+    return F.expr(f"{ORIGIN} IS NOT NULL AND {DESTINATION} IS NOT NULL")

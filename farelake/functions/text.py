@@ -2,51 +2,46 @@
 
 Spark's own casts accept more than a trip file should ('NaN', '1d', '0x1p3', '2018-8'), so the text must first match
 a pattern. The patterns are possessive, which keeps them linear on values that run to thousands of characters.
+Surrounding ASCII white space is allowed, and the casts skip it.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, TimestampNTZType
 
-_ASCII_WHITE_SPACE = " \t\n\v\f\r"
-_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
-_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
+_WITH_WHOLE_PART = r"[+-]?\d++(?:\.\d*+)?"
+_FRACTION_ONLY = r"[+-]?\.\d++"
+_ANY_NUMBER = rf"(?:{_WITH_WHOLE_PART}|{_FRACTION_ONLY})(?:[eE][+-]?\d++)?"
+_SURELY_FINITE = r"[+-]?\d{1,300}+(?:\.\d*+)?"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"
 
 
-def stripped(text: Column) -> Column:
-    """The text without surrounding ASCII white space."""
-    return F.btrim(text, F.lit(_ASCII_WHITE_SPACE))
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def read_double(text: Column) -> Column:
-    """A finite decimal number with optional sign and exponent."""
-    number = stripped(text).try_cast("double")
-    return F.when(_matches(text, _DECIMAL + _EXPONENT) & (F.abs(number) < float("inf")), number)
+def is_blank_sql(text: str) -> str:
+    """Whether the text is empty, or nothing but ASCII white space."""
+    return _matches(text, "")
 
 
-def read_integer(text: Column, data_type: DataType) -> Column:
-    """A decimal number without exponent, its fraction cut off; null if it does not fit the type."""
-    before_point = F.substring_index(stripped(text), ".", 1)
-    whole_part = F.when(before_point.isin("", "+", "-"), "0").otherwise(before_point)
-    return F.when(_matches(text, _DECIMAL), whole_part.try_cast(data_type))
+def read_sql(text: str, data_type: DataType) -> str:
+    """Read text as `data_type`.
 
-
-def read_time(text: Column) -> Column:
-    """A valid yyyy-MM-dd, alone or with HH:mm:ss after a space or T."""
-    return F.when(_matches(text, _TIME), stripped(text).try_cast("timestamp_ntz"))
-
-
-def read_as(text: Column, data_type: DataType) -> Column:
-    """Read text as `data_type`."""
+    A double is a finite decimal number with optional sign and exponent. An integer has no exponent, loses its fraction
+    and must fit its type. A time is a valid yyyy-MM-dd, alone or with HH:mm:ss after a space or T.
+    """
+    value = f"TRY_CAST({text} AS {data_type.simpleString()})"
     if isinstance(data_type, DoubleType):
-        return read_double(text)
+        finite = f"{_matches(text, _ANY_NUMBER)} AND abs({value}) < double('infinity')"
+        return f"IF({_matches(text, _SURELY_FINITE)} OR {finite}, {value}, NULL)"
     if isinstance(data_type, IntegralType):
-        return read_integer(text, data_type)
+        whole_part = f"""CASE WHEN {_matches(text, _WITH_WHOLE_PART)} THEN substring_index({text}, '.', 1)
+                              WHEN {_matches(text, _FRACTION_ONLY)} THEN '0' END"""
+        return f"TRY_CAST({whole_part} AS {data_type.simpleString()})"
     if isinstance(data_type, TimestampNTZType):
-        return read_time(text)
-    return text.try_cast(data_type)
+        return f"IF({_matches(text, _TIME)}, {value}, NULL)"
+    return value
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return stripped(text).rlike(rf"\A{pattern}\z")
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A\s*+{pattern}\s*+\z'"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
-from farelake.functions.months import month_label, period_label, period_number, picked_up_in_period
+from farelake.functions.months import PICKED_UP_IN_PERIOD, month_label, period_label, period_number
 from farelake.periods import PERIOD
 from farelake.sources.parquet import replace_folder
 from farelake.sources.storage import join
@@ -17,7 +17,7 @@ def refile_trips(trips: DataFrame, folder: str) -> DataFrame:
     the task that read them. Only the strays are shuffled, which keeps every task from leaving a sliver of a file in
     every month that a wrong clock has ever named.
     """
-    at_home = picked_up_in_period().eqNullSafe(True)
+    at_home = F.expr(f"{PICKED_UP_IN_PERIOD} IS TRUE")
     in_place = trips.where(at_home).withColumn("pickup_month", period_label())
     strays = trips.where(~at_home).withColumn("pickup_month", month_label(clock.pickup_date()))
     refiled = in_place.union(strays.hint("rebalance", "pickup_month"))

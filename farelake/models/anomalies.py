@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
+from farelake.functions.text import quoted
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranks import value_slice
 from farelake.quality.rules import fails_any_rule
@@ -33,52 +34,57 @@ def score_trips(trips: DataFrame) -> DataFrame:
     The score is the Euclidean length of the surprises, so that one gross misfit outweighs several mild ones. An aspect
     with a missing value adds nothing. One scan counts the values, and a second looks every trip's up.
     """
-    placed = trips.withColumn("traits", F.struct(*[trait.alias(name) for name, trait in _traits().items()]))
-    cells = {name: _cell(name, *comparable, judged) for name, (comparable, judged) in ASPECTS.items()}
-    surprises = broadcast_if_small(_surprises(placed, cells))
+    placed = trips.withColumns({f"trait_{name}": trait for name, trait in _traits().items()})
+    surprises = broadcast_if_small(_surprises(placed))
 
-    scored = placed.select(*trips.columns, *[cell.alias(f"{name}_cell") for name, cell in cells.items()])
+    cells = [f"{_cell(name, *comparable, judged)} AS {name}_cell" for name, (comparable, judged) in ASPECTS.items()]
+    scored = placed.selectExpr(*map(quoted, trips.columns), *cells).withColumn("passes_rules", ~fails_any_rule())
     for name in ASPECTS:
         scored = scored.join(surprises.toDF(f"{name}_cell", name), f"{name}_cell", "left")
-    greatest = F.greatest(*ASPECTS)
-    return scored.select(
-        *trips.columns,
-        F.sqrt(sum(F.coalesce(F.col(name) * F.col(name), F.lit(0.0)) for name in ASPECTS)).alias("anomaly_score"),
-        F.coalesce(*[F.when(F.col(name) == greatest, name) for name in ASPECTS]).alias("main_reason"),
-        (~fails_any_rule()).alias("passes_rules"),
+    squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in ASPECTS)
+    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in ASPECTS)
+    return scored.withColumn("greatest_surprise", F.greatest(*ASPECTS)).selectExpr(
+        *map(quoted, trips.columns),
+        f"sqrt({squares}) AS anomaly_score",
+        f"CASE greatest_surprise {reasons} END AS main_reason",
+        "passes_rules",
     )
 
 
 def _traits() -> dict[str, Column]:
-    def size(value: Column, resolution: int) -> Column:
-        return value_slice(value, resolution).try_cast("int")
-
-    charged = sum(F.coalesce(charge, F.lit(0.0)) for charge in CHARGES)
+    charged = " + ".join(f"coalesce({charge}, 0)" for charge in CHARGES)
     return {
         "origin": F.col(ORIGIN),
         "destination": F.col(DESTINATION),
         "vendor": F.col(VENDOR),
         "payment": F.col("payment_type"),
-        "rate": F.coalesce("RatecodeID", F.lit(0.0)),
-        "day_part": F.floor(clock.pickup_hour() / 3),
-        "miles": size(F.col("trip_distance"), 2),
-        "minutes": size(clock.trip_minutes(), 2),
-        "fare": size(F.col("fare_amount"), 2),
-        "tip": size(F.col("tip_amount"), 1),
-        "tolls": size(F.col("tolls_amount"), 1),
-        "gap": size(F.col("total_amount") - charged, 1),
+        "rate": F.expr("coalesce(RatecodeID, 0)"),
+        "day_part": F.expr(f"{clock.PICKUP_HOUR} div 3"),
+        "miles": value_slice("trip_distance", resolution=2),
+        "minutes": value_slice(clock.TRIP_MINUTES, resolution=2),
+        "fare": value_slice("fare_amount", resolution=2),
+        "tip": value_slice("tip_amount", resolution=1),
+        "tolls": value_slice("tolls_amount", resolution=1),
+        "gap": value_slice(f"total_amount - ({charged})", resolution=1),
     }
 
 
-def _cell(aspect: str, *traits: str) -> Column:
-    """A key for one combination of traits, so that all aspects share one lookup table; null if a trait is."""
-    fields = [f"traits.{trait}" for trait in traits]
-    complete = " AND ".join(f"{field} IS NOT NULL" for field in fields)
-    return F.when(F.expr(complete), F.xxhash64(F.lit(list(ASPECTS).index(aspect)), *fields))
+def _cell(aspect: str, *traits: str) -> str:
+    """SQL for the key of one combination of traits, so that all aspects share one lookup table."""
+    return f"xxhash64({list(ASPECTS).index(aspect)}, {', '.join(f'trait_{trait}' for trait in traits)})"
 
 
-def _surprises(placed: DataFrame, cells: dict[str, Column]) -> DataFrame:
-    pairs = [column for name, (comparable, _) in ASPECTS.items() for column in (_cell(name, *comparable), cells[name])]
-    counts = placed.select(F.stack(F.lit(len(cells)), *pairs).alias("peers", "cell")).dropna().groupBy("peers", "cell")
+def _surprises(placed: DataFrame) -> DataFrame:
+    """The surprise of each cell that has any. Cells with a missing trait are left out, so no lookup finds them."""
+    entries = []
+    for name, (comparable, judged) in ASPECTS.items():
+        complete = " AND ".join(f"trait_{trait} IS NOT NULL" for trait in (*comparable, judged))
+        entries += [_cell(name, *comparable), _cell(name, *comparable, judged), complete]
+    counts = (
+        placed.selectExpr(f"stack({len(ASPECTS)}, {', '.join(entries)}) AS (peers, cell, complete)")
+        .where("complete")
+        .groupBy("peers", "cell")
+        .count()
+    )
     surprise = F.log2(F.max("count").over(Window.partitionBy("peers")) / F.col("count"))
-    return counts.count().select("cell", surprise.alias("surprise")).where("surprise > 0")
+    return counts.select("cell", surprise.alias("surprise")).where("surprise > 0")

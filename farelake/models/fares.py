@@ -43,8 +43,9 @@ def train(trips: DataFrame, path: str) -> None:
         raise ValueError("There are no rows to learn from")
     measures = {"miles": F.col("trip_distance"), "minutes": clock.trip_minutes(), "fare": fare}
     cells = checkpoint(
-        usable.groupBy(RATE, *[value_slice(measure, resolution=16) for measure in measures.values()])
-        .agg(F.count("*").alias("trips"), *[F.avg(measure).alias(name) for name, measure in measures.items()])
+        usable.withColumns(measures)
+        .groupBy(RATE, *[value_slice(name, resolution=16) for name in measures])
+        .agg(F.count("*").alias("trips"), *[F.avg(name).alias(name) for name in measures])
         .select(RATE, "trips", *measures)
     )
 

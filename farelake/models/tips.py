@@ -37,6 +37,6 @@ def _features() -> dict[str, Column]:
     return {
         "vendor": F.col(VENDOR),
         "hour": clock.pickup_hour(),
-        "distance": value_slice(F.col("trip_distance"), resolution=2).try_cast("int"),
+        "distance": value_slice("trip_distance", resolution=2).try_cast("int"),
         **{place: F.col(place) for place in ("pickup_borough", "pickup_area", "dropoff_borough")},
     }

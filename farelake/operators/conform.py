@@ -1,10 +1,9 @@
 """Bringing deliveries whose schemas drift into one shape, without dropping a row."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -20,8 +19,8 @@ from pyspark.sql.types import (
 )
 
 from farelake.errors import MissingColumnsError
-from farelake.functions.months import padded_month
-from farelake.functions.text import read_as
+from farelake.functions.months import PADDED_MONTH
+from farelake.functions.text import quoted, read_sql
 from farelake.periods import MONTH
 from farelake.schemas import Dataset
 
@@ -45,27 +44,27 @@ def require_columns(columns: Iterable[str], required: Iterable[str], dataset: st
         raise MissingColumnsError(dataset, missing)
 
 
-def conform(rows: DataFrame, dataset: Dataset, derived: dict[str, Column] | None = None) -> DataFrame:
+def conform(rows: DataFrame, dataset: Dataset, derived: Mapping[str, str] | None = None) -> DataFrame:
     """Give `rows` the columns, types and order of `dataset`.
 
     Required columns must be there. Optional ones are found ignoring case; an absent one becomes a typed null, with a
-    warning. A value that its type cannot hold becomes null. The `derived` columns are computed from the typed ones.
+    warning. A value that its type cannot hold becomes null. The `derived` columns are SQL on the typed ones.
     """
-    derived = dict(derived or {})
+    derived = derived or {}
     require_columns(rows.columns, dataset.required, dataset.name)
     taken = StructType([field for field in dataset.schema if field.name not in derived])
     for name in missing_columns(rows.columns, taken.names, ignore_case=True):
         log.warning("%s: the input has no column %s; it is filled with nulls", dataset.name, name)
-    derived.setdefault(MONTH, padded_month())
-    return align(rows, taken).select(
-        *[derived[name].alias(name) if name in derived else name for name in dataset.schema.names]
-    )
+    computed = {name: f"{sql} AS {name}" for name, sql in {MONTH: PADDED_MONTH, **derived}.items()}
+    return align(rows, taken).selectExpr(*[computed.get(name, quoted(name)) for name in dataset.schema.names])
 
 
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """Project `rows` onto `schema` in one select, matching names ignoring case."""
     fields = _by_lower_name(rows.schema)
-    return rows.select(*[_as_field(fields.get(target.name.lower()), target) for target in schema])
+    return rows.selectExpr(
+        *[f"{_typed(fields.get(target.name.lower()), target.dataType)} AS {quoted(target.name)}" for target in schema]
+    )
 
 
 def merge_schemas(schemas: Iterable[StructType]) -> StructType:
@@ -112,15 +111,14 @@ def _by_lower_name(schema: StructType) -> dict[str, StructField]:
     return fields
 
 
-def _as_field(source: StructField | None, target: StructField) -> Column | str:
+def _typed(source: StructField | None, data_type: DataType) -> str:
     if source is None:
-        return F.lit(None).cast(target.dataType).alias(target.name)
-    quoted = "`" + source.name.replace("`", "``") + "`"
-    if source.dataType == target.dataType:
-        return quoted if source.name == target.name else F.col(quoted).alias(target.name)
+        return f"CAST(NULL AS {data_type.simpleString()})"
+    if source.dataType == data_type:
+        return quoted(source.name)
     if isinstance(source.dataType, StringType):
-        return read_as(F.col(quoted), target.dataType).alias(target.name)
-    return F.col(quoted).try_cast(target.dataType).alias(target.name)
+        return read_sql(quoted(source.name), data_type)
+    return f"TRY_CAST({quoted(source.name)} AS {data_type.simpleString()})"
 
 
 def _wider(left: DataType, right: DataType) -> DataType:

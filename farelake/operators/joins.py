@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from farelake.functions.text import quoted
 from farelake.sources.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.farelake.broadcastBytes"
@@ -35,7 +36,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named `keys`, with null equal to null. The keys of `left` are kept."""
     renamed = {key: f"right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in renamed.items()]
+    condition = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(right_key)}" for key, right_key in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

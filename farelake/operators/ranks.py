@@ -24,12 +24,12 @@ def at_fraction(numerator: int, denominator: int) -> Position:
     return lambda count: whole_quotient(count * numerator + (denominator - 1), denominator)
 
 
-def value_slice(value: Column, resolution: int) -> Column:
-    """A slice number that never falls as `value` rises. A slice spans about 1/`resolution` of its values' size.
+def value_slice(value: str, resolution: int) -> Column:
+    """A slice number that never falls as `value`, a SQL expression, rises.
 
-    The scale is logarithmic, so all doubles together fill at most 1420 x `resolution` slices.
+    A slice spans about 1/`resolution` of its values' size, so all doubles fill at most 1420 x `resolution` slices.
     """
-    return F.signum(value) * F.rint(F.log(F.abs(value) + 1.0) * resolution)
+    return F.expr(f"signum({value}) * rint(ln(abs({value}) + 1D) * {resolution})")
 
 
 def slice_sizes(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,9 +58,7 @@ def values_at(
     in; the second keeps only those slices and counts their distinct values. Neither shuffles single rows, so a group
     or a value may hold any share of the data. Use a low `resolution` for many small groups, a high one for few large.
     """
-    sliced = rows.where(F.col(value).isNotNull()).select(
-        *keys, value, value_slice(F.col(value), resolution).alias("slice")
-    )
+    sliced = rows.where(F.col(value).isNotNull()).select(*keys, value, value_slice(value, resolution).alias("slice"))
     targets = {name: position(F.col("value_count")) for name, position in positions.items()}
     holds_target = F.lit(False)
     for target in targets.values():

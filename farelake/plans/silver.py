@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -23,24 +23,22 @@ OPTIONAL_TRIP_COLUMNS = tuple(
     name for name in SILVER_TRIPS.schema.names if name in TRIP_COLUMNS and name not in SILVER_TRIPS.required
 )
 
+# What silver computes from a trip's delivered columns.
+DERIVED_COLUMNS = {
+    "vendor_id": VENDOR,
+    "pickup_date": clock.PICKUP_DATE,
+    "pickup_hour": clock.PICKUP_HOUR,
+    "trip_duration_minutes": clock.TRIP_MINUTES,
+}
+
 _ADMISSION = struct(
     source_table=TEXT, accepted=BooleanType(), missing_required=TEXT, missing_optional=TEXT, rows_written=BIGINT
 )
 
 
-def derived_columns() -> dict[str, Column]:
-    """What silver computes from a trip's delivered columns."""
-    return {
-        "vendor_id": F.col(VENDOR),
-        "pickup_date": clock.pickup_date(),
-        "pickup_hour": clock.pickup_hour(),
-        "trip_duration_minutes": clock.trip_minutes(),
-    }
-
-
 def to_silver(trips: DataFrame) -> DataFrame:
     """Conform and enrich trips, typed or all text. This is a projection: one row out for each row in."""
-    return conform(trips, SILVER_TRIPS, derived_columns())
+    return conform(trips, SILVER_TRIPS, DERIVED_COLUMNS)
 
 
 def transform_month(lake: Lake, year: int, month: int | str, mode: str = OVERWRITE) -> int:

@@ -42,10 +42,11 @@ def match_refunds(trips: DataFrame) -> DataFrame:
 
 def reconcile_fares(trips: DataFrame) -> DataFrame:
     """Per period and vendor, how often and by how much the billed total differs from the sum of its charges."""
-    terms = [F.col("total_amount"), *[-F.coalesce(charge, F.lit(0.0)) for charge in CHARGES]]
+    deductions = [f"-coalesce({charge}, 0D) AS {charge}" for charge in CHARGES]
     gap = F.col("gap")
     return (
-        trips.select(*PERIOD, VENDOR, exact.sum_to_cents(terms).alias("gap"))
+        trips.selectExpr(*PERIOD, VENDOR, "total_amount", *deductions)
+        .select(*PERIOD, VENDOR, exact.sum_to_cents(["total_amount", *CHARGES]).alias("gap"))
         .groupBy(*PERIOD, VENDOR)
         .agg(
             F.count("*").alias("total_trips"),
@@ -108,9 +109,5 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 20, spreads: int = 3)
 
 def _fence(near: str, far: str, spreads: int) -> Column:
     """Worked out in decimals, so that a fare exactly on the fence compares as equal to it."""
-
-    def beyond(start: Column, opposite: Column) -> Column:
-        return start + (start - opposite) * spreads
-
-    in_decimal = beyond(exact.as_decimal(F.col(near)), exact.as_decimal(F.col(far)))
-    return F.coalesce(in_decimal.cast("double"), beyond(F.col(near), F.col(far)))
+    beyond = f"{{0}} + ({{0}} - {{1}}) * {spreads}".format
+    return F.expr(f"coalesce(double({beyond(exact.decimal_sql(near), exact.decimal_sql(far))}), {beyond(near, far)})")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import MINUTES_PER_DAY, epoch_minute, seconds_between
-from farelake.functions.months import picked_up_in_period
+from farelake.functions.months import PICKED_UP_IN_PERIOD
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranks import running_totals
 from farelake.schemas import PICKUP, VENDOR
@@ -21,7 +21,7 @@ def reporting_gaps(trips: DataFrame, longer_than_minutes: int = 60) -> DataFrame
     A vendor's pickups are never sorted: gaps are found between per-minute summaries. The trips inside a gap are the
     difference of two running counts, for which only the minutes at its ends are looked at trip by trip.
     """
-    pickups = trips.where(F.col(VENDOR).isNotNull() & picked_up_in_period()).select(
+    pickups = trips.where(f"{VENDOR} IS NOT NULL AND {PICKED_UP_IN_PERIOD}").select(
         VENDOR, PICKUP, epoch_minute(PICKUP).alias("minute")
     )
     minutes = checkpoint(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions import exact
 from farelake.functions.bands import DISTANCE_BANDS
 from farelake.functions.months import period_number
-from farelake.functions.text import read_as, stripped
+from farelake.functions.text import is_blank_sql, read_sql
 from farelake.periods import PERIOD
 from farelake.schemas import DOUBLE, SILVER_TRIPS, TEXT, TRIP_COLUMNS, VENDOR
 
@@ -47,24 +47,26 @@ def profile_columns(trips: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
 
 def cast_losses(trips: DataFrame) -> DataFrame:
     """Per period and text column that silver would type: its null, blank, readable and unreadable values."""
-    counts = {}
-    for field in trips.schema:
-        if field.dataType == TEXT and field.name in _TYPED_IN_SILVER:
-            text = F.col(field.name)
-            blank, readable = F.count_if(stripped(text) == ""), F.count(read_as(text, _TYPED_IN_SILVER[field.name]))
-            counts[field.name] = F.struct(
-                (F.count("*") - F.count(text)).alias("null_values"),
-                blank.alias("blank_values"),
-                readable.alias("readable_values"),
-                (F.count(text) - blank - readable).alias("unreadable_values"),
-            )
-    if not counts:
+    texts = [field.name for field in trips.schema if field.dataType == TEXT and field.name in _TYPED_IN_SILVER]
+    if not texts:
         raise ValueError("None of the trip columns is text, so typing loses nothing")
+    counts = [
+        f"""struct(count({text}) AS filled, count_if({is_blank_sql(text)}) AS blank,
+                   count({read_sql(text, _TYPED_IN_SILVER[text])}) AS readable) AS {text}"""
+        for text in texts
+    ]
     return (
         trips.groupBy(*PERIOD)
-        .agg(*[figures.alias(name) for name, figures in counts.items()])
-        .unpivot(list(PERIOD), list(counts), "column_name", "figures")
-        .select(*PERIOD, "column_name", "figures.*")
+        .agg(F.count("*").alias("row_count"), *map(F.expr, counts))
+        .unpivot([*PERIOD, "row_count"], texts, "column_name", "counts")
+        .selectExpr(
+            *PERIOD,
+            "column_name",
+            "row_count - counts.filled AS null_values",
+            "counts.blank AS blank_values",
+            "counts.readable AS readable_values",
+            "counts.filled - counts.blank - counts.readable AS unreadable_values",
+        )
     )
 
 

@@ -1,71 +1,62 @@
 """The twelve quality rules, and counting their failures in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import clock, exact
-from farelake.functions.months import picked_up_in_period
+from farelake.functions import exact
+from farelake.functions.clock import TRIP_SECONDS
+from farelake.functions.months import PICKED_UP_IN_PERIOD
+from farelake.functions.text import quoted
 from farelake.operators.conform import require_columns
 from farelake.periods import PERIOD
 from farelake.schemas import DROPOFF, PICKUP, QUALITY_REPORT
 
+# Each rule's name, and the SQL condition under which a row fails it. A null condition is a pass.
+Rules = Mapping[str, str]
+
+TRIP_RULES: Rules = {
+    "null_pickup_datetime": f"{PICKUP} IS NULL",
+    "null_dropoff_datetime": f"{DROPOFF} IS NULL",
+    "dropoff_before_pickup": f"{DROPOFF} < {PICKUP}",
+    "null_total_amount": "total_amount IS NULL",
+    "negative_total_amount": "total_amount < 0",
+    "zero_total_amount": "total_amount = 0",
+    "null_passenger_count": "passenger_count IS NULL",
+    "negative_passenger_count": "passenger_count < 0",
+    "zero_passenger_count": "passenger_count = 0",
+    "negative_trip_distance": "trip_distance < 0",
+    "invalid_trip_duration": f"({TRIP_SECONDS} > 0) IS NOT TRUE",
+    "records_outside_reference_month": f"{PICKED_UP_IN_PERIOD} IS NOT TRUE",
+}
+
 # The rules use only delivered columns, so they apply to landing, bronze and silver rows alike.
 RULE_INPUTS = (*PERIOD, PICKUP, DROPOFF, "total_amount", "passenger_count", "trip_distance")
 
 
-def trip_rules() -> dict[str, Column]:
-    """Each rule's name and the condition under which a trip fails it. A null condition is a pass."""
-    pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
-    rules = {
-        "null_pickup_datetime": pickup.isNull(),
-        "null_dropoff_datetime": dropoff.isNull(),
-        "dropoff_before_pickup": dropoff < pickup,
-    }
-    for measure in ("total_amount", "passenger_count"):
-        value = F.col(measure)
-        rules |= {f"null_{measure}": value.isNull(), f"negative_{measure}": value < 0, f"zero_{measure}": value == 0}
-    return rules | {
-        "negative_trip_distance": F.col("trip_distance") < 0,
-        "invalid_trip_duration": _unless(clock.trip_seconds() > 0),
-        "records_outside_reference_month": _unless(picked_up_in_period()),
-    }
+def fails_any_rule(rules: Rules = TRIP_RULES) -> Column:
+    """Whether a row fails at least one rule; never null."""
+    return F.expr(" OR ".join(f"({condition}) IS TRUE" for condition in rules.values()))
 
 
-def fails_any_rule() -> Column:
-    """Whether a trip fails at least one rule; never null."""
-    failed = F.lit(False)
-    for condition in trip_rules().values():
-        failed |= condition
-    return failed.eqNullSafe(True)
+def failed_rules(rules: Rules = TRIP_RULES) -> Column:
+    """The names of the rules that a row fails, in alphabetical order and joined by commas; empty if there is none."""
+    return F.concat_ws(",", *[F.when(F.expr(rules[name]), name) for name in sorted(rules)])
 
 
-def count_failures(
-    trips: DataFrame, keys: Sequence[str] = PERIOD, rules: dict[str, Column] | None = None
-) -> DataFrame:
+def count_failures(rows: DataFrame, keys: Sequence[str] = PERIOD, rules: Rules = TRIP_RULES) -> DataFrame:
     """One row per group and rule, also without failures: `total_records`, `failed_records`, `failed_percentage`.
 
     All rules are counted side by side in one aggregation, and only its few result rows are turned into one per rule.
     """
-    if rules is None:
-        require_columns(trips.columns, RULE_INPUTS, QUALITY_REPORT.name)
-        rules = trip_rules()
-    counts = [F.count_if(condition).alias(name) for name, condition in rules.items()]
+    if rules.keys() >= TRIP_RULES.keys():
+        require_columns(rows.columns, RULE_INPUTS, QUALITY_REPORT.name)
+    counts = [F.expr(f"count_if({condition}) AS {quoted(name)}") for name, condition in rules.items()]
     return (
-        trips.groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.count("*").alias("total_records"), *counts)
-        .unpivot([*keys, "total_records"], list(rules), "rule_name", "failed_records")
-        .select(
-            *keys,
-            "rule_name",
-            "total_records",
-            "failed_records",
-            exact.percentage(F.col("failed_records"), F.col("total_records"), 4).alias("failed_percentage"),
-        )
+        .unpivot([*keys, "total_records"], None, "rule_name", "failed_records")
+        .select(*keys, "rule_name", "total_records", "failed_records")
+        .withColumn("failed_percentage", exact.percentage("failed_records", "total_records", 4))
     )
-
-
-def _unless(proof: Column) -> Column:
-    """A failure unless `proof` holds, so that a missing time fails too."""
-    return ~proof.eqNullSafe(True)

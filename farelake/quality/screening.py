@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions import exact
 from farelake.operators.conform import require_columns
 from farelake.periods import PERIOD
-from farelake.quality.rules import RULE_INPUTS, fails_any_rule, trip_rules
+from farelake.quality.rules import RULE_INPUTS, failed_rules, fails_any_rule
 from farelake.sources.parquet import replace_folder
 from farelake.sources.storage import join
 
@@ -29,11 +29,8 @@ def screen_trips(trips: DataFrame, folder: str) -> Screened:
     period. Being parts of one write, they take one scan, always agree with each other, and are replaced together.
     """
     require_columns(trips.columns, RULE_INPUTS, "screened_trips")
-    rules = trip_rules()
     failed = F.col("failed_rules") != ""
-    judged = trips.withColumn(
-        "failed_rules", F.concat_ws(",", *[F.when(rules[name], name) for name in sorted(rules)])
-    ).withColumns(
+    judged = trips.withColumn("failed_rules", failed_rules()).withColumns(
         {
             "failed_count": F.when(failed, F.size(F.split("failed_rules", ","))).otherwise(0),
             "verdict": F.when(failed, QUARANTINED).otherwise(ACCEPTED),
@@ -53,13 +50,12 @@ def clean_vs_raw(trips: DataFrame) -> DataFrame:
         exact.tally("total_amount").alias("amounts"),
         exact.tally("passenger_count").alias("passengers"),
     )
-    clean = ~F.col("suspect")
     tallies = ("amounts", "passengers")
     months = halves.groupBy(*PERIOD).agg(
         F.sum("trips").alias("raw_trips"),
-        F.sum(F.when(clean, F.col("trips")).otherwise(0)).alias("clean_trips"),
+        F.expr("sum(IF(suspect, 0, trips))").alias("clean_trips"),
         *[exact.add(name).alias(f"raw_{name}") for name in tallies],
-        *[exact.add(F.when(clean, F.col(name))).alias(f"clean_{name}") for name in tallies],
+        *[exact.add(f"IF(suspect, NULL, {name})").alias(f"clean_{name}") for name in tallies],
     )
     views = ("raw", "clean")
     return months.select(

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.months import is_period, period_label
+from farelake.functions.months import is_period_sql, period_label
 from farelake.lake import Lake
 from farelake.operators.conform import union_all
 from farelake.periods import DEFAULT_YEAR, PERIOD, Period
@@ -28,7 +28,7 @@ def monthly_amount(monthly_kpis: DataFrame) -> Report:
 
 def may_passengers(hourly_kpis: DataFrame, year: int = MAY.year) -> Report:
     """How many passengers ride on average in each hour of the day in May?"""
-    rows = hourly_kpis.where(is_period(Period(year, MAY.month))).select(
+    rows = hourly_kpis.where(is_period_sql(Period(year, MAY.month))).select(
         "pickup_hour", F.round("avg_passenger_count", 2).alias("avg_passenger_count"), "total_trips"
     )
     return Report("may_passengers", rows, ("pickup_hour",))

@@ -27,16 +27,15 @@ _COUNTS = ("timed_trips", "seconds")
 
 def trip_facts(detail: DataFrame) -> DataFrame:
     """Each trip as the dimensions that the reports group by and the measures that they add up."""
-    minutes = F.col("trip_duration_minutes")
     return detail.withColumns(
         {
             "band": DISTANCE_BANDS.index("trip_distance"),
             "total_trips": F.lit(1),
             "amounts": exact.split("total_amount"),
             "distances": exact.split("trip_distance"),
-            "timed_trips": minutes.isNotNull().cast("int"),
+            "timed_trips": F.expr("int(trip_duration_minutes IS NOT NULL)"),
             # Durations are whole seconds, which unlike their minutes add up exactly.
-            "seconds": F.rint(minutes * 60).cast("bigint"),
+            "seconds": F.expr("bigint(rint(trip_duration_minutes * 60))"),
         }
     )
 
@@ -61,7 +60,7 @@ def trips_by_day(facts: DataFrame) -> Report:
 def payment_distribution(facts: DataFrame, add_total: Callable = total_by_window) -> Report:
     """Each payment type's trips and its share of the period. `add_total` is one of the share operators."""
     keys = (*PERIOD, "payment_type")
-    share = exact.percentage(F.col("total_trips"), F.col("period_trips"), 2)
+    share = exact.percentage("total_trips", "period_trips", 2)
     rows = add_total(_add_up(facts, keys), PERIOD, "total_trips", "period_trips").select(
         *keys, "total_trips", share.alias("trip_share_percentage")
     )
@@ -89,7 +88,7 @@ def top_revenue_hours(facts: DataFrame, count: int = 20) -> Report:
 
 def avg_duration_by_month(facts: DataFrame) -> Report:
     """Mean duration in minutes and trips per period. Zero and negative durations count."""
-    mean_minutes = exact.ratio(F.col("seconds"), F.col("timed_trips") * 60, 2)
+    mean_minutes = exact.ratio("seconds", "timed_trips * 60", 2)
     rows = _add_up(facts, PERIOD, *_COUNTS).select(
         *PERIOD, mean_minutes.alias("avg_trip_duration_minutes"), "total_trips"
     )

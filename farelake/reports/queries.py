@@ -8,7 +8,7 @@ from farelake.lake import Lake
 from farelake.operators.shares import total_by_join
 from farelake.periods import DEFAULT_MONTHS, DEFAULT_YEAR, Months, periods_of
 from farelake.plans import gold
-from farelake.plans.silver import derived_columns, to_silver
+from farelake.plans.silver import DERIVED_COLUMNS, to_silver
 from farelake.quality.report import report_run
 from farelake.reports import answers, insights
 from farelake.reports.statements import run_sql
@@ -100,5 +100,6 @@ def avg_duration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    as_in_gold = derived_columns() | {"payment_type": F.col("payment_type").try_cast("int")}
-    return insights.trip_facts(read_trips(spark, data_dir).withColumns(as_in_gold))
+    as_in_gold = DERIVED_COLUMNS | {"payment_type": "TRY_CAST(payment_type AS INT)"}
+    detail = read_trips(spark, data_dir).withColumns({name: F.expr(sql) for name, sql in as_in_gold.items()})
+    return insights.trip_facts(detail)

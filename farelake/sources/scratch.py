@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise ValueError(f"Set {_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="farelake-")
     if context.getCheckpointDir() is None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.errors import MissingPeriodsError, MissingTableError
-from farelake.functions.months import in_periods, is_period
+from farelake.functions.months import in_periods, is_period_sql
 from farelake.operators.conform import union_drifted
 from farelake.periods import MONTH, PERIOD, YEAR, Months, Period, select_periods
 from farelake.schemas import INT, TEXT, struct
@@ -212,7 +212,7 @@ class PeriodTable:
 
     def _write(self, rows: DataFrame, mode: str, periods: Sequence[Period]) -> Written:
         seen = Observation()
-        counters = [F.count_if(is_period(period)).alias(str(period)) for period in periods]
+        counters = [F.expr(f"count_if({is_period_sql(period)}) AS `{period}`") for period in periods]
         counted = rows.observe(seen, F.count("*").alias("rows"), *counters)
         write_partitions(counted, self.path, *self.partition_columns, mode=mode)
         counts = seen.get

@@ -3,6 +3,7 @@
 Two integer columns, `file_year` and `file_month`, say which monthly file a row came in.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,17 +60,16 @@ def with_period(table: DataFrame) -> DataFrame:
 
 def files_of(periods: Sequence[Period]) -> Column:
     """Selects the files of `periods`."""
-    chosen = F.lit(False)
-    for year in sorted({period.year for period in periods}):
-        months = [period.month for period in periods if period.year == year]
-        chosen |= (F.col(FILE_YEAR) == year) & F.col(FILE_MONTH).isin(months)
-    return chosen
+    by_year = defaultdict(list)
+    for period in periods:
+        by_year[period.year].append(str(period.month))
+    years = [f"{FILE_YEAR} = {year} AND {FILE_MONTH} IN ({', '.join(months)})" for year, months in by_year.items()]
+    return F.expr(" OR ".join(years) or "false")
 
 
 def files_before(period: Period) -> Column:
     """Selects the files of all months before `period`."""
-    year, month = F.col(FILE_YEAR), F.col(FILE_MONTH)
-    return (year < period.year) | ((year == period.year) & (month < period.month))
+    return F.expr(f"{FILE_YEAR} < {period.year} OR {FILE_YEAR} = {period.year} AND {FILE_MONTH} < {period.month}")
 
 
 def _read_files(spark: SparkSession, data_dir: str, name: str, files: Column | None) -> DataFrame:

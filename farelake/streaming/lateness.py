@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.functions import clock
-from farelake.functions.months import picked_up_in_period
+from farelake.functions.months import PICKED_UP_IN_PERIOD
 from farelake.operators.joins import broadcast_if_small
 from farelake.periods import PERIOD
 from farelake.schemas import BIGINT, DATE, INT, PICKUP, TEXT, WALL_CLOCK, YELLOW_FILE, struct
@@ -61,7 +61,7 @@ class DailyTrips:
         return Journal(join(self.folder, "arrivals"), schema)
 
     def _count_batch(self, trips: DataFrame, batch: int) -> None:
-        latest_pickup = F.max(F.when(picked_up_in_period(), F.col(PICKUP))).alias("latest_pickup")
+        latest_pickup = F.expr(f"max({PICKUP}) FILTER (WHERE {PICKED_UP_IN_PERIOD}) AS latest_pickup")
         files = trips.groupBy(*PERIOD).agg(latest_pickup)
         files = files.unionByName(self._arrivals.read(self.spark, batch).select(*files.columns))
         earlier_files = Window.orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
 from farelake.functions.bands import DISTANCE_BANDS, Bands
-from farelake.functions.months import month_label, padded_month
-from farelake.functions.text import read_as
+from farelake.functions.months import PADDED_MONTH, month_label
+from farelake.functions.text import read_sql
 from farelake.periods import Period, parse_month, periods_of, select_periods
 from farelake.schemas import DOUBLE, DROPOFF, INT, WALL_CLOCK
 from tests.support import frame, trip, values_of
@@ -64,14 +64,14 @@ def test_tallies_of_nothing_and_of_wild_values(spark):
 
 def test_row_sums_round_on_exact_values(spark):
     rows = [(0.1, 0.2), (1.0, 0.005), (-1.0, -0.005), (2.675, 0.0), (1e11 + 0.125, -1e11), (1e20, 1.0), (None, 1.0)]
-    sums = spark.createDataFrame(rows, "a double, b double").select(exact.sum_to_cents([F.col("a"), F.col("b")]))
+    sums = spark.createDataFrame(rows, "a double, b double").select(exact.sum_to_cents(["a", "b"]))
 
     assert values_of(sums) == [(0.3,), (1.01,), (-1.01,), (2.68,), (0.13,), (1e20,), (None,)]
 
 
 def test_percentages_round_on_the_exact_fraction(spark):
     rows = spark.createDataFrame([(1, 3200), (23, 160), (10**13 - 1, 32 * 10**15), (0, 0)], "part long, whole long")
-    found = rows.select(*[exact.percentage(F.col("part"), F.col("whole"), digits) for digits in (2, 4)])
+    found = rows.select(*[exact.percentage("part", "whole", digits) for digits in (2, 4)])
 
     assert values_of(found) == [(0.03, 0.0313), (14.38, 14.375), (0.03, 0.0312), (None, None)]
 
@@ -100,13 +100,16 @@ def test_duration_goes_by_whole_wall_clock_seconds(spark, pickup, dropoff, secon
         (INT, {"1e2": None, "２": None, "": None, "+": None, ".": None, "0" * 50 + "3": 3}),
         (DOUBLE, {"9.5e+00": 9.5, ".5": 0.5, "\v1\f": 1.0, "1e999": None, "NaN": None, "1f": None, "9,50": None}),
         (WALL_CLOCK, {"2018-08-02": datetime(2018, 8, 2), "2018-03-11T02:30:00": datetime(2018, 3, 11, 2, 30)}),
+        (INT, {"\r\n\v\f 4 \f": 4, "\x004": None, "4\x1f": None, "\xa04": None, "4 .5": None}),
+        (DOUBLE, {"9" * 300: 1e300, "9" * 308: 1e308, "9" * 309: None, "\x001.5": None, "1.5\u2003": None}),
+        (WALL_CLOCK, {"\v\f2018-08-02 \r\n": datetime(2018, 8, 2), "2018-08-02\x00": None, "2018-08-02T": None}),
         (WALL_CLOCK, {"2018-02-29": None, "0000-01-01": None, "2018-08-01 24:00:00": None, "2018-08-01 10:00": None}),
     ],
 )
 def test_text_is_read_strictly(spark, data_type, readings):
     texts = spark.createDataFrame([(text,) for text in readings], "text string")
 
-    assert dict(values_of(texts.select("text", read_as(F.col("text"), data_type)))) == readings
+    assert dict(values_of(texts.selectExpr("text", read_sql("text", data_type)))) == readings
 
 
 def test_a_bound_belongs_to_the_higher_band_in_both_forms(spark):
@@ -122,7 +125,7 @@ def test_a_bound_belongs_to_the_higher_band_in_both_forms(spark):
 def test_months_are_two_digits(spark):
     rows = spark.createDataFrame([(5,), (12,), (None,)], "reference_month int")
 
-    assert values_of(rows.select(padded_month())) == [("05",), ("12",), (None,)]
+    assert values_of(rows.selectExpr(PADDED_MONTH)) == [("05",), ("12",), (None,)]
     assert spark.range(1).select(month_label(F.lit("0203-04-05").cast("date"))).first()[0] == "0203-04"
 
 

@@ -279,7 +279,7 @@ def test_quality_runs_replace_their_months_or_add_up_in_the_summary(loaded):
 def test_custom_rules_count_on_any_table(spark):
     rows = spark.createDataFrame([("a", 1), ("a", -1), ("a", None)], "shop string, stock int")
 
-    found = count_failures(rows, ["shop"], {"oversold": F.col("stock") < 0})
+    found = count_failures(rows, ["shop"], {"oversold": "stock < 0"})
 
     assert values(found) == [("a", "oversold", 3, 1, 33.3333)]
 
