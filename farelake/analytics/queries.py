@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics import amounts, occupancy, riders, sketches, trends, zones
+from farelake.analytics import amounts, bridge, occupancy, riders, sketches, trends, zones
 from farelake.lake import Lake
 from farelake.schemas import GREEN, YELLOW
 from farelake.sources.tables import GREEN_TRIPS, read_trips, read_zones
@@ -18,6 +18,11 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_growth(read_trips(spark, data_dir))
 
 
+def mean_amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in the mean amount came from longer trips, and how much from higher prices."""
+    return bridge.mean_amount_bridge(read_trips(spark, data_dir))
+
+
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series of trips and revenue with a seven-day moving average."""
     return trends.daily_trend(read_trips(spark, data_dir))

@@ -1,36 +1,72 @@
-"""The command line: one command per job. Options can be kept in a file, one per line, and passed as `@file`."""
+"""A layered Parquet lake and analytics for monthly taxi-trip files, with one command per job."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from importlib import import_module
+from collections.abc import Sequence
+from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 
-from farelake.lake import Lake
-from farelake.maintenance.compaction import TARGET_FILE_SIZE, compact
-from farelake.periods import DEFAULT_MONTHS, DEFAULT_YEAR, parse_month
-from farelake.plans import bronze, silver
-from farelake.plans.full_run import StageError, run_all
-from farelake.plans.gold import build_gold
-from farelake.plans.inspection import inspect_landing
-from farelake.plans.reconciliation import layers_by_period
-from farelake.quality.report import check_quality
-from farelake.reports.answers import export_answers
-from farelake.reports.insights import run_insights
-from farelake.reports.statements import STATEMENTS, run_sql
+from farelake.catalog import table_queries
+from farelake.commands import Commands
+from farelake.config import MOVABLE, Config
+from farelake.maintenance.compaction import TARGET_FILE_SIZE
+from farelake.periods import parse_month
+from farelake.plans.full_run import StageError
+from farelake.reports.statements import STATEMENTS
 from farelake.schemas import YELLOW
-from farelake.session import start_session, tuned
-from farelake.sources.exports import Report
+from farelake.session import start_session
 from farelake.sources.stored import OVERWRITE, WRITE_MODES
-from farelake.streaming.ingestion import follow_landing
+from farelake.streaming.jobs import STREAM_NAMES
 
 log = logging.getLogger(__name__)
 
-_QUERY_PACKAGES = ("plans", "reports", "quality", "maintenance", "analytics", "graph", "models")
-_LAYER_PATHS = ("landing_path", "bronze_path", "silver_path", "gold_path", "quality_path", "export_path")
+_ARGUMENTS = {
+    "--service": {"default": YELLOW.name, "help": "the taxi service (default: %(default)s)"},
+    "--year": {"type": int, "help": "instead of the configured year"},
+    "--months": {"type": parse_month, "nargs": "+", "metavar": "MONTH", "help": "several months, 1 to 12"},
+    "--month": {"type": parse_month, "help": "one month, 1 to 12"},
+    "--source": {"help": "a Parquet path to load instead of the month's landing file"},
+    "--mode": {"choices": WRITE_MODES, "default": OVERWRITE, "help": "overwrite replaces only the months written"},
+    "--run-id": {"help": "the id to stamp on the report, instead of a random one"},
+    "--skip-write": {"action": "store_true", "help": "only show the reports"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_SIZE, "help": "the file size to aim at"},
+    "--every": {"help": "keep running, and look for files this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
+    "--output": {"help": "store the result in this new Parquet folder instead of showing it"},
+    "downloads": {"help": "the folder of the downloaded files"},
+    "month": {"type": parse_month, "help": "the month that was republished"},
+    "file": {"help": "the republished Parquet file"},
+    "layer": {"choices": ("bronze", "silver")},
+    "stream": {"choices": STREAM_NAMES, "nargs": "?", "default": STREAM_NAMES[0]},
+    "statement": {"help": f"SQL text, or one of {', '.join(STATEMENTS)}"},
+    "name": {"choices": sorted(table_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "data_dir": {"help": "the folder of the tables"},
+}
+_PERIOD = ("--year", "--months", "--month")
+_COMMANDS = {
+    Commands.land: ("downloads",),
+    Commands.inspect: ("--year", "--months"),
+    Commands.bronze: ("--service", *_PERIOD, "--source", "--mode"),
+    Commands.silver: (*_PERIOD, "--mode"),
+    Commands.quality: (*_PERIOD, "--mode", "--run-id"),
+    Commands.gold: (*_PERIOD, "--mode"),
+    Commands.answers: ("--year", "--skip-write"),
+    Commands.insights: ("--skip-write",),
+    Commands.run: ("--service", "--year", "--months"),
+    Commands.catch_up: (),
+    Commands.status: (),
+    Commands.reconcile: (),
+    Commands.sql: ("statement",),
+    Commands.compare: ("month", "file", "--year"),
+    Commands.quarantine: (),
+    Commands.deduplicate: (),
+    Commands.refile: (),
+    Commands.compact: ("layer", "--target-bytes"),
+    Commands.follow: ("stream", "--every", "--files-per-batch"),
+    Commands.query: ("name", "data_dir", "--output"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,167 +74,37 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = start_session(f"farelake {options.command}")
-    lake = Lake(spark, options.root, **{name: getattr(options, name) for name in _LAYER_PATHS})
     try:
-        with tuned(spark):
-            options.job(lake, options)
-    except (StageError, FileNotFoundError, ValueError, PySparkException) as error:
+        config = _config(options)
+        options.job(Commands(start_session(f"farelake {options.command}", config.spark), config, options))
+    except (StageError, FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def table_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every job that runs on a folder of consolidated tables, by name."""
-    modules = [import_module(f"{__package__}.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _inspect(lake: Lake, options: argparse.Namespace) -> None:
-    """Profile the landing files and compare their schemas."""
-    for result in inspect_landing(lake, options.year, options.months or DEFAULT_MONTHS):
-        _show(result, options)
-
-
-def _bronze(lake: Lake, options: argparse.Namespace) -> None:
-    """Load landing files into bronze: one --month, or else several, all or nothing."""
-    if options.month:
-        print(bronze.ingest_month(lake, options.service, options.year, options.month, options.mode, options.source))
-    elif options.source:
-        raise ValueError("--source is the file of one month, so it needs --month")
-    else:
-        print(bronze.ingest_months(lake, options.service, options.year, options.months or DEFAULT_MONTHS, options.mode))
-
-
-def _silver(lake: Lake, options: argparse.Namespace) -> None:
-    """Carry bronze into silver: one --month, or else several, all or nothing."""
-    if options.month:
-        print(silver.transform_month(lake, options.year, options.month, options.mode))
-    else:
-        print(silver.transform_months(lake, options.year, options.months or DEFAULT_MONTHS, options.mode))
-
-
-def _quality(lake: Lake, options: argparse.Namespace) -> None:
-    """Check silver against the quality rules and store the report; by default for all months of the year."""
-    print(check_quality(lake, options.year, options.months, options.mode, options.run_id))
-
-
-def _gold(lake: Lake, options: argparse.Namespace) -> None:
-    """Build the gold datasets from silver; by default for all months of the year."""
-    print(build_gold(lake, options.year, options.months, options.mode))
-
-
-def _answers(lake: Lake, options: argparse.Namespace) -> None:
-    """Show and export the two headline answers and the quality summary."""
-    _show_reports(export_answers(lake, options.year, write=not options.skip_write), options)
-
-
-def _insights(lake: Lake, options: argparse.Namespace) -> None:
-    """Show and export the six insight reports."""
-    _show_reports(run_insights(lake, write=not options.skip_write), options)
-
-
-def _run(lake: Lake, options: argparse.Namespace) -> None:
-    """Run everything from landing files to exports. After a failure, run it again."""
-    print(run_all(lake, options.service, options.year, options.months or DEFAULT_MONTHS))
-
-
-def _reconcile(lake: Lake, options: argparse.Namespace) -> None:
-    """Count what each layer holds per month."""
-    _show(layers_by_period(lake).orderBy(1, 2), options)
-
-
-def _sql(lake: Lake, options: argparse.Namespace) -> None:
-    """Run SQL on the gold and quality views."""
-    _show(run_sql(lake, options.statement), options)
-
-
-def _compact(lake: Lake, options: argparse.Namespace) -> None:
-    """Rewrite the fragmented months of a layer into well-sized files."""
-    for period, files in compact(getattr(lake, options.layer), options.target_bytes).items():
-        print(f"{period}: {files.before} files before, {files.after} after")
-
-
-def _follow(lake: Lake, options: argparse.Namespace) -> None:
-    """Carry newly arrived landing files into bronze and silver, each row exactly once."""
-    _, to_silver = follow_landing(lake, every=options.every)
-    if options.every:
-        lake.spark.streams.awaitAnyTermination()
-    else:
-        to_silver.awaitTermination()
-
-
-def _query(lake: Lake, options: argparse.Namespace) -> None:
-    """Run an analysis, audit or model on a folder of consolidated tables."""
-    query = table_queries()[options.name]
-    place = {"root": lake.root} if "root" in inspect.signature(query).parameters else {}
-    result = query(lake.spark, options.data_dir, **place)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result, options)
-
-
-def _show(result: DataFrame, options: argparse.Namespace) -> None:
-    result.show(options.show, truncate=False)
-
-
-def _show_reports(reports: Mapping[str, Report], options: argparse.Namespace) -> None:
-    for name, report in reports.items():
-        print(name)
-        _show(report.sorted(), options)
+def _config(options: argparse.Namespace) -> Config:
+    """The configuration file, overridden by the options that were given."""
+    config = Config.read(options.config) if options.config else Config()
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    paths = {part: given[f"{part}_path"] for part in MOVABLE if f"{part}_path" in given}
+    choices = {name: given[name] for name in ("root", "year", "months") if name in given}
+    return replace(config, paths={**config.paths, **paths}, **choices)
 
 
 def _parser() -> argparse.ArgumentParser:
-    options = {
-        "--service": {"default": YELLOW.name},
-        "--year": {"type": int, "default": DEFAULT_YEAR},
-        "--months": {"type": parse_month, "nargs": "+", "metavar": "MONTH"},
-        "--month": {"type": parse_month},
-        "--source": {"help": "a Parquet path to load instead of the month's landing file"},
-        "--mode": {"choices": WRITE_MODES, "default": OVERWRITE},
-        "--run-id": {},
-        "--skip-write": {"action": "store_true", "help": "only show the reports"},
-        "--target-bytes": {"type": int, "default": TARGET_FILE_SIZE},
-        "--every": {"help": "keep running, and look for files this often, such as '1 minute'"},
-        "--output": {"help": "store the result in this new Parquet folder instead of showing it"},
-        "layer": {"choices": ("bronze", "silver")},
-        "statement": {"help": f"SQL text, or one of {', '.join(STATEMENTS)}"},
-        "name": {"choices": sorted(table_queries()), "metavar": "name", "help": "one of %(choices)s"},
-        "data_dir": {"help": "the folder of the tables"},
-    }
-    commands = {
-        _inspect: ("--year", "--months"),
-        _bronze: ("--service", "--year", "--months", "--month", "--source", "--mode"),
-        _silver: ("--year", "--months", "--month", "--mode"),
-        _quality: ("--year", "--months", "--mode", "--run-id"),
-        _gold: ("--year", "--months", "--mode"),
-        _answers: ("--year", "--skip-write"),
-        _insights: ("--skip-write",),
-        _run: ("--service", "--year", "--months"),
-        _reconcile: (),
-        _sql: ("statement",),
-        _compact: ("layer", "--target-bytes"),
-        _follow: ("--every",),
-        _query: ("name", "data_dir", "--output"),
-    }
     parser = argparse.ArgumentParser(prog=__package__, description=__doc__, fromfile_prefix_chars="@")
-    choices = parser.add_subparsers(dest="command", required=True)
-    for job, names in commands.items():
-        command = choices.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for job, names in _COMMANDS.items():
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         one_or_several = command.add_mutually_exclusive_group() if "--month" in names else command
         for name in names:
-            (one_or_several if name.startswith("--month") else command).add_argument(name, **options[name])
+            (one_or_several if name.startswith("--month") else command).add_argument(name, **_ARGUMENTS[name])
         command.add_argument("--show", type=int, default=200, metavar="ROWS", help="the most rows to print per result")
         places = command.add_argument_group("places")
-        places.add_argument("--root", required=job is not _query, help="the lake's data root")
-        for name in _LAYER_PATHS:
-            places.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
+        places.add_argument("--config", metavar="FILE", help="a TOML file of defaults, rules and Spark settings")
+        places.add_argument("--root", help="the lake's data root")
+        for part in MOVABLE:
+            places.add_argument(f"--{part}-path", metavar="PATH")
     return parser

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schemas import QUALITY_REPORT, SILVER_TRIPS, YELLOW, Dataset
 from farelake.sources import scratch
@@ -16,7 +16,9 @@ class Lake:
     """The layers below one data root. Each `*_path` moves one of them elsewhere.
 
     <root>/landing/yellow/year=2023/month=01/            monthly files as delivered
-    <root>/bronze/                                       the same rows, with lineage
+    <root>/landing/submissions/year=2023/month=01/       vendors' corrections, under the month they are meant for
+    <root>/landing/taxi_zones/                           the zone lookup
+    <root>/bronze/                                       the monthly files' rows, with lineage
     <root>/silver/silver_yellow_trips/                   one fixed schema, enriched
     <root>/gold/<dataset>/                               trip detail and KPIs
     <root>/gold/quality/quality_yellow_trips_report/     failures per month and rule
@@ -32,6 +34,7 @@ class Lake:
     gold_path: str | None = None
     quality_path: str | None = None
     export_path: str | None = None
+    zones_path: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Lake":
@@ -41,7 +44,16 @@ class Lake:
     @property
     def landing(self) -> LandingZone:
         """The monthly files as they were delivered."""
-        return LandingZone(self.spark, join(self.landing_path or join(self.root, "landing"), YELLOW.name))
+        return LandingZone(self.spark, join(self._landing_folder, YELLOW.name))
+
+    @property
+    def submissions(self) -> LandingZone:
+        """The late trips, corrections and withdrawals that vendors send after a month has closed."""
+        return LandingZone(self.spark, join(self._landing_folder, "submissions"))
+
+    def zones(self) -> DataFrame:
+        """The zone lookup."""
+        return self.spark.read.parquet(self.zones_path or join(self._landing_folder, "taxi_zones"))
 
     @property
     def bronze(self) -> PeriodTable:
@@ -77,6 +89,10 @@ class Lake:
         """The folder in which a stream saves how far it has come."""
         return join(self.root, "progress", stream)
 
+    @property
+    def _landing_folder(self) -> str:
+        return self.landing_path or join(self.root, "landing")
+
     @property
     def _gold_folder(self) -> str:
         return self.gold_path or join(self.root, "gold")

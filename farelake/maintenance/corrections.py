@@ -1,6 +1,7 @@
 """Merging vendors' late trips, corrections and withdrawals into the stored trips."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,17 @@ from farelake.functions import exact
 from farelake.operators.conform import align
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.periods import PERIOD, Period
-from farelake.schemas import BIGINT, INT, TEXT, TRIP_COLUMNS, TRIP_KEY, YELLOW_FILE, struct
+from farelake.schemas import BIGINT, PERIOD_FIELDS, TRIP_COLUMNS, TRIP_KEY, YELLOW_FILE, struct
 from farelake.sources.scratch import checkpoint
 from farelake.sources.stored import PeriodTable, periods_in
 
 log = logging.getLogger(__name__)
 
 CORRECTION_KEY = (*PERIOD, *TRIP_KEY)
+IS_VOID = "change_kind <=> 'void'"
 
 # `submission_id` names the submission that a row came from; it is null for rows as first delivered.
-CORRECTED_TRIPS = StructType(
-    [*struct(reference_year=INT, reference_month=TEXT), *YELLOW_FILE, *struct(submission_id=BIGINT)]
-)
+CORRECTED_TRIPS = StructType([*PERIOD_FIELDS, *YELLOW_FILE, *struct(submission_id=BIGINT)])
 
 
 class Merged(NamedTuple):
@@ -34,6 +34,15 @@ class Merged(NamedTuple):
     periods: list[Period]
 
 
+class _Changes(NamedTuple):
+    """The winning submissions, their trips' keys, their periods, and the stored rows of those periods."""
+
+    winners: DataFrame
+    keys: DataFrame
+    periods: list[Period]
+    stored: DataFrame
+
+
 def corrected_trips(spark: SparkSession, path: str) -> PeriodTable:
     """The table at `path` that submissions are merged into."""
     return PeriodTable(spark, path, CORRECTED_TRIPS)
@@ -46,12 +55,12 @@ def store_trips(trips: DataFrame, path: str) -> PeriodTable:
     return table
 
 
-def latest_submissions(submissions: DataFrame) -> DataFrame:
+def latest_submissions(submissions: DataFrame, per: Sequence[str] = CORRECTION_KEY) -> DataFrame:
     """Per trip, the submission received last; among those of one batch, that with the highest id."""
     seniority = ("received_at", "submission_id")
     content = F.struct(*seniority, "change_kind", *[name for name in TRIP_COLUMNS if name not in TRIP_KEY])
-    winners = submissions.groupBy(*CORRECTION_KEY).agg(F.max_by(content, F.struct(*seniority)).alias("winner"))
-    return winners.select(*CORRECTION_KEY, "winner.*")
+    winners = submissions.groupBy(*per).agg(F.max_by(content, F.struct(*seniority)).alias("winner"))
+    return winners.select(*per, "winner.*")
 
 
 def merge_submissions(table: PeriodTable, submissions: DataFrame) -> Merged:
@@ -60,21 +69,18 @@ def merge_submissions(table: PeriodTable, submissions: DataFrame) -> Merged:
     Only the periods that have submissions are rewritten. Merging the same submissions again changes nothing, so a
     merge that stopped midway can simply be repeated.
     """
-    table.recover()
-    winners = checkpoint(latest_submissions(submissions).withColumn("void", F.col("change_kind").eqNullSafe("void")))
-    periods = periods_in(winners)
-    stored = table.read_periods([period for period in table.periods() if period in periods])
-    keys = broadcast_if_small(winners.select(*CORRECTION_KEY, "void"))
+    changes = _prepare(table, submissions)
+    counts = _count_changes(changes.stored, changes.keys)
+    _apply(table, changes)
+    log.info("Merged into %s: %d rows inserted, %d replaced, %d deleted", table.path, *counts)
+    return Merged(*counts, changes.periods)
 
-    counts = _count_changes(stored, keys)
-    untouched = join_null_safe(stored, keys, CORRECTION_KEY, "left_anti")
-    # Spread over the periods at random, the new rows would add one small file per task and period.
-    submitted = align(winners.where(~F.col("void")), CORRECTED_TRIPS).hint("rebalance", *PERIOD)
-    table.rewrite(untouched.union(submitted), periods)
 
-    merged = Merged(*counts, periods)
-    log.info("Merged into %s: %d rows inserted, %d replaced, %d deleted", table.path, *counts)
-    return merged
+def apply_submissions(table: PeriodTable, submissions: DataFrame) -> list[Period]:
+    """`merge_submissions` without the scan that counts its changes. Returns the periods that were rewritten."""
+    changes = _prepare(table, submissions)
+    _apply(table, changes)
+    return changes.periods
 
 
 def restated_kpis(trips: DataFrame) -> DataFrame:
@@ -88,6 +94,21 @@ def restated_kpis(trips: DataFrame) -> DataFrame:
     return months.withColumns(figures).drop("amounts")
 
 
+def _prepare(table: PeriodTable, submissions: DataFrame) -> _Changes:
+    table.recover()
+    winners = checkpoint(latest_submissions(submissions).withColumn("void", F.expr(IS_VOID)))
+    periods = periods_in(winners)
+    stored = table.read_periods([period for period in table.periods() if period in periods])
+    return _Changes(winners, broadcast_if_small(winners.select(*CORRECTION_KEY, "void")), periods, stored)
+
+
+def _apply(table: PeriodTable, changes: _Changes) -> None:
+    untouched = join_null_safe(changes.stored, changes.keys, CORRECTION_KEY, "left_anti")
+    # Spread over the periods at random, the new rows would add one small file per task and period.
+    submitted = align(changes.winners.where("NOT void"), CORRECTED_TRIPS).hint("rebalance", *PERIOD)
+    table.rewrite(untouched.union(submitted), changes.periods)
+
+
 def _count_changes(stored: DataFrame, keys: DataFrame) -> tuple[int, int, int]:
     matches = join_null_safe(stored.select(*CORRECTION_KEY), keys, CORRECTION_KEY).withColumn("rows", F.lit(1))
     per_trip = matches.union(keys.withColumn("rows", F.lit(0))).groupBy(*keys.columns).agg(F.sum("rows").alias("rows"))

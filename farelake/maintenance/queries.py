@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.months import in_periods
 from farelake.lake import Lake
-from farelake.maintenance import corrections, refiling, reissues, repeats
+from farelake.maintenance import corrections, refiling, reissues, repeats, restatements
 from farelake.plans import bronze, gold
 from farelake.plans.silver import load_silver
 from farelake.schemas import HOURLY_KPIS
@@ -45,6 +45,11 @@ def corrections_upsert(spark: SparkSession, data_dir: str, root: str | None = No
     return table.read()
 
 
+def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's vendor submissions moved a month's trips and revenue, and where both stood afterwards."""
+    return restatements.restatement_history(read_trips(spark, data_dir), read_trips(spark, data_dir, SUBMISSIONS))
+
+
 def trips_deduplicate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return one copy of every trip, with how often and in how many periods it was delivered."""
     return repeats.store_distinct_trips(read_trips(spark, data_dir), Lake.at(spark, root).root).read()

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
-from farelake.functions.months import in_periods
+from farelake.functions.months import in_periods, period_literals
 from farelake.lake import Lake
 from farelake.operators.conform import union_drifted
 from farelake.periods import PERIOD, Period
 from farelake.plans.silver import load_silver
 from farelake.schemas import TRIP_COLUMNS
+from farelake.sources.landing import read_file
 from farelake.sources.stored import periods_in
 
 
@@ -37,6 +38,13 @@ def compare_issues(old: DataFrame, new: DataFrame) -> DataFrame:
     return days.withColumn("revenue_change", exact.total_or_zero("revenue_change", 2))
 
 
+def compare_with_bronze(lake: Lake, period: Period, file: str) -> DataFrame:
+    """`compare_issues` between a stored bronze month and the republished Parquet at `file`."""
+    lake.bronze.require([period])
+    new = read_file(lake.spark, file).withColumns(period_literals(period))
+    return compare_issues(lake.bronze.read_periods([period]), new)
+
+
 def accept_reissue(lake: Lake, reissue: DataFrame) -> list[Period]:
     """Put the periods of `reissue` in the place of their namesakes in silver, and return them for a gold refresh."""
     load_silver(lake, reissue)

@@ -11,11 +11,11 @@ from farelake.errors import MissingPeriodsError
 from farelake.functions import exact
 from farelake.functions.months import in_periods, period_literals
 from farelake.lake import Lake
-from farelake.operators.conform import align, merge_schemas, missing_columns, same_shape, union_drifted
+from farelake.operators.conform import align, merge_schemas, missing_columns, same_shape, union_all, union_drifted
 from farelake.periods import DEFAULT_MONTHS, DEFAULT_YEAR, PERIOD, Months, Period, periods_of
 from farelake.plans.inspection import inspect_landing
 from farelake.plans.reconciliation import rows_per_period
-from farelake.schemas import TRIP_COLUMNS, lake_service
+from farelake.schemas import PERIOD_FIELDS, TRIP_COLUMNS, YELLOW_FILE, lake_service
 from farelake.session import side_by_side
 from farelake.sources import storage
 from farelake.sources.landing import read_file
@@ -96,6 +96,12 @@ def read_bronze(lake: Lake, year: int | None = None, months: Months | None = Non
     return rows.select(*[name for name in rows.columns if name not in added], *added)
 
 
+def read_typed(lake: Lake, year: int | None = None, months: Months | None = None) -> DataFrame:
+    """Stored bronze as the 19 trip columns in their usual types, with the period: what every audit and model takes."""
+    schema = StructType([*YELLOW_FILE, *PERIOD_FIELDS])
+    return union_all([align(scan, schema) for scan in lake.bronze.scans(lake.bronze.periods(year, months))])
+
+
 def append_rows(bronze: PeriodTable, rows: DataFrame, periods: Sequence[Period]) -> int:
     """Add `rows`, which lie in `periods`, and return their number.
 

@@ -10,6 +10,7 @@ from farelake.plans.bronze import ingest_months
 from farelake.plans.gold import build_gold
 from farelake.plans.silver import transform_months
 from farelake.quality.report import check_quality
+from farelake.quality.rules import TRIP_RULES, Rules
 from farelake.reports.answers import export_answers
 from farelake.schemas import GOLD_TRIPS, YELLOW
 from farelake.sources.lineage import new_run_id
@@ -39,7 +40,11 @@ class RunSummary(NamedTuple):
 
 
 def run_all(
-    lake: Lake, service: str = YELLOW.name, year: int = DEFAULT_YEAR, months: Months = DEFAULT_MONTHS
+    lake: Lake,
+    service: str = YELLOW.name,
+    year: int = DEFAULT_YEAR,
+    months: Months = DEFAULT_MONTHS,
+    rules: Rules = TRIP_RULES,
 ) -> RunSummary:
     """Run bronze, silver, the quality report, gold and the exports, stopping at the first stage that fails.
 
@@ -52,7 +57,7 @@ def run_all(
     silver = _stage("silver", lambda: transform_months(lake, year, months))
     if silver != bronze:
         raise StageError("silver", f"it wrote {silver} rows, but bronze has {bronze}")
-    quality = _stage("quality", lambda: check_quality(lake, year, months, run_id=run_id))
+    quality = _stage("quality", lambda: check_quality(lake, year, months, run_id=run_id, rules=rules))
     gold = _stage("gold", lambda: build_gold(lake, year, months))
     if gold[GOLD_TRIPS.name] != sum(silver.values()):
         raise StageError("gold", f"it wrote {gold[GOLD_TRIPS.name]} trips, but silver has {sum(silver.values())}")

@@ -52,10 +52,12 @@ def build_gold(
     return refresh_gold(lake, lake.silver.periods(year, months), mode)
 
 
-def refresh_gold(lake: Lake, periods: Sequence[Period], mode: str = OVERWRITE) -> dict[str, int]:
+def refresh_gold(
+    lake: Lake, periods: Sequence[Period], mode: str = OVERWRITE, datasets: Sequence[Dataset] = GOLD_DATASETS
+) -> dict[str, int]:
     """Build gold for `periods` only. No KPI crosses a period, so the result equals that of a full rebuild."""
     silver = read_silver(lake, periods, required=(*YELLOW.required, *PERIOD, "pickup_hour"), reader="gold")
-    return store_gold(lake, silver, mode=mode, periods=periods)
+    return store_gold(lake, silver, datasets, mode, periods)
 
 
 def store_gold(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
+from farelake.functions.months import in_periods
 from farelake.lake import Lake
 from farelake.operators.conform import union_drifted
 from farelake.periods import DEFAULT_MONTHS, DEFAULT_YEAR, PERIOD, Months
-from farelake.plans import gold, reconciliation, silver
+from farelake.plans import catch_up, gold, reconciliation, silver
 from farelake.schemas import DROPOFF, GREEN, PICKUP, VENDOR, YELLOW
 from farelake.sources.storage import join
 from farelake.sources.stored import PeriodTable
@@ -113,3 +114,13 @@ def gold_build(
     silver.load_silver(lake, read_traced(spark, data_dir))
     gold.build_gold(lake, year, months)
     return reconciliation.gold_totals(lake)
+
+
+def layer_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill all layers, put the reissues into bronze only, and let the lake find and rebuild the months that lag."""
+    lake = Lake.at(spark, root)
+    lake.bronze.write(read_traced(spark, data_dir))
+    catch_up.catch_up(lake)
+    lake.bronze.write(read_traced(spark, data_dir, REISSUES))
+    rebuilt = catch_up.catch_up(lake).gold
+    return reconciliation.layers_by_period(lake).withColumn("rebuilt", in_periods(rebuilt))

@@ -43,14 +43,21 @@ def to_silver(trips: DataFrame) -> DataFrame:
 
 def transform_month(lake: Lake, year: int, month: int | str, mode: str = OVERWRITE) -> int:
     """Carry one bronze month into silver and return the rows written. Overwriting replaces this month only."""
-    return _transform(lake, [Period.of(year, month)], mode).rows
+    return transform_periods(lake, [Period.of(year, month)], mode).rows
 
 
 def transform_months(
     lake: Lake, year: int = DEFAULT_YEAR, months: Months = DEFAULT_MONTHS, mode: str = OVERWRITE
 ) -> dict[str, int]:
     """Rebuild several months in one write and return the rows of each. If any is absent, nothing is written."""
-    return _transform(lake, periods_of(year, months), repeatable_mode(mode)).by_month
+    return transform_periods(lake, periods_of(year, months), repeatable_mode(mode)).by_month
+
+
+def transform_periods(lake: Lake, periods: Sequence[Period], mode: str = OVERWRITE) -> Written:
+    """Carry any set of bronze periods into silver in one write."""
+    lake.bronze.require(periods)
+    # Months are conformed before they are stacked, so that one month's columns cannot hide what another lacks.
+    return lake.silver.write(union_all([to_silver(scan) for scan in lake.bronze.scans(periods)]), mode, periods)
 
 
 def load_silver(lake: Lake, trips: DataFrame) -> int:
@@ -81,9 +88,3 @@ def admit_sources(spark: SparkSession, sources: Mapping[str, DataFrame], folder:
         return name, True, "", optional, written.rows
 
     return local_frame(spark, side_by_side(spark, admit, sources), _ADMISSION)
-
-
-def _transform(lake: Lake, periods: Sequence[Period], mode: str) -> Written:
-    lake.bronze.require(periods)
-    # Months are conformed before they are stacked, so that one month's columns cannot hide what another lacks.
-    return lake.silver.write(union_all([to_silver(scan) for scan in lake.bronze.scans(periods)]), mode, periods)

@@ -70,6 +70,11 @@ def clean_vs_raw_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.clean_vs_raw(read_trips(spark, data_dir))
 
 
+def quality_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules fail together, with the trips and revenue of each combination."""
+    return screening.rule_overlaps(read_trips(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range, mean and spread of each measure per period."""
     return profiles.profile_columns(read_trips(spark, data_dir))

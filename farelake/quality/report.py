@@ -1,14 +1,16 @@
 """The stored quality report, and the ways of reading it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
 from farelake.functions.months import period_number
 from farelake.lake import Lake
-from farelake.periods import PERIOD, Months
+from farelake.periods import PERIOD, Months, Period
 from farelake.plans.silver import read_silver
-from farelake.quality.rules import RULE_INPUTS, count_failures
+from farelake.quality.rules import RULE_INPUTS, TRIP_RULES, Rules, count_failures
 from farelake.schemas import QUALITY_REPORT, VENDOR, YELLOW
 from farelake.sources.exports import Report
 from farelake.sources.lineage import new_run_id
@@ -21,26 +23,33 @@ def check_quality(
     months: Months | None = None,
     mode: str = OVERWRITE,
     run_id: str | None = None,
+    rules: Rules = TRIP_RULES,
 ) -> int:
     """Evaluate stored silver, store the report, offer it as a view, and return the rows written.
 
     Overwriting replaces the evaluated months only; appending keeps their earlier runs. Failures never raise.
     """
-    periods = lake.silver.periods(year, months)
+    return check_periods(lake, lake.silver.periods(year, months), mode, run_id, rules)
+
+
+def check_periods(
+    lake: Lake, periods: Sequence[Period], mode: str = OVERWRITE, run_id: str | None = None, rules: Rules = TRIP_RULES
+) -> int:
+    """`check_quality` for any set of stored periods."""
     silver = read_silver(lake, periods, required=RULE_INPUTS, reader=QUALITY_REPORT.name)
-    written = lake.quality_report.write(report_run(silver, run_id), mode, periods)
+    written = lake.quality_report.write(report_run(silver, run_id, rules), mode, periods)
     lake.quality_report.create_view(QUALITY_REPORT.name)
     return written.rows
 
 
-def report_run(trips: DataFrame, run_id: str | None = None) -> DataFrame:
+def report_run(trips: DataFrame, run_id: str | None = None, rules: Rules = TRIP_RULES) -> DataFrame:
     """One run of the report: the failures per period and rule, stamped with an id and the time."""
     stamps = {
         "run_id": F.lit(run_id or new_run_id()),
         "service_type": F.lit(YELLOW.name),
         "created_at": F.current_timestamp(),
     }
-    return count_failures(trips).withColumns(stamps).select(*QUALITY_REPORT.schema.names)
+    return count_failures(trips, rules=rules).withColumns(stamps).select(*QUALITY_REPORT.schema.names)
 
 
 def listing(report: DataFrame) -> Report:

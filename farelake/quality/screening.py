@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions import exact
 from farelake.operators.conform import require_columns
 from farelake.periods import PERIOD
-from farelake.quality.rules import RULE_INPUTS, failed_rules, fails_any_rule
+from farelake.quality.rules import RULE_INPUTS, TRIP_RULES, Rules, failed_rules, fails_any_rule
 from farelake.sources.parquet import replace_folder
 from farelake.sources.storage import join
 
@@ -22,7 +22,7 @@ class Screened(NamedTuple):
     quarantine: DataFrame
 
 
-def screen_trips(trips: DataFrame, folder: str) -> Screened:
+def screen_trips(trips: DataFrame, folder: str, rules: Rules = TRIP_RULES) -> Screened:
     """Store the trips that pass every rule apart from the rest, which get `failed_rules` and `failed_count`.
 
     The tables are `<folder>/screened_trips/verdict=accepted` and `.../verdict=quarantined`, each partitioned by
@@ -30,7 +30,7 @@ def screen_trips(trips: DataFrame, folder: str) -> Screened:
     """
     require_columns(trips.columns, RULE_INPUTS, "screened_trips")
     failed = F.col("failed_rules") != ""
-    judged = trips.withColumn("failed_rules", failed_rules()).withColumns(
+    judged = trips.withColumn("failed_rules", failed_rules(rules)).withColumns(
         {
             "failed_count": F.when(failed, F.size(F.split("failed_rules", ","))).otherwise(0),
             "verdict": F.when(failed, QUARANTINED).otherwise(ACCEPTED),
@@ -43,6 +43,20 @@ def screen_trips(trips: DataFrame, folder: str) -> Screened:
     )
 
 
+def rule_overlaps(trips: DataFrame) -> DataFrame:
+    """Per period and combination of failed rules: its trips and their revenue.
+
+    The report counts a trip once for each rule that it fails. Here it counts once, so this tells what enforcing any
+    subset of the rules would remove.
+    """
+    return (
+        trips.where(fails_any_rule())
+        .groupBy(*PERIOD, failed_rules().alias("failed_rules"))
+        .agg(F.count("*").alias("total_trips"), exact.tally("total_amount").alias("total_revenue"))
+        .withColumn("total_revenue", exact.total("total_revenue", 2))
+    )
+
+
 def clean_vs_raw(trips: DataFrame) -> DataFrame:
     """Per period, the headline figures over all trips beside the same over those that pass every rule."""
     halves = trips.groupBy(*PERIOD, fails_any_rule().alias("suspect")).agg(

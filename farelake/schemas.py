@@ -71,6 +71,9 @@ def struct(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+# The two columns that name a row's period.
+PERIOD_FIELDS = struct(reference_year=INT, reference_month=TEXT)
+
 YELLOW_FILE = struct(
     VendorID=BIGINT,
     tpep_pickup_datetime=WALL_CLOCK,

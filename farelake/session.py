@@ -1,6 +1,6 @@
 """Working with a Spark session. Jobs take the caller's session, and no result depends on its settings."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -36,11 +36,18 @@ STARTUP_SETTINGS = JOB_SETTINGS | {
 _CONCURRENT_JOBS = 8
 
 
-def start_session(app_name: str) -> SparkSession:
-    """The running session, or else a new one with the startup settings."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
-    )
+def start_session(app_name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """The running session, or else a new one with the startup settings, which `settings` add to or override."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster that differs only in `settings`. Jobs of the first never see them."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
 
 
 @contextmanager

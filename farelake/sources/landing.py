@@ -1,4 +1,4 @@
-"""The landing zone, where monthly files wait as they were delivered. Jobs only ever read it."""
+"""The landing zone, where monthly files wait as they were delivered. No job changes a month that has landed."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -25,9 +25,14 @@ ZONES = "taxi_zones"
 FILE_YEAR, FILE_MONTH = FILE_PERIOD = ("file_year", "file_month")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return storage.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored."""
-    return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading a landing zone as a stream, and starting a job on it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,6 +46,17 @@ def for_each_batch(
     return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), progress, every)
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all `streams` have ended. If one fails, stop the others and raise its error."""
+    running = streams
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream. With `every`, such as '1 minute', it keeps running; else it ends when caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -15,14 +15,13 @@ from farelake.functions import clock
 from farelake.functions.months import PICKED_UP_IN_PERIOD
 from farelake.operators.joins import broadcast_if_small
 from farelake.periods import PERIOD
-from farelake.schemas import BIGINT, DATE, INT, PICKUP, TEXT, WALL_CLOCK, YELLOW_FILE, struct
+from farelake.schemas import BIGINT, DATE, PERIOD_FIELDS, PICKUP, WALL_CLOCK, YELLOW_FILE, struct
 from farelake.session import side_by_side
 from farelake.sources.parquet import replace_folder
 from farelake.sources.storage import join
 from farelake.streaming.feeds import for_each_batch
 from farelake.streaming.journal import Journal
 
-_PERIOD = struct(reference_year=INT, reference_month=TEXT)
 _DAILY_TRIPS = struct(pickup_date=DATE, on_time_trips=BIGINT, late_trips=BIGINT)
 
 
@@ -52,12 +51,12 @@ class DailyTrips:
 
     @property
     def _late_rows(self) -> Journal:
-        return Journal(join(self.folder, "late_rows"), StructType([*YELLOW_FILE, *_PERIOD]))
+        return Journal(join(self.folder, "late_rows"), StructType([*YELLOW_FILE, *PERIOD_FIELDS]))
 
     @property
     def _arrivals(self) -> Journal:
         """What each batch brought per file and day. Its latest pickups are the high mark that outlives a restart."""
-        schema = StructType([*_PERIOD, *_DAILY_TRIPS, *struct(latest_pickup=WALL_CLOCK)])
+        schema = StructType([*PERIOD_FIELDS, *_DAILY_TRIPS, *struct(latest_pickup=WALL_CLOCK)])
         return Journal(join(self.folder, "arrivals"), schema)
 
     def _count_batch(self, trips: DataFrame, batch: int) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.functions.months import in_periods
-from farelake.maintenance.corrections import CORRECTION_KEY, merge_submissions, restated_kpis
+from farelake.maintenance.corrections import CORRECTION_KEY, apply_submissions, restated_kpis
 from farelake.operators.joins import join_null_safe
 from farelake.periods import PERIOD, Period
-from farelake.schemas import BIGINT, DOUBLE, INT, SUBMISSION_FILE, TEXT, Dataset, struct
+from farelake.schemas import BIGINT, DOUBLE, INT, PERIOD_FIELDS, SUBMISSION_FILE, TEXT, Dataset, struct
 from farelake.sources.storage import join
 from farelake.sources.stored import PeriodTable, periods_in
 from farelake.streaming.feeds import for_each_batch
@@ -31,8 +31,7 @@ RESTATED_KPIS = Dataset(
 
 def submission_journal(folder: str) -> Journal:
     """The submissions that the stream in `folder` has kept."""
-    schema = StructType([*SUBMISSION_FILE, *struct(reference_year=INT, reference_month=TEXT)])
-    return Journal(join(folder, "submissions"), schema, PERIOD)
+    return Journal(join(folder, "submissions"), StructType([*SUBMISSION_FILE, *PERIOD_FIELDS]), PERIOD)
 
 
 def follow_first_deliveries(submissions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -68,7 +67,7 @@ def follow_corrections(
         journal.write(arrived, batch)
         earlier = journal.read(arrived.sparkSession, batch).where(in_periods(periods_in(arrived)))
         rivals = join_null_safe(earlier, arrived.select(*CORRECTION_KEY).distinct(), CORRECTION_KEY, "left_semi")
-        _restate(trips, kpis, merge_submissions(trips, rivals.unionByName(arrived)).periods)
+        _restate(trips, kpis, apply_submissions(trips, rivals.unionByName(arrived)))
 
     return for_each_batch(submissions, merge, join(folder, "progress"), every)
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from farelake.cli import table_queries
+from farelake.catalog import table_queries
 from farelake.plans.silver import load_silver
 from farelake.sources.scratch import shared_folder
 from farelake.sources.tables import read_traced
