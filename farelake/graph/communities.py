@@ -1,7 +1,6 @@
 """Service areas: groups of zones within which trips tend to stay (Louvain modularity optimisation)."""
 
 import math
-from collections.abc import Callable
 from itertools import cycle
 from typing import NamedTuple
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.schemas import DESTINATION, ORIGIN, ROUTE
+from farelake.session import task_function
 from farelake.sources.scratch import checkpoint_and_measure, staged
 
 _MOVES = "block int, node bigint, target bigint, block_gain double"
@@ -70,7 +70,7 @@ def _improve(graph: _Graph, members: DataFrame, unit: str, min_gain: float) -> D
         )
     blocks = edges.withColumn("block", F.pmod(F.hash("node"), graph.blocks)).groupBy("block")
     moves, found = checkpoint_and_measure(
-        blocks.applyInPandas(_local_moving(graph.weight, min_gain), _MOVES),
+        blocks.applyInPandas(task_function(_move_nodes, total_weight=graph.weight, min_gain=min_gain), _MOVES),
         best_gain=F.max("block_gain"),
         best_block=F.max_by("block", F.struct("block_gain", "block")),
         other_blocks=F.max("block") != F.min("block"),
@@ -103,33 +103,35 @@ def _modularity(graph: _Graph, members: DataFrame) -> float:
     return _labelled_links(graph, members).agg(F.sum(surplus)).first()[0]
 
 
-def _local_moving(total_weight: int, min_gain: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The work of one task. It is a closure over plain numbers, so executors need not have this package."""
-
-    def move_nodes(edges: pd.DataFrame) -> pd.DataFrame:
-        edges = edges.sort_values(["node", "peer"])
-        nodes, ends = np.unique(edges[["node", "peer"]].to_numpy().ravel(), return_inverse=True)
-        labels, sides = np.unique(edges[["community", "peer_community"]].to_numpy().ravel(), return_inverse=True)
-        side_of, volume = np.zeros(len(nodes), int), np.zeros(len(labels))
-        side_of[ends], volume[sides] = sides, edges[["volume", "peer_volume"]].to_numpy().ravel()
-        movers, starts = np.unique(ends[::2], return_index=True)
-        peers, weights = np.split(ends[1::2], starts[1:]), np.split(edges["weight"].to_numpy(float), starts[1:])
-        degrees, first_side = edges["degree"].to_numpy(float)[starts], side_of.copy()
-
-        gain, gain_before = 0.0, -1.0
-        while gain > gain_before:
-            gain_before = gain
-            for node, degree, its_peers, its_weights in zip(movers, degrees, peers, weights):
-                volume[side_of[node]] -= degree
-                options, option = np.unique(side_of[np.append(its_peers, node)], return_inverse=True)
-                pull = np.bincount(option, np.append(its_weights, 0)) - degree * volume[options] / total_weight
-                step = (pull.max() - pull[option[-1]]) * 2 / total_weight
-                if step > min_gain:
-                    side_of[node], gain = options[pull.argmax()], gain + step
-                volume[side_of[node]] += degree
-
-        moved = side_of != first_side
-        block = edges["block"].iloc[0]
-        return pd.DataFrame({"block": block, "node": nodes[moved], "target": labels[side_of[moved]], "block_gain": gain})
-
-    return move_nodes
+def _move_nodes(edges: pd.DataFrame, total_weight: int, min_gain: float) -> pd.DataFrame:
+    """The work of one task: move each node of a block to the community that pulls it most, until none moves.
+
+    No move to a new community is tried. A node's pulls add up to more than 0, so some neighbour always beats that.
+    """
+    edges = edges.sort_values(["node", "peer"])
+    nodes, ends = np.unique(edges[["node", "peer"]].to_numpy().ravel(), return_inverse=True)
+    labels, sides = np.unique(edges[["community", "peer_community"]].to_numpy().ravel(), return_inverse=True)
+    side_of, volume = np.zeros(len(nodes), int), np.zeros(len(labels))
+    side_of[ends], volume[sides] = sides, edges[["volume", "peer_volume"]].to_numpy().ravel()
+    first_side = side_of.copy()
+
+    movers, starts = np.unique(ends[::2], return_index=True)
+    peers, weights = np.split(ends[1::2], starts[1:]), np.split(edges["weight"].to_numpy(float), starts[1:])
+    degrees = edges["degree"].to_numpy(float)[starts]
+
+    gain, gain_before = 0.0, -1.0
+    while gain > gain_before:
+        gain_before = gain
+        for node, degree, its_peers, its_weights in zip(movers, degrees, peers, weights):
+            volume[side_of[node]] -= degree
+            # The node comes last among its own peers, with no weight, so that staying is always an option.
+            options, option = np.unique(side_of[np.append(its_peers, node)], return_inverse=True)
+            pull = np.bincount(option, np.append(its_weights, 0)) - degree * volume[options] / total_weight
+            step = (pull.max() - pull[option[-1]]) * 2 / total_weight
+            if step > min_gain:
+                side_of[node], gain = options[pull.argmax()], gain + step
+            volume[side_of[node]] += degree
+
+    moved = side_of != first_side
+    block = edges["block"].iloc[0]
+    return pd.DataFrame({"block": block, "node": nodes[moved], "target": labels[side_of[moved]], "block_gain": gain})

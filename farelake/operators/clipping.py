@@ -1,138 +1,136 @@
-"""Repeated outlier clipping (sigma clipping) on exact decimal values."""
+"""Repeated outlier clipping (sigma clipping) on exact decimal values.
+
+The rows are scanned once, into a count per distinct value. A pass sums those counts up in narrow *cells* of the value
+range, whose number is bounded however large a group is. A task then clips a group's cells, in whole-number arithmetic,
+for as long as its limits fall between them. Only a limit that falls inside a cell calls for another pass.
+"""
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, StructType
 
+from farelake.operators.conform import union_all
 from farelake.operators.joins import join_null_safe
+from farelake.operators.ranks import value_slice
 from farelake.schemas import BIGINT, DOUBLE, INT, struct
-from farelake.session import local_frame
-from farelake.sources.scratch import checkpoint
+from farelake.session import task_function
+from farelake.sources.scratch import checkpoint, checkpoint_and_measure
 
-# A double prints with at most 17 digits. Squared in two halves of 9, they leave a wide decimal room for any count.
+# A double prints with at most 18 digits. Squared in two halves of 9, they leave a wide decimal room for any count.
 _HALF = 10**9
 _PRINTED = r"^(-?\d+)\.(\d+)(?:E(-?\d+))?$"
 
-_RESULT = struct(
-    value_count=BIGINT, clippings=INT, kept_count=BIGINT, clipped_mean=DOUBLE, lowest_kept=DOUBLE, highest_kept=DOUBLE
-)
-
-
-@dataclass
-class _Moments:
-    """The exact count, sum and sum of squares of one group's kept values, and their range."""
-
-    count: int = 0
-    total: Fraction = Fraction(0)
-    squares: Fraction = Fraction(0)
-    lowest: float = math.nan
-    highest: float = -math.inf
-
-    def add(self, part: Row) -> None:
-        self.count += part["count"]
-        self.lowest = min(self.lowest, part.lowest, key=_nan_last)
-        self.highest = max(self.highest, part.highest, key=_nan_last)
-        if part.exponent is not None:
-            unit = Fraction(10) ** part.exponent
-            self.total += int(part.total) * unit
-            self.squares += (int(part.highs) * _HALF**2 + 2 * int(part.mixed) * _HALF + int(part.lows)) * unit**2
-
-    @property
-    def finite(self) -> bool:
-        return math.isfinite(self.lowest) and math.isfinite(self.highest)
-
-    @property
-    def mean(self) -> float:
-        return float(self.total / self.count) if self.finite else self.lowest + self.highest
-
-    def limits(self, deviations: int) -> tuple[float, float]:
-        """The part of the range that lies within `deviations` of the mean. Without a finite mean, all of it."""
-        if not self.finite:
-            return self.lowest, self.highest
-        allowed = deviations**2 * (self.count * self.squares - self.total**2)
+_PROGRESS = struct(value_count=BIGINT, clippings=INT)
+_KEPT = struct(kept_count=BIGINT, clipped_mean=DOUBLE, lowest_kept=DOUBLE, highest_kept=DOUBLE, settled=BooleanType())
 
-        def keeps(value: float) -> bool:
-            return (self.count * Fraction(repr(value)) - self.total) ** 2 <= allowed
 
-        def last_kept(inside: float, outside: float) -> float:
-            if keeps(outside):
-                return outside
-            while (middle := inside / 2 + outside / 2) not in (inside, outside):
-                inside, outside = (middle, outside) if keeps(middle) else (inside, middle)
-            return inside
-
-        return last_kept(self.mean, self.lowest), last_kept(self.mean, self.highest)
-
-
-def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: int = 3) -> DataFrame:
+def sigma_clip(
+    rows: DataFrame, keys: Sequence[str], value: str, deviations: int = 3, resolution: int = 16_384
+) -> DataFrame:
     """Per group, drop the values more than `deviations` population deviations from the mean until none is left.
 
     Gives `value_count`, the `clippings` that dropped something, `kept_count`, `clipped_mean`, `lowest_kept` and
-    `highest_kept`. The rows are scanned once, into a count per distinct value. Each pass then aggregates the counts
-    within the limits of the unsettled groups. It hands back a few sums per group, from which the next limits follow
-    in exact arithmetic; so a group may be of any size, but `keys` must make few of them, as months and bands do.
+    `highest_kept`. The `resolution` of the cells trades passes against the size of a task and never changes a result.
     """
-    key_fields = rows.select(*keys).schema.fields
-    limits_schema = StructType([*key_fields, *struct(low=DOUBLE, high=DOUBLE)])
+    schema = StructType([*rows.select(*keys).schema.toNullable(), *_PROGRESS, *_KEPT])
+    clip = task_function(_clip_cells, deviations=deviations, schema=to_arrow_schema(schema))
     histogram = checkpoint(_digit_histogram(rows, keys, value))
 
-    kept = unsettled = _moments(histogram, keys)
-    value_counts = {group: moments.count for group, moments in kept.items()}
-    clippings = dict.fromkeys(kept, 0)
-    while narrowed := _narrowed_limits(unsettled, deviations):
-        limits = F.broadcast(local_frame(rows.sparkSession, narrowed, limits_schema))
-        unsettled = _moments(join_null_safe(histogram, limits, keys).where("value BETWEEN low AND high"), keys)
-        kept = kept | unsettled
-        for group in unsettled:
-            clippings[group] += 1
-
-    results = [
-        (*group, value_counts[group], clippings[group], moments.count, moments.mean, moments.lowest, moments.highest)
-        for group, moments in kept.items()
-    ]
-    return local_frame(rows.sparkSession, results, StructType([*key_fields, *_RESULT]))
+    remaining, results = histogram.selectExpr("*", "bigint(NULL) AS value_count", "0 AS clippings"), []
+    while True:
+        clipped = _cells(remaining, keys, resolution).groupBy(*keys).applyInArrow(clip, schema)
+        groups, found = checkpoint_and_measure(clipped, unsettled=F.expr("count_if(NOT settled)"))
+        results.append(groups.where("settled").drop("settled"))
+        if not found["unsettled"]:
+            return union_all(results)
+        remaining = join_null_safe(histogram, groups.where("NOT settled"), keys).where(
+            "value BETWEEN lowest_kept AND highest_kept"
+        )
 
 
 def _digit_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The count of each distinct value, which is spelled out as its printed `digits` times 10 ** `exponent`."""
-    whole, fraction, power = (F.regexp_extract(F.col("value").cast("string"), _PRINTED, part) for part in (1, 2, 3))
-    exponent = F.when(whole != "", F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(fraction))
+    whole, fraction, power = (f"regexp_extract(string(value), r'{_PRINTED}', {part})" for part in (1, 2, 3))
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("value"))
         .count()
-        .withColumns({"digits": F.concat(whole, fraction).try_cast("bigint"), "exponent": exponent})
+        .selectExpr(
+            "*",
+            f"TRY_CAST({whole} || {fraction} AS BIGINT) AS digits",
+            f"int(coalesce(nullif({power}, ''), '0')) - length({fraction}) AS exponent",
+        )
     )
 
 
-def _moments(histogram: DataFrame, keys: Sequence[str]) -> dict[tuple, _Moments]:
+def _cells(histogram: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:
+    """Each cell's count and range, the sum of its digits, and the three parts of the sum of their squares."""
     high, low = f"(digits div {_HALF})", f"(digits % {_HALF})"
     terms = {"total": "digits", "highs": f"{high} * {high}", "mixed": f"{high} * {low}", "lows": f"{low} * {low}"}
-    parts = histogram.groupBy(*keys, "exponent").agg(
+    return histogram.groupBy(*keys, *_PROGRESS.names, value_slice("value", resolution).alias("cell"), "exponent").agg(
         F.expr("sum(count) AS count"),
         F.expr("min(value) AS lowest"),
         F.expr("max(value) AS highest"),
         *[F.expr(f"sum(CAST(count AS DECIMAL(18,0)) * ({term})) AS {name}") for name, term in terms.items()],
     )
-    groups: dict[tuple, _Moments] = defaultdict(_Moments)
-    for part in parts.collect():
-        groups[part[: len(keys)]].add(part)
-    return dict(groups)
 
 
-def _narrowed_limits(groups: dict[tuple, _Moments], deviations: int) -> list[tuple]:
-    return [
-        (*group, *limits)
-        for group, moments in groups.items()
-        if (limits := moments.limits(deviations)) != (moments.lowest, moments.highest)
-    ]
+def _clip_cells(cells: pa.Table, deviations: int, schema: pa.Schema) -> pa.Table:
+    """One group's result or, if it is not `settled`, the range that the next pass is to keep."""
+    counts, lowest, highest = (cells[name].to_numpy() for name in ("count", "lowest", "highest"))
+    group = cells.slice(0, 1).to_pylist()[0]
+    group["value_count"] = group["value_count"] or int(counts.sum())
+
+    def outcome(count: int | None, mean: float | None, low: float, high: float) -> pa.Table:
+        figures = {"kept_count": count, "clipped_mean": mean, "lowest_kept": low, "highest_kept": high}
+        return pa.Table.from_pylist([group | figures | {"settled": count is not None}], schema)
+
+    if not (np.isfinite(lowest) & np.isfinite(highest)).all():
+        low, high = float(np.sort(lowest)[0]), float(highest.max())
+        return outcome(group["value_count"], low + high, low, high)
+
+    unit, totals, squares = _in_one_unit(cells)
+    kept = np.ones(len(cells), bool)
+    while True:
+        count, span = int(counts[kept].sum()), (float(lowest[kept].min()), float(highest[kept].max()))
+        mean = totals[kept].sum() * unit / count
+        reach_squared = deviations**2 * (squares[kept].sum() * unit**2 / count - mean**2)
+        low, high = (_last_within(mean, reach_squared, end) for end in span)
+        if (low, high) == span:
+            return outcome(count, float(mean), low, high)
+        group["clippings"] += 1
+        inside, outside = (lowest >= low) & (highest <= high), (highest < low) | (lowest > high)
+        if (kept & ~inside & ~outside).any():
+            return outcome(None, None, low, high)
+        kept &= inside
+
+
+def _in_one_unit(cells: pa.Table) -> tuple[Fraction, np.ndarray, np.ndarray]:
+    """The group's finest decimal place, and each cell's sum and sum of squares as whole numbers of it."""
+    exponent, total, highs, mixed, lows = (
+        np.array([int(number) for number in cells[name].to_pylist()], object)
+        for name in ("exponent", "total", "highs", "mixed", "lows")
+    )
+    scale = 10 ** (exponent - exponent.min())
+    return Fraction(10) ** exponent.min(), total * scale, (highs * _HALF**2 + 2 * mixed * _HALF + lows) * scale**2
+
+
+def _last_within(mean: Fraction, reach_squared: Fraction, end: float) -> float:
+    """The last double on the way from `mean` to `end` whose decimal value is within reach of the mean."""
 
+    def within(value: float) -> bool:
+        return (Fraction(repr(value)) - mean) ** 2 <= reach_squared
 
-def _nan_last(value: float) -> tuple[bool, float]:
-    return math.isnan(value), value
+    if within(end):
+        return end
+    inside, outside = float(mean), end
+    while (middle := inside / 2 + outside / 2) not in (inside, outside):
+        inside, outside = (middle, outside) if within(middle) else (inside, middle)
+    return inside

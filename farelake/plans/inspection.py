@@ -52,7 +52,7 @@ def inspect_landing(lake: Lake, year: int = DEFAULT_YEAR, months: Months = DEFAU
 def describe_files(
     spark: SparkSession, feeds: Mapping[str, LandingZone], only: Sequence[Period] | None = None
 ) -> list[LandingFile]:
-    """The files of the named feeds, by feed and then by period. Only one footer per month is read."""
+    """The files of the named feeds, by feed and then by period. Only their footers are read."""
     found = [
         (feed, period, zone.path, path)
         for feed, zone in feeds.items()

@@ -1,12 +1,13 @@
 """Working with a Spark session. Jobs take the caller's session, and no result depends on its settings."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,6 +72,15 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [job.result() for job in running]
 
 
+def task_function(function: Callable, **arguments: object) -> Callable:
+    """A function for `applyInArrow` and its like, with `arguments` filled in.
+
+    It travels to the executors together with the helpers in its module, so they need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return lambda group: function(group, **arguments)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few rows of metadata as a DataFrame. Going through Arrow spares starting Python workers for them."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -16,7 +16,7 @@ FOLDER_YEAR, FOLDER_MONTH = "year", "month"
 class LandingZone:
     """One feed's deliveries, laid out as `<path>/year=2023/month=01/`.
 
-    The Parquet in a month's folder is that month's *file*: one part or many, all of one schema.
+    The Parquet in a month's folder is that month's *file*: one part or many, which must agree in their types.
     """
 
     spark: SparkSession
@@ -36,5 +36,5 @@ class LandingZone:
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """One monthly file under its own schema. Folder names add no columns."""
-    return spark.read.option("recursiveFileLookup", True).parquet(path)
+    """One monthly file under its own schema, with every column of any of its parts. Folder names add no columns."""
+    return spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)

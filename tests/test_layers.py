@@ -70,6 +70,15 @@ def test_bronze_keeps_rows_as_delivered_and_adds_lineage(lake):
     assert files_in(lake.landing.path) == delivered
 
 
+def test_bronze_keeps_a_column_that_only_some_parts_of_a_month_have(lake):
+    for lacking in ("extra", "mta_tax"):
+        land(lake.landing, [trip(extra=1.0, mta_tax=0.5)], without(YELLOW_SCHEMA, lacking))
+
+    bronze.ingest_month(lake, "yellow", 2023, 1)
+
+    assert values(lake.bronze.read(), "extra", "mta_tax") == [(None, 0.5), (1.0, None)]
+
+
 def test_overwrite_replaces_one_month_whatever_the_session_says_and_append_adds(spark, lake):
     land(lake.landing, [trip(), trip(month=2)])
     bronze.ingest_months(lake, "yellow", 2023, [1, 2], run_id="a")

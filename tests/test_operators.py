@@ -125,7 +125,8 @@ def clip_by_hand(group: list[float]) -> tuple:
         kept, clippings = inside, clippings + 1
 
 
-def test_clipping_equals_exact_brute_force(spark):
+@pytest.mark.parametrize("cells", [{}, {"resolution": 1}], ids=["narrow cells", "wide cells"])
+def test_clipping_equals_exact_brute_force(spark, cells):
     chance = random.Random(3)
     groups = {
         None: [4.2],
@@ -138,7 +139,7 @@ def test_clipping_equals_exact_brute_force(spark):
     }
     rows = spark.createDataFrame([(key, x) for key, group in groups.items() for x in [*group, None]], "k string, x double")
 
-    found = {key: tuple(rest) for key, *rest in values_of(sigma_clip(rows, ["k"], "x"))}
+    found = {key: tuple(rest) for key, *rest in values_of(sigma_clip(rows, ["k"], "x", **cells))}
 
     assert found == {key: clip_by_hand(group) for key, group in groups.items()}
 
