@@ -8,9 +8,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.models.cells import weighted_cells
 from farelake.schemas import DOUBLE, TEXT, struct
 from farelake.session import local_frame
-from farelake.sources.scratch import checkpoint
 from farelake.sources.storage import join
 
 _EFFECTS = struct(feature=TEXT, level=TEXT, effect=DOUBLE)
@@ -28,22 +28,24 @@ def fit_effects(
     target: Column,
     path: str,
     family: str = "gaussian",
-    weight: Column | None = None,
+    trips: Column | None = None,
 ) -> None:
-    """Fit the effects and store them in `<path>/effects`. A binomial model's effects add up to log-odds."""
-    weight = F.lit(1.0) if weight is None else weight
-    cells = checkpoint(
+    """Fit the effects and store them in `<path>/effects`. A binomial model's effects add up to log-odds.
+
+    If the rows are already aggregated, `trips` says how many each stands for.
+    """
+    trips = F.lit(1) if trips is None else trips
+    cells = weighted_cells(
         rows.groupBy(*[feature.alias(name) for name, feature in features.items()])
-        .agg((F.sum(target * weight) / F.sum(weight)).alias("label"), F.sum(weight).alias("weight"))
-        .select("label", "weight", F.array(*[_term(name) for name in features]).alias("terms"))
+        .agg((F.sum(target * trips) / F.sum(trips)).alias("label"), F.sum(trips).alias("trips"))
+        .select("label", "trips", F.array(*[_term(name) for name in features]).alias("terms"))
     )
-    usage = cells.select("weight", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("weight").alias("rows"))
-    terms = [row.term for row in usage.orderBy(F.desc("rows"), "term").take(_MAX_LEVELS)]
-    if not terms:
-        raise ValueError("There are no rows to learn from")
+    usage = cells.select("trips", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("trips").alias("trips"))
+    terms = [row.term for row in usage.orderBy(F.desc("trips"), "term").take(_MAX_LEVELS)]
 
     encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE).fit(encoder.transform(cells))
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE)
+    model = regression.fit(encoder.transform(cells))
     effects = [(*term.split("=", 1), effect) for term, effect in zip(terms, model.coefficients.toArray().tolist())]
     table = local_frame(rows.sparkSession, [(_INTERCEPT, None, model.intercept), *effects], _EFFECTS)
     table.coalesce(1).write.mode("overwrite").parquet(join(path, "effects"))

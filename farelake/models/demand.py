@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
@@ -16,13 +16,16 @@ _RECENT_WEEKS = 4
 # How many trips of evidence it takes to pull a zone's hour halfway from the city's rhythm to its own.
 _PRIOR_TRIPS = 6.0
 
+# An hour is a burst if it has this many times the trips of the same hour in a busy week, and this many more.
+_BURST_FACTOR, _BURST_MARGIN = 3, 10
+
 
 def forecast_week(trips: DataFrame, zones: DataFrame, history_start: date, week_start: date) -> DataFrame:
     """Forecast the 168 hours from `week_start` for every listed zone, from the pickups since `history_start`.
 
     A forecast is the zone's share of the city's weekly rhythm, corrected for the zone's own hours of the day and
-    scaled to the city's last four weeks. `baseline_trips` is the zone's plain hourly mean. `actual_trips` is there to
-    judge them by; it plays no part in either.
+    scaled to the city's last four weeks. One-off bursts, such as a feed repeating itself, are not expected to recur.
+    `baseline_trips` is the zone's plain hourly mean. `actual_trips` is only there to judge both by.
     """
     days = (week_start - history_start).days
     if days < 7:
@@ -34,18 +37,17 @@ def forecast_week(trips: DataFrame, zones: DataFrame, history_start: date, week_
     grid = (
         zones.select(_ZONE, F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))).alias("slot"))
         .join(_weekly_counts(trips, history_start, week_start, recent_weeks), [_ZONE, "slot"], "left")
-        .fillna(0, ["history", "recent", "actual_trips"])
+        .fillna(0, ["all_history", "history", "recent", "actual_trips"])
     )
 
     city, zone, zone_hour = Window.partitionBy(slot), Window.partitionBy(_ZONE), Window.partitionBy(_ZONE, slot % 24)
-    zone_trips = F.sum("history").over(zone)
-    zone_share = F.try_divide(zone_trips, F.sum("city_history").over(zone))
+    zone_share = F.try_divide(F.sum("history").over(zone), F.sum("city_history").over(zone))
     usual_week = F.sum(F.col("city_history") / occurrences).over(zone)
     shared = grid.withColumns(
         {"city_history": F.sum("history").over(city), "city_recent": F.sum("recent").over(city)}
     ).withColumns(
         {
-            "baseline_trips": zone_trips / (24 * days),
+            "baseline_trips": F.sum("all_history").over(zone) / (24 * days),
             "expected": zone_share * F.col("city_history"),
             "growth": F.try_divide(F.sum("city_recent").over(zone) / recent_weeks, usual_week),
         }
@@ -70,16 +72,26 @@ def evaluate(forecast: DataFrame, path: str) -> Figures:
 
 
 def _weekly_counts(trips: DataFrame, history_start: date, week_start: date, recent_weeks: int) -> DataFrame:
-    def since(day: date) -> Column:
-        return F.col(PICKUP) >= clock.wall_clock(day.isoformat())
-
-    slot = F.pmod(F.datediff(clock.pickup_date(), F.lit(week_start)), 7) * 24 + clock.pickup_hour()
+    """Per zone and slot: `all_history`, the `history` and its `recent` part without bursts, and `actual_trips`."""
+    start, end = (clock.wall_clock(day.isoformat()) for day in (history_start, week_start + timedelta(weeks=1)))
+    day = F.datediff(clock.pickup_date(), F.lit(week_start))
+    hours = (
+        trips.where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
+        .groupBy(F.col(ORIGIN).alias(_ZONE), (day * 24 + clock.pickup_hour()).alias("hour"))
+        .count()
+        .selectExpr("*", f"pmod(hour, {_HOURS_PER_WEEK}) AS slot", "IF(hour < 0, count, 0) AS past")
+    )
+    busiest_first = Window.partitionBy(_ZONE, "slot").orderBy(F.desc("past"))
+    all_weeks = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upper_quartile = (week_start - history_start).days // 7 // 4 + 1
+    busy_week = F.coalesce(F.nth_value("past", upper_quartile).over(all_weeks), F.lit(0))
     return (
-        trips.where(since(history_start) & ~since(week_start + timedelta(weeks=1)))
-        .groupBy(F.col(ORIGIN).alias(_ZONE), slot.alias("slot"))
+        hours.withColumn("usual", F.least("past", busy_week * _BURST_FACTOR + _BURST_MARGIN))
+        .groupBy(_ZONE, "slot")
         .agg(
-            F.count_if(~since(week_start)).alias("history"),
-            F.count_if(~since(week_start) & since(week_start - timedelta(weeks=recent_weeks))).alias("recent"),
-            F.count_if(since(week_start)).alias("actual_trips"),
+            F.expr("sum(past) AS all_history"),
+            F.expr("sum(usual) AS history"),
+            F.expr(f"sum(IF(hour >= {-recent_weeks * _HOURS_PER_WEEK}, usual, 0)) AS recent"),
+            F.expr("sum(count - past) AS actual_trips"),
         )
     )

@@ -33,7 +33,7 @@ def train(trips: DataFrame, zones: DataFrame, path: str) -> None:
     cells = checkpoint(
         with_zone_details(cells.agg(F.count("*").alias("trips"), F.avg(F.log(MINUTES)).alias("log_minutes")), zones)
     )
-    fit_effects(cells, _features(), F.col("log_minutes"), path, weight=F.col("trips"))
+    fit_effects(cells, _features(), F.col("log_minutes"), path, trips=F.col("trips"))
 
     unexplained = F.col("log_minutes") - stored_effects(spark, _features(), path)
     correction = F.sum(unexplained * F.col("trips")) / (F.sum("trips") + 1)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
+from farelake.models.cells import weighted_cells
 from farelake.models.evaluation import Figures, mean_absolute_errors, read_figures, store_figures
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.ranks import value_slice
@@ -38,16 +39,14 @@ def train(trips: DataFrame, path: str) -> None:
     """
     fare = F.col("fare_amount")
     usable = plausible_fares(trips).where(fare < float("inf"))
-    median = usable.agg(F.percentile_approx(fare, 0.5)).first()[0]
-    if median is None:
-        raise ValueError("There are no rows to learn from")
     measures = {"miles": F.col("trip_distance"), "minutes": clock.trip_minutes(), "fare": fare}
-    cells = checkpoint(
+    cells = weighted_cells(
         usable.withColumns(measures)
         .groupBy(RATE, *[value_slice(name, resolution=16) for name in measures])
         .agg(F.count("*").alias("trips"), *[F.avg(name).alias(name) for name in measures])
         .select(RATE, "trips", *measures)
     )
+    median = usable.agg(F.percentile_approx(fare, 0.5)).first()[0]
 
     tariffs = _fit_tariffs(cells.withColumn("predicted_fare", F.lit(median)), _ERROR_SCALES[0] * median)
     for scale in _ERROR_SCALES[1:]:
@@ -79,7 +78,7 @@ def _fit_tariffs(cells: DataFrame, error_scale: float) -> DataFrame:
         for a, b in combinations_with_replacement(names, 2)
     ]
     return (
-        cells.withColumn("weight", F.col("trips") / (1 + error * error))
+        cells.withColumn("weight", F.col("weight") / (1 + error * error))
         .rollup(RATE)
         .agg((F.grouping(RATE) == 1).alias("any_rate"), F.sum("trips").alias("trips"), *map(F.expr, moments))
         .where(F.col("any_rate") | (F.col("trips") >= _MIN_TRIPS_FOR_OWN_TARIFF))

@@ -15,6 +15,6 @@ lacks AS (
 SELECT source_table, len(required) = 0 AS accepted,
        coalesce(array_to_string(required, ','), '') AS missing_required,
        coalesce(array_to_string(optional, ','), '') AS missing_optional,
-       sum(if(len(required) = 0, row_count, 0))::BIGINT AS rows_written
-FROM lacks JOIN landing_files USING (source_table)
+       coalesce(sum(row_count) FILTER (len(required) = 0), 0)::BIGINT AS rows_written
+FROM lacks LEFT JOIN landing_files USING (source_table)
 GROUP BY ALL

@@ -201,6 +201,8 @@ class PeriodTable:
     def _schema_at(self, folder: str) -> StructType:
         if self.schema is not None:
             return self.schema
+        if not storage.has_data(self.spark, folder):
+            raise MissingTableError(folder)
         found = self.spark.read.parquet(folder).schema
         in_files = [field for field in found if field.name not in self.partition_columns]
         return StructType(in_files + [_PARTITION_TYPES[name] for name in self.partition_columns])

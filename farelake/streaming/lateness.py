@@ -16,9 +16,9 @@ from farelake.functions.months import PICKED_UP_IN_PERIOD
 from farelake.operators.joins import broadcast_if_small
 from farelake.periods import PERIOD
 from farelake.schemas import BIGINT, DATE, PERIOD_FIELDS, PICKUP, WALL_CLOCK, YELLOW_FILE, struct
-from farelake.session import side_by_side
+from farelake.session import local_frame, side_by_side
 from farelake.sources.parquet import replace_folder
-from farelake.sources.storage import join
+from farelake.sources.storage import exists, join
 from farelake.streaming.feeds import for_each_batch
 from farelake.streaming.journal import Journal
 
@@ -43,12 +43,18 @@ class DailyTrips:
 
     def counts(self) -> DataFrame:
         """Per pickup date, the trips that came on time and those that came late."""
-        return self.spark.read.schema(_DAILY_TRIPS).parquet(join(self.folder, "daily_trips"))
+        if not exists(self.spark, self._counts_path):
+            return local_frame(self.spark, [], _DAILY_TRIPS)
+        return self.spark.read.schema(_DAILY_TRIPS).parquet(self._counts_path)
 
     def late_rows(self) -> DataFrame:
         """The late trips, whole."""
         return self._late_rows.read(self.spark)
 
+    @property
+    def _counts_path(self) -> str:
+        return join(self.folder, "daily_trips")
+
     @property
     def _late_rows(self) -> Journal:
         return Journal(join(self.folder, "late_rows"), StructType([*YELLOW_FILE, *PERIOD_FIELDS]))
@@ -76,4 +82,4 @@ class DailyTrips:
 
         totals = [F.sum(name).alias(name) for name in ("on_time_trips", "late_trips")]
         days = self._arrivals.read(self.spark).groupBy("pickup_date").agg(*totals)
-        replace_folder(days, join(self.folder, "daily_trips"))
+        replace_folder(days, self._counts_path)

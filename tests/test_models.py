@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.models import anomalies, demand, durations, fares, passengers, queries, rhythms, tips
 from farelake.models.evaluation import read_figures
 from farelake.schemas import DROPOFF, PICKUP
-from farelake.sources.tables import read_trips, read_zones
+from farelake.sources.tables import files_before, read_trips, read_zones
 from tests.support import duck, frame, trip, values, values_of
 
 TRAINING, HELD_OUT = "file_period < '2023-05'", "file_period >= '2023-05'"
@@ -130,6 +130,26 @@ def test_forecast_beats_the_hourly_mean_and_never_looks_ahead(spark, lake, sampl
     assert values(blind, "forecast_trips")[0] >= 0
 
 
+def test_a_row_repeated_until_it_is_a_third_of_all_does_not_bend_the_models(spark, sample_dir, tmp_path):
+    zones, path, trips = read_zones(spark, sample_dir), str(tmp_path), read_trips(spark, sample_dir)
+    # A fault made up for the test.
+    stuck = frame(spark, [trip("2023-05-20 08:00", fare_amount=90.0, tip_amount=0.0)])
+    copies = stuck.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(trips.count() // 2)))).drop("copy")
+    training = read_trips(spark, sample_dir, files=files_before(queries.HOLDOUT)).union(copies)
+    held_out = read_trips(spark, sample_dir, files=~files_before(queries.HOLDOUT))
+
+    fares.train(training, path)
+    errors = fares.evaluate(fares.predict(held_out, path), path)
+    assert errors["model_mae"] < 1.0
+    tips.train(training, zones, path)
+    assert tips.evaluate(tips.predict(tips.card_trips(held_out), zones, path), path)["area_under_roc"] > 0.69
+    clean, disturbed = (
+        demand.evaluate(demand.forecast_week(rows, zones, date(2023, 1, 1), date(2023, 6, 1)), path)["forecast_mse"]
+        for rows in (trips, trips.union(copies))
+    )
+    assert disturbed < 1.01 * clean
+
+
 def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
     days = [date(2023, 1, 1) + timedelta(offset) for offset in range(45)]
     trips = frame(spark, [trip(f"{day} 08:15") for day in days for _ in range(day.isoweekday())])
