@@ -23,7 +23,7 @@ from farelake.quality.screening import screen_trips
 from farelake.reports.answers import export_answers
 from farelake.reports.insights import run_insights
 from farelake.reports.statements import run_sql
-from farelake.sources.exports import Report
+from farelake.sources.exports import Report, plain_numbers
 from farelake.streaming.feeds import await_all
 from farelake.streaming.jobs import Streams
 
@@ -149,7 +149,7 @@ class Commands:
         return [self.options.month] if self.options.month else self.options.months
 
     def _show(self, result: DataFrame) -> None:
-        result.show(self.options.show, truncate=False)
+        plain_numbers(result).show(self.options.show, truncate=False)
 
     def _show_reports(self, reports: Mapping[str, Report]) -> None:
         for name, report in reports.items():

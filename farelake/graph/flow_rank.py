@@ -45,7 +45,7 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
 
 
 def _moves(routes: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
-    """Each route's chance, plus a chance-0 move from every zone to itself, which keeps unreached zones in the result."""
+    """Each route's chance, plus a chance-0 move from every zone to itself, which keeps unreached zones listed."""
     chance = follow * F.col("count") / F.col("departures")
     driven = routes.join(zones, "source").select("source", "target", chance.alias("chance"))
     return driven.union(zones.select("source", "source", F.lit(0.0)))

@@ -5,7 +5,6 @@ range, whose number is bounded however large a group is. A task then clips a gro
 for as long as its limits fall between them. Only a limit that falls inside a cell calls for another pass.
 """
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 

@@ -1,6 +1,7 @@
 WITH sources AS (
     SELECT source_table, list(column_name) AS names, list(lower(column_name)) AS lower_names
     FROM stored_columns
+    WHERE source_table IN ('yellow_trips', 'yellow_reissues', 'yellow_archive', 'green_trips')
     GROUP BY ALL
 ),
 lacks AS (

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.text import quoted
 from farelake.sources import storage
 
 
@@ -23,7 +24,7 @@ class Report:
 
     def export(self, folder: str) -> None:
         """Replace `<folder>/<name>` by one sorted CSV file with a header."""
-        lines = self.rows.repartition(1).sortWithinPartitions(*self.order)
+        lines = plain_numbers(self.rows.repartition(1).sortWithinPartitions(*self.order))
         lines.write.mode("overwrite").option("header", True).csv(storage.join(folder, self.name))
 
     def exported(self, folder: str) -> DataFrame:
@@ -32,3 +33,10 @@ class Report:
         reader = self.rows.sparkSession.read.schema(self.rows.schema).options(header=True, multiLine=True)
         lines = reader.csv(storage.join(folder, self.name))
         return lines.withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))
+
+
+def plain_numbers(rows: DataFrame) -> DataFrame:
+    """Spell doubles out for people to read. Spark would print a month's revenue as 7.747057792E7."""
+    plain = "IF(abs({0}) < 1e18, format_number({0}, '0.0#################'), string({0}))"
+    doubles = [name for name, kind in rows.dtypes if kind == "double" and rows.columns.count(name) == 1]
+    return rows.withColumns({name: F.expr(plain.format(quoted(name))) for name in doubles})

@@ -1,6 +1,7 @@
 """The whole run, its restart, its reports, and the command line."""
 
 import csv
+import math
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from farelake.quality import report as quality
 from farelake.reports.answers import export_answers
 from farelake.reports.insights import run_insights
 from farelake.reports.statements import STATEMENTS, create_views, run_sql
+from farelake.sources.exports import Report
 from farelake.sources.stored import PeriodTable
 from farelake.sources.tables import read_traced
 from tests.support import files_in, frame, land, trip, values, values_of
@@ -45,6 +47,17 @@ def test_one_call_fills_every_layer_and_exports_sorted_files(lake):
     assert exported(lake, "monthly_amount")[1] == ["2023", "04", "20.0", "2", "40.0"]
 
 
+def test_exports_spell_numbers_out_and_read_back_the_same(spark, lake):
+    amounts = [None, 0.0001, 9.5, 101765751.96, 123456789012345.67, math.inf]
+    report = Report("amounts", spark.createDataFrame(list(enumerate(amounts)), "id int, amount double"), ["amount"])
+
+    report.export(lake.exports)
+
+    spelled = ["amount", "", "0.0001", "9.5", "101765751.96", "123456789012345.67", "Infinity"]
+    assert [line[1] for line in exported(lake, "amounts")] == spelled
+    assert values(report.exported(lake.exports), "amount") == amounts
+
+
 def test_a_missing_month_stops_the_run_before_any_write(lake):
     land(lake.landing, TRIPS)
 

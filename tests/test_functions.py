@@ -29,10 +29,11 @@ def tally_figures(spark, groups: list[list]) -> list[tuple]:
 
 def test_totals_and_means_equal_decimal_arithmetic(spark):
     chance = random.Random(1)
-    groups = [
-        [round(chance.uniform(-1, 1) * 10 ** chance.randint(0, 11), chance.choice([0, 2, 2, 3, 3, 9])) for _ in range(n)]
-        for n in [1, 2, 2, 4, 8, 50] * 100
-    ]
+
+    def amount() -> float:
+        return round(chance.uniform(-1, 1) * 10 ** chance.randint(0, 11), chance.choice([0, 2, 2, 3, 3, 9]))
+
+    groups = [[amount() for _ in range(size)] for size in [1, 2, 2, 4, 8, 50] * 100]
     with localcontext(prec=60):
         sums = [sum(Decimal(repr(x)) for x in group) for group in groups]
         expected = [(in_cents(s), in_cents(s / len(group)), float(s)) for s, group in zip(sums, groups)]
@@ -54,7 +55,8 @@ def test_ties_round_away_from_zero_and_near_ties_do_not(spark):
 
 
 def test_tallies_of_nothing_and_of_wild_values(spark):
-    nothing, huge, infinite, not_a_number = tally_figures(spark, [[None], [1e30, 1.0], [math.inf, 1.0], [math.nan, 1.0]])
+    groups = [[None], [1e30, 1.0], [math.inf, 1.0], [math.nan, 1.0]]
+    nothing, huge, infinite, not_a_number = tally_figures(spark, groups)
 
     assert nothing == (None, None, 0.0)
     assert huge == pytest.approx((1e30, 5e29, 1e30))
@@ -114,7 +116,8 @@ def test_text_is_read_strictly(spark, data_type, readings):
 
 def test_a_bound_belongs_to_the_higher_band_in_both_forms(spark):
     miles = spark.createDataFrame([(None,), (-1.0,), (1.0,), (9.99,), (10.0,), (math.nan,)], "miles double")
-    labels = miles.select(DISTANCE_BANDS.label(DISTANCE_BANDS.index("miles")), F.expr(DISTANCE_BANDS.label_sql("miles")))
+    by_index = DISTANCE_BANDS.label(DISTANCE_BANDS.index("miles"))
+    labels = miles.select(by_index, F.expr(DISTANCE_BANDS.label_sql("miles")))
     expected = ["unknown", "00_<1_mile", "01_1_to_3_miles", "03_5_to_10_miles", "04_10_plus_miles", "04_10_plus_miles"]
 
     assert values_of(labels) == list(zip(expected, expected))

@@ -13,7 +13,9 @@ from farelake.graph.paths import fastest_paths, observed_legs
 from farelake.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.support import duck, frame, settings, trip, values
 
-ROUTES = "SELECT PULocationID, DOLocationID, count(*) FROM trips WHERE PULocationID + DOLocationID NOT NULL GROUP BY ALL"
+ROUTES = (
+    "SELECT PULocationID, DOLocationID, count(*) FROM trips WHERE PULocationID + DOLocationID NOT NULL GROUP BY ALL"
+)
 
 
 def trips_on(spark, routes: list[tuple]):

@@ -73,7 +73,8 @@ def test_duration_model_beats_the_median_and_needs_no_dropoff(spark, lake, sampl
     actual = scored.trip_duration_minutes
     baseline = (scalar(sample_dir, "median(trip_seconds / 60)", TRAINING, PLAUSIBLE_DURATION) - actual).abs().mean()
     assert (scored.predicted_minutes - actual).abs().mean() < 0.5 * baseline
-    assert read_figures(spark, lake.model("durations"), "evaluation")["baseline_mae"] == pytest.approx(baseline, rel=0.01)
+    reported = read_figures(spark, lake.model("durations"), "evaluation")
+    assert reported["baseline_mae"] == pytest.approx(baseline, rel=0.01)
     under_way = frame(spark, [UNSEEN]).select(PICKUP, "PULocationID", "DOLocationID")
     predicted = durations.predict(under_way, read_zones(spark, sample_dir), lake.model("durations"))
     assert 1 < predicted.first().predicted_minutes < 180
@@ -180,7 +181,8 @@ def test_zone_clusters_are_stable_and_explain_most_of_the_spread(spark, lake, sa
     assert (trips.tolist(), peaks.tolist()) == (counts.sum(axis=1).tolist(), counts.argmax(axis=1).tolist())
     assert distances == pytest.approx([min(math.dist(row, centre) for centre in centres.values()) for row in profiles])
     assert (distances**2).sum() <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    for name, centre in values_of(spark.read.parquet(f"{lake.model('rhythms')}/centres").select("cluster_id", "centre")):
+    stored = spark.read.parquet(f"{lake.model('rhythms')}/centres")
+    for name, centre in values_of(stored.select("cluster_id", "centre")):
         assert centre == pytest.approx(centres[name])
 
 
@@ -190,12 +192,13 @@ def test_there_are_as_many_clusters_as_distinct_profiles_up_to_four(spark, tmp_p
 
     result = rhythms.cluster_zones(rhythms.zone_profiles(trips, min_trips=1), str(tmp_path))
 
-    assert values(result, "PULocationID", "cluster_id") == [(zone, hours.index(hour)) for zone, hour in enumerate(hours)]
+    assert values(result, "PULocationID", "cluster_id") == list(enumerate(map(hours.index, hours)))
 
 
 def test_planted_faults_that_pass_every_rule_score_highest(spark, sample_dir):
     trips = read_trips(spark, sample_dir).withColumn("fault", F.lit(None).cast("string"))
-    ordinary = trips.where("payment_type = 1 AND RatecodeID = 1 AND trip_distance BETWEEN 1 AND 3").sample(0.002, seed=1)
+    short_card_trips = trips.where("payment_type = 1 AND RatecodeID = 1 AND trip_distance BETWEEN 1 AND 3")
+    ordinary = short_card_trips.sample(0.002, seed=1)
     # Faults made up for the test.
     faults = {
         "fare_for_ride": {"fare_amount": F.col("fare_amount") + 300, "total_amount": F.col("total_amount") + 300},

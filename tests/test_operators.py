@@ -137,7 +137,8 @@ def test_clipping_equals_exact_brute_force(spark, cells):
         "staircase": [1.0] * 40 + [(-5.0) ** power for power in range(1, 15)],
         "wild": [chance.gauss(20, 5) for _ in range(300)] + [1e300, -1e150, 1e-300],
     }
-    rows = spark.createDataFrame([(key, x) for key, group in groups.items() for x in [*group, None]], "k string, x double")
+    listed = [(key, x) for key, group in groups.items() for x in [*group, None]]
+    rows = spark.createDataFrame(listed, "k string, x double")
 
     found = {key: tuple(rest) for key, *rest in values_of(sigma_clip(rows, ["k"], "x", **cells))}
 
@@ -180,7 +181,7 @@ def test_trip_sample_has_exact_sizes_and_mirrors_its_strata(spark, data_dir):
 
 
 def test_sample_depends_on_the_seed_but_not_on_row_order_and_draws_copies_singly(spark):
-    rows = spark.range(90_000).select(F.lit(None).cast("int").alias("stratum"), F.greatest("id", F.lit(29_999)).alias("x"))
+    rows = spark.range(90_000).selectExpr("int(NULL) AS stratum", "greatest(id, 29999) AS x")
 
     def draw(source, seed):
         return values(stratified_sample(source, ["stratum"], 100, seed), "x")

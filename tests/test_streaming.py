@@ -111,7 +111,8 @@ def test_zone_windows_are_updated_however_late_a_trip_comes(spark, lake):
     land(lake.landing, [trip("2023-01-01 00:30", month=6, total_amount=None)])
     catch_up()
 
-    assert values(lake.gold(aggregates.ZONE_DEMAND).read(), "window_start", "Borough", "total_trips", "total_revenue") == [
+    windows = lake.gold(aggregates.ZONE_DEMAND).read()
+    assert values(windows, "window_start", "Borough", "total_trips", "total_revenue") == [
         (datetime(2022, 12, 31, 23, 30), "North", 1, 20.0),
         (datetime(2023, 1, 1, 0, 0), "North", 2, 20.0),
         (datetime(2023, 1, 1, 0, 30), "North", 1, 0.0),

@@ -10,7 +10,8 @@ from tests.support import frame, settings, trip, values
 def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(spark, lake):
     rows = to_silver(frame(spark, [trip()]))
     finished_task = f"{lake.silver.path}/_temporary/0/task_202301010000_0001_m_000000"
-    rows.withColumn("total_amount", F.lit(-1.0)).write.partitionBy(*lake.silver.partition_columns).parquet(finished_task)
+    leftover = rows.withColumn("total_amount", F.lit(-1.0))
+    leftover.write.partitionBy(*lake.silver.partition_columns).parquet(finished_task)
 
     lake.silver.write(rows, "append")
 
