@@ -19,7 +19,7 @@ from farelake.schemas import PERIOD_FIELDS, TRIP_COLUMNS, YELLOW_FILE, lake_serv
 from farelake.session import side_by_side
 from farelake.sources import storage
 from farelake.sources.landing import read_file
-from farelake.sources.lineage import LINEAGE_COLUMNS, lineage, new_run_id
+from farelake.sources.lineage import LINEAGE_COLUMNS, new_run_id, with_lineage
 from farelake.sources.stored import APPEND, OVERWRITE, PeriodTable, check_mode, periods_in, repeatable_mode
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,8 @@ def ingest_month(
     if source is not None and not storage.exists(lake.spark, source):
         raise MissingPeriodsError(source, [period])
     path = source or lake.landing.require([period])[period]
-    rows = _read_traced(lake, path, service, period, run_id or new_run_id())
+    delivery = read_file(lake.spark, path).withColumns(period_literals(period))
+    rows = with_lineage(delivery, service, run_id or new_run_id())
     if mode == APPEND:
         return append_rows(lake.bronze, rows, [period])
     return lake.bronze.write(rows, mode, [period]).rows
@@ -62,10 +63,10 @@ def ingest_months(
     Each file is read under its own schema. They are widened to a common one and stored in one write.
     """
     service, mode, run_id = lake_service(service).name, repeatable_mode(mode), run_id or new_run_id()
-    files = lake.landing.require(periods_of(year, months))
-    deliveries = side_by_side(lake.spark, lambda month: _read_traced(lake, files[month], service, month, run_id), files)
+    periods = periods_of(year, months)
+    deliveries = [with_lineage(scan, service, run_id) for scan in lake.landing.scans(periods)]
     _refuse_untyping([delivery.schema for delivery in deliveries])
-    return lake.bronze.write(union_drifted(deliveries), mode, list(files)).by_month
+    return lake.bronze.write(union_drifted(deliveries), mode, periods).by_month
 
 
 def attempt_reload(lake: Lake, service: str, year: int = DEFAULT_YEAR, months: Months = DEFAULT_MONTHS) -> DataFrame:
@@ -162,10 +163,6 @@ def run_contribution(bronze: DataFrame, run_id: str) -> DataFrame:
     return by_month.withColumn("total_revenue", exact.total("amounts", 2)).drop("amounts")
 
 
-def _read_traced(lake: Lake, path: str, service: str, period: Period, run_id: str) -> DataFrame:
-    return read_file(lake.spark, path).withColumns(lineage(service, period_literals(period), run_id))
-
-
 def _refuse_untyping(schemas: Sequence[StructType]) -> None:
     """Bronze keeps typed values typed, so an all-text file cannot share a schema with a typed one."""
     text = {field.name.lower() for field in merge_schemas(schemas) if isinstance(field.dataType, StringType)}

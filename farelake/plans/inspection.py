@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.months import period_from
 from farelake.lake import Lake
 from farelake.operators.conform import missing_columns, union_all
 from farelake.periods import DEFAULT_MONTHS, DEFAULT_YEAR, PERIOD, Months, Period, periods_of
 from farelake.schemas import INT, TEXT, YELLOW, struct
 from farelake.session import local_frame, side_by_side
-from farelake.sources.landing import FOLDER_MONTH, FOLDER_YEAR, LandingZone, read_file
+from farelake.sources.landing import FOLDER_FIELDS, LandingZone, read_file, with_folder_period
 
 _FILE_KEY = struct(source_table=TEXT, reference_year=INT, reference_month=TEXT)
 _COLUMN_FACTS = struct(column_count=INT, column_list=TEXT, missing_required=TEXT)
@@ -110,11 +109,10 @@ def _describe(names: list[str] | None) -> tuple:
 def _row_counts(spark: SparkSession, files: Sequence[LandingFile]) -> DataFrame:
     """Count with one scan per feed. It asks for no data column, so it costs only footers and schemas may differ."""
     scans = [
-        spark.read.schema(f"{FOLDER_YEAR} int, {FOLDER_MONTH} int")
+        spark.read.schema(FOLDER_FIELDS)
         .option("basePath", zone_path)
         .parquet(*[file.path for file in files if file.feed == feed])
         .withColumn("source_table", F.lit(feed))
         for feed, zone_path in {file.feed: file.zone_path for file in files}.items()
     ]
-    rows = union_all(scans).withColumns(period_from(FOLDER_YEAR, FOLDER_MONTH))
-    return rows.groupBy("source_table", *PERIOD).agg(F.count("*").alias("row_count"))
+    return with_folder_period(union_all(scans)).groupBy("source_table", *PERIOD).agg(F.count("*").alias("row_count"))

@@ -2,14 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farelake.errors import MissingPeriodsError
+from farelake.functions.months import period_from, period_literals
 from farelake.periods import Period
+from farelake.schemas import INT, struct
+from farelake.session import side_by_side
 from farelake.sources import storage
 
-FOLDER_YEAR, FOLDER_MONTH = "year", "month"
+FOLDER_FIELDS = struct(year=INT, month=INT)
+FOLDER_YEAR, FOLDER_MONTH = FOLDER_FIELDS.names
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,29 @@ class LandingZone:
             raise MissingPeriodsError(self.path, missing)
         return {period: arrived[period] for period in periods}
 
+    def scans(self, periods: Sequence[Period]) -> list[DataFrame]:
+        """The rows of `periods` with their period, as one scan for each schema among their files."""
+        files = self.require(periods)
+        months = dict(zip(files, side_by_side(self.spark, partial(read_file, self.spark), files.values())))
+        by_schema: dict[StructType, list[Period]] = {}
+        for period, rows in months.items():
+            by_schema.setdefault(rows.schema, []).append(period)
+
+        scans = []
+        for schema, alike in by_schema.items():
+            # Folder names would take the place of delivered columns that are called the same.
+            if any(name.lower() in FOLDER_FIELDS.names for name in schema.names):
+                scans += [months[period].withColumns(period_literals(period)) for period in alike]
+            else:
+                reader = self.spark.read.schema(StructType([*schema, *FOLDER_FIELDS])).option("basePath", self.path)
+                scans.append(with_folder_period(reader.parquet(*[files[period] for period in alike])))
+        return scans
+
+
+def with_folder_period(rows: DataFrame) -> DataFrame:
+    """Turn the two folder columns into the two period columns."""
+    return rows.withColumns(period_from(FOLDER_YEAR, FOLDER_MONTH)).drop(FOLDER_YEAR, FOLDER_MONTH)
+
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
     """One monthly file under its own schema, with every column of any of its parts. Folder names add no columns."""

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LINEAGE_COLUMNS = ("source_file", "ingestion_timestamp", "ingestion_run_id")
@@ -13,12 +13,13 @@ def new_run_id() -> str:
     return str(uuid.uuid4())
 
 
-def lineage(service: str, period: dict[str, Column], run_id: str) -> dict[str, Column]:
-    """What bronze adds to rows that come straight from a file scan."""
-    return {
-        "service_type": F.lit(service),
-        **period,
-        "source_file": F.col("_metadata.file_path"),
-        "ingestion_timestamp": F.current_timestamp(),
-        "ingestion_run_id": F.lit(run_id),
-    }
+def with_lineage(rows: DataFrame, service: str, run_id: str) -> DataFrame:
+    """Add the service and the lineage columns to rows that come straight from a file scan."""
+    return rows.withColumns(
+        {
+            "service_type": F.lit(service),
+            "source_file": F.col("_metadata.file_path"),
+            "ingestion_timestamp": F.current_timestamp(),
+            "ingestion_run_id": F.lit(run_id),
+        }
+    )

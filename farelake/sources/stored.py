@@ -132,7 +132,11 @@ class PeriodTable:
         if periods and not self._is_stream_output():
             schemas = side_by_side(self.spark, undeclared.schema_of, periods)
             return set.intersection(*[set(schema.names) for schema in schemas])
-        return set((undeclared if storage.has_data(self.spark, self.path) else self)._schema_at(self.path).names)
+        if not storage.has_data(self.spark, self.path):
+            return set(self._schema_at(self.path).names)
+        names = set(undeclared._schema_at(self.path).names)
+        # Files that lie outside period folders have no period, as far as any reader of this table can tell.
+        return names if self.periods() else names - set(PERIOD)
 
     def create_view(self, name: str) -> None:
         """Offer the folder to SQL under `name`, replacing an earlier view. No data is read or written."""

@@ -13,7 +13,7 @@ from farelake.functions.months import period_from
 from farelake.periods import Period
 from farelake.schemas import YELLOW, Service
 from farelake.sources import storage
-from farelake.sources.lineage import lineage, new_run_id
+from farelake.sources.lineage import new_run_id, with_lineage
 
 TRIPS = "yellow_trips"
 REISSUES = "yellow_reissues"
@@ -42,7 +42,8 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_trips(spark: SparkSession, data_dir: str, name: str = TRIPS, files: Column | None = None) -> DataFrame:
     """A feed's rows with their period. `files`, from `files_of` or `files_before`, is pushed into the scan."""
-    return with_period(_read_files(spark, data_dir, name, files))
+    table = read_table(spark, data_dir, name)
+    return with_period(table if files is None else table.where(files))
 
 
 def read_traced(
@@ -54,8 +55,7 @@ def read_traced(
     files: Column | None = None,
 ) -> DataFrame:
     """A feed's rows as bronze holds them: with service, period and lineage."""
-    added = lineage(service.name, period_from(*FILE_PERIOD), run_id or new_run_id())
-    return _read_files(spark, data_dir, name, files).withColumns(added).drop(*FILE_PERIOD)
+    return with_lineage(read_trips(spark, data_dir, name, files), service.name, run_id or new_run_id())
 
 
 def with_period(table: DataFrame) -> DataFrame:
@@ -75,8 +75,3 @@ def files_of(periods: Sequence[Period]) -> Column:
 def files_before(period: Period) -> Column:
     """Selects the files of all months before `period`."""
     return F.expr(f"{FILE_YEAR} < {period.year} OR {FILE_YEAR} = {period.year} AND {FILE_MONTH} < {period.month}")
-
-
-def _read_files(spark: SparkSession, data_dir: str, name: str, files: Column | None) -> DataFrame:
-    table = read_table(spark, data_dir, name)
-    return table if files is None else table.where(files)

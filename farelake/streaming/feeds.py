@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from farelake.functions.months import period_from
-from farelake.schemas import INT, SUBMISSION_FILE, YELLOW_FILE, struct
+from farelake.schemas import SUBMISSION_FILE, YELLOW_FILE
 from farelake.session import tuned
-from farelake.sources.landing import FOLDER_MONTH, FOLDER_YEAR, LandingZone
+from farelake.sources.landing import FOLDER_FIELDS, LandingZone, with_folder_period
 from farelake.sources.stored import PeriodTable
 
 
 def arriving_files(zone: LandingZone, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of new files under a declared `schema`, with the period of the folder that each lies in."""
-    reader = zone.spark.readStream.schema(StructType([*schema, *struct(**{FOLDER_YEAR: INT, FOLDER_MONTH: INT})]))
+    reader = zone.spark.readStream.schema(StructType([*schema, *FOLDER_FIELDS]))
     # By default, a file is passed over if it was last modified a week before the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(zone.path).withColumns(period_from(FOLDER_YEAR, FOLDER_MONTH)).drop(FOLDER_YEAR, FOLDER_MONTH)
+    return with_folder_period(reader.parquet(zone.path))
 
 
 def arriving_trips(zone: LandingZone, files_per_batch: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from farelake.operators.conform import require_columns
 from farelake.plans.inspection import describe_files
 from farelake.plans.silver import to_silver
 from farelake.schemas import SILVER_TRIPS, YELLOW, YELLOW_FILE
-from farelake.sources.lineage import lineage, new_run_id
+from farelake.sources.lineage import new_run_id, with_lineage
 from farelake.streaming.feeds import append_files, arriving_files
 
 
@@ -28,7 +28,7 @@ def follow_landing(
     lake.bronze.require_no_batch_files()
     lake.silver.require_no_batch_files()
 
-    traced = arriving_files(lake.landing, schema, files_per_batch).withColumns(lineage(YELLOW.name, {}, new_run_id()))
+    traced = with_lineage(arriving_files(lake.landing, schema, files_per_batch), YELLOW.name, new_run_id())
     to_bronze = append_files(traced, lake.bronze, lake.progress("bronze"), every)
     if not every:
         to_bronze.awaitTermination()

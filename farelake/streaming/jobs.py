@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.lake import Lake
-from farelake.maintenance.corrections import corrected_trips, store_trips
+from farelake.maintenance.corrections import corrected_trips
 from farelake.session import session_with
 from farelake.sources.landing import LandingZone
 from farelake.sources.storage import join
@@ -57,14 +57,11 @@ class Streams:
     def corrections(self) -> list[StreamingQuery]:
         """Merge vendor submissions into `corrected_trips`, and restate the monthly KPIs.
 
-        At each start the corrected trips take over the bronze months that they lack. So restart this job after loading
-        a month, and before submissions for that month arrive.
+        At each start, the corrected trips first take over the months that are new or have changed in bronze.
         """
         trips, kpis = self.corrected_trips, self.lake.gold(submissions.RESTATED_KPIS)
-        trips.recover()
-        if new_months := sorted({*self.lake.bronze.periods()} - {*trips.periods()}):
-            store_trips(self.lake.bronze.read_periods(new_months), trips.path)
         folder = self._folder("corrections")
+        submissions.rebase_corrections(self.lake, trips, kpis, folder)
         return [submissions.follow_corrections(self._submissions(), trips, kpis, folder, self.every)]
 
     @property

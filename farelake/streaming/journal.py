@@ -26,8 +26,13 @@ class Journal:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the entry of a batch."""
-        folder = storage.join(self.path, f"batch={batch}")
-        replace_folder(rows.select(*self.schema.names), folder, *self.partition_columns)
+        replace_folder(rows.select(*self.schema.names), self._folder(batch), *self.partition_columns)
+
+    def entry(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The entry of one batch. That of the batch before the first is empty."""
+        if batch < 0:
+            return local_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(self._folder(batch))
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """All entries, or those that a batch builds on. The latter leaves out what a failed attempt at it wrote."""
@@ -37,3 +42,6 @@ class Journal:
         if before_batch is not None:
             entries = entries.where(F.col("batch") < before_batch)
         return entries.select(*self.schema.names)
+
+    def _folder(self, batch: int) -> str:
+        return storage.join(self.path, f"batch={batch}")

@@ -22,6 +22,7 @@ from farelake.sources.storage import exists, join
 from farelake.streaming.feeds import for_each_batch
 from farelake.streaming.journal import Journal
 
+_CREDIBLE_PICKUP = f"IF({PICKED_UP_IN_PERIOD}, {PICKUP}, NULL)"
 _DAILY_TRIPS = struct(pickup_date=DATE, on_time_trips=BIGINT, late_trips=BIGINT)
 
 
@@ -61,25 +62,28 @@ class DailyTrips:
 
     @property
     def _arrivals(self) -> Journal:
-        """What each batch brought per file and day. Its latest pickups are the high mark that outlives a restart."""
+        """What had arrived per file and day after each batch. Its latest pickups are the stored high mark."""
         schema = StructType([*PERIOD_FIELDS, *_DAILY_TRIPS, *struct(latest_pickup=WALL_CLOCK)])
         return Journal(join(self.folder, "arrivals"), schema)
 
     def _count_batch(self, trips: DataFrame, batch: int) -> None:
-        latest_pickup = F.expr(f"max({PICKUP}) FILTER (WHERE {PICKED_UP_IN_PERIOD}) AS latest_pickup")
-        files = trips.groupBy(*PERIOD).agg(latest_pickup)
-        files = files.unionByName(self._arrivals.read(self.spark, batch).select(*files.columns))
-        earlier_files = Window.orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
-        cutoff = F.max(F.max("latest_pickup")).over(earlier_files) - F.make_dt_interval(hours=F.lit(self.allowed_hours))
-        cutoffs = broadcast_if_small(files.groupBy(*PERIOD).agg(cutoff.alias("cutoff")))
+        before = self._arrivals.entry(self.spark, batch - 1)
+        judged = trips.join(broadcast_if_small(self._cutoffs(trips, before)), list(PERIOD))
+        late = f"({PICKUP} < cutoff) IS TRUE"
+        arrived = judged.selectExpr(*PERIOD, clock.PICKUP_DATE, f"int(NOT {late})", f"int({late})", _CREDIBLE_PICKUP)
+        totals = [F.sum(name).alias(name) for name in ("on_time_trips", "late_trips")]
+        so_far = before.union(arrived).groupBy(*PERIOD, "pickup_date")
 
-        judged, late = trips.join(cutoffs, list(PERIOD)), (F.col(PICKUP) < F.col("cutoff")).eqNullSafe(True)
-        arrivals = judged.groupBy(*PERIOD, clock.pickup_date().alias("pickup_date")).agg(
-            F.count_if(~late).alias("on_time_trips"), F.count_if(late).alias("late_trips"), latest_pickup
-        )
-        entries = {self._arrivals: arrivals, self._late_rows: judged.where(late).hint("rebalance")}
+        entries = {
+            self._arrivals: so_far.agg(*totals, F.max("latest_pickup").alias("latest_pickup")),
+            self._late_rows: judged.where(late).hint("rebalance"),
+        }
         side_by_side(self.spark, lambda journal: journal.write(entries[journal], batch), entries)
+        replace_folder(self._arrivals.entry(self.spark, batch).groupBy("pickup_date").agg(*totals), self._counts_path)
 
-        totals = [F.sum(name).alias(name) for name in ("on_time_trips", "late_trips")]
-        days = self._arrivals.read(self.spark).groupBy("pickup_date").agg(*totals)
-        replace_folder(days, self._counts_path)
+    def _cutoffs(self, trips: DataFrame, before: DataFrame) -> DataFrame:
+        """Per monthly file, the time before which its pickups are late."""
+        pickups = before.select(*PERIOD, "latest_pickup").union(trips.selectExpr(*PERIOD, _CREDIBLE_PICKUP))
+        earlier_files = Window.orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+        cutoff = F.max(F.max("latest_pickup")).over(earlier_files) - F.make_dt_interval(hours=F.lit(self.allowed_hours))
+        return pickups.groupBy(*PERIOD).agg(cutoff.alias("cutoff"))

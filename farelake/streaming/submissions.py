@@ -1,5 +1,6 @@
 """Streams of vendors' late trips, corrections and withdrawals."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.functions.months import in_periods
-from farelake.maintenance.corrections import CORRECTION_KEY, apply_submissions, restated_kpis
+from farelake.lake import Lake
+from farelake.maintenance.corrections import CORRECTED_TRIPS, CORRECTION_KEY, apply_submissions, restated_kpis
+from farelake.operators.conform import align
 from farelake.operators.joins import join_null_safe
 from farelake.periods import PERIOD, Period
 from farelake.schemas import BIGINT, DOUBLE, INT, PERIOD_FIELDS, SUBMISSION_FILE, TEXT, Dataset, struct
-from farelake.sources.storage import join
+from farelake.session import local_frame
+from farelake.sources.storage import exists, join, read_text, write_text
 from farelake.sources.stored import PeriodTable, periods_in
 from farelake.streaming.feeds import for_each_batch
 from farelake.streaming.journal import Journal
@@ -72,6 +76,28 @@ def follow_corrections(
     return for_each_batch(submissions, merge, join(folder, "progress"), every)
 
 
+def rebase_corrections(lake: Lake, trips: PeriodTable, kpis: PeriodTable, folder: str) -> list[Period]:
+    """Start anew each month of `trips` that is new or has changed in bronze, and apply its submissions again.
+
+    The note of what bronze held is written last, so after a stop the same months are done again. Returns them.
+    """
+    spark, note = lake.spark, join(folder, "bronze.json")
+    if not trips.exists():
+        trips.write(local_frame(spark, [], CORRECTED_TRIPS))
+    if not lake.bronze.periods():
+        return []
+    months = lake.bronze.read().groupBy(*PERIOD).agg(F.count("*"), F.max(F.unix_micros("ingestion_timestamp")))
+    loaded = {str(Period.of(*month[:2])): list(month[2:]) for month in months.collect()}
+    noted = json.loads(read_text(spark, note)) if exists(spark, note) else {}
+    changed = [period for period in lake.bronze.periods() if loaded.get(str(period)) != noted.get(str(period))]
+    if changed:
+        trips.write(align(lake.bronze.read_periods(changed), CORRECTED_TRIPS), periods=changed)
+        apply_submissions(trips, submission_journal(folder).read(spark).where(in_periods(changed)))
+        _restate(trips, kpis, changed)
+        write_text(spark, note, json.dumps(loaded))
+    return changed
+
+
 def _restate(trips: PeriodTable, kpis: PeriodTable, periods: Sequence[Period]) -> None:
     if periods:
         kpis.write(restated_kpis(trips.read_periods(periods)), periods=periods)

@@ -79,6 +79,18 @@ def test_bronze_keeps_a_column_that_only_some_parts_of_a_month_have(lake):
     assert values(lake.bronze.read(), "extra", "mta_tax") == [(None, 0.5), (1.0, None)]
 
 
+def test_months_of_one_schema_share_a_scan_and_folder_names_hide_no_column(lake):
+    land(lake.landing, [trip(), trip(month=2), trip(month=2)])
+    (file,) = Path(lake.landing.path).glob("*/month=02/*")
+    file.with_name("parts").mkdir()
+    file.rename(file.with_name("parts") / file.name)
+    land(lake.landing, [trip(month=3, Year="MMXXIII")], YELLOW_SCHEMA.append(pa.field("Year", pa.string())))
+
+    assert len(lake.landing.scans(list(lake.landing.files()))) == 2
+    assert bronze.ingest_months(lake, "yellow", 2023, [1, 2, 3]) == {"01": 1, "02": 2, "03": 1}
+    assert values(lake.bronze.read(2023, [3]), "Year") == ["MMXXIII"]
+
+
 def test_overwrite_replaces_one_month_whatever_the_session_says_and_append_adds(spark, lake):
     land(lake.landing, [trip(), trip(month=2)])
     bronze.ingest_months(lake, "yellow", 2023, [1, 2], run_id="a")
@@ -243,6 +255,14 @@ def test_jobs_on_silver_refuse_an_absent_or_incomplete_table(spark, lake, job):
     assert set(refusal.value.columns) == {"total_amount", "passenger_count"}
 
 
+@pytest.mark.parametrize("job", [gold.build_gold, check_quality])
+def test_jobs_on_silver_refuse_a_table_that_is_not_stored_by_period(spark, lake, job):
+    silver.to_silver(frame(spark, [trip()])).write.parquet(lake.silver.path)
+
+    with pytest.raises(MissingColumnsError, match="reference_year, reference_month"):
+        job(lake)
+
+
 def test_a_scan_leaves_other_periods_unread(loaded):
     # A corrupt file, made up for the test.
     Path(loaded.silver.folder(Period(2023, 1)), "broken.parquet").write_text("not Parquet")

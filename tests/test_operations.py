@@ -17,6 +17,7 @@ from farelake.schemas import GOLD_TRIPS, MONTHLY_KPIS
 from farelake.session import session_with
 from farelake.sources.landing import read_file
 from farelake.sources.stored import PeriodTable
+from farelake.streaming.jobs import Streams
 from farelake.streaming.submissions import RESTATED_KPIS
 from tests.support import (
     PACKAGE,
@@ -156,11 +157,23 @@ def test_commands_follow_the_configuration_unless_options_override_it(lake, tmp_
     assert [cli.main(["status"]), cli.main(["status", "--config", "absent.toml"])] == [1, 1]
 
 
-def test_the_corrections_stream_starts_from_bronze(lake):
-    land(lake.landing, [trip(VendorID=1), trip(VendorID=2)])
-    bronze.ingest_month(lake, "yellow", 2023, 1)
+def test_corrections_hold_whether_they_come_before_a_month_after_it_or_before_its_reissue(lake):
+    def follow() -> list[tuple]:
+        assert cli.main(["follow", "corrections", "--root", lake.root]) == 0
+        return values(lake.gold(RESTATED_KPIS).read(), "total_trips", "submitted_trips", "total_revenue")
+
     land(lake.submissions, [submission(1, "amend", VendorID=2, total_amount=4.0)], SUBMISSION_SCHEMA)
+    assert follow() == [(1, 1, 4.0)]
 
-    assert [cli.main(["follow", "corrections", "--root", lake.root]) for _ in range(2)] == [0, 0]
+    land(lake.landing, [trip(VendorID=vendor) for vendor in (1, 2, 3)])
+    bronze.ingest_month(lake, "yellow", 2023, 1)
+    land(lake.submissions, [submission(2, "void", VendorID=3)], SUBMISSION_SCHEMA)
+    assert follow() == [(2, 1, 24.0)]
+
+    land(lake.landing, [trip(VendorID=4)])
+    bronze.ingest_month(lake, "yellow", 2023, 1)
+    assert follow() == [(3, 1, 44.0)]
 
-    assert values(lake.gold(RESTATED_KPIS).read()) == [(2023, "01", 2, 1, 24.0, 12.0)]
+    stored = files_in(Streams(lake).corrected_trips.path)
+    assert follow() == [(3, 1, 44.0)]
+    assert files_in(Streams(lake).corrected_trips.path) == stored
