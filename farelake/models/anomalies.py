@@ -16,11 +16,13 @@ from farelake.operators.ranks import value_slice
 from farelake.quality.rules import fails_any_rule
 from farelake.schemas import CHARGES, DESTINATION, ORIGIN, VENDOR
 
-# Each aspect's name, the traits that make trips comparable, and the trait that is judged.
+# Each aspect's name, the traits that make trips comparable, and the trait that is judged. A wild value leaves a trip
+# without comparable ones, so every measure that serves to compare must also be judged in an aspect with many peers.
 ASPECTS = {
     "distance_for_route": (("origin", "destination"), "miles"),
     "tolls_for_route": (("origin", "destination"), "tolls"),
     "hour_for_zone": (("origin",), "day_part"),
+    "distance_for_ride": (("minutes", "fare"), "miles"),
     "duration_for_distance": (("miles", "day_part"), "minutes"),
     "fare_for_ride": (("miles", "minutes", "rate"), "fare"),
     "tip_for_fare": (("fare", "payment"), "tip"),

@@ -12,7 +12,7 @@ from farelake.models import anomalies, demand, durations, fares, passengers, rhy
 from farelake.periods import PERIOD, Period
 from farelake.schemas import PICKUP, ROUTE, TRIP_KEY, VENDOR
 from farelake.sources.scratch import checkpoint
-from farelake.sources.tables import files_before, read_trips, read_zones
+from farelake.sources.tables import TRIPS, files_before, read_table, read_trips, read_zones, with_period
 
 HOLDOUT = Period(2023, 5)
 
@@ -84,5 +84,5 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str, holdout: Period) -> tuple[DataFrame, DataFrame]:
-    earlier = files_before(holdout)
-    return read_trips(spark, data_dir, files=earlier), read_trips(spark, data_dir, files=~earlier)
+    table, earlier = read_table(spark, data_dir, TRIPS), files_before(holdout)
+    return with_period(table.where(earlier)), with_period(table.where(~earlier))

@@ -3,17 +3,23 @@
 import re
 from pkgutil import resolve_name
 
+import pytest
+
 from farelake.catalog import table_queries
 from tests.support import PACKAGE
 
-LISTING = (PACKAGE.parent / "docs" / "jobs.md").read_text()
-JOBS = re.findall(r"^\| `(\w+)`(\*?) \|.*\| `([\w.]+)` \|$", LISTING, re.MULTILINE)
+
+@pytest.fixture
+def listed_jobs() -> list[tuple[str, str, str]]:
+    """Each job's name, its star if it needs a lake, and where its code is."""
+    listing = (PACKAGE.parent / "docs" / "jobs.md").read_text()
+    return re.findall(r"^\| `(\w+)`(\*?) \|.*\| `([\w.]+)` \|$", listing, re.MULTILINE)
 
 
-def test_exactly_the_table_queries_are_listed_as_such():
-    assert sorted(name for name, needs_a_lake, _ in JOBS if not needs_a_lake) == sorted(table_queries())
+def test_exactly_the_table_queries_are_listed_as_such(listed_jobs):
+    assert sorted(name for name, star, _ in listed_jobs if not star) == sorted(table_queries())
 
 
-def test_every_job_points_to_documented_code():
-    for name, _, code in JOBS:
+def test_every_job_points_to_documented_code(listed_jobs):
+    for name, _, code in listed_jobs:
         assert resolve_name(f"farelake.{code}").__doc__, name

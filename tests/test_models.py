@@ -204,6 +204,7 @@ def test_planted_faults_that_pass_every_rule_score_highest(spark, sample_dir):
         "fare_for_ride": {"fare_amount": F.col("fare_amount") + 300, "total_amount": F.col("total_amount") + 300},
         "tip_for_fare": {"tip_amount": F.col("tip_amount") + 200, "total_amount": F.col("total_amount") + 200},
         "total_for_charges": {"total_amount": F.col("total_amount") + 5000},
+        "distance_for_ride": {"trip_distance": F.col("trip_distance") * 1000},
         "duration_for_distance": {DROPOFF: F.col(DROPOFF) + F.expr("INTERVAL 5 HOURS")},
     }
     for name, changes in faults.items():
