@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.errors import MissingTableError
 from farelake.functions import exact
 from farelake.operators.conform import align
 from farelake.operators.joins import broadcast_if_small, join_null_safe
@@ -95,11 +96,13 @@ def restated_kpis(trips: DataFrame) -> DataFrame:
 
 
 def _prepare(table: PeriodTable, submissions: DataFrame) -> _Changes:
+    if not table.exists():
+        raise MissingTableError(table.path)
     table.recover()
     winners = checkpoint(latest_submissions(submissions).withColumn("void", F.expr(IS_VOID)))
     periods = periods_in(winners)
-    stored = table.read_periods([period for period in table.periods() if period in periods])
-    return _Changes(winners, broadcast_if_small(winners.select(*CORRECTION_KEY, "void")), periods, stored)
+    keys = broadcast_if_small(winners.select(*CORRECTION_KEY, "void"))
+    return _Changes(winners, keys, periods, table.read_present(periods))
 
 
 def _apply(table: PeriodTable, changes: _Changes) -> None:

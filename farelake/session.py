@@ -1,6 +1,7 @@
 """Working with a Spark session. Jobs take the caller's session, and no result depends on its settings."""
 
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,10 +25,18 @@ JOB_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# A task meets only a few periods, so it can keep a file open for each instead of sorting its rows by period, which
+# takes a quarter of a write and spills on large splits. This must not change while a write of the session is running.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 # Settings for a session that is started for these jobs.
-STARTUP_SETTINGS = JOB_SETTINGS | {
-    # A task meets only a few periods, so it can keep a file open for each instead of sorting its rows by period.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+STARTUP_SETTINGS = {
+    **JOB_SETTINGS,
+    **_WRITE_SETTINGS,
+    # Trips take a third less space than with the default codec, and about as long to write.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A scheduled job opens no web port, unless its configuration asks for one.
+    "spark.ui.enabled": "false",
     # A stream that runs for months would otherwise fill the shared folder with the checkpoints of past batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression takes ten calls to the JVM each.
@@ -45,16 +54,31 @@ def start_session(app_name: str, settings: Mapping[str, object] | None = None) -
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A second session on the same cluster that differs only in `settings`. Jobs of the first never see them."""
-    sibling = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+    # Unlike `newSession`, a clone keeps the settings, views and listeners that the caller has added.
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         sibling.conf.set(key, value)
     return sibling
 
 
+def for_partitioned_write(rows: DataFrame) -> DataFrame:
+    """The same rows in a session that writes partitions without sorting, unless theirs has made its own choice."""
+    spark = rows.sparkSession
+    if not _left_open(spark, _WRITE_SETTINGS):
+        return rows
+    view = f"farelake_{uuid.uuid4().hex}"
+    # Without the filter, dropping the view would also drop `rows` from the cache.
+    rows.where("true").createTempView(view)
+    try:
+        return session_with(spark, _WRITE_SETTINGS).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
     """Apply the job settings that the session has left open, and leave it as it was found."""
-    left_open = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+    left_open = _left_open(spark, JOB_SETTINGS)
     for key in left_open:
         spark.conf.set(key, JOB_SETTINGS[key])
     try:
@@ -85,3 +109,7 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     """A few rows of metadata as a DataFrame. Going through Arrow spares starting Python workers for them."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _left_open(spark: SparkSession, keys: Iterable[str]) -> list[str]:
+    return [key for key in keys if spark.conf.get(key, None) is None]

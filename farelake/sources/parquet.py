@@ -4,20 +4,22 @@ import secrets
 
 from pyspark.sql import DataFrame
 
-from farelake.session import tuned
+from farelake.session import for_partitioned_write, tuned
 
 
 def write_partitions(rows: DataFrame, path: str, *partition_columns: str, mode: str) -> None:
     """Append to, or overwrite, the partitions that occur in `rows`. All other partitions stay as they are."""
     # An append commits whatever lies in `_temporary/<attempt>`, also what a killed job has left there.
     own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    rows = for_partitioned_write(rows)
     with tuned(rows.sparkSession):
         rows.write.options(partitionOverwriteMode="dynamic", **own_attempt).parquet(path, mode, list(partition_columns))
 
 
 def replace_folder(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Make `rows` the whole content of `path`, and read them back with their own types and column order."""
-    with tuned(rows.sparkSession):
-        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_columns))
+    content = for_partitioned_write(rows) if partition_columns else rows
+    with tuned(content.sparkSession):
+        content.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_columns))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.to(rows.schema.toNullable()) if partition_columns else stored

@@ -15,7 +15,7 @@ from farelake.functions.months import in_periods, is_period_sql
 from farelake.operators.conform import union_drifted
 from farelake.periods import MONTH, PERIOD, YEAR, Months, Period, select_periods
 from farelake.schemas import INT, TEXT, struct
-from farelake.session import local_frame, side_by_side
+from farelake.session import for_partitioned_write, local_frame, side_by_side
 from farelake.sources import storage
 from farelake.sources.parquet import write_partitions
 
@@ -104,6 +104,11 @@ class PeriodTable:
         """The rows of stored periods. The files of other periods stay unread."""
         return union_drifted(self.scans(periods))
 
+    def read_present(self, periods: Sequence[Period]) -> DataFrame:
+        """The rows of those of `periods` that are stored. With a declared schema, the table need not exist yet."""
+        stored = [period for period in self.periods() if period in periods]
+        return self.read_periods(stored) if stored else local_frame(self.spark, [], self._schema_at(self.path))
+
     def scans(self, periods: Sequence[Period]) -> list[DataFrame]:
         """The rows of stored periods, as one scan for each schema among them."""
         if not self.exists():
@@ -205,7 +210,7 @@ class PeriodTable:
     def _schema_at(self, folder: str) -> StructType:
         if self.schema is not None:
             return self.schema
-        if not storage.has_data(self.spark, folder):
+        if not (storage.exists(self.spark, folder) and storage.has_data(self.spark, folder)):
             raise MissingTableError(folder)
         found = self.spark.read.parquet(folder).schema
         in_files = [field for field in found if field.name not in self.partition_columns]
@@ -219,7 +224,7 @@ class PeriodTable:
     def _write(self, rows: DataFrame, mode: str, periods: Sequence[Period]) -> Written:
         seen = Observation()
         counters = [F.expr(f"count_if({is_period_sql(period)}) AS `{period}`") for period in periods]
-        counted = rows.observe(seen, F.count("*").alias("rows"), *counters)
+        counted = for_partitioned_write(rows).observe(seen, F.count("*").alias("rows"), *counters)
         write_partitions(counted, self.path, *self.partition_columns, mode=mode)
         counts = seen.get
         written = Written(counts["rows"], {period: counts[str(period)] for period in periods})

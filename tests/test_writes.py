@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from farelake.plans.silver import to_silver
-from farelake.session import JOB_SETTINGS, tuned
+from farelake.session import JOB_SETTINGS, for_partitioned_write, tuned
 from tests.support import frame, settings, trip, values
 
 
@@ -33,3 +33,35 @@ def test_a_job_keeps_the_callers_settings_and_leaves_none_behind(spark, lake):
         lake.silver.write(to_silver(frame(spark, [trip()])))
 
         assert spark.conf.getAll == before
+
+
+def test_partitions_are_written_without_a_sort_unless_the_session_has_chosen(spark):
+    def sorts(rows) -> bool:
+        plan = rows.sparkSession.sql("EXPLAIN INSERT INTO by_month SELECT id, id % 12 FROM range(99)").first()[0]
+        return "Sort" in plan
+
+    rows = spark.range(3)
+    spark.sql("CREATE TABLE by_month (id BIGINT, month BIGINT) USING parquet PARTITIONED BY (month)")
+
+    assert sorts(rows)
+    assert not sorts(for_partitioned_write(rows))
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        assert sorts(for_partitioned_write(rows))
+
+
+def test_a_write_leaves_no_view_behind_and_keeps_the_callers_cache(spark, lake):
+    rows, views = to_silver(frame(spark, [trip()])).cache(), spark.catalog.listTables()
+
+    lake.silver.write(rows)
+
+    assert rows.storageLevel.useMemory
+    assert spark.catalog.listTables() == views
+    rows.unpersist()
+
+
+def test_a_task_may_meet_more_periods_than_it_keeps_files_open_for(spark, lake):
+    years = [*range(1990, 2010)] * 3
+
+    lake.silver.write(to_silver(frame(spark, [trip(reference_year=year) for year in years])).coalesce(1))
+
+    assert values(lake.silver.read(), "reference_year") == sorted(years)
