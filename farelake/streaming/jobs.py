@@ -18,6 +18,11 @@ from farelake.streaming.lateness import DailyTrips
 
 STREAM_NAMES = ("layers", "monthly_kpis", "quality", "zone_demand", "daily_trips", "first_deliveries", "corrections")
 
+# Every batch commits one state store per shuffle partition. These states grow with the calendar, not with the trips,
+# so they need far fewer partitions than a session has that is set up to shuffle whole trips.
+_MONTHLY_STATE_PARTITIONS = 2
+_ZONE_STATE_PARTITIONS = 32
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -36,19 +41,20 @@ class Streams:
 
     def monthly_kpis(self) -> list[StreamingQuery]:
         """Keep the monthly KPIs in gold current."""
-        return [aggregates.follow_monthly_kpis(self._trips_for_monthly_totals(), self.lake, self.every)]
+        return [aggregates.follow_monthly_kpis(self._trips(_MONTHLY_STATE_PARTITIONS), self.lake, self.every)]
 
     def quality(self) -> list[StreamingQuery]:
         """Keep the report on the twelve standard rules current."""
-        return [aggregates.follow_quality(self._trips_for_monthly_totals(), self.lake, self.every)]
+        return [aggregates.follow_quality(self._trips(_MONTHLY_STATE_PARTITIONS), self.lake, self.every)]
 
     def zone_demand(self) -> list[StreamingQuery]:
         """Keep pickups and revenue per zone and sliding hour current."""
-        return [aggregates.follow_zone_demand(self._trips(), self.lake.zones(), self.lake, self.every)]
+        trips = self._trips(_ZONE_STATE_PARTITIONS)
+        return [aggregates.follow_zone_demand(trips, self.lake.zones(), self.lake, self.every)]
 
     def daily_trips(self) -> list[StreamingQuery]:
         """Count trips per day in `daily_tables`, and set those for long-closed days aside."""
-        return [self.daily_tables.follow(self._trips(), self.every)]
+        return [self.daily_tables.follow(arriving_trips(self.lake.landing, self.files_per_batch), self.every)]
 
     def first_deliveries(self) -> list[StreamingQuery]:
         """Pass each vendor submission on to `delivered_submissions` exactly once."""
@@ -82,13 +88,12 @@ class Streams:
     def _folder(self, name: str) -> str:
         return join(self.lake.root, name)
 
-    def _trips(self) -> DataFrame:
-        return arriving_trips(self.lake.landing, self.files_per_batch)
-
     def _submissions(self) -> DataFrame:
         return arriving_submissions(self.lake.submissions, self.files_per_batch)
 
-    def _trips_for_monthly_totals(self) -> DataFrame:
-        """Every batch commits a state store per shuffle partition. A state of one row per month needs very few."""
-        session = session_with(self.lake.spark, {"spark.sql.shuffle.partitions": "2"})
+    def _trips(self, state_partitions: int) -> DataFrame:
+        """The arriving trips, in a session that spreads a stream's state over at most `state_partitions`."""
+        setting = "spark.sql.shuffle.partitions"
+        partitions = min(state_partitions, int(self.lake.spark.conf.get(setting)))
+        session = session_with(self.lake.spark, {setting: str(partitions)})
         return arriving_trips(LandingZone(session, self.lake.landing.path), self.files_per_batch)

@@ -1,4 +1,8 @@
-"""An append-only table for `foreachBatch` sinks, to which a replayed batch adds nothing twice."""
+"""Tables for `foreachBatch` sinks, on which a replayed batch has no second effect.
+
+Each belongs to one stream's saved progress, whose batch numbers it shares. The work of a batch does not grow with the
+time for which the stream has been running.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,41 +11,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.periods import PERIOD, Period
 from farelake.schemas import BIGINT, struct
 from farelake.session import local_frame
 from farelake.sources import storage
-from farelake.sources.parquet import replace_folder
+from farelake.sources.parquet import replace_folder, write_partitions
+from farelake.sources.stored import OVERWRITE, PeriodTable
 
 
 @dataclass(frozen=True)
 class Journal:
-    """Parquet with a folder per batch, `<path>/batch=7/`. A replay overwrites its own folder and no other.
+    """An append-only table, laid out as `<path>/reference_year=2023/reference_month=01/batch=7/`.
 
-    A journal belongs to one stream's saved progress, whose batch numbers it shares.
+    A replay overwrites its own folders and no others. The period comes first, so that a batch never has to list the
+    folders of the months that it does not concern.
     """
 
     path: str
     schema: StructType
-    partition_columns: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Make `rows` the entry of a batch."""
-        replace_folder(rows.select(*self.schema.names), self._folder(batch), *self.partition_columns)
+        """Make `rows` the entry of a batch, in as few files as their size allows."""
+        entry = rows.select(*self.schema.names).hint("rebalance", *PERIOD).withColumn("batch", F.lit(batch))
+        write_partitions(entry, self.path, *PERIOD, "batch", mode=OVERWRITE)
 
-    def entry(self, spark: SparkSession, batch: int) -> DataFrame:
-        """The entry of one batch. That of the batch before the first is empty."""
-        if batch < 0:
-            return local_frame(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(self._folder(batch))
+    def entries(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
+        """The rows of `periods`, each with the `batch` that wrote it."""
+        return self._table(spark).read_present(periods)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, as they were written."""
+        return self.entries(spark, self._table(spark).periods()).drop("batch")
+
+    def _table(self, spark: SparkSession) -> PeriodTable:
+        return PeriodTable(spark, self.path, StructType([*self.schema, *struct(batch=BIGINT)]))
+
+
+@dataclass(frozen=True)
+class RunningState:
+    """A small table that each batch computes from what the batch before it left.
 
-    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """All entries, or those that a batch builds on. The latter leaves out what a failed attempt at it wrote."""
-        if not storage.exists(spark, self.path):
+    Only the last batch is ever replayed, so two folders that are overwritten in turn are enough.
+    """
+
+    path: str
+    schema: StructType
+
+    def before(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The state that a batch starts from. The first starts from nothing."""
+        if batch == 0:
             return local_frame(spark, [], self.schema)
-        entries = spark.read.schema(StructType([*self.schema, *struct(batch=BIGINT)])).parquet(self.path)
-        if before_batch is not None:
-            entries = entries.where(F.col("batch") < before_batch)
-        return entries.select(*self.schema.names)
+        return spark.read.schema(self.schema).parquet(self._folder(batch - 1))
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Make `rows` the state after a batch, and read it back."""
+        return replace_folder(rows.select(*self.schema.names), self._folder(batch))
 
     def _folder(self, batch: int) -> str:
-        return storage.join(self.path, f"batch={batch}")
+        return storage.join(self.path, "odd_batch" if batch % 2 else "even_batch")

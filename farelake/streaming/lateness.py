@@ -16,11 +16,13 @@ from farelake.functions.months import PICKED_UP_IN_PERIOD
 from farelake.operators.joins import broadcast_if_small
 from farelake.periods import PERIOD
 from farelake.schemas import BIGINT, DATE, PERIOD_FIELDS, PICKUP, WALL_CLOCK, YELLOW_FILE, struct
-from farelake.session import local_frame, side_by_side
+from farelake.session import local_frame
 from farelake.sources.parquet import replace_folder
+from farelake.sources.scratch import checkpoint
 from farelake.sources.storage import exists, join
+from farelake.sources.stored import periods_in
 from farelake.streaming.feeds import for_each_batch
-from farelake.streaming.journal import Journal
+from farelake.streaming.journal import Journal, RunningState
 
 _CREDIBLE_PICKUP = f"IF({PICKED_UP_IN_PERIOD}, {PICKUP}, NULL)"
 _DAILY_TRIPS = struct(pickup_date=DATE, on_time_trips=BIGINT, late_trips=BIGINT)
@@ -61,29 +63,34 @@ class DailyTrips:
         return Journal(join(self.folder, "late_rows"), StructType([*YELLOW_FILE, *PERIOD_FIELDS]))
 
     @property
-    def _arrivals(self) -> Journal:
-        """What had arrived per file and day after each batch. Its latest pickups are the stored high mark."""
+    def _arrivals(self) -> RunningState:
+        """What has arrived per file and day. Its latest pickups are the stored high mark."""
         schema = StructType([*PERIOD_FIELDS, *_DAILY_TRIPS, *struct(latest_pickup=WALL_CLOCK)])
-        return Journal(join(self.folder, "arrivals"), schema)
+        return RunningState(join(self.folder, "arrivals"), schema)
 
     def _count_batch(self, trips: DataFrame, batch: int) -> None:
-        before = self._arrivals.entry(self.spark, batch - 1)
-        judged = trips.join(broadcast_if_small(self._cutoffs(trips, before)), list(PERIOD))
-        late = f"({PICKUP} < cutoff) IS TRUE"
-        arrived = judged.selectExpr(*PERIOD, clock.PICKUP_DATE, f"int(NOT {late})", f"int({late})", _CREDIBLE_PICKUP)
+        """One scan counts every trip as on time. A second stores the late ones, which then change columns."""
+        file_and_day = (*PERIOD, clock.pickup_date().alias("pickup_date"))
+        arrived = checkpoint(
+            trips.groupBy(*file_and_day).agg(
+                F.count("*").alias("on_time_trips"),
+                F.lit(0).alias("late_trips"),
+                F.max(F.expr(_CREDIBLE_PICKUP)).alias("latest_pickup"),
+            )
+        )
+        so_far = self._arrivals.before(self.spark, batch).unionByName(arrived)
+        judged = trips.join(broadcast_if_small(self._cutoffs(so_far)), list(PERIOD))
+        self._late_rows.write(judged.where(F.col(PICKUP) < F.col("cutoff")), batch)
+
+        late = self._late_rows.entries(self.spark, periods_in(arrived)).where(F.col("batch") == batch)
+        moved = late.select(*file_and_day, F.lit(-1).alias("on_time_trips"), F.lit(1).alias("late_trips"))
         totals = [F.sum(name).alias(name) for name in ("on_time_trips", "late_trips")]
-        so_far = before.union(arrived).groupBy(*PERIOD, "pickup_date")
+        days = so_far.unionByName(moved, allowMissingColumns=True).groupBy(*PERIOD, "pickup_date")
+        after = self._arrivals.write(days.agg(*totals, F.max("latest_pickup").alias("latest_pickup")), batch)
+        replace_folder(after.groupBy("pickup_date").agg(*totals), self._counts_path)
 
-        entries = {
-            self._arrivals: so_far.agg(*totals, F.max("latest_pickup").alias("latest_pickup")),
-            self._late_rows: judged.where(late).hint("rebalance"),
-        }
-        side_by_side(self.spark, lambda journal: journal.write(entries[journal], batch), entries)
-        replace_folder(self._arrivals.entry(self.spark, batch).groupBy("pickup_date").agg(*totals), self._counts_path)
-
-    def _cutoffs(self, trips: DataFrame, before: DataFrame) -> DataFrame:
+    def _cutoffs(self, arrivals: DataFrame) -> DataFrame:
         """Per monthly file, the time before which its pickups are late."""
-        pickups = before.select(*PERIOD, "latest_pickup").union(trips.selectExpr(*PERIOD, _CREDIBLE_PICKUP))
         earlier_files = Window.orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
         cutoff = F.max(F.max("latest_pickup")).over(earlier_files) - F.make_dt_interval(hours=F.lit(self.allowed_hours))
-        return pickups.groupBy(*PERIOD).agg(cutoff.alias("cutoff"))
+        return arrivals.groupBy(*PERIOD).agg(cutoff.alias("cutoff"))

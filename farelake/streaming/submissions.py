@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farelake.functions.months import in_periods
 from farelake.lake import Lake
 from farelake.maintenance.corrections import CORRECTED_TRIPS, CORRECTION_KEY, apply_submissions, restated_kpis
 from farelake.operators.conform import align
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import prefilter
 from farelake.periods import PERIOD, Period
 from farelake.schemas import BIGINT, DOUBLE, INT, PERIOD_FIELDS, SUBMISSION_FILE, TEXT, Dataset, struct
 from farelake.session import local_frame
@@ -36,7 +35,7 @@ RESTATED_KPIS = Dataset(
 
 def submission_journal(folder: str) -> Journal:
     """The submissions that the stream in `folder` has kept."""
-    return Journal(join(folder, "submissions"), StructType([*SUBMISSION_FILE, *PERIOD_FIELDS]), PERIOD)
+    return Journal(join(folder, "submissions"), StructType([*SUBMISSION_FILE, *PERIOD_FIELDS]))
 
 
 def follow_first_deliveries(submissions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -48,9 +47,8 @@ def follow_first_deliveries(submissions: DataFrame, folder: str, every: str | No
     journal = submission_journal(folder)
 
     def keep_new(arrived: DataFrame, batch: int) -> None:
-        seen = journal.read(arrived.sparkSession, batch).where(in_periods(periods_in(arrived)))
-        new = arrived.dropDuplicates(["submission_id"]).join(seen, "submission_id", "left_anti")
-        journal.write(new.hint("rebalance", *PERIOD), batch)
+        seen = journal.entries(arrived.sparkSession, periods_in(arrived)).where(F.col("batch") < batch)
+        journal.write(arrived.dropDuplicates(["submission_id"]).join(seen, "submission_id", "left_anti"), batch)
 
     return for_each_batch(submissions, keep_new, join(folder, "progress"), every)
 
@@ -70,9 +68,10 @@ def follow_corrections(
 
     def merge(arrived: DataFrame, batch: int) -> None:
         journal.write(arrived, batch)
-        earlier = journal.read(arrived.sparkSession, batch).where(in_periods(periods_in(arrived)))
-        rivals = join_null_safe(earlier, arrived.select(*CORRECTION_KEY).distinct(), CORRECTION_KEY, "left_semi")
-        _restate(trips, kpis, apply_submissions(trips, rivals.unionByName(arrived)))
+        known = journal.entries(arrived.sparkSession, periods_in(arrived))
+        # Any other trip that slips through the filter comes with all its submissions, and so stays as it is.
+        rivals = prefilter(known, known.where(F.col("batch") == batch), CORRECTION_KEY)
+        _restate(trips, kpis, apply_submissions(trips, rivals))
 
     return for_each_batch(submissions, merge, join(folder, "progress"), every)
 
@@ -93,7 +92,7 @@ def rebase_corrections(lake: Lake, trips: PeriodTable, kpis: PeriodTable, folder
     changed = [period for period in lake.bronze.periods() if loaded.get(str(period)) != noted.get(str(period))]
     if changed:
         trips.write(align(lake.bronze.read_periods(changed), CORRECTED_TRIPS), periods=changed)
-        apply_submissions(trips, submission_journal(folder).read(spark).where(in_periods(changed)))
+        apply_submissions(trips, submission_journal(folder).entries(spark, changed))
         _restate(trips, kpis, changed)
         write_text(spark, note, json.dumps(loaded))
     return changed

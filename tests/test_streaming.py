@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from farelake import Period
 from farelake.errors import MissingColumnsError
 from farelake.maintenance.corrections import store_trips
 from farelake.plans import bronze, gold
@@ -13,6 +14,7 @@ from farelake.sources.landing import LandingZone
 from farelake.streaming import aggregates, submissions
 from farelake.streaming.feeds import arriving_submissions, arriving_trips
 from farelake.streaming.ingestion import follow_landing
+from farelake.streaming.journal import Journal, RunningState
 from farelake.streaming.lateness import DailyTrips
 from tests.support import SUBMISSION_SCHEMA, YELLOW_SCHEMA, files_in, frame, land, submission, trip, values, without
 
@@ -178,3 +180,28 @@ def test_an_older_submission_never_undoes_a_newer_one(spark, lake, feed, tmp_pat
         forget_last_commit(str(tmp_path / "progress"))
 
     assert values(kpis.read()) == [(2023, "01", 2, 1, 25.01, 12.51), (2023, "03", 1, 0, 20.0, 20.0)]
+
+
+def test_a_journal_keeps_one_entry_per_batch_and_lists_only_the_months_asked_for(spark, tmp_path):
+    rows = frame(spark, [trip(), trip(month=2)])
+    journal = Journal(str(tmp_path / "journal"), rows.schema)
+    assert journal.read(spark).isEmpty()
+
+    for batch in (0, 1, 1):
+        journal.write(rows, batch)
+    journal.write(rows.limit(0), 2)
+
+    february = journal.entries(spark, [Period(2023, 2), Period(2023, 3)])
+    assert values(february, "reference_month", "batch") == [("02", 0), ("02", 1)]
+    assert all("reference_month=02" in file for file in february.inputFiles())
+    assert values(journal.read(spark)) == values(rows.union(rows))
+
+
+def test_a_running_state_survives_replays_in_two_folders(spark, tmp_path):
+    state = RunningState(str(tmp_path), spark.range(1).schema)
+
+    for batch in (0, 0, 1, 2, 2, 3):
+        after = state.write(state.before(spark, batch).union(spark.range(batch, batch + 1)), batch)
+
+    assert values(after, "id") == [0, 1, 2, 3]
+    assert len(list(tmp_path.iterdir())) == 2
