@@ -4,14 +4,17 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from farelake.analyses import ANALYSIS_NAMES
 from farelake.catalog import table_queries
 from farelake.commands import Commands
 from farelake.config import MOVABLE, Config
 from farelake.maintenance.compaction import TARGET_FILE_SIZE
+from farelake.models.versions import MODELS
 from farelake.periods import parse_month
 from farelake.plans.full_run import StageError
 from farelake.reports.statements import STATEMENTS
@@ -36,11 +39,15 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--output": {"help": "store the result in this new Parquet folder instead of showing it"},
     "downloads": {"help": "the folder of the downloaded files"},
-    "month": {"type": parse_month, "help": "the month that was republished"},
+    "month": {"type": parse_month, "help": "the month, 1 to 12"},
     "file": {"help": "the republished Parquet file"},
     "layer": {"choices": ("bronze", "silver")},
     "stream": {"choices": STREAM_NAMES, "nargs": "?", "default": STREAM_NAMES[0]},
     "statement": {"help": f"SQL text, or one of {', '.join(STATEMENTS)}"},
+    "analysis": {"choices": ANALYSIS_NAMES, "metavar": "analysis", "help": "one of %(choices)s"},
+    "model": {"choices": tuple(MODELS)},
+    "history_start": {"type": date.fromisoformat, "help": "the first day to learn from, as yyyy-mm-dd"},
+    "week_start": {"type": date.fromisoformat, "help": "the first day to forecast, as yyyy-mm-dd"},
     "name": {"choices": sorted(table_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "the folder of the tables"},
 }
@@ -58,6 +65,7 @@ _COMMANDS = {
     Commands.catch_up: (),
     Commands.status: (),
     Commands.reconcile: (),
+    Commands.verify: _PERIOD,
     Commands.sql: ("statement",),
     Commands.compare: ("month", "file", "--year"),
     Commands.quarantine: (),
@@ -65,6 +73,10 @@ _COMMANDS = {
     Commands.refile: (),
     Commands.compact: ("layer", "--target-bytes"),
     Commands.follow: ("stream", "--every", "--files-per-batch"),
+    Commands.analyse: ("analysis", *_PERIOD, "--output"),
+    Commands.train: ("model", "month", "--year"),
+    Commands.score: ("model", "month", "--year"),
+    Commands.forecast: ("history_start", "week_start", "--output"),
     Commands.query: ("name", "data_dir", "--output"),
 }
 

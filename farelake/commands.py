@@ -7,10 +7,12 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.analyses import analyse
 from farelake.catalog import table_queries
 from farelake.config import Config
 from farelake.lake import Lake
 from farelake.maintenance import compaction, refiling, reissues, repeats
+from farelake.models import demand, versions
 from farelake.periods import PERIOD, Months, Period
 from farelake.plans import bronze, catch_up, silver
 from farelake.plans.full_run import run_all
@@ -18,12 +20,14 @@ from farelake.plans.gold import build_gold
 from farelake.plans.inspection import inspect_landing
 from farelake.plans.intake import land_downloads
 from farelake.plans.reconciliation import layers_by_period, rows_per_period
+from farelake.plans.verification import compare_layers
 from farelake.quality.report import check_quality
 from farelake.quality.screening import screen_trips
 from farelake.reports.answers import export_answers
 from farelake.reports.insights import run_insights
 from farelake.reports.statements import run_sql
 from farelake.sources.exports import Report, plain_numbers
+from farelake.sources.scratch import checkpoint
 from farelake.streaming.feeds import await_all
 from farelake.streaming.jobs import Streams
 
@@ -95,14 +99,22 @@ class Commands:
         """Count what each layer holds per month."""
         self._show(layers_by_period(self._lake).orderBy(*PERIOD))
 
+    def verify(self) -> None:
+        """Compare the values in silver and gold with bronze, by default for the whole year, and fail if any differ."""
+        days = compare_layers(self._lake, self.config.year, self._named_months)
+        differing = checkpoint(days.where("NOT (silver_matches AND gold_matches)"))
+        if not differing.isEmpty():
+            self._show(differing.orderBy(*PERIOD, "pickup_date"))
+            raise ValueError("Silver or gold does not match bronze; rebuild the months shown")
+        print("Silver and gold match bronze")
+
     def sql(self) -> None:
         """Run SQL on the gold and quality views."""
         self._show(run_sql(self._lake, self.options.statement))
 
     def compare(self) -> None:
         """Show per day what a republished file would keep, remove and add in a bronze month."""
-        period = Period.of(self.config.year, self.options.month)
-        self._show(reissues.compare_with_bronze(self._lake, period, self.options.file).orderBy("pickup_date"))
+        self._show(reissues.compare_with_bronze(self._lake, self._period, self.options.file).orderBy("pickup_date"))
 
     def quarantine(self) -> None:
         """Store silver's accepted trips apart from those that fail a rule, and count the latter."""
@@ -130,15 +142,28 @@ class Commands:
         streams = Streams(self._lake, self.options.every, self.options.files_per_batch)
         await_all(getattr(streams, self.options.stream)())
 
+    def analyse(self) -> None:
+        """Run an audit or analysis on the lake's trips; by default on all months of the year."""
+        self._deliver(analyse(self._lake, self.options.analysis, self.config.year, self._named_months))
+
+    def train(self) -> None:
+        """Store a new version of a model, learned from all bronze months before the one given."""
+        print(versions.train_version(self._lake, self.options.model, self._period))
+
+    def score(self) -> None:
+        """Store a month's trips with the predictions of the latest version that has not seen it, and judge them."""
+        print(versions.score_month(self._lake, self.options.model, self._period))
+
+    def forecast(self) -> None:
+        """Forecast one week's pickups for every zone and hour."""
+        trips, options = bronze.read_typed(self._lake), self.options
+        self._deliver(demand.forecast_week(trips, self._lake.zones(), options.history_start, options.week_start))
+
     def query(self) -> None:
         """Run an analysis, audit or model on a folder of consolidated tables."""
         query = table_queries()[self.options.name]
         place = {"root": self.config.root} if "root" in signature(query).parameters else {}
-        result = query(self.spark, self.options.data_dir, **place)
-        if self.options.output:
-            result.write.parquet(self.options.output)
-        else:
-            self._show(result)
+        self._deliver(query(self.spark, self.options.data_dir, **place))
 
     @property
     def _lake(self) -> Lake:
@@ -148,6 +173,16 @@ class Commands:
     def _named_months(self) -> Months | None:
         return [self.options.month] if self.options.month else self.options.months
 
+    @property
+    def _period(self) -> Period:
+        return Period.of(self.config.year, self.options.month)
+
+    def _deliver(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            self._show(result)
+
     def _show(self, result: DataFrame) -> None:
         plain_numbers(result).show(self.options.show, truncate=False)
 

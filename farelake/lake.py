@@ -22,6 +22,7 @@ class Lake:
     <root>/silver/silver_yellow_trips/                   one fixed schema, enriched
     <root>/gold/<dataset>/                               trip detail and KPIs
     <root>/gold/quality/quality_yellow_trips_report/     failures per month and rule
+    <root>/gold/scores/<model>/                          trips with a model's predictions
     <root>/exports/<report>/                             CSV answers
     <root>/models/<name>/, <root>/progress/<stream>/     stored models, and stream checkpoints
     """
@@ -85,6 +86,10 @@ class Lake:
         """The folder of a stored model."""
         return join(self.root, "models", name)
 
+    def scores(self, model: str) -> PeriodTable:
+        """The trips that a model has scored, with its predictions."""
+        return PeriodTable(self.spark, join(self._gold_folder, "scores", model))
+
     def progress(self, stream: str) -> str:
         """The folder in which a stream saves how far it has come."""
         return join(self.root, "progress", stream)

@@ -99,8 +99,13 @@ def read_bronze(lake: Lake, year: int | None = None, months: Months | None = Non
 
 def read_typed(lake: Lake, year: int | None = None, months: Months | None = None) -> DataFrame:
     """Stored bronze as the 19 trip columns in their usual types, with the period: what every audit and model takes."""
+    return read_typed_periods(lake, lake.bronze.periods(year, months))
+
+
+def read_typed_periods(lake: Lake, periods: Sequence[Period]) -> DataFrame:
+    """`read_typed` for any set of stored periods."""
     schema = StructType([*YELLOW_FILE, *PERIOD_FIELDS])
-    return union_all([align(scan, schema) for scan in lake.bronze.scans(lake.bronze.periods(year, months))])
+    return union_all([align(scan, schema) for scan in lake.bronze.scans(periods)])
 
 
 def append_rows(bronze: PeriodTable, rows: DataFrame, periods: Sequence[Period]) -> int:

@@ -56,8 +56,13 @@ def transform_months(
 def transform_periods(lake: Lake, periods: Sequence[Period], mode: str = OVERWRITE) -> Written:
     """Carry any set of bronze periods into silver in one write."""
     lake.bronze.require(periods)
+    return lake.silver.write(silver_from_bronze(lake, periods), mode, periods)
+
+
+def silver_from_bronze(lake: Lake, periods: Sequence[Period]) -> DataFrame:
+    """The rows that silver should hold for stored bronze periods."""
     # Months are conformed before they are stacked, so that one month's columns cannot hide what another lacks.
-    return lake.silver.write(union_all([to_silver(scan) for scan in lake.bronze.scans(periods)]), mode, periods)
+    return union_all([to_silver(scan) for scan in lake.bronze.scans(periods)])
 
 
 def load_silver(lake: Lake, trips: DataFrame) -> int:

@@ -8,6 +8,7 @@ from farelake.functions.months import number_label, period_number
 from farelake.functions.routes import has_route
 from farelake.operators.joins import broadcast_if_small, prefilter
 from farelake.operators.ranks import at_fraction, values_at
+from farelake.operators.sampling import stratified_sample
 from farelake.periods import PERIOD
 from farelake.schemas import CHARGES, ROUTE, TRIP_KEY, VENDOR
 
@@ -107,6 +108,12 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 20, spreads: int = 3)
     )
 
 
+def audit_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """A repeatable, weighted sample of trips to check by hand, which covers every period and payment type."""
+    strata = (*PERIOD, "payment_type")
+    return stratified_sample(trips.select(*strata, *TRIP_KEY, "total_amount"), strata, one_in, seed)
+
+
 def _fence(near: str, far: str, spreads: int) -> Column:
     """Worked out in decimals, so that a fare exactly on the fence compares as equal to it."""
     beyond = f"{{0}} + ({{0}} - {{1}}) * {spreads}".format

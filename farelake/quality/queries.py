@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.lake import Lake
-from farelake.operators.sampling import stratified_sample
 from farelake.periods import DEFAULT_MONTHS, DEFAULT_YEAR, PERIOD, Months
 from farelake.plans.silver import load_silver
 from farelake.quality import audits, gaps, profiles, report, screening
@@ -117,6 +116,4 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted one-percent audit sample that covers every period and payment type."""
-    strata = (*PERIOD, "payment_type")
-    trips = read_trips(spark, data_dir).select(*strata, *TRIP_KEY, "total_amount")
-    return stratified_sample(trips, strata, one_in=100, seed=seed)
+    return audits.audit_sample(read_trips(spark, data_dir), seed=seed)
