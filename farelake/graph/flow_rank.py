@@ -16,6 +16,8 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
     With probability `follow` the cab repeats a random trip that left its zone. Otherwise, and always where none left,
     it jumps to a random zone. Scores are passed along the routes until a step moves less than `tolerance` in all.
     """
+    if not 0 < follow < 1 or tolerance <= 0:
+        raise ValueError("The scores settle only if `follow` lies between 0 and 1 and `tolerance` is above 0")
     routes = checkpoint(
         trips.where(has_route()).groupBy(F.col(ORIGIN).alias("source"), F.col(DESTINATION).alias("target")).count()
     )

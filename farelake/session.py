@@ -27,7 +27,8 @@ JOB_SETTINGS = {
 
 # A task meets only a few periods, so it can keep a file open for each instead of sorting its rows by period, which
 # takes a quarter of a write and spills on large splits. This must not change while a write of the session is running.
-_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+OPEN_FILES_PER_TASK = 16
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
 
 # Settings for a session that is started for these jobs.
 STARTUP_SETTINGS = {

@@ -19,7 +19,17 @@ from farelake.schemas import HOURLY_KPIS
 from farelake.sources.storage import footprint
 from farelake.sources.stored import PeriodTable
 from farelake.sources.tables import SUBMISSIONS, read_traced, read_trips
-from tests.support import REISSUE_SCHEMA, SUBMISSION_SCHEMA, files_in, frame, submission, trip, values, values_of
+from tests.support import (
+    REISSUE_SCHEMA,
+    SUBMISSION_SCHEMA,
+    files_in,
+    frame,
+    settings,
+    submission,
+    trip,
+    values,
+    values_of,
+)
 
 JANUARY, FEBRUARY = Period(2023, 1), Period(2023, 2)
 
@@ -168,6 +178,17 @@ def test_a_second_deduplication_empties_months_whose_trips_now_belong_earlier(sp
     assert values(table.read(), "reference_year", "reference_month", "copies", "periods") == [(2023, "01", 4, 3)]
 
 
+def test_deduplicating_many_months_leaves_one_file_for_each(spark, tmp_path):
+    years = range(2000, 2020)
+    trips = frame(spark, [trip(reference_year=year, VendorID=year, extra=step) for year in years for step in range(30)])
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = store_distinct_trips(trips, str(tmp_path))
+
+    assert table.read().count() == 600
+    assert len(table.read().inputFiles()) == len(years)
+
+
 def test_refiling_again_adds_no_rows_and_keeps_undated_trips_apart(spark, tmp_path):
     trips = frame(spark, [trip(), trip("2001-01-01 00:00"), trip(None)])
 
