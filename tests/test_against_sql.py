@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import PACKAGE, assert_matches_sql, duck
 
+pytestmark = pytest.mark.slow
+
 # Statements that leave out columns which differ from run to run, or that no SQL can give.
 PARTIAL_STATEMENTS = {
     "silver_rows_of_reissued_month": "silver_transform_month",

@@ -22,6 +22,8 @@ from farelake.sources.stored import PeriodTable
 from farelake.sources.tables import read_traced
 from tests.support import files_in, frame, land, trip, values, values_of
 
+pytestmark = pytest.mark.slow
+
 TRIPS = [trip(month=4), trip(month=4), trip("2023-05-02 09:00", month=5, total_amount=1.005), trip(None, month=5)]
 RECONCILED = [(2023, "04", 2, 2, 2, 12, 1, 40.0), (2023, "05", 2, 2, 2, 12, 1, 21.01)]
 

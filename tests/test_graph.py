@@ -13,6 +13,8 @@ from farelake.graph.paths import fastest_paths, observed_legs
 from farelake.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.support import duck, frame, settings, trip, values
 
+pytestmark = pytest.mark.slow
+
 ROUTES = (
     "SELECT PULocationID, DOLocationID, count(*) FROM trips WHERE PULocationID + DOLocationID NOT NULL GROUP BY ALL"
 )

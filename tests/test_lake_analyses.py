@@ -14,6 +14,8 @@ from farelake.models.versions import score_month, train_version, version_for
 from farelake.sources.tables import ZONES, read_traced, table_path
 from tests.support import PACKAGE, assert_matches_sql, frame, trip, values
 
+pytestmark = pytest.mark.slow
+
 STATED = [path for path in sorted(PACKAGE.glob("*/sql/*.sql")) if path.stem in ANALYSIS_NAMES]
 JANUARY, FEBRUARY, MARCH, APRIL = (Period(2023, month) for month in (1, 2, 3, 4))
 

@@ -13,6 +13,8 @@ from farelake.schemas import DROPOFF, PICKUP
 from farelake.sources.tables import files_before, read_trips, read_zones
 from tests.support import duck, frame, trip, values, values_of
 
+pytestmark = pytest.mark.slow
+
 TRAINING, HELD_OUT = "file_period < '2023-05'", "file_period >= '2023-05'"
 TIMED = "trip_seconds BETWEEN 1 AND 10800"
 PLAUSIBLE_FARE = f"fare_amount > 0 AND trip_distance > 0 AND trip_distance <= 100 AND {TIMED}"

@@ -33,6 +33,8 @@ from tests.support import (
     values,
 )
 
+pytestmark = pytest.mark.slow
+
 JANUARY, FEBRUARY, MARCH = (Period(2023, month) for month in (1, 2, 3))
 
 

@@ -18,6 +18,8 @@ from farelake.streaming.journal import Journal, RunningState
 from farelake.streaming.lateness import DailyTrips
 from tests.support import SUBMISSION_SCHEMA, YELLOW_SCHEMA, files_in, frame, land, submission, trip, values, without
 
+pytestmark = pytest.mark.slow
+
 
 def forget_last_commit(progress: str) -> None:
     """Leave a stream as a stop between its sink's write and its commit would, so that it replays that batch."""
