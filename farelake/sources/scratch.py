@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +13,8 @@ from farelake.sources.parquet import replace_folder
 
 _SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -55,3 +59,13 @@ def staged(rows: DataFrame) -> DataFrame:
     pass. A written table has its real size.
     """
     return replace_folder(rows, new_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like `staged` for intermediate tables, which are deleted when the block ends."""
+    folder = storage.OwnFolder(spark, storage.join(shared_folder(spark), "farelake"))
+    try:
+        yield lambda rows: replace_folder(rows, storage.join(folder.path, uuid.uuid4().hex))
+    finally:
+        folder.discard()
