@@ -9,11 +9,15 @@ signature. So the prefix is extended until the spare shingles of all its cells o
 This is the partitioned k-wise scheme of Wang and others, "Local similarity search for unstructured text" (2016).
 """
 
+import math
+
 import numpy as np
 
 from farelake.llm.jaccard.similarity import Similarity
 from farelake.llm.texts import offsets_of, owners_of
 
+_MAX_SIGNATURES_PER_SHINGLE = 32
+
 
 def prefix_signatures(
     size: int, shingles: np.ndarray, frequencies: np.ndarray, similarity: Similarity
@@ -23,7 +27,7 @@ def prefix_signatures(
     `shingles` are those that other sets have too, and `frequencies` the numbers of sets that have them. The reach is
     the size of the largest partner for which that signature can be the first one shared.
     """
-    classes = np.searchsorted(similarity.class_limits, frequencies) + 1
+    classes = np.minimum(np.searchsorted(similarity.class_limits, frequencies) + 1, _top_class(similarity))
     order = np.lexsort((shingles, np.where(classes == 1, frequencies, 0), classes))
     shingles, classes = shingles[order], classes[order]
 
@@ -36,9 +40,18 @@ def prefix_signatures(
     return signatures, similarity.reach(size - lacking[order][firsts], size)
 
 
+def _top_class(similarity: Similarity) -> int:
+    """The largest combination worth forming. A low threshold needs full cells, which have too many large ones."""
+    for k in range(len(similarity.class_limits) + 1, 1, -1):
+        fullest_cell = 2 * sum(range(k)) * (100 / similarity.percent) ** 2
+        if fullest_cell ** (k - 1) / math.factorial(k) <= _MAX_SIGNATURES_PER_SHINGLE:
+            return k
+    return 1
+
+
 def _cells(scale: int, similarity: Similarity) -> int:
     """The most cells per class for which the common shingles of a linked pair must fill up a combination."""
-    idle_per_cell = sum(range(len(similarity.class_limits) + 1))
+    idle_per_cell = sum(range(_top_class(similarity)))
     return (similarity.least_overlap(2 ** (scale - 1)) - 1) // max(idle_per_cell, 1)
 
 
@@ -60,7 +73,7 @@ def _signatures(
 
     # A combination grows from its last member, by each earlier shingle of the cell in turn, until it has k of them.
     sums, lacking, complete = shingles[members], lacking[members], []
-    for n_members in range(1, len(similarity.class_limits) + 2):
+    for n_members in range(1, _top_class(similarity) + 1):
         is_complete = classes[members] == n_members
         complete.append((sums[is_complete], lacking[is_complete]))
         offsets = offsets_of(np.where(is_complete, 0, members - cell_starts[members]))
