@@ -33,28 +33,36 @@ class SignatureIndex:
         self._similarity, self._stage = similarity, stage
         self._profiles = stage(self._shared_shingles(sets))
         self._postings = stage(self._shared_postings())
-        self._blocks = stage(self._deal_into_blocks())
+        # Each set follows the leader of its most common signature.
+        followers = self._postings.groupBy("node", "size").agg(F.max_by("leader", "n_postings").alias("leader"))
+        self._followers = stage(followers)
 
     def links(self) -> DataFrame:
         """Every link, once, as `node` and `other`."""
-        within = self._blocks.selectExpr("node", "block AS left", "block AS right", "true AS is_left")
-        between = self._tiles_between_blocks(self._blocks.withColumn("component", F.col("node")))
-        return self._verify(within.unionByName(between), spanning_only=False)
+        blocks = self._deal_into_blocks(self._followers, "leader")
+        between = self._tiles_between_blocks(blocks.withColumn("component", F.col("node")))
+        return self._verify(_tiles_within_blocks(blocks).unionByName(between), spanning_only=False)
 
     def components(self) -> DataFrame:
         """`node` and `component` for every linked set but the smallest of each component.
 
         Each block is first verified together with its leader, which joins up a group of near copies in linear time.
-        Two blocks then meet only if a signature is still shared by sets of different components.
+        The sets that stayed apart from their leader then get blocks of their own, and two blocks meet only if a
+        signature is still shared by sets of different components.
         """
-        leaders = self._blocks.selectExpr("leader AS node", "block")
-        seated = self._blocks.select("node", "block").unionByName(leaders).distinct()
-        within = seated.selectExpr("node", "block AS left", "block AS right", "true AS is_left")
-        so_far = connected_components(self._verify(within, spanning_only=True), self._stage)
-
-        labelled = self._blocks.join(so_far, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        between = self._verify(self._tiles_between_blocks(labelled), spanning_only=True)
-        return connected_components(between.union(so_far), self._stage)
+        blocks = self._deal_into_blocks(self._followers, "leader")
+        seated = blocks.selectExpr("explode(array(node, leader)) AS node", "block").distinct()
+        so_far = connected_components(self._verify(_tiles_within_blocks(seated), spanning_only=True), self._stage)
+
+        labelled = (
+            self._followers.join(so_far, "node", "left")
+            .join(so_far.toDF("leader", "led"), "leader", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+            .withColumn("is_apart", F.col("component") != F.coalesce("led", "leader"))
+        )
+        blocks = self._deal_into_blocks(self._stage(labelled), "leader", "is_apart")
+        seats = self._tiles_between_blocks(blocks).unionByName(_tiles_within_blocks(blocks.where("is_apart")))
+        return connected_components(self._verify(seats, spanning_only=True).union(so_far), self._stage)
 
     def _shared_shingles(self, sets: DataFrame) -> DataFrame:
         """For each set that may have a link: its shingles that other sets have too, and how many have each."""
@@ -86,16 +94,13 @@ class SignatureIndex:
         shared = postings.join(self._stage(lists.where("n_postings > 1")), "signature")
         return shared.where("size <= most_reach AND least_size <= reach").drop("least_size", "most_reach")
 
-    def _deal_into_blocks(self) -> DataFrame:
-        """Each set follows the leader of its most common signature. A large following is split by hash."""
-        followers = self._postings.groupBy("node", "size").agg(F.max_by("leader", "n_postings").alias("leader"))
-        followers = self._stage(followers)
+    def _deal_into_blocks(self, followers: DataFrame, *keys: str) -> DataFrame:
+        """Add `block`: one for the sets that agree in `keys`, or as many as their sizes call for, split by hash."""
         room = F.sum(F.greatest("size", F.lit(_MIN_ROOM)))
-        parts = followers.groupBy("leader").agg(F.ceil(room / self._similarity.block_shingles).alias("n_parts"))
+        parts = followers.groupBy(*keys).agg(F.ceil(room / self._similarity.block_shingles).alias("n_parts"))
         part = F.pmod(F.xxhash64("node"), F.coalesce("n_parts", F.lit(1)))
-        return followers.join(broadcast_if_small(parts.where("n_parts > 1")), "leader", "left").select(
-            "node", "leader", F.xxhash64("leader", part).alias("block")
-        )
+        counted = followers.join(broadcast_if_small(parts.where("n_parts > 1")), list(keys), "left")
+        return counted.withColumn("block", F.xxhash64(*keys, part))
 
     def _tiles_between_blocks(self, labelled: DataFrame) -> DataFrame:
         """The seats of the tiles that hold every candidate pair of different blocks and different components."""
@@ -128,6 +133,10 @@ class SignatureIndex:
         return tiles.applyInArrow(lambda tile: tile_links(tile, similarity, spanning_only), "node long, other long")
 
 
+def _tiles_within_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("node", "block AS left", "block AS right", "true AS is_left")
+
+
 def _pack_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         offsets, shared = offsets_of(batch["shared"].value_lengths().to_numpy()), batch["shared"].flatten()

@@ -7,6 +7,7 @@ for each. Shingles that agree in those by chance are taken for shared, which can
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,43 +17,67 @@ from farelake.llm.jaccard.shingles import shingle_sets
 from farelake.llm.texts import Texts, balanced_runs, packed, unpacked
 
 _BATCH_BYTES = 4 * 2**20
-_SHINGLES_PER_BUCKET = 5_000_000
 _MIN_BUCKETS = 32
 
 _PARCELS = "bucket long, owners binary, counts binary, marks binary, shared_marks binary"
 
 
-def count_singletons(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
+class _Load(NamedTuple):
+    """Shingles met once so far with the owner of each, and those already known to be shared."""
+
+    lone: np.ndarray
+    owners: np.ndarray
+    shared: np.ndarray
+
+
+def count_singletons(
+    docs: DataFrame, width: int, n_shingles: int, bucket_shingles: int = 5_000_000, fan_out: int = 2048
+) -> DataFrame:
     """From `owner` and `text` as bytes, rows of `owner` and `n_singletons` that are still to be added up.
 
-    `n_shingles` is the total over all documents. Shingles are dealt by hash to so many buckets that each stays small.
+    The `n_shingles` of all documents are dealt by hash into buckets of `bucket_shingles`, one row for each batch and
+    bucket. With over `fan_out` buckets such a row would be mostly overhead, so shingles then travel by way of `fan_out`
+    regions of buckets.
     """
-    n_buckets = max(_MIN_BUCKETS, math.ceil(n_shingles / _SHINGLES_PER_BUCKET))
+    n_buckets = max(_MIN_BUCKETS, math.ceil(n_shingles / bucket_shingles))
+    last_leg = (n_buckets, np.uint32)
+    first_leg = last_leg if n_buckets <= fan_out else (fan_out, np.uint64)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, owners = Texts.of(batch["text"]), batch["owner"].to_numpy()
             for first, last in balanced_runs(texts.offsets, _BATCH_BYTES):
-                yield _parcels(Texts(texts.data, texts.offsets[first : last + 1]), owners[first:last], width, n_buckets)
+                load = _load_of(Texts(texts.data, texts.offsets[first : last + 1]), owners[first:last], width)
+                yield _parcels(load, *first_leg)
+
+    def forward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in balanced_runs(Texts.of(batch["marks"]).offsets, _BATCH_BYTES):
+                run = batch[first:last]
+                lone, shared = (unpacked(run[name], np.uint64)[0] for name in ("marks", "shared_marks"))
+                owners = np.repeat(unpacked(run["owners"], np.int64)[0], unpacked(run["counts"], np.uint32)[0])
+                yield _parcels(_Load(lone, owners, shared), *last_leg)
 
     parcels = docs.mapInArrow(send, _PARCELS)
+    if first_leg != last_leg:
+        parcels = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket").mapInArrow(forward, _PARCELS)
     return parcels.groupBy("bucket").applyInArrow(_count_in_bucket, "owner long, n_singletons long")
 
 
-def _parcels(texts: Texts, owners: np.ndarray, width: int, n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket. A shingle that several of these texts have is sent once, so no bucket is ever hot."""
+def _load_of(texts: Texts, owners: np.ndarray, width: int) -> _Load:
     sets = [shingle_sets(part, width) for part in texts.batches()]
     shingles = np.concatenate([found for found, _ in sets])
     owners = np.repeat(owners, np.concatenate([np.diff(offsets) for _, offsets in sets]))
     is_shared = _occurs_twice(shingles)
+    return _Load(shingles[~is_shared], owners[~is_shared], shingles[is_shared])
+
 
-    shared = np.unique(shingles[is_shared])
-    shared_buckets = _bucket_of(shared, n_buckets)
-    lone = np.flatnonzero(~is_shared)
-    buckets = _bucket_of(shingles[lone], n_buckets)
+def _parcels(load: _Load, n_buckets: int, mark_type: type) -> pa.RecordBatch:
+    """One row per bucket. A shared shingle is sent once and without owners, so no bucket is ever hot."""
+    shared = np.unique(load.shared)
+    buckets, shared_buckets = _bucket_of(load.lone, n_buckets), _bucket_of(shared, n_buckets)
     by_bucket = np.argsort(buckets, kind="stable")
-    lone, buckets = lone[by_bucket], buckets[by_bucket]
-    owners = owners[lone]
+    lone, owners, buckets = load.lone[by_bucket], load.owners[by_bucket], buckets[by_bucket]
 
     begins_run = np.ones(len(lone), bool)
     begins_run[1:] = (buckets[1:] != buckets[:-1]) | (owners[1:] != owners[:-1])
@@ -67,8 +92,8 @@ def _parcels(texts: Texts, owners: np.ndarray, width: int, n_buckets: int) -> pa
             "bucket": present.astype(np.int64),
             "owners": per_bucket(owners[runs], buckets[runs]),
             "counts": per_bucket(np.diff(runs, append=len(lone)).astype(np.uint32), buckets[runs]),
-            "marks": per_bucket(shingles[lone].astype(np.uint32), buckets),
-            "shared_marks": per_bucket(shared.astype(np.uint32), shared_buckets),
+            "marks": per_bucket(lone.astype(mark_type), buckets),
+            "shared_marks": per_bucket(shared.astype(mark_type), shared_buckets),
         }
     )
 

@@ -14,6 +14,8 @@ def tile_links(tile: pa.Table, similarity: Similarity, spanning_only: bool) -> p
 
     With `spanning_only`, each set gets one edge to the first set that it is connected with, in place of its links.
     """
+    # A task that runs again after a lost executor must pick the same edges, in whatever order its rows arrive.
+    tile = tile.sort_by("node")
     nodes, sizes, is_left = (tile[name].to_numpy() for name in ("node", "size", "is_left"))
     left = np.flatnonzero(is_left)
     right = left if is_left.all() else np.flatnonzero(~is_left)

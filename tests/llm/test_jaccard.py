@@ -107,12 +107,13 @@ def test_frequent_shingles_are_indexed_only_in_combinations():
     assert len(frequent) >= 41 and not np.isin(frequent, shingles).any()
 
 
-def test_singletons_are_counted_across_tasks(spark, corpus):
+@pytest.mark.parametrize("fan_out", [7, 2048])
+def test_singletons_are_counted_across_tasks(spark, corpus, fan_out):
     rows = table(spark, [(n, (text or "").encode()) for n, text in enumerate(corpus)], "owner long, text binary")
     sets = [shingles_of(text, 3) for text in corpus]
     holders = Counter(shingle for shingles in sets for shingle in shingles)
 
-    found = dict(values(count_singletons(rows, 3, holders.total()).groupBy("owner").sum("n_singletons")))
+    found = dict(values(count_singletons(rows, 3, holders.total(), 300, fan_out).groupBy("owner").sum("n_singletons")))
 
     assert [found.get(n, 0) for n in range(len(sets))] == [sum(holders[one] == 1 for one in its) for its in sets]
 
