@@ -7,6 +7,7 @@ other, so that the total is off by at most half a document.
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.llm.columns import private_name
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.session import local_frame
 from farelake.sources.scratch import Stage, staging
 
@@ -25,6 +26,32 @@ Source = str | None
 # Probability mass is counted in whole multiples of this fraction of a size unit, so moving it never loses any.
 _MASS_PER_UNIT = 2**16
 
+_RATES = "source string, source_size long, target double, whole int, chance double"
+
+
+@dataclass(frozen=True)
+class Mix:
+    """A drawn mix: the rate of each source, and the tickets of the documents that are rounded up."""
+
+    rates: DataFrame
+    winners: DataFrame
+    source: Column
+    ticket: Column
+
+    def assign_copies(self, docs: DataFrame) -> DataFrame:
+        """Add `copies`, how often the mix takes a document, and its source's `source_size` and `target`.
+
+        `docs` need the columns that the mix was drawn from. Their other columns stay, unless named like a new one.
+        """
+        name, total, target, whole, chance, winner = (private_name() for _ in range(6))
+        copies = F.coalesce(F.col(whole), F.lit(0)) + (F.col(winner).isNotNull() & (F.col(chance) > 0)).cast("int")
+        return (
+            docs.join(self.rates.toDF(name, total, target, whole, chance), self.source.eqNullSafe(F.col(name)), "left")
+            .join(self.winners.toDF(winner), self.ticket == F.col(winner), "left")
+            .withColumns({"copies": copies, "source_size": F.col(total), "target": F.col(target)})
+            .drop(name, total, target, whole, chance, winner)
+        )
+
 
 def source_sizes(docs: DataFrame, size: str, source: str = "source", max_sources: int = 100_000) -> dict[Source, int]:
     """The total size of each source, ordered by code point with null last. Over `max_sources` sources are refused."""
@@ -52,7 +79,7 @@ def source_targets(
     return targets
 
 
-def assign_copies(
+def draw_mix(
     docs: DataFrame,
     sizes: Mapping[Source, int],
     targets: Mapping[Source, Fraction],
@@ -61,46 +88,36 @@ def assign_copies(
     doc_id: str = "doc_id",
     seed: int = 0,
     fan_in: int = 2048,
-) -> DataFrame:
-    """Add `copies`, the number of times that the mix takes a document, and its source's `source_size` and `target`.
+) -> Mix:
+    """Decide how often each document is taken: its source's target divided by its source's size, rounded down or up.
 
-    A document gets its source's target divided by its source's size, rounded down or up. The rounding runs in a tree
-    whose nodes hold about `fan_in` documents each, so a large source is spread over many tasks. The outcome depends on
-    `seed`, but not on how the rows are ordered or partitioned.
+    The rounding runs in a tree whose nodes hold about `fan_in` documents each, so a large source is spread over many
+    tasks. The outcome depends on `seed`, but not on how the rows are ordered or partitioned.
 
     Null is a source like any other, and a source that `sizes` lacks is left out of the mix. A size that is null or
-    negative counts as 0, and such a document is rounded down. Rows that agree in source, id and size, null ids
-    included, are rounded together like one larger document. Other columns stay, unless they are named like a new one.
-    An empty table gives an empty result.
+    negative counts as 0, like that of a null or empty text, and such a document is rounded down. Even the longest is
+    taken whole or not at all. Rows that agree in source, id and size, null ids included, are rounded together like one
+    larger document. Other columns are ignored. An empty table gives an empty mix.
     """
     if fan_in < 2:
         raise ValueError("A node of the tree must combine at least two documents")
-    spark = docs.sparkSession
-    name, total, target, whole, chance, winner = (private_name() for _ in range(6))
-    rates = []
+    spark, listed = docs.sparkSession, []
     for key, amount in sizes.items():
-        copies, rest = divmod(Fraction(targets[key]), amount or 1)
-        rates.append((key, amount, float(targets[key]), copies, float(rest / (amount or 1))))
-    schema = StructType.fromDDL(f"{name} string, {total} long, {target} double, {whole} int, {chance} double")
-    same_source = F.col(source).cast("string").eqNullSafe(F.col(name))
-    rated = docs.join(broadcast_if_small(local_frame(spark, rates, schema)), same_source, "left")
+        whole, rest = divmod(Fraction(targets[key]), amount or 1)
+        listed.append((key, amount, float(targets[key]), whole, float(rest / (amount or 1))))
+    rates = broadcast_if_small(local_frame(spark, listed, StructType.fromDDL(_RATES)))
 
-    ticket = F.xxhash64(F.lit(seed), source, doc_id, _size(size))
+    name, ticket = F.col(source).cast("string"), F.xxhash64(F.lit(seed), source, doc_id, _size(size))
+    entrants = docs.select(name.alias("source"), ticket.alias("ticket"), _size(size).alias("size"))
     undecided = (
-        rated.where((F.col(chance) > 0) & (_size(size) > 0))
-        .groupBy(F.col(name).alias("source"), ticket.alias("ticket"), F.col(chance).alias("chance"))
-        .agg((F.sum(_size(size)) * _MASS_PER_UNIT).alias("capacity"))
-        .select("source", "ticket", "capacity", F.rint(F.col("capacity") * F.col("chance")).cast("long").alias("mass"))
+        join_null_safe(entrants, rates, ["source"])
+        .where("chance > 0 AND size > 0")
+        .groupBy("source", "ticket", "chance")
+        .agg((F.sum("size") * _MASS_PER_UNIT).alias("capacity"))
+        .selectExpr("source", "ticket", "capacity", "bigint(rint(capacity * chance)) AS mass")
     )
     with staging(spark) as stage:
-        winners = broadcast_if_small(_round_in_tree(stage(undecided), fan_in, stage).toDF(winner))
-
-    copies = F.coalesce(F.col(whole), F.lit(0)) + (F.col(winner).isNotNull() & (F.col(chance) > 0)).cast("int")
-    return (
-        rated.join(winners, ticket == F.col(winner), "left")
-        .withColumns({"copies": copies, "source_size": F.col(total), "target": F.col(target)})
-        .drop(name, total, target, whole, chance, winner)
-    )
+        return Mix(rates, broadcast_if_small(_round_in_tree(stage(undecided), fan_in, stage)), name, ticket)
 
 
 def repeat_rows(docs: DataFrame, copies: str = "copies") -> DataFrame:

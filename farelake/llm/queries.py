@@ -11,7 +11,6 @@ from farelake.llm.neighbours import build_index, nearest_neighbours
 from farelake.llm.quality_classifier import fit_discriminant, score_quality
 from farelake.llm.token_counts import count_tokens
 from farelake.llm.token_files import read_token_files, write_token_files
-from farelake.llm.words import with_word_counts
 from farelake.sources.scratch import new_folder, staged
 from farelake.sources.tables import read_table
 
@@ -32,8 +31,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the weighted mix takes, next to its source's size and target."""
-    sized = with_word_counts(read_table(spark, data_dir, "documents")).select("doc_id", "source", "n_words")
-    return recipe.weigh_sources(staged(sized)).selectExpr(
+    sized = recipe.measure_sizes(read_table(spark, data_dir, "documents"))
+    return recipe.weigh_sources(sized).assign_copies(sized).selectExpr(
         "doc_id", "n_words AS size", "source_size", "target", "n_words * copies AS taken", "source", "copies"
     )
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from farelake.llm.labels import in_fold, with_label
 from farelake.llm.language_id import identify_language, learn_dictionaries
-from farelake.llm.mixing import assign_copies, source_sizes, source_targets
+from farelake.llm.mixing import Mix, draw_mix, source_sizes, source_targets
 from farelake.llm.packing import pack_into_batches
 from farelake.llm.quality_rules import apply_quality_rules, fit_likelihood_ratio
 from farelake.llm.token_counts import count_tokens
 from farelake.llm.tokenizing import tokenizer_file
+from farelake.llm.words import with_word_counts
+from farelake.sources.scratch import staged
 
 CONTEXT_TOKENS = 2048
 END_ID = 2
@@ -39,12 +41,17 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     return identify_language(docs, learn_dictionaries(docs.where("NOT held_out")))
 
 
-def weigh_sources(docs: DataFrame) -> DataFrame:
-    """Give each document its number of copies in the mix, which is measured in the column `n_words`."""
-    sizes = source_sizes(docs, "n_words")
+def measure_sizes(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `source` and `n_words`, stored so that drawing the mix does not read the texts again."""
+    return staged(with_word_counts(docs).select("doc_id", "source", "n_words"))
+
+
+def weigh_sources(sized: DataFrame) -> Mix:
+    """Draw the mix of the documents that `measure_sizes` has measured."""
+    sizes = source_sizes(sized, "n_words")
     weights = dict(zip(sizes, cycle(SOURCE_WEIGHTS)))
     targets = source_targets(sizes, weights, MIX_SHARE * sum(sizes.values()), MAX_REPEATS)
-    return assign_copies(docs, sizes, targets, "n_words")
+    return draw_mix(sized, sizes, targets, "n_words")
 
 
 def pack(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farelake.llm import queries, statements
-from farelake.llm.mixing import assign_copies, repeat_rows, source_sizes, source_targets, transfer
+from farelake.llm.mixing import draw_mix, repeat_rows, source_sizes, source_targets, transfer
 from farelake.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import duck, table
 from tests.support import assert_same_rows, values, values_of
@@ -18,6 +18,10 @@ from tests.support import settings as spark_settings
 SIZED = "doc_id long, source string, size long"
 
 
+def assign_copies(docs, *arguments, **options):
+    return draw_mix(docs, *arguments, **options).assign_copies(docs)
+
+
 def test_the_excess_of_full_sources_is_shared_again_by_weight():
     sizes = {"a": 10, "b": 45, "c": 1000, None: 1000, "unwanted": 7}
     weights = {"a": 3, "b": 1, "c": 2, None: 1}

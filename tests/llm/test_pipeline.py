@@ -17,7 +17,8 @@ LABELS = "doc_id long, quality int"
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     clean = [(n, prose(n, language=("north", "south")[n % 2]), ("north", "south")[n % 2]) for n in range(60)]
     clean += [(None, prose(60), None), (61, prose(61, 5000), "north")]
-    poor = [(n, junk(n), "north") for n in range(100, 110)] + [(200 + n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    poor = [(n, junk(n), "north") for n in range(100, 110)]
+    poor += [(n, text, None) for n, text in enumerate(ODD_TEXTS, 200)]
     letterless = [(300, " ".join(map(str, range(500, 530))), None)]
     copies = [(400, clean[0][1], "north"), (401, f"{clean[1][1]} mire", "south"), clean[2]]
     rows = [(*row, ("a", "b", None)[n % 3], None, 0, 0) for n, row in enumerate(clean + poor + letterless + copies)]
