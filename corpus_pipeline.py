@@ -35,7 +35,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, so that the sources, null among them, reach their weights."""
-    return repeat_rows(recipe.weigh_sources(with_word_counts(docs))).select(DOCUMENT_COLUMNS)
+    mix = recipe.weigh_sources(recipe.measure_sizes(docs))
+    return repeat_rows(mix.assign_copies(with_word_counts(docs))).select(DOCUMENT_COLUMNS)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
