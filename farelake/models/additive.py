@@ -1,14 +1,15 @@
 """A generalised linear model on categorical features: an intercept plus one effect for each level of each feature."""
 
-import json
 from collections.abc import Mapping
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.models.cells import weighted_cells
+from farelake.operators.joins import broadcast_if_small
 from farelake.schemas import DOUBLE, TEXT, struct
 from farelake.session import local_frame
 from farelake.sources.storage import join
@@ -17,9 +18,9 @@ _EFFECTS = struct(feature=TEXT, level=TEXT, effect=DOUBLE)
 _INTERCEPT = "intercept"
 _MISSING = "(missing)"
 
-# The most that MLlib's normal-equation solver takes. Any rarer levels get no effect, like levels never seen.
-_MAX_LEVELS = 4096
-_RIDGE = 1e-4
+_ALL_LEVELS = 2**31 - 1
+# L-BFGS needs memory in proportion to the levels, where the normal equations need their square.
+_SOLVING = {"weightCol": "weight", "regParam": 1e-4, "tol": 1e-7, "maxIter": 1000}
 
 
 def fit_effects(
@@ -27,45 +28,41 @@ def fit_effects(
     features: Mapping[str, Column],
     target: Column,
     path: str,
-    family: str = "gaussian",
+    logistic: bool = False,
     trips: Column | None = None,
 ) -> None:
-    """Fit the effects and store them in `<path>/effects`. A binomial model's effects add up to log-odds.
+    """Fit an effect for every level that occurs, and store them in `<path>/effects`.
 
-    If the rows are already aggregated, `trips` says how many each stands for.
+    The `target` of a `logistic` model is 0 or 1, and its effects add up to log-odds. If the rows are already
+    aggregated, `trips` says how many each stands for.
     """
     trips = F.lit(1) if trips is None else trips
+    kinds = [feature.alias(name) for name, feature in features.items()] + [target.alias("outcome")] * logistic
     cells = weighted_cells(
-        rows.groupBy(*[feature.alias(name) for name, feature in features.items()])
+        rows.groupBy(*kinds)
         .agg((F.sum(target * trips) / F.sum(trips)).alias("label"), F.sum(trips).alias("trips"))
-        .select("label", "trips", F.array(*[_term(name) for name in features]).alias("terms"))
+        .select("label", "trips", F.array(*[_term(name, F.col(name)) for name in features]).alias("terms"))
     )
-    usage = cells.select("trips", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("trips").alias("trips"))
-    terms = [row.term for row in usage.orderBy(F.desc("trips"), "term").take(_MAX_LEVELS)]
-
-    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_LEVELS).fit(cells)
+    regression = LogisticRegression(**_SOLVING) if logistic else LinearRegression(solver="l-bfgs", **_SOLVING)
     model = regression.fit(encoder.transform(cells))
-    effects = [(*term.split("=", 1), effect) for term, effect in zip(terms, model.coefficients.toArray().tolist())]
+    terms, coefficients = encoder.vocabulary, model.coefficients.toArray().tolist()
+    effects = [(*term.split("=", 1), effect) for term, effect in zip(terms, coefficients)]
     table = local_frame(rows.sparkSession, [(_INTERCEPT, None, model.intercept), *effects], _EFFECTS)
     table.coalesce(1).write.mode("overwrite").parquet(join(path, "effects"))
 
 
-def stored_effects(spark: SparkSession, features: Mapping[str, Column], path: str) -> Column:
-    """The sum of the effects stored in `path` for a row's levels. A level never seen adds nothing."""
-    effects: dict[str, dict[str, float]] = {name: {} for name in (_INTERCEPT, *features)}
-    for feature, level, effect in spark.read.schema(_EFFECTS).parquet(join(path, "effects")).collect():
-        effects[feature][level] = effect
-    total = F.lit(effects[_INTERCEPT][None])
+def with_effects(rows: DataFrame, features: Mapping[str, Column], path: str) -> DataFrame:
+    """Add `effects`, the sum of those stored in `path` for a row's levels. A level never seen adds nothing."""
+    stored = rows.sparkSession.read.schema(_EFFECTS).parquet(join(path, "effects"))
+    intercept = stored.where(F.col("level").isNull()).first().effect
+    by_term = broadcast_if_small(stored.select(F.concat("feature", F.lit("="), "level").alias("term"), "effect"))
+    scored = rows.withColumn("effects", F.lit(intercept))
     for name, feature in features.items():
-        by_level = F.from_json(F.lit(json.dumps(effects[name])), "map<string,double>")
-        total += F.coalesce(F.try_element_at(by_level, _level(feature)), F.lit(0.0))
-    return total
-
-
-def _level(feature: Column) -> Column:
-    return F.coalesce(feature.cast("string"), F.lit(_MISSING))
+        scored = scored.join(by_term, _term(name, feature) == F.col("term"), "left")
+        scored = scored.withColumn("effects", F.expr("effects + coalesce(effect, 0)")).drop("term", "effect")
+    return scored
 
 
-def _term(name: str) -> Column:
-    return F.concat(F.lit(f"{name}="), _level(F.col(name)))
+def _term(name: str, feature: Column) -> Column:
+    return F.concat(F.lit(f"{name}="), F.coalesce(feature.cast("string"), F.lit(_MISSING)))

@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from farelake.sources.scratch import checkpoint_and_measure
 
-_LARGEST_SAY = 0.005
-
 
 def weighted_cells(cells: DataFrame) -> DataFrame:
-    """Compute the cells once and give each a `weight`: its `trips`, but at most half a percent of them all.
-
-    So a row that a faulty feed repeats until it outnumbers all others cannot bend a fit towards itself.
-    """
+    """Compute the cells once and give each its number of `trips` as `weight`, so that every trip counts the same."""
     kept, found = checkpoint_and_measure(cells, trips=F.sum("trips"))
     if not found["trips"]:
         raise ValueError("There are no rows to learn from")
-    return kept.withColumn("weight", F.least(F.col("trips"), F.lit(max(1.0, _LARGEST_SAY * found["trips"]))))
+    return kept.withColumn("weight", F.col("trips").cast("double"))

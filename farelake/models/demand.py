@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
@@ -13,18 +13,16 @@ _ZONE = "LocationID"
 _HOURS_PER_WEEK = 7 * 24
 _RECENT_WEEKS = 4
 
-# How many trips of evidence it takes to pull a zone's hour halfway from the city's rhythm to its own.
-_PRIOR_TRIPS = 6.0
-
-# An hour is a burst if it has this many times the trips of the same hour in a busy week, and this many more.
-_BURST_FACTOR, _BURST_MARGIN = 3, 10
+# How many trips of evidence it takes to pull a zone halfway from what is expected of it to what it does: in an hour
+# of the day, in an hour of the week, and in its recent level.
+_HOUR_PRIOR, _SLOT_PRIOR, _LEVEL_PRIOR = 6.0, 100.0, 200.0
 
 
 def forecast_week(trips: DataFrame, zones: DataFrame, history_start: date, week_start: date) -> DataFrame:
     """Forecast the 168 hours from `week_start` for every listed zone, from the pickups since `history_start`.
 
-    A forecast is the zone's share of the city's weekly rhythm, corrected for the zone's own hours of the day and
-    scaled to the city's last four weeks. One-off bursts, such as a feed repeating itself, are not expected to recur.
+    A forecast is the zone's share of the city's weekly rhythm, corrected for the zone's own hours of the day and of the
+    week, and scaled to the last four weeks. Every trip counts, and each correction weighs more the more trips back it.
     `baseline_trips` is the zone's plain hourly mean. `actual_trips` is only there to judge both by.
     """
     days = (week_start - history_start).days
@@ -37,7 +35,7 @@ def forecast_week(trips: DataFrame, zones: DataFrame, history_start: date, week_
     grid = (
         zones.select(_ZONE, F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))).alias("slot"))
         .join(_weekly_counts(trips, history_start, week_start, recent_weeks), [_ZONE, "slot"], "left")
-        .fillna(0, ["all_history", "history", "recent", "actual_trips"])
+        .fillna(0, ["history", "recent", "actual_trips"])
     )
 
     city, zone, zone_hour = Window.partitionBy(slot), Window.partitionBy(_ZONE), Window.partitionBy(_ZONE, slot % 24)
@@ -47,14 +45,18 @@ def forecast_week(trips: DataFrame, zones: DataFrame, history_start: date, week_
         {"city_history": F.sum("history").over(city), "city_recent": F.sum("recent").over(city)}
     ).withColumns(
         {
-            "baseline_trips": F.sum("all_history").over(zone) / (24 * days),
+            "baseline_trips": F.sum("history").over(zone) / (24 * days),
             "expected": zone_share * F.col("city_history"),
             "growth": F.try_divide(F.sum("city_recent").over(zone) / recent_weeks, usual_week),
         }
     )
-    own_rhythm = (F.sum("history").over(zone_hour) + _PRIOR_TRIPS) / (F.sum("expected").over(zone_hour) + _PRIOR_TRIPS)
-    forecast = F.col("expected") / occurrences * own_rhythm * F.col("growth")
-    return shared.select(
+    history, expected = F.col("history"), F.col("expected")
+    own_hours = _evidence(F.sum(history).over(zone_hour), F.sum(expected).over(zone_hour), _HOUR_PRIOR)
+    own_slots = _evidence(history, expected, _SLOT_PRIOR)
+    weekly = shared.withColumn("expected", expected * own_hours)
+    weekly = weekly.withColumn("expected", expected * own_slots / occurrences * F.col("growth"))
+    forecast = expected * _evidence(F.sum("recent").over(zone), recent_weeks * F.sum(expected).over(zone), _LEVEL_PRIOR)
+    return weekly.select(
         _ZONE,
         clock.hour_start(F.lit(week_start), slot).alias("hour_start"),
         "actual_trips",
@@ -71,27 +73,21 @@ def evaluate(forecast: DataFrame, path: str) -> Figures:
     return store_figures(forecast.sparkSession, path, "evaluation", errors)
 
 
+def _evidence(observed: Column, expected: Column, prior: float) -> Column:
+    """Observed over expected trips, drawn towards 1 while there are few."""
+    return (observed + prior) / (expected + prior)
+
+
 def _weekly_counts(trips: DataFrame, history_start: date, week_start: date, recent_weeks: int) -> DataFrame:
-    """Per zone and slot: `all_history`, the `history` and its `recent` part without bursts, and `actual_trips`."""
+    """Per zone and slot: the trips of the `history`, of its `recent` part, and the week's `actual_trips`."""
     start, end = (clock.wall_clock(day.isoformat()) for day in (history_start, week_start + timedelta(weeks=1)))
-    day = F.datediff(clock.pickup_date(), F.lit(week_start))
-    hours = (
-        trips.where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
-        .groupBy(F.col(ORIGIN).alias(_ZONE), (day * 24 + clock.pickup_hour()).alias("hour"))
-        .count()
-        .selectExpr("*", f"pmod(hour, {_HOURS_PER_WEEK}) AS slot", "IF(hour < 0, count, 0) AS past")
-    )
-    busiest_first = Window.partitionBy(_ZONE, "slot").orderBy(F.desc("past"))
-    all_weeks = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upper_quartile = (week_start - history_start).days // 7 // 4 + 1
-    busy_week = F.coalesce(F.nth_value("past", upper_quartile).over(all_weeks), F.lit(0))
+    hour = F.datediff(clock.pickup_date(), F.lit(week_start)) * 24 + clock.pickup_hour()
     return (
-        hours.withColumn("usual", F.least("past", busy_week * _BURST_FACTOR + _BURST_MARGIN))
-        .groupBy(_ZONE, "slot")
+        trips.where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
+        .groupBy(F.col(ORIGIN).alias(_ZONE), F.pmod(hour, _HOURS_PER_WEEK).alias("slot"))
         .agg(
-            F.expr("sum(past) AS all_history"),
-            F.expr("sum(usual) AS history"),
-            F.expr(f"sum(IF(hour >= {-recent_weeks * _HOURS_PER_WEEK}, usual, 0)) AS recent"),
-            F.expr("sum(count - past) AS actual_trips"),
+            F.count_if(hour < 0).alias("history"),
+            F.count_if(hour.between(-recent_weeks * _HOURS_PER_WEEK, -1)).alias("recent"),
+            F.count_if(hour >= 0).alias("actual_trips"),
         )
     )

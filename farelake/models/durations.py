@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.analytics.zones import with_zone_details
 from farelake.functions import clock
 from farelake.functions.routes import has_route
-from farelake.models.additive import fit_effects, stored_effects
+from farelake.models.additive import fit_effects, with_effects
 from farelake.models.evaluation import Figures, mean_absolute_errors, read_figures, store_figures
 from farelake.operators.joins import broadcast_if_small
 from farelake.schemas import DESTINATION, ORIGIN, ROUTE
@@ -35,9 +35,10 @@ def train(trips: DataFrame, zones: DataFrame, path: str) -> None:
     )
     fit_effects(cells, _features(), F.col("log_minutes"), path, trips=F.col("trips"))
 
-    unexplained = F.col("log_minutes") - stored_effects(spark, _features(), path)
+    unexplained = F.col("log_minutes") - F.col("effects")
     correction = F.sum(unexplained * F.col("trips")) / (F.sum("trips") + 1)
-    corrections = cells.withColumns(_zone_pair()).groupBy(*_zone_pair()).agg(correction.alias("correction"))
+    explained = with_effects(cells, _features(), path).withColumns(_zone_pair())
+    corrections = explained.groupBy(*_zone_pair()).agg(correction.alias("correction"))
     corrections.write.mode("overwrite").parquet(join(path, "corrections"))
     median = usable.agg(F.percentile_approx(MINUTES, 0.5)).first()[0]
     store_figures(spark, path, "training", {"median_minutes": median})
@@ -47,10 +48,10 @@ def predict(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Add `predicted_minutes`. Only the pickup time and the two zones are used, so the trips may be under way."""
     spark = trips.sparkSession
     corrections = broadcast_if_small(spark.read.parquet(join(path, "corrections")))
-    log_minutes = stored_effects(spark, _features(), path) + F.coalesce("correction", F.lit(0.0))
+    log_minutes = F.col("effects") + F.coalesce("correction", F.lit(0.0))
+    described = with_zone_details(trips, zones).withColumns(_time_of_week() | _zone_pair())
     return (
-        with_zone_details(trips, zones)
-        .withColumns(_time_of_week() | _zone_pair())
+        with_effects(described, _features(), path)
         .join(corrections, list(_zone_pair()), "left")
         .select(*trips.columns, F.exp(log_minutes).alias("predicted_minutes"))
     )

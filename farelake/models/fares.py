@@ -19,7 +19,8 @@ from farelake.sources.storage import join
 RATE = "RatecodeID"
 
 _PRICES = ("base_fare", "per_mile", "per_minute")
-_MIN_TRIPS_FOR_OWN_TARIFF = 10
+# A rate code's tariff is blended with the one over all codes, as if that had priced this many more of its trips.
+_PRIOR_TRIPS = 3
 _RIDGE = 1e-4
 
 # Per fit, the error at which a trip's weight is halved, as a multiple of the median fare.
@@ -56,7 +57,7 @@ def train(trips: DataFrame, path: str) -> None:
 
 
 def predict(trips: DataFrame, path: str) -> DataFrame:
-    """The plausible trips with `predicted_fare`. A rare or unseen rate code gets the tariff over all codes."""
+    """The plausible trips with `predicted_fare`. An unseen rate code gets the tariff over all codes."""
     tariffs = trips.sparkSession.read.parquet(join(path, "tariffs"))
     return _priced(plausible_fares(trips), tariffs, F.col("trip_distance"), clock.trip_minutes())
 
@@ -81,11 +82,11 @@ def _fit_tariffs(cells: DataFrame, error_scale: float) -> DataFrame:
         cells.withColumn("weight", F.col("weight") / (1 + error * error))
         .rollup(RATE)
         .agg((F.grouping(RATE) == 1).alias("any_rate"), F.sum("trips").alias("trips"), *map(F.expr, moments))
-        .where(F.col("any_rate") | (F.col("trips") >= _MIN_TRIPS_FOR_OWN_TARIFF))
         .withColumn("determinant", F.expr("miles_miles * minutes_minutes - miles_minutes * miles_minutes"))
         .selectExpr(
             "any_rate",
             RATE,
+            f"trips / (trips + {_PRIOR_TRIPS}) AS own_share",
             "(miles_fare * minutes_minutes - minutes_fare * miles_minutes) / determinant AS per_mile",
             "(minutes_fare * miles_miles - miles_fare * miles_minutes) / determinant AS per_minute",
             "fare - per_mile * miles - per_minute * minutes AS base_fare",
@@ -95,7 +96,8 @@ def _fit_tariffs(cells: DataFrame, error_scale: float) -> DataFrame:
 
 def _priced(rows: DataFrame, tariffs: DataFrame, miles: Column, minutes: Column) -> DataFrame:
     general = tariffs.where("any_rate").first()
-    by_rate = broadcast_if_small(tariffs.where("NOT any_rate").select(RATE, *_PRICES))
+    blended = [(general[name] + F.col("own_share") * (F.col(name) - general[name])).alias(name) for name in _PRICES]
+    by_rate = broadcast_if_small(tariffs.where("NOT any_rate").select(RATE, *blended))
     base_fare, per_mile, per_minute = (F.coalesce(price, F.lit(general[price])) for price in _PRICES)
     return (
         join_null_safe(rows, by_rate, [RATE], "left")

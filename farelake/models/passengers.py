@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.analytics.zones import with_zone_details
 from farelake.functions import clock
-from farelake.models.additive import fit_effects, stored_effects
+from farelake.models.additive import fit_effects, with_effects
 from farelake.models.evaluation import Figures, mean_squared_errors, read_figures, store_figures
 
 COUNT = "passenger_count"
@@ -22,11 +22,10 @@ def train(trips: DataFrame, zones: DataFrame, path: str) -> None:
 def impute(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Keep the reported count, and add whether it was `imputed`, `expected_passengers` and `filled_passengers`."""
     seen = read_figures(trips.sparkSession, path, "training")
-    estimate = stored_effects(trips.sparkSession, _features(), path)
-    estimated = with_zone_details(trips, zones).select(
+    estimated = with_effects(with_zone_details(trips, zones), _features(), path).select(
         *trips.columns,
         F.coalesce(F.col(COUNT) <= 0, F.lit(True)).alias("imputed"),
-        F.least(F.greatest(estimate, F.lit(seen["fewest"])), F.lit(seen["most"])).alias("expected_passengers"),
+        F.least(F.greatest("effects", F.lit(seen["fewest"])), F.lit(seen["most"])).alias("expected_passengers"),
     )
     filled = F.when(F.col("imputed"), F.col("expected_passengers")).otherwise(F.col(COUNT))
     return estimated.withColumn("filled_passengers", filled)

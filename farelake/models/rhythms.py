@@ -37,7 +37,10 @@ def cluster_zones(profiles: DataFrame, path: str, clusters: int = 4, starts: int
     clusters = min(clusters, points.select("profile").distinct().count())
 
     def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
+        model = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise ValueError(f"The zones did not settle into clusters within {_MAX_ITERATIONS} iterations")
+        return model
 
     if clusters > 1:
         models = side_by_side(profiles.sparkSession, fit, range(starts))

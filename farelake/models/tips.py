@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.analytics.riders import shows_tip
 from farelake.analytics.zones import with_zone_details
 from farelake.functions import clock
-from farelake.models.additive import fit_effects, stored_effects
+from farelake.models.additive import fit_effects, with_effects
 from farelake.models.evaluation import Figures, area_under_roc, store_figures
 from farelake.operators.ranks import value_slice
 from farelake.schemas import VENDOR
@@ -19,13 +19,14 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 def train(trips: DataFrame, zones: DataFrame, path: str) -> None:
     """Learn the model and store it in `path`."""
-    fit_effects(with_zone_details(card_trips(trips), zones), _features(), F.col("tipped").cast("int"), path, "binomial")
+    described = with_zone_details(card_trips(trips), zones)
+    fit_effects(described, _features(), F.col("tipped").cast("int"), path, logistic=True)
 
 
 def predict(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Add `tip_probability`, which is never null. Neither the tip nor the total is looked at."""
-    log_odds = stored_effects(trips.sparkSession, _features(), path)
-    return with_zone_details(trips, zones).select(*trips.columns, (1 / (1 + F.exp(-log_odds))).alias("tip_probability"))
+    scored = with_effects(with_zone_details(trips, zones), _features(), path)
+    return scored.select(*trips.columns, F.expr("1 / (1 + exp(-effects)) AS tip_probability"))
 
 
 def evaluate(scored: DataFrame, path: str) -> Figures:

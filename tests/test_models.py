@@ -2,12 +2,14 @@
 
 import math
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.models import anomalies, demand, durations, fares, passengers, queries, rhythms, tips
+from farelake.models import additive, anomalies, demand, durations, fares, passengers, queries, rhythms, tips
+from farelake.models.cells import weighted_cells
 from farelake.models.evaluation import read_figures
 from farelake.schemas import DROPOFF, PICKUP
 from farelake.sources.tables import files_before, read_trips, read_zones
@@ -28,6 +30,10 @@ def scalar(data_dir: str, expression: str, *conditions: str):
     return duck(data_dir, f"SELECT {expression} FROM trips WHERE {' AND '.join(conditions)}").fetchall()[0][0]
 
 
+def repeated(rows, times: int):
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("copy")
+
+
 @pytest.mark.parametrize(
     ("query", "prediction", "conditions"),
     [
@@ -58,15 +64,19 @@ def test_fare_model_beats_the_median_on_later_months(spark, lake, sample_dir):
 def test_tariffs_are_recovered_despite_meter_faults(spark, tmp_path):
     rides = [(miles, minutes) for miles in range(1, 12) for minutes in range(5, 50, 4)]
     metered = [trip(minutes=t, trip_distance=d, fare_amount=3 + 2.5 * d + 0.5 * t) for d, t in rides]
-    flat = [trip(RatecodeID=None, fare_amount=70.0)] * 20
+    flat = [trip(RatecodeID=None, fare_amount=70.0)] * 27 + [trip(RatecodeID=5, fare_amount=60.0)]
     faults = [trip(fare_amount=amount) for amount in (900.0, 1e9, math.inf, math.nan)]
     fares.train(frame(spark, metered + flat + faults), str(tmp_path))
 
-    asked = frame(spark, [trip(minutes=10, trip_distance=4.0), trip(RatecodeID=None), UNSEEN])
+    asked = frame(spark, [trip(minutes=10, trip_distance=4.0), trip(RatecodeID=None), trip(RatecodeID=5), UNSEEN])
     predicted = dict(values(fares.predict(asked, str(tmp_path)), "RatecodeID", "predicted_fare"))
 
-    assert (predicted[1], predicted[None]) == pytest.approx((18.0, 70.0), abs=0.01)
-    assert 15 < predicted[42] < 70
+    metered_tariff = spark.read.parquet(str(tmp_path / "tariffs")).where("RatecodeID = 1")
+    assert values(metered_tariff, "base_fare", "per_mile", "per_minute")[0] == pytest.approx((3, 2.5, 0.5), abs=0.01)
+    general = predicted[42]
+    assert 15 < general < 70
+    assert predicted[1] == pytest.approx(18.0, abs=1.0)
+    assert (predicted[None], predicted[5]) == pytest.approx((0.9 * 70 + 0.1 * general, 0.25 * 60 + 0.75 * general))
 
 
 def test_duration_model_beats_the_median_and_needs_no_dropoff(spark, lake, sample_dir):
@@ -133,24 +143,54 @@ def test_forecast_beats_the_hourly_mean_and_never_looks_ahead(spark, lake, sampl
     assert values(blind, "forecast_trips")[0] >= 0
 
 
-def test_a_row_repeated_until_it_is_a_third_of_all_does_not_bend_the_models(spark, sample_dir, tmp_path):
-    zones, path, trips = read_zones(spark, sample_dir), str(tmp_path), read_trips(spark, sample_dir)
+def test_forecast_gains_more_with_a_long_history(spark, lake, sample_dir):
+    queries.zone_demand_forecast(spark, str(Path(sample_dir).with_name("sf0.1")), lake.root)
+
+    errors = read_figures(spark, lake.model("demand"), "evaluation")
+    assert errors["forecast_mse"] < 0.65 * errors["baseline_mse"]
+
+
+@pytest.mark.parametrize("days_apart", [1, 7], ids=["daily", "weekly"])
+def test_a_zone_that_has_been_busy_for_only_five_weeks_is_forecast_near_its_level(spark, sample_dir, days_apart):
+    days = [date(2023, 6, 1) - timedelta(back) for back in range(days_apart, 36, days_apart)]
+    rush = frame(spark, [trip(f"{day} 08:15", PULocationID=999) for day in days])
+    trips = read_trips(spark, sample_dir).union(repeated(rush, 1000))
+    zones = read_zones(spark, sample_dir).select("LocationID").union(spark.range(999, 1000))
+
+    forecast = demand.forecast_week(trips, zones, date(2023, 1, 1), date(2023, 6, 1))
+
+    first_rush = forecast.where("LocationID = 999 AND hour_start = TIMESTAMP_NTZ '2023-06-01 08:00'")
+    assert first_rush.first().forecast_trips == pytest.approx(1000, rel=0.2)
+
+
+def test_every_trip_counts_in_training_however_common_its_kind(spark):
+    cells = weighted_cells(spark.range(1, 5).selectExpr("bigint(pow(100, id)) AS trips"))
+
+    assert values(cells, "weight") == values(cells, "trips")
+
+
+def test_each_of_thousands_of_levels_gets_its_own_effect(spark, tmp_path):
+    rows, features = spark.range(5000).withColumn("target", F.col("id") % 7), {"level": F.col("id")}
+
+    additive.fit_effects(rows, features, F.col("target"), str(tmp_path))
+
+    assert additive.with_effects(rows, features, str(tmp_path)).where("abs(effects - target) > 0.01").isEmpty()
+
+
+def test_tips_stay_calibrated_when_one_row_is_a_tenth_of_every_file(spark, sample_dir, tmp_path):
+    zones, path = read_zones(spark, sample_dir), str(tmp_path)
     # A fault made up for the test.
-    stuck = frame(spark, [trip("2023-05-20 08:00", fare_amount=90.0, tip_amount=0.0)])
-    copies = stuck.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(trips.count() // 2)))).drop("copy")
-    training = read_trips(spark, sample_dir, files=files_before(queries.HOLDOUT)).union(copies)
-    held_out = read_trips(spark, sample_dir, files=~files_before(queries.HOLDOUT))
-
-    fares.train(training, path)
-    errors = fares.evaluate(fares.predict(held_out, path), path)
-    assert errors["model_mae"] < 1.0
-    tips.train(training, zones, path)
-    assert tips.evaluate(tips.predict(tips.card_trips(held_out), zones, path), path)["area_under_roc"] > 0.69
-    clean, disturbed = (
-        demand.evaluate(demand.forecast_week(rows, zones, date(2023, 1, 1), date(2023, 6, 1)), path)["forecast_mse"]
-        for rows in (trips, trips.union(copies))
+    stuck = frame(spark, [trip("2023-01-20 08:00", VendorID=2, tip_amount=0.0)])
+    earlier = files_before(queries.HOLDOUT)
+    training, held_out = (
+        rows.union(repeated(stuck, rows.count() // 9))
+        for rows in (read_trips(spark, sample_dir, files=files) for files in (earlier, ~earlier))
     )
-    assert disturbed < 1.01 * clean
+
+    tips.train(training, zones, path)
+
+    scored = tips.predict(tips.card_trips(held_out), zones, path).toPandas()
+    assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.03)
 
 
 def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
@@ -197,6 +237,13 @@ def test_there_are_as_many_clusters_as_distinct_profiles_up_to_four(spark, tmp_p
     assert values(result, "PULocationID", "cluster_id") == list(enumerate(map(hours.index, hours)))
 
 
+def test_clusters_that_have_not_settled_are_refused(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(rhythms, "_MAX_ITERATIONS", 1)
+
+    with pytest.raises(ValueError, match="did not settle"):
+        rhythms.cluster_zones(rhythms.zone_profiles(read_trips(spark, sample_dir)), str(tmp_path), starts=1)
+
+
 def test_planted_faults_that_pass_every_rule_score_highest(spark, sample_dir):
     trips = read_trips(spark, sample_dir).withColumn("fault", F.lit(None).cast("string"))
     short_card_trips = trips.where("payment_type = 1 AND RatecodeID = 1 AND trip_distance BETWEEN 1 AND 3")
