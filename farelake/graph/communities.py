@@ -1,137 +1,102 @@
 """Service areas: groups of zones within which trips tend to stay (Louvain modularity optimisation)."""
 
-import math
 from itertools import cycle
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.schemas import DESTINATION, ORIGIN, ROUTE
-from farelake.session import task_function
-from farelake.sources.scratch import checkpoint_and_measure, staged
+from farelake.sources.scratch import Stage, checkpoint, staging
 
-_MOVES = "block int, node bigint, target bigint, block_gain double"
 
-
-class _Graph(NamedTuple):
-    links: DataFrame
-    weight: int
-    blocks: int
-
-
-def zone_communities(trips: DataFrame, min_gain: float = 1e-9, links_per_block: int = 500_000) -> DataFrame:
+def zone_communities(trips: DataFrame, min_gain: float = 1e-9) -> DataFrame:
     """Per zone: the trips linking it to others, its community (named by its lowest zone) and that one's size.
 
-    Passes alternate between moving single zones and merging whole communities, until neither raises modularity by
-    `min_gain`. A pass deals the graph out into blocks of about `links_per_block`; each task improves its own nodes
-    while it takes the others as fixed.
+    Passes alternate between moving single zones and merging whole communities, until neither can raise modularity by
+    `min_gain`. Each pass is made of joins and aggregates over the links, and makes many moves at once.
     """
     pairs = (
         trips.where(F.col(ORIGIN) != F.col(DESTINATION))
         .groupBy(F.least(*ROUTE).cast("bigint").alias("low"), F.greatest(*ROUTE).cast("bigint").alias("high"))
         .count()
     )
-    links, size = checkpoint_and_measure(
-        pairs.selectExpr("stack(2, low, high, high, low) AS (zone, peer_zone)", "count AS weight"),
-        links=F.count("*"),
-        weight=F.sum("weight"),
-    )
-    graph = _Graph(links, size["weight"], max(1, math.ceil(size["links"] / links_per_block)))
-    degrees = links.groupBy("zone").agg(F.sum("weight").alias("degree"))
-    members = staged(degrees.selectExpr("zone", "degree", "zone AS community", "degree AS volume"))
-
-    idle_passes = 0
-    for unit in cycle(("zone", "community")):
-        improved = _improve(graph, members, unit, min_gain)
-        members, idle_passes = (members, idle_passes + 1) if improved is None else (improved, 0)
-        if idle_passes == 2:
-            break
-
-    names = members.groupBy("community").agg(F.min("zone").alias("community_id"), F.count("*").alias("community_zones"))
-    return members.join(names, "community").select(
-        F.col("zone").alias("location_id"), F.col("degree").alias("linked_trips"), "community_id", "community_zones"
-    )
-
-
-def _improve(graph: _Graph, members: DataFrame, unit: str, min_gain: float) -> DataFrame | None:
-    """One pass in which each `unit`, zone or community, may change sides. Gives nothing if none gains by it."""
-    edges = _labelled_links(graph, members)
-    if unit == "zone":
-        edges = edges.withColumnsRenamed({"zone": "node", "peer_zone": "peer"})
-    else:
-        edges = (
-            edges.where("community != peer_community")
-            .groupBy("community", "volume", "peer_community", "peer_volume")
-            .agg(F.sum("weight").alias("weight"))
-            .selectExpr("*", "community AS node", "volume AS degree", "peer_community AS peer")
+    with staging(trips.sparkSession) as stage:
+        links = stage(pairs.selectExpr("stack(2, low, high, high, low) AS (zone, peer_zone)", "count AS weight"))
+        total = links.agg(F.sum("weight")).first()[0] or 1
+        members = stage(links.groupBy("zone").agg(F.sum("weight").alias("degree"), F.col("zone").alias("community")))
+
+        idle_passes = 0
+        for unit in cycle(("zone", "community")):
+            improved = _improve(links, members, unit, total, min_gain, stage)
+            members, idle_passes = (members, idle_passes + 1) if improved is None else (improved, 0)
+            if idle_passes == 2:
+                break
+
+        names = members.groupBy("community").agg(F.min("zone").alias("community_id"), F.count("*").alias("size"))
+        return checkpoint(
+            members.join(names, "community").selectExpr(
+                "zone AS location_id", "degree AS linked_trips", "community_id", "size AS community_zones"
+            )
         )
-    blocks = edges.withColumn("block", F.pmod(F.hash("node"), graph.blocks)).groupBy("block")
-    moves, found = checkpoint_and_measure(
-        blocks.applyInPandas(task_function(_move_nodes, total_weight=graph.weight, min_gain=min_gain), _MOVES),
-        best_gain=F.max("block_gain"),
-        best_block=F.max_by("block", F.struct("block_gain", "block")),
-        other_blocks=F.max("block") != F.min("block"),
-    )
-    if not found["best_gain"]:
-        return None
-    together = _apply(members, moves, unit)
-    # Blocks that move at once can undo each other's gain. One block alone cannot, so every pass makes progress.
-    if found["other_blocks"] and _modularity(graph, together) < _modularity(graph, members) + found["best_gain"]:
-        return _apply(members, moves.where(F.col("block") == found["best_block"]), unit)
-    return together
 
 
-def _labelled_links(graph: _Graph, members: DataFrame) -> DataFrame:
+def _improve(
+    links: DataFrame, members: DataFrame, unit: str, total: int, min_gain: float, stage: Stage
+) -> DataFrame | None:
+    """One pass in which each `unit`, zone or community, may change sides. Gives nothing if none gains by it."""
     peers = members.toDF(*[f"peer_{name}" for name in members.columns])
-    return graph.links.join(members, "zone").join(peers, "peer_zone")
+    edges = links.join(members, "zone").join(peers, "peer_zone")
+    edges = edges.selectExpr(f"{unit} AS node", f"peer_{unit} AS peer", "community", "peer_community", "weight")
+    volumes = members.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
 
+    wishes = stage(_best_moves(edges, volumes, total).where(2 * F.col("gain") > min_gain * total))
+    if wishes.isEmpty():
+        return None
+    moved = members.join(_safe_moves(edges, wishes, total), F.col(unit) == F.col("node"), "left")
+    return stage(moved.select("zone", "degree", F.coalesce("target", "community").alias("community")))
 
-def _apply(members: DataFrame, moves: DataFrame, unit: str) -> DataFrame:
-    moved = members.join(moves, F.col(unit) == F.col("node"), "left").select(
-        "zone", "degree", F.coalesce("target", "community").alias("community")
-    )
-    volumes = moved.groupBy("community").agg(F.sum("degree").alias("volume"))
-    return staged(moved.join(volumes, "community"))
 
+def _best_moves(edges: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
+    """For each node, the other community that pulls it most, and the `gain` in links over those expected by chance.
 
-def _modularity(graph: _Graph, members: DataFrame) -> float:
-    inside = (F.col("community") == F.col("peer_community")).cast("double")
-    surplus = F.col("weight") / graph.weight * (inside - F.col("volume") / graph.weight)
-    return _labelled_links(graph, members).agg(F.sum(surplus)).first()[0]
+    No move to a new community is tried. A node's pulls add up to more than 0, so some neighbour always beats that.
+    """
+    own_volumes = volumes.toDF("community", "own_volume")
+    node = Window.partitionBy("node")
+    ties = (
+        edges.groupBy("node", "community", F.col("peer_community").alias("target"))
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(node = peer, 0, weight)) AS tie"))
+        .withColumn("degree", F.sum("weight").over(node))
+        .withColumn("own_tie", F.sum(F.expr("if(target = community, tie, 0)")).over(node))
+        .where("target != community")
+    )
+    gain = F.expr(f"tie - own_tie - degree / {total} * (volume - own_volume + degree)")
+    return (
+        ties.join(volumes, "target")
+        .join(own_volumes, "community")
+        .select("node", "degree", F.col("community").alias("source"), "target", gain.alias("gain"))
+        .withColumn("choice", F.row_number().over(node.orderBy(F.desc("gain"), "target")))
+        .where("choice = 1")
+        .drop("choice")
+    )
 
 
-def _move_nodes(edges: pd.DataFrame, total_weight: int, min_gain: float) -> pd.DataFrame:
-    """The work of one task: move each node of a block to the community that pulls it most, until none moves.
+def _safe_moves(edges: DataFrame, wishes: DataFrame, total: int) -> DataFrame:
+    """The wishes that still gain if any of those before them are granted too. Together they always raise modularity.
 
-    No move to a new community is tried. A node's pulls add up to more than 0, so some neighbour always beats that.
+    Wishes are ordered by their gain per trip, so light nodes go first and gather around the hubs. An earlier move harms
+    a later one by parting two linked nodes, by filling the same target, or by thinning out the same source.
     """
-    edges = edges.sort_values(["node", "peer"])
-    nodes, ends = np.unique(edges[["node", "peer"]].to_numpy().ravel(), return_inverse=True)
-    labels, sides = np.unique(edges[["community", "peer_community"]].to_numpy().ravel(), return_inverse=True)
-    side_of, volume = np.zeros(len(nodes), int), np.zeros(len(labels))
-    side_of[ends], volume[sides] = sides, edges[["volume", "peer_volume"]].to_numpy().ravel()
-    first_side = side_of.copy()
-
-    movers, starts = np.unique(ends[::2], return_index=True)
-    peers, weights = np.split(ends[1::2], starts[1:]), np.split(edges["weight"].to_numpy(float), starts[1:])
-    degrees = edges["degree"].to_numpy(float)[starts]
-
-    gain, gain_before = 0.0, -1.0
-    while gain > gain_before:
-        gain_before = gain
-        for node, degree, its_peers, its_weights in zip(movers, degrees, peers, weights):
-            volume[side_of[node]] -= degree
-            # The node comes last among its own peers, with no weight, so that staying is always an option.
-            options, option = np.unique(side_of[np.append(its_peers, node)], return_inverse=True)
-            pull = np.bincount(option, np.append(its_weights, 0)) - degree * volume[options] / total_weight
-            step = (pull.max() - pull[option[-1]]) * 2 / total_weight
-            if step > min_gain:
-                side_of[node], gain = options[pull.argmax()], gain + step
-            volume[side_of[node]] += degree
-
-    moved = side_of != first_side
-    block = edges["block"].iloc[0]
-    return pd.DataFrame({"block": block, "node": nodes[moved], "target": labels[side_of[moved]], "block_gain": gain})
+    wishes = wishes.withColumn("turn", F.struct((-F.col("gain") / F.col("degree")).alias("urgency"), "node"))
+    earlier = wishes.toDF(*["peer" if name == "node" else f"peer_{name}" for name in wishes.columns])
+    partings = (
+        edges.join(wishes, "node")
+        .join(earlier, "peer")
+        .where("peer_turn < turn")
+        .groupBy("node")
+        .agg(F.expr("sum(weight * (int(target = peer_source) + int(source = peer_target))) AS parted"))
+    )
+    arriving, leaving = (F.sum("degree").over(Window.partitionBy(end).orderBy("turn")) for end in ("target", "source"))
+    crowding = F.col("degree") / total * (arriving + leaving - 2 * F.col("degree"))
+    judged = wishes.withColumn("crowding", crowding).join(partings, "node", "left")
+    return judged.where("gain > crowding + coalesce(parted, 0)").select("node", "target")

@@ -1,6 +1,7 @@
 """The graph analyses, against dense single-machine versions."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ from farelake.graph.communities import zone_communities
 from farelake.graph.flow_rank import flow_rank
 from farelake.graph.paths import fastest_paths, observed_legs
 from farelake.operators.joins import BROADCAST_LIMIT_SETTING
+from farelake.sources import scratch
 from tests.support import duck, frame, settings, trip, values
 
 pytestmark = pytest.mark.slow
@@ -122,7 +124,7 @@ def test_communities_are_a_good_local_optimum(spark, data_dir):
     assert_good_partition(queries.zone_communities(spark, data_dir), duck(data_dir, ROUTES).fetchall())
 
 
-def test_planted_communities_are_found_by_several_blocks_at_once(spark):
+def test_planted_communities_are_found_without_any_python_in_the_tasks(spark, monkeypatch):
     chance = random.Random(4)
     routes = [
         (start, end, chance.randint(4, 9) if start // 6 == end // 6 else 1)
@@ -130,8 +132,17 @@ def test_planted_communities_are_found_by_several_blocks_at_once(spark):
         if start // 6 == end // 6 or chance.random() < 0.1
     ]
 
-    result = zone_communities(trips_on(spark, routes), links_per_block=60)
+    plans, replace_folder = [], scratch.replace_folder
 
+    def note_plan(rows, path):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return replace_folder(rows, path)
+
+    monkeypatch.setattr(scratch, "replace_folder", note_plan)
+
+    result = zone_communities(trips_on(spark, routes))
+
+    assert len(plans) > 4 and not re.search("Python|Pandas|Arrow", "".join(plans))
     assert_good_partition(result, routes)
     assert values(result, "location_id", "community_id") == [(zone, zone // 6 * 6) for zone in range(24)]
 
