@@ -18,42 +18,60 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_FIELDS = ("count", "cents", "rest")
+from farelake.schemas import BIGINT, DOUBLE, struct
+
+TALLY_TYPE = struct(count=BIGINT, cents=BIGINT, rest=DOUBLE)
+
 _LARGEST_EXACT = 1e13
 _REST_PER_UNIT = 10**12
 
 
 def split(value: str) -> Column:
     """The tally of one value, a SQL expression. A null counts for nothing."""
-    return _struct(_parts(value))
+    return F.expr(_struct(_parts(value)))
 
 
 def tally(value: str, times: str | None = None) -> Column:
     """Aggregate: the tally of a group's values, or of `times` copies of each. Both are SQL expressions."""
+    return F.expr(tally_sql(value, times))
+
+
+def tally_sql(value: str, times: str | None = None) -> str:
+    """`tally` as SQL text."""
     factor = f"({times}) * " if times else ""
     return _struct({name: f"sum({factor}{part})" for name, part in _parts(value).items()})
 
 
 def add(tallies: str, over: WindowSpec | None = None) -> Column:
     """Add up the tallies that a SQL expression gives, per group or over a window."""
-    sums = {name: f"sum(({tallies}).{name})" for name in _FIELDS}
+    sums = {name: f"sum(({tallies}).{name})" for name in TALLY_TYPE.names}
     if over is None:
-        return _struct(sums)
+        return F.expr(_struct(sums))
     return F.struct(*[F.expr(part).over(over).alias(name) for name, part in sums.items()])
 
 
 def total(column: str, digits: int | None = None) -> Column:
     """The sum that the tally in `column` stands for, rounded half away from zero; null without values."""
+    return F.expr(total_sql(column, digits))
+
+
+def total_sql(column: str, digits: int | None = None) -> str:
+    """`total` as SQL text."""
     return _quotient(column, f"IF(`{column}`.count != 0, 1, NULL)", digits)
 
 
 def total_or_zero(column: str, digits: int | None = None) -> Column:
     """Like `total`, but 0 without values."""
-    return _quotient(column, "1", digits)
+    return F.expr(_quotient(column, "1", digits))
 
 
 def mean(column: str, digits: int | None = None) -> Column:
     """The mean that the tally in `column` stands for, rounded half away from zero; null without values."""
+    return F.expr(mean_sql(column, digits))
+
+
+def mean_sql(column: str, digits: int | None = None) -> str:
+    """`mean` as SQL text."""
     return _quotient(column, f"NULLIF(`{column}`.count, 0)", digits)
 
 
@@ -96,11 +114,11 @@ def _parts(value: str) -> dict[str, str]:
     }
 
 
-def _struct(fields: Mapping[str, str]) -> Column:
-    return F.expr(f"struct({', '.join(f'{field} AS {name}' for name, field in fields.items())})")
+def _struct(fields: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{field} AS {name}' for name, field in fields.items())})"
 
 
-def _quotient(column: str, divisor: str, digits: int | None) -> Column:
+def _quotient(column: str, divisor: str, digits: int | None) -> str:
     cents, rest = f"COALESCE(`{column}`.cents, 0)", f"COALESCE(`{column}`.rest, 0)"
     in_decimal = (
         f"CAST({cents} * 0.01 AS DECIMAL(19,2))"
@@ -110,4 +128,4 @@ def _quotient(column: str, divisor: str, digits: int | None) -> Column:
     quotients = [f"({amount}) / {divisor}" for amount in (in_decimal, in_double)]
     if digits is not None:
         quotients = [f"ROUND({quotient}, {digits})" for quotient in quotients]
-    return F.expr(f"COALESCE(CAST({quotients[0]} AS DOUBLE), {quotients[1]})")
+    return f"COALESCE(CAST({quotients[0]} AS DOUBLE), {quotients[1]})"

@@ -1,15 +1,24 @@
 """The reports in Spark SQL, for analysts who work on the views. Each gives the rows of its DataFrame twin.
 
-Amounts are cast to decimal before they are added, so that rounding sees their exact values.
+Both forms add amounts with the expressions of `functions.exact`, so they also agree on huge and non-finite values.
 """
 
 from pyspark.sql import DataFrame
 
+from farelake.functions import exact
 from farelake.functions.bands import DISTANCE_BANDS
 from farelake.lake import Lake
+from farelake.periods import DEFAULT_YEAR
 from farelake.plans.gold import GOLD_DATASETS
 from farelake.schemas import QUALITY_REPORT
 
+_HOURS = f"""
+    SELECT reference_year, reference_month, pickup_hour, count(*) AS total_trips,
+           {exact.tally_sql("total_amount")} AS amounts
+    FROM gold_yellow_trips
+    GROUP BY ALL
+"""
+
 STATEMENTS = {
     "monthly_amount": """
         SELECT reference_year, reference_month, round(avg_total_amount, 2) AS avg_total_amount,
@@ -20,16 +29,13 @@ STATEMENTS = {
     "may_passengers": """
         SELECT pickup_hour, round(avg_passenger_count, 2) AS avg_passenger_count, total_trips
         FROM gold_hourly_passenger_kpis
-        WHERE (reference_year, reference_month) = (2023, '05')
+        WHERE (reference_year, reference_month) = (:year, '05')
         ORDER BY ALL
     """,
-    "revenue_by_hour": """
-        SELECT reference_year, reference_month, pickup_hour,
-               round(avg(total_amount::decimal(34,18)), 2)::double AS avg_total_amount,
-               round(sum(total_amount::decimal(34,18)), 2)::double AS total_revenue,
-               count(*) AS total_trips
-        FROM gold_yellow_trips
-        GROUP BY ALL
+    "revenue_by_hour": f"""
+        SELECT reference_year, reference_month, pickup_hour, {exact.mean_sql("amounts", 2)} AS avg_total_amount,
+               {exact.total_sql("amounts", 2)} AS total_revenue, total_trips
+        FROM ({_HOURS})
         ORDER BY ALL
     """,
     "trips_by_day": """
@@ -49,20 +55,21 @@ STATEMENTS = {
         ORDER BY reference_year, reference_month, total_trips DESC, payment_type
     """,
     "distance_amount_buckets": f"""
-        SELECT {DISTANCE_BANDS.label_sql("trip_distance")} AS distance_bucket,
-               count(*) AS total_trips,
-               round(avg(trip_distance::decimal(34,18)), 2)::double AS avg_trip_distance,
-               round(avg(total_amount::decimal(34,18)), 2)::double AS avg_total_amount,
-               round(sum(total_amount::decimal(34,18)), 2)::double AS total_revenue
-        FROM gold_yellow_trips
-        GROUP BY ALL
+        WITH bands AS (
+            SELECT {DISTANCE_BANDS.label_sql("trip_distance")} AS distance_bucket, count(*) AS total_trips,
+                   {exact.tally_sql("trip_distance")} AS distances, {exact.tally_sql("total_amount")} AS amounts
+            FROM gold_yellow_trips
+            GROUP BY ALL
+        )
+        SELECT distance_bucket, total_trips, {exact.mean_sql("distances", 2)} AS avg_trip_distance,
+               {exact.mean_sql("amounts", 2)} AS avg_total_amount, {exact.total_sql("amounts", 2)} AS total_revenue
+        FROM bands
         ORDER BY ALL
     """,
-    "top_revenue_hours": """
-        SELECT reference_year, reference_month, pickup_hour,
-               round(sum(total_amount::decimal(34,18)), 2)::double AS total_revenue, count(*) AS total_trips
-        FROM gold_yellow_trips
-        GROUP BY ALL
+    "top_revenue_hours": f"""
+        SELECT reference_year, reference_month, pickup_hour, {exact.total_sql("amounts", 2)} AS total_revenue,
+               total_trips
+        FROM ({_HOURS})
         ORDER BY total_revenue DESC, reference_year, reference_month, pickup_hour
         LIMIT 20
     """,
@@ -118,7 +125,7 @@ def create_views(lake: Lake) -> None:
             lake.spark.catalog.dropTempView(name)
 
 
-def run_sql(lake: Lake, statement: str) -> DataFrame:
-    """Run one of `STATEMENTS` by name, or any SQL text, on the lake's views."""
+def run_sql(lake: Lake, statement: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Run one of `STATEMENTS` by name, or any SQL text, on the lake's views. `:year` stands for `year`."""
     create_views(lake)
-    return lake.spark.sql(STATEMENTS.get(statement, statement))
+    return lake.spark.sql(STATEMENTS.get(statement, statement), {"year": year})

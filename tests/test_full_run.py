@@ -128,6 +128,21 @@ def test_sql_statements_give_the_rows_and_order_of_their_dataframe_twins(spark,
     assert files_in(lake.root) == before
 
 
+def test_sql_statements_equal_their_twins_on_huge_and_non_finite_values_and_in_another_year(spark, lake):
+    odd = (math.nan, math.inf, -math.inf, 1e17, 1e300, 1.005)
+    rows = [
+        trip(f"2031-05-01 {hour:02d}:00", month=5, reference_year=2031, total_amount=amount, trip_distance=distance)
+        for hour, value in enumerate(odd)
+        for amount, distance in ((value, 2.0 * hour), (20.0, value))
+    ]
+    load_silver(lake, frame(spark, rows))
+    gold.build_gold(lake)
+
+    for name, report in (export_answers(lake, 2031, write=False) | run_insights(lake, write=False)).items():
+        from_sql = values_of(run_sql(lake, name, 2031))
+        assert from_sql and repr(from_sql) == repr(values_of(report.sorted())), name
+
+
 def test_command_line_runs_the_stages_and_signals_refusals(lake, tmp_path, capsys, awkward_dir):
     land(lake.landing, TRIPS)
     (tmp_path / "options").write_text(f"--root={lake.root}\n")
