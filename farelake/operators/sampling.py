@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small, join_null_safe
@@ -20,17 +20,32 @@ def stratified_sample(
     Every row gets a ticket between 0 and its stratum's size, from a hash of the seed, its values and its number among
     its identical copies, and the lowest tickets win. So the sample depends on neither row order nor partitioning, and
     copies are drawn independently. Only tickets that can hope to win are kept, and they are ranked slice by slice.
+
+    Copies are counted by their hash alone. A second scan then fetches the few rows with a hopeful ticket, so whole
+    rows are shuffled only in about the number that is drawn.
     """
     size = F.col("stratum_rows")
     quota = at_fraction(1, one_in)(size)
-    ticket = (F.xxhash64(F.lit(seed), *rows.columns, "copy") / 2.0**64 + 0.5) * size
-    # The chance that fewer than the quota are hopeful is below e ** -50 (Chernoff), and the job would fail on it.
-    hopeful = ticket <= quota + 10 * F.sqrt(quota) + 100
+    content_hash = F.xxhash64(F.lit(seed), *rows.columns)
+
+    def ticket(copy: Column) -> Column:
+        return (F.xxhash64("content_hash", copy.cast("bigint")) / 2.0**64 + 0.5) * size
+
+    def hopeful(copy: Column) -> Column:
+        # The chance that fewer than the quota are hopeful is below e ** -50 (Chernoff), and the job would fail on it.
+        return ticket(copy) <= quota + 10 * F.sqrt(quota) + 100
 
     sizes = broadcast_if_small(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
-    last_copies = join_null_safe(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("copy")), sizes, strata)
-    entrants = _all_copies(checkpoint(last_copies.where(hopeful | (F.col("copy") > 0)))).where(hopeful)
-    tickets = checkpoint(entrants.withColumns({"ticket": ticket, "slice": F.floor(ticket / slice_size)}))
+    hashed = join_null_safe(rows, sizes, strata).withColumn("content_hash", content_hash)
+    copy = F.col("copy")
+    repeated = hashed.groupBy("content_hash", size).agg((F.count("*") - 1).alias("copy"))
+    has_hope = F.when(copy >= _COPIES_PER_CHUNK, True).when(copy > 0, F.exists(F.sequence(F.lit(1), copy), hopeful))
+    hopeful_later = repeated.where(has_hope).select("content_hash").distinct().withColumn("later", F.lit(True))
+    fetched = hashed.join(broadcast_if_small(hopeful_later), "content_hash", "left")
+    fetched = fetched.where(hopeful(F.lit(0)) | F.col("later"))
+    last_copies = fetched.groupBy(*rows.columns, size, "content_hash").agg((F.count("*") - 1).alias("copy"))
+    entrants = _all_copies(checkpoint(last_copies)).where(hopeful(copy))
+    tickets = checkpoint(entrants.withColumns({"ticket": ticket(copy), "slice": F.floor(ticket(copy) / slice_size)}))
 
     cell = [*strata, "slice"]
     place = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("ticket", *rows.columns))

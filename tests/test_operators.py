@@ -191,3 +191,12 @@ def test_sample_depends_on_the_seed_but_not_on_row_order_and_draws_copies_singly
     assert sample.count(29_999) == pytest.approx(300, abs=60)
     assert sample == draw(rows.orderBy(F.rand(5)).repartition(3), 1)
     assert sample != draw(rows, 2)
+
+
+def test_rows_with_a_few_copies_are_as_likely_to_be_drawn_as_single_ones(spark):
+    rows = spark.range(100_000).selectExpr("0 AS stratum", "if(id < 50000, id div 10, id) AS x")
+
+    sample = values(stratified_sample(rows, ["stratum"], 100, 1), "x")
+
+    assert len(sample) == 1000
+    assert sum(x < 5000 for x in sample) == pytest.approx(500, abs=60)
