@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farelake.functions.months import month_text, period_number
 from farelake.periods import MONTH, YEAR, Period
 from farelake.schemas import TRIP_COLUMNS
-from farelake.session import OPEN_FILES_PER_TASK
 from farelake.sources.storage import join
 from farelake.sources.stored import PeriodTable, periods_in
 
@@ -41,10 +40,8 @@ def distinct_trips(trips: DataFrame, periods: Sequence[Period]) -> DataFrame:
 def store_distinct_trips(trips: DataFrame, folder: str) -> PeriodTable:
     """Write `distinct_trips` to `<folder>/distinct_trips`, partitioned by period. The source stays as it is."""
     periods = periods_in(trips)
-    distinct = distinct_trips(trips, periods)
-    # The grouping leaves every task with some trips of every period. Of many periods, each would get only slivers.
-    if len(periods) > OPEN_FILES_PER_TASK:
-        distinct = distinct.hint("rebalance", YEAR, MONTH)
+    # The grouping leaves every task with some trips of every period, which would give each period many slivers.
+    distinct = distinct_trips(trips, periods).hint("rebalance", YEAR, MONTH)
     table = PeriodTable(trips.sparkSession, join(folder, "distinct_trips"), distinct.schema)
     table.write(distinct, periods=periods)
     return table

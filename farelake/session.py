@@ -1,7 +1,9 @@
 """Working with a Spark session. Jobs take the caller's session, and no result depends on its settings."""
 
 import sys
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,8 +29,7 @@ JOB_SETTINGS = {
 
 # A task meets only a few periods, so it can keep a file open for each instead of sorting its rows by period, which
 # takes a quarter of a write and spills on large splits. This must not change while a write of the session is running.
-OPEN_FILES_PER_TASK = 16
-_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 # Settings for a session that is started for these jobs.
 STARTUP_SETTINGS = {
@@ -46,6 +47,10 @@ STARTUP_SETTINGS = {
 
 _CONCURRENT_JOBS = 8
 
+# For each session and job setting that this module has set, the number of running jobs that rely on it.
+_relying: Counter[tuple[str, str]] = Counter()
+_relying_lock = threading.Lock()
+
 
 def start_session(app_name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
     """The running session, or else a new one with the startup settings, which `settings` add to or override."""
@@ -78,15 +83,23 @@ def for_partitioned_write(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply the job settings that the session has left open, and leave it as it was found."""
-    left_open = _left_open(spark, JOB_SETTINGS)
-    for key in left_open:
-        spark.conf.set(key, JOB_SETTINGS[key])
+    """Apply the job settings that the session has left open, until the last job that runs with them has ended."""
+    session = spark._jsparkSession.sessionUUID()
+    with _relying_lock:
+        left_open = _left_open(spark, JOB_SETTINGS)
+        held = [(session, key) for key in JOB_SETTINGS if key in left_open or (session, key) in _relying]
+        for key in left_open:
+            spark.conf.set(key, JOB_SETTINGS[key])
+        _relying.update(held)
     try:
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        with _relying_lock:
+            _relying.subtract(held)
+            for _, key in held:
+                if not _relying[session, key]:
+                    del _relying[session, key]
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,5 +1,7 @@
 """Writes must stay right beside other jobs of the same session, and after one that was killed."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import functions as F
 
 from farelake.plans.silver import to_silver
@@ -35,6 +37,17 @@ def test_a_job_keeps_the_callers_settings_and_leaves_none_behind(spark, lake):
         assert spark.conf.getAll == before
 
 
+def test_a_job_that_ends_leaves_the_settings_to_one_that_is_still_running(spark):
+    key = next(iter(JOB_SETTINGS))
+    with ExitStack() as first_job:
+        first_job.enter_context(tuned(spark))
+        with tuned(spark):
+            first_job.close()
+            assert spark.conf.get(key) == JOB_SETTINGS[key]
+
+    assert spark.conf.get(key, None) is None
+
+
 def test_partitions_are_written_without_a_sort_unless_the_session_has_chosen(spark):
     def sorts(rows) -> bool:
         plan = rows.sparkSession.sql("EXPLAIN INSERT INTO by_month SELECT id, id % 12 FROM range(99)").first()[0]
