@@ -27,3 +27,10 @@ class MissingTableError(FileNotFoundError):
 
     def __init__(self, path: str):
         super().__init__(f"No table is stored at {path}")
+
+
+class UnfinishedChangeError(OSError):
+    """A table's files are being exchanged, or a job stopped while it did that."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} is in the middle of a change; wait for its job, or run that job again if it stopped")

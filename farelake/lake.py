@@ -17,6 +17,7 @@ class Lake:
 
     <root>/landing/yellow/year=2023/month=01/            monthly files as delivered
     <root>/landing/submissions/year=2023/month=01/       vendors' corrections, under the month they are meant for
+    <root>/landing/incoming/<feed>/year=2023/month=01/   files of any service, for `plans.services`
     <root>/landing/taxi_zones/                           the zone lookup
     <root>/bronze/                                       the monthly files' rows, with lineage
     <root>/silver/silver_yellow_trips/                   one fixed schema, enriched
@@ -52,6 +53,11 @@ class Lake:
         """The late trips, corrections and withdrawals that vendors send after a month has closed."""
         return LandingZone(self.spark, join(self._landing_folder, "submissions"))
 
+    @property
+    def incoming(self) -> str:
+        """The folder of feeds whose service and schema version are found out from their files."""
+        return join(self._landing_folder, "incoming")
+
     def zones(self) -> DataFrame:
         """The zone lookup."""
         return self.spark.read.parquet(self.zones_path or join(self._landing_folder, "taxi_zones"))
@@ -59,7 +65,8 @@ class Lake:
     @property
     def bronze(self) -> PeriodTable:
         """Every delivered row and column, with lineage. Each month keeps the schema it was loaded in."""
-        return PeriodTable(self.spark, self.bronze_path or join(self.root, "bronze"), service=YELLOW.name)
+        path = self.bronze_path or join(self.root, "bronze")
+        return PeriodTable(self.spark, path, service=YELLOW.name, run_column="ingestion_run_id")
 
     @property
     def silver(self) -> PeriodTable:

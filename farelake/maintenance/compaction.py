@@ -1,8 +1,7 @@
 """Rewriting months that many small appends have fragmented."""
 
-import math
 from collections.abc import Mapping
-from itertools import accumulate
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions import exact
 from farelake.functions.months import value_for_period
+from farelake.operators.conform import union_all
 from farelake.periods import PERIOD, Period
-from farelake.sources.storage import Footprint, footprint
+from farelake.session import session_with
 from farelake.sources.stored import PeriodTable
 
 TARGET_FILE_SIZE = 128 * 2**20
@@ -25,23 +25,28 @@ class FileCounts(NamedTuple):
 
 
 def compact(table: PeriodTable, target_size: int = TARGET_FILE_SIZE) -> dict[Period, FileCounts]:
-    """Rewrite in place each period whose files average under half of `target_size`. No row changes.
+    """Pack the files of each period that are under half of `target_size` into files of up to that size.
 
-    Every period gets as many files as its size calls for, and its rows are dealt out among them in turn, so neither
-    a large month nor a much repeated row burdens one task. After a stop midway, run it again.
+    Larger files stay untouched. A task reads one pack and writes it out once, so nothing is shuffled and rows keep
+    their order within each former file. No row changes. After a stop midway, run it again.
     """
     table.recover()
-    before = {period: footprint(table.spark, table.folder(period)) for period in table.periods()}
-    by_schema: dict[object, dict[Period, int]] = {}
-    for period, found in before.items():
-        if _is_fragmented(found, target_size):
-            by_schema.setdefault(table.schema_of(period), {})[period] = math.ceil(found.size / target_size)
-    for files in by_schema.values():
-        _rewrite(table, files)
-    return {
-        period: FileCounts(found.files, footprint(table.spark, table.folder(period)).files)
-        for period, found in before.items()
+    before = {period: table.files(period) for period in table.periods()}
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(target_size),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
     }
+    packer = replace(table, spark=session_with(table.spark, packing))
+    by_schema: dict[object, dict[Period, list[str]]] = {}
+    for period, sizes in before.items():
+        small = [name for name, size in sizes.items() if size < target_size / 2]
+        if len(small) > 1:
+            by_schema.setdefault(table.schema_of(period), {})[period] = small
+    for files in by_schema.values():
+        # One scan per period keeps a pack from mixing periods, which would leave a small file in each.
+        packer.replace_files(files, union_all([packer.read_files({period: files[period]}) for period in files]))
+    return {period: FileCounts(len(sizes), len(table.files(period))) for period, sizes in before.items()}
 
 
 def compaction_report(table: PeriodTable, counts: Mapping[Period, FileCounts]) -> DataFrame:
@@ -58,18 +63,3 @@ def compaction_report(table: PeriodTable, counts: Mapping[Period, FileCounts]) -
             }
         )
     )
-
-
-def _is_fragmented(found: Footprint, target_size: int) -> bool:
-    return found.files > 1 and found.size / found.files < target_size / 2
-
-
-def _rewrite(table: PeriodTable, files: Mapping[Period, int]) -> None:
-    first_tasks = dict(zip(files, accumulate(files.values(), initial=0)))
-
-    def deal_out(rows: DataFrame) -> DataFrame:
-        # A row's place in its file stays the same when a lost task is run again, so it goes to the same task again.
-        turn = F.pmod(F.hash("_metadata.file_name") + F.col("_metadata.row_index"), value_for_period(files, "int"))
-        return rows.repartitionById(sum(files.values()), value_for_period(first_tasks, "int") + turn.cast("int"))
-
-    table.rewrite(table.read_periods(list(files)), list(files), deal_out)

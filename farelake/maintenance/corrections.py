@@ -1,4 +1,8 @@
-"""Merging vendors' late trips, corrections and withdrawals into the stored trips."""
+"""Merging vendors' late trips, corrections and withdrawals into the stored trips.
+
+Beside the trips lies a table of the submissions that have won, voids included. Every new submission competes with
+those, so it does not matter in which order, or in how many calls or batches, submissions arrive.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -11,11 +15,13 @@ from pyspark.sql.types import StructType
 from farelake.errors import MissingTableError
 from farelake.functions import exact
 from farelake.operators.conform import align
-from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.operators.joins import broadcast_if_small, join_null_safe, prefilter
 from farelake.periods import PERIOD, Period
-from farelake.schemas import BIGINT, PERIOD_FIELDS, TRIP_COLUMNS, TRIP_KEY, YELLOW_FILE, struct
+from farelake.schemas import BIGINT, PERIOD_FIELDS, TEXT, TRIP_COLUMNS, TRIP_KEY, WALL_CLOCK, YELLOW_FILE, struct
+from farelake.session import local_frame
 from farelake.sources.scratch import checkpoint
-from farelake.sources.stored import PeriodTable, periods_in
+from farelake.sources.storage import join
+from farelake.sources.stored import APPEND, PeriodTable, files_named_in, periods_in, with_file_name
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +30,10 @@ IS_VOID = "change_kind <=> 'void'"
 
 # `submission_id` names the submission that a row came from; it is null for rows as first delivered.
 CORRECTED_TRIPS = StructType([*PERIOD_FIELDS, *YELLOW_FILE, *struct(submission_id=BIGINT)])
+LOGGED_SUBMISSIONS = StructType([*CORRECTED_TRIPS, *struct(received_at=WALL_CLOCK, change_kind=TEXT)])
+
+_FILE = StructType([*PERIOD_FIELDS, *struct(file_name=TEXT)])
+_FILE_TOTALS = StructType([*_FILE, *struct(total_trips=BIGINT, submitted_trips=BIGINT, amounts=exact.TALLY_TYPE)])
 
 
 class Merged(NamedTuple):
@@ -35,24 +45,21 @@ class Merged(NamedTuple):
     periods: list[Period]
 
 
-class _Changes(NamedTuple):
-    """The winning submissions, their trips' keys, their periods, and the stored rows of those periods."""
-
-    winners: DataFrame
-    keys: DataFrame
-    periods: list[Period]
-    stored: DataFrame
-
-
 def corrected_trips(spark: SparkSession, path: str) -> PeriodTable:
     """The table at `path` that submissions are merged into."""
     return PeriodTable(spark, path, CORRECTED_TRIPS)
 
 
-def store_trips(trips: DataFrame, path: str) -> PeriodTable:
-    """Start such a table from trips as they were delivered."""
+def store_trips(trips: DataFrame, path: str, periods: Sequence[Period] = ()) -> PeriodTable:
+    """Put trips as they were delivered into such a table, in place of their periods and of the `periods` named.
+
+    The submissions that have won in those periods before are applied to them again.
+    """
     table = corrected_trips(trips.sparkSession, path)
-    table.write(align(trips, CORRECTED_TRIPS))
+    table.write(align(trips, CORRECTED_TRIPS), periods=periods)
+    if corrected := _winners(table).periods():
+        again = sorted({*corrected} & {*(periods or periods_in(trips))})
+        _apply(table, checkpoint(latest_submissions(_winners(table).read_present(again))), again)
     return table
 
 
@@ -67,54 +74,92 @@ def latest_submissions(submissions: DataFrame, per: Sequence[str] = CORRECTION_K
 def merge_submissions(table: PeriodTable, submissions: DataFrame) -> Merged:
     """Apply each trip's latest submission: a void removes the trip's rows, anything else takes their place.
 
-    Only the periods that have submissions are rewritten. Merging the same submissions again changes nothing, so a
-    merge that stopped midway can simply be repeated.
+    Only the files that hold such a trip are rewritten. A submission that is no newer than one merged before changes
+    nothing. The winners are recorded last, so a merge that stopped midway can simply be repeated.
+    """
+    if not table.exists():
+        raise MissingTableError(table.path)
+    table.recover()
+    winners = checkpoint(latest_submissions(submissions))
+    periods, recorded = periods_in(winners), _winners(table)
+    if {*periods} & {*recorded.periods()}:
+        winners = checkpoint(_newer_than(recorded.read_present(periods), winners))
+        periods = periods_in(winners)
+    merged = _apply(table, winners, periods)
+    if periods:
+        recorded.write(align(winners, LOGGED_SUBMISSIONS).hint("rebalance", *PERIOD), APPEND)
+    log.info("Merged into %s: %d rows inserted, %d replaced, %d deleted", table.path, *merged[:3])
+    return merged
+
+
+def restated_kpis(table: PeriodTable, periods: Sequence[Period]) -> DataFrame:
+    """Per period of merged trips: their number, how many came from submissions, revenue and mean amount.
+
+    The totals of each file are kept beside the table, so only the files that are new since the last call are read.
     """
-    changes = _prepare(table, submissions)
-    counts = _count_changes(changes.stored, changes.keys)
-    _apply(table, changes)
-    log.info("Merged into %s: %d rows inserted, %d replaced, %d deleted", table.path, *counts)
-    return Merged(*counts, changes.periods)
-
-
-def apply_submissions(table: PeriodTable, submissions: DataFrame) -> list[Period]:
-    """`merge_submissions` without the scan that counts its changes. Returns the periods that were rewritten."""
-    changes = _prepare(table, submissions)
-    _apply(table, changes)
-    return changes.periods
-
-
-def restated_kpis(trips: DataFrame) -> DataFrame:
-    """Per period of merged trips: their number, how many came from submissions, revenue and mean amount."""
-    months = trips.groupBy(*PERIOD).agg(
-        F.count("*").alias("total_trips"),
-        F.count("submission_id").alias("submitted_trips"),
-        exact.tally("total_amount").alias("amounts"),
+    remembered = PeriodTable(table.spark, join(table.path, "_file_totals"), _FILE_TOTALS)
+    listed = [(period.year, period.month_text, name) for period in periods for name in table.files(period)]
+    present = local_frame(table.spark, listed, _FILE)
+    totals = remembered.read_present(periods).join(present, _FILE.names, "left_semi")
+    if new_files := files_named_in(present.join(totals, _FILE.names, "left_anti")):
+        totals = totals.union(
+            with_file_name(table.read_files(new_files))
+            .groupBy(*_FILE.names)
+            .agg(F.count("*"), F.count("submission_id"), exact.tally("total_amount"))
+        )
+    totals = checkpoint(totals.hint("rebalance", *PERIOD))
+    remembered.write(totals)
+    months = totals.groupBy(*PERIOD).agg(
+        F.sum("total_trips").alias("total_trips"),
+        F.sum("submitted_trips").alias("submitted_trips"),
+        exact.add("amounts").alias("amounts"),
     )
     figures = {"total_revenue": exact.total("amounts", 2), "avg_total_amount": exact.mean("amounts", 2)}
     return months.withColumns(figures).drop("amounts")
 
 
-def _prepare(table: PeriodTable, submissions: DataFrame) -> _Changes:
-    if not table.exists():
-        raise MissingTableError(table.path)
-    table.recover()
-    winners = checkpoint(latest_submissions(submissions).withColumn("void", F.expr(IS_VOID)))
-    periods = periods_in(winners)
-    keys = broadcast_if_small(winners.select(*CORRECTION_KEY, "void"))
-    return _Changes(winners, keys, periods, table.read_present(periods))
+def _winners(table: PeriodTable) -> PeriodTable:
+    return PeriodTable(table.spark, join(table.path, "_winners"), LOGGED_SUBMISSIONS)
 
 
-def _apply(table: PeriodTable, changes: _Changes) -> None:
-    untouched = join_null_safe(changes.stored, changes.keys, CORRECTION_KEY, "left_anti")
-    # Spread over the periods at random, the new rows would add one small file per task and period.
-    submitted = align(changes.winners.where("NOT void"), CORRECTED_TRIPS).hint("rebalance", *PERIOD)
-    table.rewrite(untouched.union(submitted), changes.periods)
+def _newer_than(recorded: DataFrame, arrived: DataFrame) -> DataFrame:
+    seniority = F.struct("received_at", "submission_id")
+    rivals = prefilter(recorded, arrived, CORRECTION_KEY).groupBy(*CORRECTION_KEY).agg(F.max(seniority).alias("rival"))
+    contest = join_null_safe(arrived, rivals, CORRECTION_KEY, "left")
+    return contest.where(F.col("rival").isNull() | (seniority > F.col("rival"))).drop("rival")
 
 
-def _count_changes(stored: DataFrame, keys: DataFrame) -> tuple[int, int, int]:
-    matches = join_null_safe(stored.select(*CORRECTION_KEY), keys, CORRECTION_KEY).withColumn("rows", F.lit(1))
-    per_trip = matches.union(keys.withColumn("rows", F.lit(0))).groupBy(*keys.columns).agg(F.sum("rows").alias("rows"))
-    void, rows = F.col("void"), F.col("rows")
-    totals = per_trip.agg(F.count_if(~void & (rows == 0)), F.sum(F.when(~void, rows)), F.sum(F.when(void, rows)))
-    return tuple(count or 0 for count in totals.first())
+def _apply(table: PeriodTable, winners: DataFrame, periods: list[Period]) -> Merged:
+    """Join the keys with the stored key columns once, and copy the files found there without the rows found."""
+    if not periods:
+        return Merged(0, 0, 0, [])
+    winners = winners.withColumn("void", F.expr(IS_VOID))
+    # Spread over the periods at random, the new rows would add one small file per task and period.
+    rows = align(winners.where("NOT void"), CORRECTED_TRIPS).hint("rebalance", *PERIOD)
+    keys = winners.select(*CORRECTION_KEY, "void")
+    hits, files = keys.withColumn("hits", F.lit(0)), {}
+
+    if stored := sorted({*periods} & {*table.periods()}):
+        places = _with_place(table.read_periods(stored)).select(*CORRECTION_KEY, "file_name", "file", "word", "bit")
+        found = checkpoint(join_null_safe(places, broadcast_if_small(keys), CORRECTION_KEY))
+        hits, files = hits.union(found.select(*keys.columns, F.lit(1))), files_named_in(found)
+        if files:
+            masks = broadcast_if_small(found.groupBy("file", "word").agg(F.bit_or("bit").alias("mask")))
+            copied = _with_place(table.read_files(files)).join(masks, ["file", "word"], "left")
+            rows = copied.where("(coalesce(mask, 0) & bit) = 0").select(*CORRECTED_TRIPS.names).union(rows)
+    table.replace_files(files, rows)
+
+    per_trip = hits.groupBy(*keys.columns).agg(F.sum("hits").alias("hits"))
+    counts = per_trip.selectExpr("count_if(NOT void AND hits = 0)", "sum(if(void, 0, hits))", "sum(if(void, hits, 0))")
+    return Merged(*(count or 0 for count in counts.first()), periods)
+
+
+def _with_place(scan: DataFrame) -> DataFrame:
+    """Give each stored row its place: a `bit` of a 64-row `word` of a `file`. Places are far smaller than keys."""
+    return with_file_name(scan).withColumns(
+        {
+            "file": F.xxhash64(*PERIOD, "file_name"),
+            "word": F.expr("_metadata.row_index div 64"),
+            "bit": F.expr("shiftleft(1L, int(_metadata.row_index % 64))"),
+        }
+    )

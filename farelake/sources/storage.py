@@ -6,7 +6,6 @@ Paths stay plain strings, because `pathlib` would turn `s3a://bucket` into `s3a:
 
 import re
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +15,6 @@ from farelake.periods import Period
 _HIDDEN = (".", "_")
 
 
-class Footprint(NamedTuple):
-    """How many data files a folder has, and how large they are together."""
-
-    files: int
-    size: int
-
-
 def join(folder: str, *names: str) -> str:
     """A path below `folder`."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -60,15 +52,17 @@ def period_folders(spark: SparkSession, folder: str, year_key: str, month_key: s
     return dict(sorted(found.items()))
 
 
-def footprint(spark: SparkSession, folder: str) -> Footprint:
-    """The data files in `folder`. The file system adds them up, so that their number does not slow this down."""
-    system, location = _locate(spark, folder)
-    everything = system.getContentSummary(location)
-    hidden = [system.getContentSummary(entry.getPath()) for entry in _glob(spark, folder, f"[{''.join(_HIDDEN)}]*")]
-    return Footprint(
-        everything.getFileCount() - sum(entry.getFileCount() for entry in hidden),
-        everything.getLength() - sum(entry.getLength() for entry in hidden),
-    )
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The name and size of every file in `folder` that a reader would see."""
+    found = _glob(spark, folder, f"[^{''.join(_HIDDEN)}]*")
+    return dict(sorted((status.getPath().getName(), status.getLen()) for status in found))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a `target` that does not exist yet."""
+    system, location = _locate(spark, target)
+    if not (system.mkdirs(location.getParent()) and system.rename(_locate(spark, source)[1], location)):
+        raise OSError(f"{source} could not be moved to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

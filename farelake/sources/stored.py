@@ -1,16 +1,16 @@
 """Parquet tables partitioned by period: the storage of every layer."""
 
-import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.errors import MissingPeriodsError, MissingTableError
+from farelake.errors import MissingPeriodsError, MissingTableError, UnfinishedChangeError
 from farelake.functions.months import in_periods, is_period_sql
 from farelake.operators.conform import union_drifted
 from farelake.periods import MONTH, PERIOD, YEAR, Months, Period, select_periods
@@ -18,6 +18,7 @@ from farelake.schemas import INT, TEXT, struct
 from farelake.session import for_partitioned_write, local_frame, side_by_side
 from farelake.sources import storage
 from farelake.sources.parquet import write_partitions
+from farelake.sources.swaps import Swap, finish_swaps, unfinished_swaps
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,10 @@ OVERWRITE, APPEND = WRITE_MODES = ("overwrite", "append")
 
 _PARTITION_TYPES = struct(service_type=TEXT, reference_year=INT, reference_month=TEXT)
 _STREAM_LOG = "_spark_metadata"
-_PENDING, _PLAN, _READY, _PUBLISHED = "_pending", "plan.json", "ready", "published"
+_OVERWRITTEN = "_overwritten"
+
+# For each period, the names of some of its files.
+Files = Mapping[Period, Sequence[str]]
 
 
 class Written(NamedTuple):
@@ -40,6 +44,13 @@ class Written(NamedTuple):
         return {period.month_text: rows for period, rows in self.by_period.items()}
 
 
+class Overwritten(NamedTuple):
+    """A folder with what a period held until the run `by_run` overwrote it."""
+
+    folder: str
+    by_run: str
+
+
 def check_mode(mode: str) -> None:
     """Refuse an unknown write mode."""
     if mode not in WRITE_MODES:
@@ -60,12 +71,14 @@ class PeriodTable:
 
     With a `service`, the folder is partitioned by service first and this object stands for that service's part.
     Without a `schema`, each period has its own, and a read widens them to a common one.
+    With a `run_column`, overwriting sets a period's files aside under the run of the new rows, so it can be undone.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     service: str | None = None
+    run_column: str | None = None
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
@@ -74,7 +87,7 @@ class PeriodTable:
 
     def folder(self, period: Period) -> str:
         """Where the files of a period lie."""
-        return storage.join(self._service_folder, f"{YEAR}={period.year}", f"{MONTH}={period.month_text}")
+        return storage.join(self._service_folder, _leaf(period))
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -82,6 +95,7 @@ class PeriodTable:
 
     def periods(self, year: int | None = None, months: Months | None = None) -> list[Period]:
         """The stored periods in order; if asked, only those of `year` and `months`."""
+        self._require_settled()
         return select_periods(storage.period_folders(self.spark, self._service_folder, YEAR, MONTH), year, months)
 
     def require(self, periods: Sequence[Period]) -> None:
@@ -109,10 +123,20 @@ class PeriodTable:
         stored = [period for period in self.periods() if period in periods]
         return self.read_periods(stored) if stored else local_frame(self.spark, [], self._schema_at(self.path))
 
+    def files(self, period: Period) -> dict[str, int]:
+        """The name and size of each file of a period."""
+        return storage.data_files(self.spark, self.folder(period))
+
+    def read_files(self, files: Files) -> DataFrame:
+        """The rows of some files, of which there must be at least one, and which must agree in their schema."""
+        paths = [storage.join(self.folder(period), name) for period, names in files.items() for name in names]
+        return self._scan(paths, self.schema_of(next(iter(files))))
+
     def scans(self, periods: Sequence[Period]) -> list[DataFrame]:
         """The rows of stored periods, as one scan for each schema among them."""
         if not self.exists():
             raise MissingTableError(self.path)
+        self._require_settled()
         if self._is_stream_output():
             # Only the sink's log at the root tells committed files from those of failed attempts.
             rows = self._scan([self.path], self._schema_at(self.path)).where(in_periods(periods))
@@ -147,6 +171,7 @@ class PeriodTable:
         """Offer the folder to SQL under `name`, replacing an earlier view. No data is read or written."""
         if not self.exists():
             raise MissingTableError(self.path)
+        self._require_settled()
         columns = self._schema_at(self.path).toDDL()
         self.spark.sql(
             f"CREATE OR REPLACE TEMPORARY VIEW `{name}` ({columns}) USING parquet OPTIONS (path :path)",
@@ -160,45 +185,58 @@ class PeriodTable:
         setting. The `periods` named are counted one by one, and overwriting empties those that no row is left in.
         """
         check_mode(mode)
-        if self._is_stream_output():
-            raise ValueError(f"{self.path} is written by a stream; readers would not see rows added by a batch job")
-        self.recover()
+        self._prepare_change()
+        if self.run_column and mode == OVERWRITE and self.periods():
+            return self._overwrite_with_history(rows, periods)
         return self._write(rows, mode, periods)
 
-    def rewrite(
-        self,
-        rows: DataFrame,
-        periods: Sequence[Period],
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Written:
-        """Replace `periods` by rows that were computed from this same table.
-
-        Spark commits an overwrite by deleting a period and then moving its successor in. A stop between the two
-        would lose the only copy, so the new rows are first stored whole in a folder that readers skip, from which
-        `recover` can finish the job. `arrange` may repartition the rows on their way into the table.
+    def rewrite(self, rows: DataFrame, periods: Sequence[Period], restored: Sequence[Overwritten] = ()) -> Written:
+        """Replace `periods` by rows that were computed from this same table. A period left without rows disappears.
+
+        Spark commits an overwrite by deleting a period and then moving its successor in, and a stop between the two
+        would lose the only copy. This is one `Swap` instead. The `restored` folders leave the history in the same step.
         """
-        if not periods:
-            return Written(0, {})
-        if self._is_stream_output():
-            raise ValueError(f"{self.path} is written by a stream, whose log would not follow a rewrite")
-        pending = storage.OwnFolder(self.spark, storage.join(self._service_folder, _PENDING))
-        plan = {"periods": list(periods), "schema": rows.schema.jsonValue()}
-        storage.write_text(self.spark, storage.join(pending.path, _PLAN), json.dumps(plan))
-        write_partitions(rows, storage.join(pending.path, "rows"), *self.partition_columns, mode=APPEND)
-        storage.write_text(self.spark, storage.join(pending.path, _READY), "")
-        written = self._publish(pending.path, arrange)
-        pending.discard(_READY)
-        pending.discard()
+        swap = self._new_swap()
+        written = self._stage(swap, rows, APPEND, periods)
+        self._exchange_folders(swap, periods)
+        for earlier in restored:
+            swap.retire(earlier.folder.removeprefix(storage.join(self._service_folder, "")))
+        swap.commit()
+        return written
+
+    def replace_files(self, files: Files, rows: DataFrame) -> Written:
+        """Exchange some files for new ones that hold `rows`, in one `Swap`. All other files stay untouched."""
+        swap = self._new_swap()
+        written, staged = self._stage(swap, rows, APPEND), self._staged_in(swap)
+        for period, names in files.items():
+            for name in names:
+                swap.retire(storage.join(_leaf(period), name))
+        for period in staged.periods():
+            for name in staged.files(period):
+                swap.publish(storage.join(_leaf(period), name))
+        swap.commit()
         return written
 
+    def withdraw(self, periods: Sequence[Period]) -> None:
+        """Take whole periods out of the table."""
+        swap = self._new_swap()
+        if set(periods) & set(self.periods()):
+            self._exchange_folders(swap, periods)
+            swap.commit()
+
+    def history(self) -> dict[Period, list[Overwritten]]:
+        """What each period held before each time that it was overwritten, oldest first."""
+        found: dict[Period, list[Overwritten]] = {}
+        for path in storage.find(self.spark, self._service_folder, f"{_OVERWRITTEN}/*/*"):
+            period, name = path.split("/")[-2:]
+            folder = storage.join(self._service_folder, _OVERWRITTEN, period, name)
+            earlier = Overwritten(folder, unquote(name.partition("-")[2]))
+            found.setdefault(Period.of(*period.split("-")), []).append(earlier)
+        return found
+
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after its rows were complete. Call this before reading to rewrite."""
-        for ready in storage.find(self.spark, self._service_folder, f"{_PENDING}/*/{_READY}"):
-            pending = ready.removesuffix(f"/{_READY}")
-            if not storage.exists(self.spark, storage.join(pending, _PUBLISHED)):
-                self._publish(pending)
-                storage.write_text(self.spark, storage.join(pending, _PUBLISHED), "")
-                log.warning("Finished an interrupted rewrite of %s; %s is no longer needed", self.path, pending)
+        """Finish a change that was stopped after its rows were complete. Call this before reading to rewrite."""
+        finish_swaps(self.spark, self._service_folder)
 
     @property
     def _service_folder(self) -> str:
@@ -236,12 +274,64 @@ class PeriodTable:
         log.info("Wrote %d rows to %s (%s)", written.rows, self.path, mode)
         return written
 
-    def _publish(self, pending: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> Written:
-        plan = json.loads(storage.read_text(self.spark, storage.join(pending, _PLAN)))
-        rows = replace(self, path=storage.join(pending, "rows"), schema=StructType.fromJson(plan["schema"])).read()
-        return self._write(arrange(rows) if arrange else rows, OVERWRITE, [Period(*pair) for pair in plan["periods"]])
+    def _require_settled(self) -> None:
+        if unfinished_swaps(self.spark, self._service_folder):
+            raise UnfinishedChangeError(self.path)
+
+    def _prepare_change(self) -> None:
+        if self._is_stream_output():
+            raise ValueError(f"{self.path} is written by a stream; readers would not see what a batch job changes")
+        self.recover()
+
+    def _new_swap(self) -> Swap:
+        self._prepare_change()
+        return Swap(self.spark, self._service_folder)
+
+    def _staged_in(self, swap: Swap) -> "PeriodTable":
+        return PeriodTable(self.spark, swap.new_files)
+
+    def _stage(self, swap: Swap, rows: DataFrame, mode: str, periods: Sequence[Period] = ()) -> Written:
+        return self._staged_in(swap)._write(rows.drop("service_type") if self.service else rows, mode, periods)
+
+    def _exchange_folders(
+        self, swap: Swap, periods: Sequence[Period], keep_as: Mapping[Period, str] | None = None
+    ) -> None:
+        staged = self._staged_in(swap).periods()
+        for period in sorted({*periods, *staged}):
+            if storage.exists(self.spark, self.folder(period)):
+                swap.retire(_leaf(period), to=(keep_as or {}).get(period))
+        for period in staged:
+            swap.publish(_leaf(period))
+
+    def _overwrite_with_history(self, rows: DataFrame, periods: Sequence[Period]) -> Written:
+        swap, seen, history = self._new_swap(), Observation(), self.history()
+        rows = for_partitioned_write(rows).observe(seen, F.first(self.run_column).alias("run"))
+        written = self._stage(swap, rows, OVERWRITE, periods)
+        run = quote(seen.get.get("run") or "", safe="")
+        names = {period: f"{len(history.get(period, ())):06d}-{run}" for period in self.periods()}
+        keep_as = {period: storage.join(_OVERWRITTEN, str(period), name) for period, name in names.items()}
+        self._exchange_folders(swap, periods, keep_as)
+        swap.commit()
+        return written
 
 
 def periods_in(rows: DataFrame) -> list[Period]:
     """The periods that occur in `rows`, in order. The calendar bounds their number."""
     return sorted(Period.of(*row) for row in rows.select(*PERIOD).distinct().collect())
+
+
+def with_file_name(scan: DataFrame) -> DataFrame:
+    """Add `file_name` to rows that come straight from the files of a table."""
+    return scan.withColumn("file_name", F.col("_metadata.file_name"))
+
+
+def files_named_in(rows: DataFrame) -> dict[Period, list[str]]:
+    """The files that the period and `file_name` of `rows` point to. They are among those listed to read the rows."""
+    found: dict[Period, list[str]] = {}
+    for *period, name in sorted(rows.select(*PERIOD, "file_name").distinct().collect()):
+        found.setdefault(Period.of(*period), []).append(name)
+    return found
+
+
+def _leaf(period: Period) -> str:
+    return f"{YEAR}={period.year}/{MONTH}={period.month_text}"

@@ -1,39 +1,18 @@
 """Stored totals that stay current while trips keep arriving.
 
 There is no watermark, because a trip counts however late it comes. The state is bounded all the same: it has one entry
-per period, or per zone and half hour, not per trip. Sinks store totals rather than increments, so a replay is harmless.
+per period, not per trip. Sinks store totals rather than increments, so a replay is harmless.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions import exact
-from farelake.functions.months import month_text
 from farelake.lake import Lake
-from farelake.periods import MONTH, YEAR
 from farelake.plans.gold import monthly_kpis
 from farelake.quality.report import report_run
-from farelake.schemas import BIGINT, DOUBLE, INT, MONTHLY_KPIS, ORIGIN, PICKUP, TEXT, WALL_CLOCK, Dataset, struct
-from farelake.sources.scratch import checkpoint
-from farelake.sources.stored import PeriodTable, periods_in
+from farelake.schemas import MONTHLY_KPIS
 from farelake.streaming.feeds import for_each_batch
 
-# Partitioned by the month in which a window starts.
-ZONE_DEMAND = Dataset(
-    "gold_zone_demand",
-    struct(
-        window_start=WALL_CLOCK,
-        window_end=WALL_CLOCK,
-        PULocationID=BIGINT,
-        Borough=TEXT,
-        total_trips=BIGINT,
-        total_revenue=DOUBLE,
-        reference_year=INT,
-        reference_month=TEXT,
-    ),
-)
-
 
 def follow_monthly_kpis(trips: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """After each batch of `trips`, replace the monthly KPIs of the periods that it touched."""
@@ -45,37 +24,3 @@ def follow_quality(trips: DataFrame, lake: Lake, every: str | None = None) -> St
     """After each batch of `trips`, replace the quality report of the periods that it touched."""
     table = lake.quality_report
     return for_each_batch(report_run(trips), lambda report, _: table.write(report), lake.progress("quality"), every)
-
-
-def follow_zone_demand(trips: DataFrame, zones: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep pickups and revenue per zone current, in one-hour windows of pickup time that start every half hour."""
-    windows = (
-        trips.dropna(subset=[PICKUP, ORIGIN])
-        .groupBy(F.window(PICKUP, "60 minutes", "30 minutes"), ORIGIN)
-        .agg(F.count("*").alias("total_trips"), exact.tally("total_amount").alias("amounts"))
-    )
-    start = F.col("window.start")
-    named = windows.join(zones.withColumnRenamed("LocationID", ORIGIN), ORIGIN, "left").select(
-        start.alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        ORIGIN,
-        "Borough",
-        "total_trips",
-        exact.total_or_zero("amounts", 2).alias("total_revenue"),
-        F.year(start).alias(YEAR),
-        month_text(F.month(start)).alias(MONTH),
-    )
-    table = lake.gold(ZONE_DEMAND)
-    return for_each_batch(named, lambda changed, _: _upsert(table, changed), lake.progress("zone_demand"), every)
-
-
-def _upsert(table: PeriodTable, changed: DataFrame) -> None:
-    table.recover()
-    changed = checkpoint(changed)
-    months = periods_in(changed)
-    stored_months = [month for month in table.periods() if month in months]
-    if not stored_months:
-        table.write(changed.hint("rebalance", YEAR, MONTH))
-        return
-    unchanged = table.read_periods(stored_months).join(changed, ["window_start", ORIGIN], "left_anti")
-    table.rewrite(unchanged.unionByName(changed).hint("rebalance", YEAR, MONTH), months)

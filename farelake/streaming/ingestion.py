@@ -5,12 +5,22 @@ from pyspark.sql.types import StructType
 
 from farelake.lake import Lake
 from farelake.operators.conform import require_columns
-from farelake.plans.inspection import describe_files
+from farelake.plans.inspection import LandingFile, describe_files
 from farelake.plans.silver import to_silver
 from farelake.schemas import SILVER_TRIPS, YELLOW, YELLOW_FILE
 from farelake.sources.lineage import new_run_id, with_lineage
 from farelake.streaming.feeds import append_files, arriving_files
 
+# The types that Spark's Parquet reader widens while it reads.
+_WIDENINGS = {
+    "tinyint": ("smallint", "int", "bigint", "double"),
+    "smallint": ("int", "bigint", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+    "date": ("timestamp_ntz",),
+    "timestamp": ("timestamp_ntz",),
+}
+
 
 def follow_landing(
     lake: Lake, schema: StructType = YELLOW_FILE, files_per_batch: int | None = None, every: str | None = None
@@ -25,6 +35,7 @@ def follow_landing(
     # A declared column that a file lacks would be read as null, so the files that are there are checked as well.
     for file in describe_files(lake.spark, {YELLOW.name: lake.landing}):
         require_columns(file.schema.names, YELLOW.required, f"{SILVER_TRIPS.name} ({file.period})")
+        _require_readable(file, schema)
     lake.bronze.require_no_batch_files()
     lake.silver.require_no_batch_files()
 
@@ -37,3 +48,14 @@ def follow_landing(
     stored_order = traced.select(*[name for name in traced.columns if name not in folders], *folders)
     bronze = lake.spark.readStream.schema(stored_order.schema).parquet(lake.bronze.path)
     return [to_bronze, append_files(to_silver(bronze), lake.silver, lake.progress("silver"), every)]
+
+
+def _require_readable(file: LandingFile, schema: StructType) -> None:
+    declared = {field.name.lower(): field.dataType.simpleString() for field in schema}
+    clashes = [
+        f"{name} is {kind}, not {declared[name.lower()]}"
+        for name, kind in sorted(file.fields)
+        if kind != "void" and declared.get(name.lower(), kind) not in (kind, *_WIDENINGS.get(kind, ()))
+    ]
+    if clashes:
+        raise ValueError(f"A stream cannot read {file.path}, where {'; '.join(clashes)}. Load it with a batch job")

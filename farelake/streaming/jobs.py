@@ -11,17 +11,16 @@ from farelake.session import session_with
 from farelake.sources.landing import LandingZone
 from farelake.sources.storage import join
 from farelake.sources.stored import PeriodTable
-from farelake.streaming import aggregates, submissions
+from farelake.streaming import aggregates, submissions, zone_demand
 from farelake.streaming.feeds import arriving_submissions, arriving_trips
 from farelake.streaming.ingestion import follow_landing
 from farelake.streaming.lateness import DailyTrips
 
 STREAM_NAMES = ("layers", "monthly_kpis", "quality", "zone_demand", "daily_trips", "first_deliveries", "corrections")
 
-# Every batch commits one state store per shuffle partition. These states grow with the calendar, not with the trips,
+# Every batch commits one state store per shuffle partition. The only states have one entry per month,
 # so they need far fewer partitions than a session has that is set up to shuffle whole trips.
-_MONTHLY_STATE_PARTITIONS = 2
-_ZONE_STATE_PARTITIONS = 32
+_STATE_PARTITIONS = 2
 
 
 @dataclass(frozen=True)
@@ -34,6 +33,7 @@ class Streams:
     lake: Lake
     every: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int = _STATE_PARTITIONS
 
     def layers(self) -> list[StreamingQuery]:
         """Carry landing files into bronze and silver, each row exactly once."""
@@ -41,16 +41,16 @@ class Streams:
 
     def monthly_kpis(self) -> list[StreamingQuery]:
         """Keep the monthly KPIs in gold current."""
-        return [aggregates.follow_monthly_kpis(self._trips(_MONTHLY_STATE_PARTITIONS), self.lake, self.every)]
+        return [aggregates.follow_monthly_kpis(self._trips_for_state(), self.lake, self.every)]
 
     def quality(self) -> list[StreamingQuery]:
         """Keep the report on the twelve standard rules current."""
-        return [aggregates.follow_quality(self._trips(_MONTHLY_STATE_PARTITIONS), self.lake, self.every)]
+        return [aggregates.follow_quality(self._trips_for_state(), self.lake, self.every)]
 
     def zone_demand(self) -> list[StreamingQuery]:
         """Keep pickups and revenue per zone and sliding hour current."""
-        trips = self._trips(_ZONE_STATE_PARTITIONS)
-        return [aggregates.follow_zone_demand(trips, self.lake.zones(), self.lake, self.every)]
+        trips = arriving_trips(self.lake.landing, self.files_per_batch)
+        return [zone_demand.follow_zone_demand(trips, self.lake.zones(), self.lake, self.every)]
 
     def daily_trips(self) -> list[StreamingQuery]:
         """Count trips per day in `daily_tables`, and set those for long-closed days aside."""
@@ -91,9 +91,7 @@ class Streams:
     def _submissions(self) -> DataFrame:
         return arriving_submissions(self.lake.submissions, self.files_per_batch)
 
-    def _trips(self, state_partitions: int) -> DataFrame:
-        """The arriving trips, in a session that spreads a stream's state over at most `state_partitions`."""
-        setting = "spark.sql.shuffle.partitions"
-        partitions = min(state_partitions, int(self.lake.spark.conf.get(setting)))
-        session = session_with(self.lake.spark, {setting: str(partitions)})
+    def _trips_for_state(self) -> DataFrame:
+        """The arriving trips, in a session that spreads a stream's state over `state_partitions`."""
+        session = session_with(self.lake.spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)})
         return arriving_trips(LandingZone(session, self.lake.landing.path), self.files_per_batch)

@@ -1,7 +1,7 @@
 """Tables for `foreachBatch` sinks, on which a replayed batch has no second effect.
 
-Each belongs to one stream's saved progress, whose batch numbers it shares. The work of a batch does not grow with the
-time for which the stream has been running.
+Each belongs to one stream's saved progress, whose batch numbers it shares. A batch that reads a journal opens
+the earlier entries of the months that it concerns, and those of no other month.
 """
 
 from collections.abc import Sequence

@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.lake import Lake
-from farelake.maintenance.corrections import CORRECTED_TRIPS, CORRECTION_KEY, apply_submissions, restated_kpis
-from farelake.operators.conform import align
-from farelake.operators.joins import prefilter
+from farelake.maintenance.corrections import CORRECTED_TRIPS, merge_submissions, restated_kpis, store_trips
 from farelake.periods import PERIOD, Period
 from farelake.schemas import BIGINT, DOUBLE, INT, PERIOD_FIELDS, SUBMISSION_FILE, TEXT, Dataset, struct
 from farelake.session import local_frame
@@ -58,20 +56,17 @@ def follow_corrections(
 ) -> StreamingQuery:
     """Merge each batch into the stored `trips`, and restate the `kpis` of the periods that it changed.
 
-    A new submission competes with all earlier ones for its trip, which a journal in `folder` remembers. So an old
-    submission that arrives late undoes neither a newer one nor a void, and the order of arrival does not matter.
+    A new submission competes with the winner that the table has recorded for its trip. So an old submission that
+    arrives late undoes neither a newer one nor a void, and a replayed batch changes nothing.
     """
-    journal = submission_journal(folder)
     trips.recover()
     stated = kpis.periods()
     _restate(trips, kpis, [period for period in trips.periods() if period not in stated])
 
-    def merge(arrived: DataFrame, batch: int) -> None:
-        journal.write(arrived, batch)
-        known = journal.entries(arrived.sparkSession, periods_in(arrived))
-        # Any other trip that slips through the filter comes with all its submissions, and so stays as it is.
-        rivals = prefilter(known, known.where(F.col("batch") == batch), CORRECTION_KEY)
-        _restate(trips, kpis, apply_submissions(trips, rivals))
+    def merge(arrived: DataFrame, _: int) -> None:
+        merge_submissions(trips, arrived)
+        # A replay finds nothing left to merge, but its first attempt may have stopped before the KPIs.
+        _restate(trips, kpis, periods_in(arrived))
 
     return for_each_batch(submissions, merge, join(folder, "progress"), every)
 
@@ -91,8 +86,7 @@ def rebase_corrections(lake: Lake, trips: PeriodTable, kpis: PeriodTable, folder
     noted = json.loads(read_text(spark, note)) if exists(spark, note) else {}
     changed = [period for period in lake.bronze.periods() if loaded.get(str(period)) != noted.get(str(period))]
     if changed:
-        trips.write(align(lake.bronze.read_periods(changed), CORRECTED_TRIPS), periods=changed)
-        apply_submissions(trips, submission_journal(folder).entries(spark, changed))
+        store_trips(lake.bronze.read_periods(changed), trips.path, changed)
         _restate(trips, kpis, changed)
         write_text(spark, note, json.dumps(loaded))
     return changed
@@ -100,4 +94,4 @@ def rebase_corrections(lake: Lake, trips: PeriodTable, kpis: PeriodTable, folder
 
 def _restate(trips: PeriodTable, kpis: PeriodTable, periods: Sequence[Period]) -> None:
     if periods:
-        kpis.write(restated_kpis(trips.read_periods(periods)), periods=periods)
+        kpis.write(restated_kpis(trips, periods), periods=periods)

@@ -10,11 +10,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 import farelake
 from farelake.schemas import DROPOFF, PICKUP, SUBMISSION_FILE, YELLOW_FILE
+from farelake.sources import storage
 from farelake.sources.landing import LandingZone
 
 PACKAGE = Path(farelake.__file__).parent
@@ -136,6 +138,21 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_in_swap() -> Iterator[None]:
+    """Stop a job at the worst moment: a table's old files have left it, and the new ones are not there yet."""
+    move = storage.move
+
+    def move_out_only(spark: SparkSession, source: str, target: str) -> None:
+        if "/_pending/" in source:
+            raise OSError("the cluster went down")
+        move(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="went down"):
+        patch.setattr(storage, "move", move_out_only)
+        yield
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11) or (math.isnan(left) and math.isnan(right))

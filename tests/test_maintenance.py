@@ -1,14 +1,14 @@
 """Reissues, late trips, corrections, compaction and the other rewrites, also when they are stopped midway."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from farelake import Period
+from farelake.errors import UnfinishedChangeError
 from farelake.maintenance.compaction import FileCounts, compact
-from farelake.maintenance.corrections import merge_submissions, store_trips
+from farelake.maintenance.corrections import merge_submissions, restated_kpis, store_trips
 from farelake.maintenance.refiling import refile_trips
 from farelake.maintenance.reissues import accept_reissue
 from farelake.maintenance.repeats import store_distinct_trips
@@ -16,7 +16,6 @@ from farelake.plans import bronze, gold
 from farelake.plans.silver import load_silver, to_silver
 from farelake.quality.screening import screen_trips
 from farelake.schemas import HOURLY_KPIS
-from farelake.sources.storage import footprint
 from farelake.sources.stored import PeriodTable
 from farelake.sources.tables import SUBMISSIONS, read_traced, read_trips
 from tests.support import (
@@ -25,6 +24,7 @@ from tests.support import (
     files_in,
     frame,
     settings,
+    stopped_in_swap,
     submission,
     trip,
     values,
@@ -34,13 +34,6 @@ from tests.support import (
 JANUARY, FEBRUARY = Period(2023, 1), Period(2023, 2)
 
 
-def stop_in_commit(self, rows, mode, periods):
-    """The worst moment to stop: the old files of a period are gone, and the new ones are not there yet."""
-    for file in Path(self.folder(periods[0])).iterdir():
-        file.unlink()
-    raise OSError("the cluster went down")
-
-
 def test_a_reissue_and_its_refresh_touch_no_other_month(spark, lake):
     load_silver(lake, frame(spark, [trip(), trip("2023-02-03 04:00", month=2)]))
     gold.build_gold(lake)
@@ -109,9 +102,8 @@ def test_merge_reports_its_changes_and_can_be_repeated(stored_trips, submissions
     assert not files_in(f"{stored_trips.path}/_pending")
 
 
-def test_a_merge_stopped_in_its_commit_can_be_run_again(stored_trips, submissions, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="went down"):
-        patch.setattr(PeriodTable, "_write", stop_in_commit)
+def test_a_merge_stopped_in_its_commit_can_be_run_again(stored_trips, submissions):
+    with stopped_in_swap():
         merge_submissions(stored_trips, submissions)
 
     merge_submissions(stored_trips, submissions)
@@ -119,6 +111,32 @@ def test_a_merge_stopped_in_its_commit_can_be_run_again(stored_trips, submission
     assert merged_rows(stored_trips) == MERGED
 
 
+def test_an_older_submission_in_a_later_call_changes_nothing(spark, stored_trips, submissions):
+    merge_submissions(stored_trips, submissions)
+    before = files_in(stored_trips.path)
+    older = [submission(99, "amend", day=1, VendorID=1, total_amount=11.0), submission(1, "add", VendorID=2)]
+
+    assert merge_submissions(stored_trips, frame(spark, older, SUBMISSION_SCHEMA)) == (0, 0, 0, [])
+
+    assert files_in(stored_trips.path) == before
+
+
+def test_one_correction_rewrites_and_restates_only_its_own_file(spark, tmp_path, monkeypatch):
+    rows = frame(spark, [trip(VendorID=vendor) for vendor in range(400)]).repartition(4)
+    table = store_trips(rows, str(tmp_path / "trips"))
+    restated_kpis(table, [JANUARY])
+    before = table.files(JANUARY)
+
+    merge_submissions(table, frame(spark, [submission(1, "amend", VendorID=333, total_amount=1.0)], SUBMISSION_SCHEMA))
+
+    after, opened, read_files = table.files(JANUARY), [], PeriodTable.read_files
+    assert len(before.keys() - after.keys()) == 1
+    monkeypatch.setattr(PeriodTable, "read_files", lambda self, files: opened.append(files) or read_files(self, files))
+    assert values(restated_kpis(table, [JANUARY])) == [(2023, "01", 400, 1, 7981.0, 19.95)]
+    assert opened == [{JANUARY: sorted(after.keys() - before.keys())}]
+    assert values(table.read(), "VendorID") == list(range(400))
+
+
 def test_a_rewrite_that_fails_early_leaves_the_table_as_it_was(stored_trips):
     before = values(stored_trips.read())
     failing = stored_trips.read().where(F.assert_true(F.col("reference_month") != "03").isNull())
@@ -147,10 +165,12 @@ def test_compaction_rewrites_only_fragmented_months_and_changes_no_row(fragmente
     assert files_in(fragmented.folder(FEBRUARY)) == february
 
 
-def test_compaction_stopped_in_its_commit_loses_and_doubles_no_row(spark, fragmented, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="went down"):
-        patch.setattr(PeriodTable, "_write", stop_in_commit)
+def test_compaction_stopped_in_its_commit_loses_and_doubles_no_row(spark, fragmented):
+    with stopped_in_swap():
         compact(fragmented)
+    for read in (fragmented.read, lambda: fragmented.create_view("interrupted")):
+        with pytest.raises(UnfinishedChangeError):
+            read()
 
     fragmented.write(to_silver(frame(spark, [trip(total_amount=3.0)])), "append")
 
@@ -158,15 +178,19 @@ def test_compaction_stopped_in_its_commit_loses_and_doubles_no_row(spark, fragme
     assert values(fragmented.read(), "total_amount") == [1.0, 2.0, 2.0, 3.0, 20.0, 20.0]
 
 
-def test_a_large_month_is_compacted_into_several_even_files(spark, lake, sample_dir):
-    load_silver(lake, read_traced(spark, sample_dir).where("reference_month = '01'").repartition(24))
-    folder = lake.silver.folder(JANUARY)
+def test_small_files_are_packed_up_to_the_target_and_well_sized_ones_stay(spark, lake, sample_dir):
+    january = read_traced(spark, sample_dir).where("reference_month = '01'")
+    load_silver(lake, january.coalesce(1))
+    ((large, target),) = lake.silver.files(JANUARY).items()
+    lake.silver.write(to_silver(january.repartition(24)), "append")
+    rows = values(lake.silver.read())
 
-    counts = compact(lake.silver, target_size=footprint(spark, folder).size // 3 + 1)
+    counts = compact(lake.silver, target_size=target)[JANUARY]
 
-    sizes = [file.stat().st_size for file in Path(folder).glob("*.parquet")]
-    assert counts == {JANUARY: FileCounts(24, 3)}
-    assert max(sizes) < 1.1 * min(sizes)
+    files = lake.silver.files(JANUARY)
+    assert counts.before == 25 and 3 <= counts.after <= 5
+    assert files[large] == max(files.values()) == target
+    assert values(lake.silver.read()) == rows
 
 
 def test_a_second_deduplication_empties_months_whose_trips_now_belong_earlier(spark, tmp_path):

@@ -11,12 +11,23 @@ from farelake.maintenance.corrections import store_trips
 from farelake.plans import bronze, gold
 from farelake.schemas import GOLD_TRIPS, MONTHLY_KPIS
 from farelake.sources.landing import LandingZone
-from farelake.streaming import aggregates, submissions
+from farelake.streaming import aggregates, submissions, zone_demand
 from farelake.streaming.feeds import arriving_submissions, arriving_trips
 from farelake.streaming.ingestion import follow_landing
 from farelake.streaming.journal import Journal, RunningState
 from farelake.streaming.lateness import DailyTrips
-from tests.support import SUBMISSION_SCHEMA, YELLOW_SCHEMA, files_in, frame, land, submission, trip, values, without
+from tests.support import (
+    REISSUE_SCHEMA,
+    SUBMISSION_SCHEMA,
+    YELLOW_SCHEMA,
+    files_in,
+    frame,
+    land,
+    submission,
+    trip,
+    values,
+    without,
+)
 
 pytestmark = pytest.mark.slow
 
@@ -81,6 +92,15 @@ def test_the_landing_stream_refuses_incomplete_files_and_batch_tables(lake):
         follow_landing(lake)
 
 
+def test_the_landing_stream_refuses_types_that_it_cannot_read_before_it_starts(lake):
+    land(lake.landing, [trip()], REISSUE_SCHEMA)
+
+    with pytest.raises(ValueError, match="where RatecodeID is bigint, not double; passenger_count is bigint"):
+        follow_landing(lake)
+
+    assert not lake.bronze.exists()
+
+
 def test_kpis_and_quality_count_a_replayed_batch_once(lake):
     def catch_up():
         aggregates.follow_monthly_kpis(arriving_trips(lake.landing, files_per_batch=1), lake).awaitTermination()
@@ -107,7 +127,7 @@ def test_zone_windows_are_updated_however_late_a_trip_comes(spark, lake):
     zones = spark.createDataFrame([(1, "North")], "LocationID long, Borough string")
 
     def catch_up():
-        aggregates.follow_zone_demand(arriving_trips(lake.landing), zones, lake).awaitTermination()
+        zone_demand.follow_zone_demand(arriving_trips(lake.landing), zones, lake).awaitTermination()
 
     land(lake.landing, [trip("2023-01-01 00:10"), trip("2041-01-01 08:30", PULocationID=9), trip(None)])
     catch_up()
@@ -115,7 +135,7 @@ def test_zone_windows_are_updated_however_late_a_trip_comes(spark, lake):
     land(lake.landing, [trip("2023-01-01 00:30", month=6, total_amount=None)])
     catch_up()
 
-    windows = lake.gold(aggregates.ZONE_DEMAND).read()
+    windows = lake.gold(zone_demand.ZONE_DEMAND).read()
     assert values(windows, "window_start", "Borough", "total_trips", "total_revenue") == [
         (datetime(2022, 12, 31, 23, 30), "North", 1, 20.0),
         (datetime(2023, 1, 1, 0, 0), "North", 2, 20.0),
@@ -125,6 +145,23 @@ def test_zone_windows_are_updated_however_late_a_trip_comes(spark, lake):
     ]
 
 
+def test_a_one_row_batch_replaces_only_its_own_day_and_keeps_no_state(spark, lake):
+    zones = spark.createDataFrame([(1, "North")], "LocationID long, Borough string")
+    table = lake.gold(zone_demand.ZONE_DEMAND)
+
+    def deliver(rows: list[dict]) -> set[Path]:
+        land(lake.landing, rows)
+        zone_demand.follow_zone_demand(arriving_trips(lake.landing), zones, lake).awaitTermination()
+        return set(Path(table.path).rglob("*.parquet"))
+
+    before = deliver([trip(f"2023-01-{day} 10:00") for day in (10, 11, 12)])
+
+    assert deliver([trip(None)]) == before
+    assert {file.parent.name for file in deliver([trip("2023-01-11 10:20")]) ^ before} == {"window_date=2023-01-11"}
+    assert values(table.read(), "total_trips") == [1, 1, 1, 1, 2, 2]
+    assert not Path(lake.progress("zone_demand"), "state").exists()
+
+
 @pytest.mark.parametrize("restart_after_each_file", [True, False])
 def test_late_rows_are_set_aside_by_a_mark_that_wrong_dates_cannot_move(spark, feed, tmp_path, restart_after_each_file):
     daily = DailyTrips(spark, str(tmp_path / "daily"))
