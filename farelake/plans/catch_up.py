@@ -1,7 +1,8 @@
 """Finding the months in which a layer lags behind bronze, and rebuilding only those.
 
 Every row carries the id of the run that brought it into bronze. So a month is current in a layer exactly if it holds
-as many rows of each run as bronze does, which a republished month and an append of late trips both upset.
+as many rows of each run as bronze does, which a republished month and an append of late trips both upset. The KPIs and
+the quality report are current if silver is, and they were built from the files that silver has now.
 """
 
 import logging
@@ -10,15 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.months import in_periods
 from farelake.lake import Lake
 from farelake.operators.conform import union_all
 from farelake.periods import PERIOD, Period
 from farelake.plans.bronze import ingest_month
 from farelake.plans.gold import refresh_gold
+from farelake.plans.provenance import current_periods
 from farelake.plans.silver import transform_periods
 from farelake.quality.report import check_periods
 from farelake.quality.rules import TRIP_RULES, Rules
-from farelake.schemas import GOLD_TRIPS, HOURLY_KPIS, MONTHLY_KPIS, YELLOW
+from farelake.schemas import GOLD_TRIPS, HOURLY_KPIS, MONTHLY_KPIS, QUALITY_REPORT, YELLOW, Dataset
 from farelake.sources.lineage import new_run_id
 
 log = logging.getLogger(__name__)
@@ -33,37 +36,23 @@ class CaughtUp(NamedTuple):
 
 
 def freshness(lake: Lake) -> DataFrame:
-    """Per month: the rows of each layer, and whether silver and the gold detail are current.
+    """Per month: the rows of each layer, and whether silver is current, and all of gold with the quality report.
 
     Only the run id is read, a column that takes almost no space.
     """
-    layers = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold(GOLD_TRIPS)}
-    run = (*PERIOD, "ingestion_run_id")
-    stored = [
-        table.read().groupBy(*run).count().withColumn("layer", F.lit(layer))
-        for layer, table in layers.items()
-        if layer == "bronze" or table.exists()
-    ]
-    return (
-        union_all(stored)
-        .groupBy(*run)
-        .agg(*[F.expr(f"sum(IF(layer = '{layer}', count, 0)) AS {layer}") for layer in layers])
-        .groupBy(*PERIOD)
-        .agg(
-            *[F.sum(layer).alias(f"{layer}_rows") for layer in layers],
-            F.expr("bool_and(silver = bronze) AS silver_current"),
-            F.expr("bool_and(silver = bronze AND gold = bronze) AS gold_current"),
-        )
-    )
+    summarised = in_periods(set.intersection(*_current_summaries(lake).values()))
+    return _trip_freshness(lake).withColumn("gold_current", F.col("gold_current") & summarised)
 
 
 def catch_up(lake: Lake, rules: Rules = TRIP_RULES) -> CaughtUp:
     """Load the landed months that bronze lacks, and rebuild silver, quality and gold wherever they lag behind bronze.
 
-    A month that bronze has is never loaded again, because that would drop the late trips appended to it. The gold
-    detail is written last, since it is what marks a month as done: after a stop, run this again.
+    A month that bronze has is never loaded again, because that would drop the late trips appended to it. Each
+    dataset is judged on its own, so this also mends whatever a stopped job has left half done.
     """
     run_id = new_run_id()
+    lake.bronze.recover()
+    lake.silver.recover()
     landed = sorted(lake.landing.files().keys() - lake.bronze.periods())
     for period in landed:
         ingest_month(lake, YELLOW.name, *period, run_id=run_id)
@@ -71,14 +60,47 @@ def catch_up(lake: Lake, rules: Rules = TRIP_RULES) -> CaughtUp:
     if not in_bronze:
         return CaughtUp([], [], [])
 
-    months = {Period.of(*month[:2]): month for month in freshness(lake).collect()}
-    for_gold = [period for period in in_bronze if period in months and not months[period].gold_current]
-    for_silver = [period for period in for_gold if not months[period].silver_current]
+    months = {Period.of(*month[:2]): month for month in _trip_freshness(lake).collect()}
+    months = {period: months[period] for period in in_bronze if period in months}
+    for_silver = [period for period, month in months.items() if not month.silver_current]
     if for_silver:
         transform_periods(lake, for_silver)
-    if for_gold:
-        check_periods(lake, for_gold, run_id=run_id, rules=rules)
-        refresh_gold(lake, for_gold, datasets=[MONTHLY_KPIS, HOURLY_KPIS])
-        refresh_gold(lake, for_gold, datasets=[GOLD_TRIPS])
+    current = _current_summaries(lake)
+    current[GOLD_TRIPS] = {period for period, month in months.items() if month.gold_current}
+    for dataset, periods in current.items():
+        stale = [period for period in months if period not in periods]
+        if stale and dataset == QUALITY_REPORT:
+            check_periods(lake, stale, run_id=run_id, rules=rules)
+        elif stale:
+            refresh_gold(lake, stale, datasets=[dataset])
+    for_gold = sorted(months.keys() - set.intersection(*current.values()))
     log.info("Rebuilt %s", ", ".join(map(str, for_gold)) or "nothing: all months are current")
     return CaughtUp(landed, for_silver, for_gold)
+
+
+def _current_summaries(lake: Lake) -> dict[Dataset, set[Period]]:
+    silver_files = lake.silver.read().inputFiles() if lake.silver.exists() else []
+    tables = {dataset: lake.gold(dataset) for dataset in (MONTHLY_KPIS, HOURLY_KPIS)}
+    tables[QUALITY_REPORT] = lake.quality_report
+    return {dataset: current_periods(table, silver_files) for dataset, table in tables.items()}
+
+
+def _trip_freshness(lake: Lake) -> DataFrame:
+    layers = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold(GOLD_TRIPS)}
+    run = (*PERIOD, "ingestion_run_id")
+    stored = [
+        table.read().groupBy(*run).count().withColumn("layer", F.lit(layer))
+        for layer, table in layers.items()
+        if layer == "bronze" or table.exists()
+    ]
+    return (
+        union_all(stored)
+        .groupBy(*run)
+        .agg(*[F.expr(f"sum(IF(layer = '{layer}', count, 0)) AS {layer}") for layer in layers])
+        .groupBy(*PERIOD)
+        .agg(
+            *[F.sum(layer).alias(f"{layer}_rows") for layer in layers],
+            F.expr("bool_and(silver = bronze) AS silver_current"),
+            F.expr("bool_and(silver = bronze AND gold = bronze) AS gold_current"),
+        )
+    )

@@ -9,6 +9,7 @@ from farelake.functions import exact
 from farelake.lake import Lake
 from farelake.operators.conform import conform
 from farelake.periods import PERIOD, Months, Period
+from farelake.plans.provenance import note_build
 from farelake.plans.silver import read_silver
 from farelake.schemas import GOLD_TRIPS, HOURLY_KPIS, MONTHLY_KPIS, YELLOW, Dataset
 from farelake.session import side_by_side
@@ -76,6 +77,8 @@ def store_gold(
 
     def store(dataset: Dataset) -> tuple[str, int]:
         written = lake.gold(dataset).write(rows[dataset], mode, periods)
+        if dataset != GOLD_TRIPS and mode == OVERWRITE and periods:
+            note_build(lake.gold(dataset), silver.inputFiles(), periods)
         lake.gold(dataset).create_view(dataset.name)
         return dataset.name, written.rows
 

@@ -9,7 +9,7 @@ from farelake.lake import Lake
 from farelake.operators.conform import union_drifted
 from farelake.periods import DEFAULT_MONTHS, DEFAULT_YEAR, PERIOD, Months
 from farelake.plans import catch_up, gold, reconciliation, silver, verification
-from farelake.schemas import DROPOFF, GOLD_TRIPS, GREEN, PICKUP, VENDOR, YELLOW
+from farelake.schemas import DROPOFF, GREEN, PICKUP, VENDOR, YELLOW
 from farelake.sources.storage import join
 from farelake.sources.stored import PeriodTable
 from farelake.sources.tables import (
@@ -127,10 +127,10 @@ def layer_catch_up(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def layer_verification(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Fill the trip layers, take the reissues into bronze, and say on which days silver and gold no longer match it."""
+    """Fill all layers, take the reissues into bronze, and say on which days silver and gold no longer match it."""
     lake = Lake.at(spark, root)
     lake.bronze.write(read_traced(spark, data_dir))
     silver.transform_periods(lake, lake.bronze.periods())
-    gold.refresh_gold(lake, lake.silver.periods(), datasets=[GOLD_TRIPS])
+    gold.refresh_gold(lake, lake.silver.periods())
     lake.bronze.write(read_traced(spark, data_dir, REISSUES))
     return verification.compare_layers(lake)

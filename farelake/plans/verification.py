@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.fingerprints import fingerprint
+from farelake.functions.months import in_periods
 from farelake.lake import Lake
-from farelake.operators.conform import union_drifted
-from farelake.periods import PERIOD, Months
+from farelake.operators.conform import union_all, union_drifted
+from farelake.periods import PERIOD, Months, Period
+from farelake.plans.gold import hourly_passenger_kpis, monthly_kpis
 from farelake.plans.silver import silver_from_bronze
-from farelake.schemas import GOLD_TRIPS, SILVER_TRIPS, Dataset
+from farelake.schemas import GOLD_TRIPS, HOURLY_KPIS, MONTHLY_KPIS, SILVER_TRIPS, Dataset
 from farelake.sources.lineage import LINEAGE_COLUMNS
+from farelake.sources.stored import periods_in
 
 _DAY = (*PERIOD, "pickup_date")
 
@@ -21,17 +24,30 @@ _DAY = (*PERIOD, "pickup_date")
 def compare_layers(lake: Lake, year: int | None = None, months: Months | None = None) -> DataFrame:
     """Per bronze month and pickup date: each layer's rows, and whether silver and the gold detail match bronze.
 
-    Lineage is not compared, so the days that a republished month leaves as they were still match.
+    Lineage is not compared, so the days that a republished month leaves as they were still match. `kpis_match`
+    says whether both KPI datasets hold exactly what bronze calls for in the day's month.
     """
     periods = lake.bronze.periods(year, months)
     if not periods:
         raise FileNotFoundError(f"{lake.bronze.path} has none of the months that were to be compared")
-    due = _days(silver_from_bronze(lake, periods), "bronze_rows", silver_due=SILVER_TRIPS, gold_due=GOLD_TRIPS)
+    trips = silver_from_bronze(lake, periods)
+    due = _days(trips, "bronze_rows", silver_due=SILVER_TRIPS, gold_due=GOLD_TRIPS)
     silver = _days(lake.silver.read_present(periods), "silver_rows", silver_held=SILVER_TRIPS)
     gold = _days(lake.gold(GOLD_TRIPS).read_present(periods), "gold_rows", gold_held=GOLD_TRIPS)
     counts = [f"coalesce(sum({layer}_rows), 0) AS {layer}_rows" for layer in ("bronze", "silver", "gold")]
     verdicts = [f"max({layer}_due) <=> max({layer}_held) AS {layer}_matches" for layer in ("silver", "gold")]
-    return union_drifted([due, silver, gold]).groupBy(*_DAY).agg(*map(F.expr, counts + verdicts))
+    days = union_drifted([due, silver, gold]).groupBy(*_DAY).agg(*map(F.expr, counts + verdicts))
+    return days.withColumn("kpis_match", ~in_periods(_months_with_wrong_kpis(lake, trips, periods)))
+
+
+def _months_with_wrong_kpis(lake: Lake, trips: DataFrame, periods: list[Period]) -> list[Period]:
+    unbalanced = []
+    for dataset, derive in ((MONTHLY_KPIS, monthly_kpis), (HOURLY_KPIS, hourly_passenger_kpis)):
+        due, held = derive(trips), lake.gold(dataset).read_present(periods)
+        both = due.withColumn("lacking", F.lit(1)).unionByName(held.withColumn("lacking", F.lit(-1)))
+        balances = both.groupBy(*dataset.schema.names).agg(F.sum("lacking").alias("lacking"))
+        unbalanced.append(balances.where("lacking != 0").select(*PERIOD))
+    return periods_in(union_all(unbalanced))
 
 
 def _days(trips: DataFrame, count_name: str, **fingerprints: Dataset) -> DataFrame:

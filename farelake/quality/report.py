@@ -9,6 +9,7 @@ from farelake.functions import clock
 from farelake.functions.months import period_number
 from farelake.lake import Lake
 from farelake.periods import PERIOD, Months, Period
+from farelake.plans.provenance import note_build
 from farelake.plans.silver import read_silver
 from farelake.quality.rules import RULE_INPUTS, TRIP_RULES, Rules, count_failures
 from farelake.schemas import QUALITY_REPORT, VENDOR, YELLOW
@@ -38,6 +39,7 @@ def check_periods(
     """`check_quality` for any set of stored periods."""
     silver = read_silver(lake, periods, required=RULE_INPUTS, reader=QUALITY_REPORT.name)
     written = lake.quality_report.write(report_run(silver, run_id, rules), mode, periods)
+    note_build(lake.quality_report, silver.inputFiles(), periods)
     lake.quality_report.create_view(QUALITY_REPORT.name)
     return written.rows
 

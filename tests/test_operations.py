@@ -10,10 +10,11 @@ from farelake import Period, cli
 from farelake.config import Config
 from farelake.plans import bronze
 from farelake.plans.catch_up import catch_up, freshness
+from farelake.plans.gold import refresh_gold
 from farelake.plans.intake import land_downloads
 from farelake.plans.reconciliation import layers_by_period
-from farelake.plans.silver import load_silver
-from farelake.schemas import GOLD_TRIPS, MONTHLY_KPIS
+from farelake.plans.silver import load_silver, transform_periods
+from farelake.schemas import GOLD_TRIPS, HOURLY_KPIS, MONTHLY_KPIS
 from farelake.session import session_with
 from farelake.sources.landing import read_file
 from farelake.sources.stored import PeriodTable
@@ -135,6 +136,23 @@ def test_a_catch_up_that_stopped_in_the_kpis_is_finished_by_the_next(lake, monke
     assert values(layers_by_period(lake)) == [(2023, "01", 1, 1, 1, 12, 1, 20.0)]
 
 
+def test_catching_up_repairs_the_summaries_when_only_the_detail_was_refreshed(lake):
+    land(lake.landing, [trip()])
+    catch_up(lake)
+    land(lake.landing, [trip(), trip()])
+    bronze.ingest_month(lake, "yellow", 2023, 1)
+    transform_periods(lake, [JANUARY])
+    refresh_gold(lake, [JANUARY], datasets=[GOLD_TRIPS])
+    detail = files_in(lake.gold(GOLD_TRIPS).path)
+
+    assert values(freshness(lake)) == [(2023, "01", 3, 3, 3, True, False)]
+    assert catch_up(lake) == ([], [], [JANUARY])
+
+    assert [values(lake.gold(kpis).read(), "total_trips") for kpis in (MONTHLY_KPIS, HOURLY_KPIS)] == [[3], [3]]
+    assert set(values(lake.quality_report.read(), "total_records")) == {3}
+    assert files_in(lake.gold(GOLD_TRIPS).path) == detail
+
+
 def test_commands_follow_the_configuration_unless_options_override_it(lake, tmp_path, capsys):
     config = tmp_path / "lake.toml"
     config.write_text(f"root = '{lake.root}'\nyear = 2024\nmonths = [7]\nrules.long_ride = 'trip_distance > 50'")

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from farelake import cli
@@ -10,6 +11,7 @@ from farelake.functions.fingerprints import fingerprint
 from farelake.plans.bronze import ingest_months
 from farelake.plans.catch_up import catch_up, freshness
 from farelake.plans.verification import compare_layers
+from farelake.schemas import HOURLY_KPIS, MONTHLY_KPIS
 from tests.support import final_plan, land, trip, values
 
 
@@ -45,11 +47,23 @@ def test_a_changed_value_is_found_although_counts_and_run_ids_agree(lake, capsys
 
     assert values(freshness(lake), "silver_current") == [True]
     assert values(compare_layers(lake)) == [
-        (2023, "01", None, 1, 1, 1, True, True),
-        (2023, "01", date(2023, 1, 10), 2, 2, 2, True, True),
-        (2023, "01", date(2023, 1, 11), 1, 1, 1, False, True),
+        (2023, "01", None, 1, 1, 1, True, True, True),
+        (2023, "01", date(2023, 1, 10), 2, 2, 2, True, True, True),
+        (2023, "01", date(2023, 1, 11), 1, 1, 1, False, True, True),
     ]
     assert final_plan(compare_layers(lake)).count("FileScan") == 3
     assert cli.main(["verify", "--root", lake.root]) == 1
     assert "2023-01-11" in capsys.readouterr().out
     assert cli.main(["verify", "--year", "2031", "--root", lake.root]) == 1
+
+
+@pytest.mark.parametrize(("dataset", "figure"), [(MONTHLY_KPIS, "total_revenue"), (HOURLY_KPIS, "avg_passenger_count")])
+def test_an_edited_kpi_is_found_and_caught_up(lake, dataset, figure):
+    land(lake.landing, [trip(), trip(month=2)])
+    catch_up(lake)
+    kpis, february = lake.gold(dataset), lake.silver.periods(2023, [2])
+
+    kpis.rewrite(kpis.read_periods(february).withColumn(figure, F.col(figure) + 0.01), february)
+
+    assert values(compare_layers(lake), "reference_month", "kpis_match") == [("01", True), ("02", False)]
+    assert catch_up(lake) == ([], [], february)
