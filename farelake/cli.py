@@ -41,6 +41,7 @@ _ARGUMENTS = {
     "downloads": {"help": "the folder of the downloaded files"},
     "month": {"type": parse_month, "help": "the month, 1 to 12"},
     "file": {"help": "the republished Parquet file"},
+    "run_id": {"help": "the ingestion_run_id of the mistaken run"},
     "layer": {"choices": ("bronze", "silver")},
     "stream": {"choices": STREAM_NAMES, "nargs": "?", "default": STREAM_NAMES[0]},
     "statement": {"help": f"SQL text, or one of {', '.join(STATEMENTS)}"},
@@ -63,6 +64,8 @@ _COMMANDS = {
     Commands.insights: ("--skip-write",),
     Commands.run: ("--service", "--year", "--months"),
     Commands.catch_up: (),
+    Commands.load_services: (),
+    Commands.roll_back: ("run_id",),
     Commands.status: (),
     Commands.reconcile: (),
     Commands.verify: _PERIOD,
@@ -89,7 +92,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         config = _config(options)
         options.job(Commands(start_session(f"farelake {options.command}", config.spark), config, options))
-    except (StageError, FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
+    except (StageError, OSError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s", error)
         return 1
     return 0

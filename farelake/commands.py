@@ -11,10 +11,10 @@ from farelake.analyses import analyse
 from farelake.catalog import table_queries
 from farelake.config import Config
 from farelake.lake import Lake
-from farelake.maintenance import compaction, refiling, reissues, repeats
+from farelake.maintenance import compaction, refiling, reissues, repeats, rollback
 from farelake.models import demand, versions
 from farelake.periods import PERIOD, Months, Period
-from farelake.plans import bronze, catch_up, silver
+from farelake.plans import bronze, catch_up, services, silver
 from farelake.plans.full_run import run_all
 from farelake.plans.gold import build_gold
 from farelake.plans.inspection import inspect_landing
@@ -91,6 +91,14 @@ class Commands:
         """Load newly landed months, and rebuild silver, quality and gold only where they lag behind bronze."""
         _print_lists(catch_up.catch_up(self._lake, self.config.all_rules)._asdict())
 
+    def load_services(self) -> None:
+        """Load the files of the mixed landing zone into their own service's layers, and say what became of each."""
+        self._show(services.load_services(self._lake).orderBy("source_table", *PERIOD))
+
+    def roll_back(self) -> None:
+        """Take an ingestion run out of every layer, and bring back what it overwrote."""
+        self._show(rollback.roll_back_run(self._lake, self.options.run_id, self.config.all_rules))
+
     def status(self) -> None:
         """Say for each month whether silver and gold are current."""
         self._show(catch_up.freshness(self._lake).orderBy(*PERIOD))
@@ -102,7 +110,7 @@ class Commands:
     def verify(self) -> None:
         """Compare the values in silver and gold with bronze, by default for the whole year, and fail if any differ."""
         days = compare_layers(self._lake, self.config.year, self._named_months)
-        differing = checkpoint(days.where("NOT (silver_matches AND gold_matches)"))
+        differing = checkpoint(days.where("NOT (silver_matches AND gold_matches AND kpis_match)"))
         if not differing.isEmpty():
             self._show(differing.orderBy(*PERIOD, "pickup_date"))
             raise ValueError("Silver or gold does not match bronze; rebuild the months shown")
@@ -110,7 +118,7 @@ class Commands:
 
     def sql(self) -> None:
         """Run SQL on the gold and quality views."""
-        self._show(run_sql(self._lake, self.options.statement))
+        self._show(run_sql(self._lake, self.options.statement, self.config.year))
 
     def compare(self) -> None:
         """Show per day what a republished file would keep, remove and add in a bronze month."""

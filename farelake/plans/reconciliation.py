@@ -58,6 +58,15 @@ def layers_by_period(lake: Lake) -> DataFrame:
     )
 
 
+def trips_by_layer(lake: Lake) -> DataFrame:
+    """`layers_by_period`, with the trips that the monthly KPIs and the quality report each say a period has."""
+    stated = lake.gold(MONTHLY_KPIS).read().select(*PERIOD, "total_trips")
+    checked = lake.quality_report.read().groupBy(*PERIOD).agg(F.max("total_records").alias("total_records"))
+    counts = ("bronze_rows", "silver_rows", "gold_rows", "total_trips", "total_records")
+    months = layers_by_period(lake).join(stated, list(PERIOD), "left").join(checked, list(PERIOD), "left")
+    return months.select(*PERIOD, *counts, "run_ids", "total_revenue")
+
+
 def _totals(dataset: str, rows: DataFrame, trips: str | None = None, revenue: str | None = None) -> DataFrame:
     amounts = [exact.tally(revenue).alias("amounts")] if revenue else []
     totals = rows.groupBy(*PERIOD).agg(

@@ -97,6 +97,29 @@ YELLOW_FILE = struct(
 )
 TRIP_COLUMNS = tuple(YELLOW_FILE.names)
 
+# Months that are published again come in a newer schema.
+_RETYPED = {"VendorID": INT, "payment_type": INT, "passenger_count": BIGINT, "RatecodeID": BIGINT}
+YELLOW_REISSUE_FILE = struct(
+    **{
+        field.name: _RETYPED.get(field.name, field.dataType)
+        for field in YELLOW_FILE
+        if field.name not in ("store_and_fwd_flag", "airport_fee")
+    },
+    Airport_fee=DOUBLE,
+    hail_source=TEXT,
+)
+
+GREEN_FILE = struct(
+    VendorID=BIGINT,
+    lpep_pickup_datetime=WALL_CLOCK,
+    lpep_dropoff_datetime=WALL_CLOCK,
+    store_and_fwd_flag=TEXT,
+    PULocationID=BIGINT,
+    DOLocationID=BIGINT,
+    **dict.fromkeys(("RatecodeID", "passenger_count", "trip_distance", "payment_type", "trip_type"), DOUBLE),
+    **dict.fromkeys((*(charge for charge in CHARGES if charge != "airport_fee"), "ehail_fee", "total_amount"), DOUBLE),
+)
+
 SUBMISSION_FILE = StructType(
     [*struct(submission_id=BIGINT, received_at=WALL_CLOCK, change_kind=TEXT), *YELLOW_FILE, *struct(remark=TEXT)]
 )
