@@ -13,9 +13,11 @@ from farelake.llm.text_statistics import count_bytes, text_statistics
 from farelake.llm.texts import Texts, as_bytes, sum_between, with_measures
 from farelake.llm.words import Words
 
-N_FEATURES = 11
+N_FEATURES = 12
 
 _SHORT_WORD_BYTES = 3
+# Every text is counted as if it went on for a few plain words, so that the shares of a tiny one are not extreme.
+_PLAIN_WORDS, _PLAIN_SHORT_WORDS, _PLAIN_CHARS = 10, 3, 50
 # Keeps a feature that never varied in training from deciding a score alone.
 _MIN_VARIANCE = 1e-4
 
@@ -57,16 +59,20 @@ def document_features(texts: Texts) -> np.ndarray:
     """One row per text. Sizes are logarithms and shares are arcsine roots, which brings both nearer to a Gaussian."""
     words = Words(texts)
     counted = text_statistics(words)
-    n_words, n_chars = np.maximum(counted["n_words"], 1), np.maximum(counted["word_chars"], 1)
+    n_words, n_chars = counted["n_words"] + _PLAIN_WORDS, counted["word_chars"] + _PLAIN_CHARS
     n_lines = count_bytes(texts, b"\n") + 1
-    sizes = [counted["n_words"], counted["word_chars"] / n_words, counted["n_words"] / n_lines]
+    echoes = np.zeros(len(words.hashes) + 1, bool)
+    echoes[1:-1] = words.hashes[1:] == words.hashes[:-1]
+    echoes[words.offsets] = False
+    sizes = [n_words, n_chars / n_words, n_words / n_lines]
     shares = [
         counted["n_symbols"] / n_chars,
         count_bytes(texts, string.ascii_uppercase.encode()) / n_chars,
         count_bytes(texts, string.digits.encode()) / n_chars,
         count_bytes(texts, b".,;:") / n_chars,
         count_bytes(texts, b"!?") / n_chars,
-        sum_between(words.lengths <= _SHORT_WORD_BYTES, words.offsets) / n_words,
+        (sum_between(words.lengths <= _SHORT_WORD_BYTES, words.offsets) + _PLAIN_SHORT_WORDS) / n_words,
+        sum_between(echoes[:-1], words.offsets) / n_words,
         counted["n_repeat_words"] / n_words,
         counted["n_dup_lines"] / n_lines,
     ]
@@ -74,7 +80,7 @@ def document_features(texts: Texts) -> np.ndarray:
 
 
 def fit_discriminant(
-    docs: DataFrame, label: str, text: str = "text", pooling: float = 0.25, shrinkage: float = 0.05
+    docs: DataFrame, label: str, text: str = "text", pooling: float = 0.5, shrinkage: float = 0.05
 ) -> Discriminant:
     """Learn from every row whose `label` is 0 or 1; all others, null included, are ignored.
 
