@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.vantage_tree import Search, VantageTree
+from farelake.llm.vantage_tree import Search, VantageTree, safe_factor
 from farelake.operators.joins import broadcast_if_small
 
 _INDEX = "dimension int, shard long, ids binary, vectors binary, vantages binary, radii binary"
@@ -49,7 +49,8 @@ def nearest_neighbours(
     index: DataFrame,
     queries: DataFrame,
     k: int,
-    factor: float = 2.0,
+    factor: float = 4.0,
+    min_recall: float = 0.97,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
     block_bytes: int = 2 * 2**20,
@@ -57,8 +58,11 @@ def nearest_neighbours(
     """`query_id`, `rank`, `vec_id` and `score` of the `k` best rows found for each query, its own id left out.
 
     `score` is the exact inner product in double precision, and ties go to the smaller id. With `factor` 1 the search is
-    exact; larger factors skip more of each tree. Queries visit every shard in blocks of `block_bytes`, so a task holds
-    one tree and one block at a time, and neither side is broadcast. `index` is read twice, so store it first.
+    exact; larger factors skip more of each tree. What a factor loses depends on the vectors, so each tree lowers it
+    until a trial reaches `min_recall`; 0 turns that off.
+
+    Queries visit every shard in blocks of `block_bytes`, so a task holds one tree and one block at a time, and neither
+    side is broadcast. `index` is read twice, so store it first.
     """
     if k < 1 or factor < 1:
         raise ValueError("Both the number of neighbours and the pruning factor must be at least 1")
@@ -75,7 +79,7 @@ def nearest_neighbours(
             tree = VantageTree(**stored | {"vectors": stored["vectors"].reshape(shape)})
             ids = np.frombuffer(visit["query_ids"].as_buffer(), "<i8")
             vectors = np.frombuffer(visit["queries"].as_buffer(), "<f8").reshape(shape)
-            found = Search(tree, ids, vectors, k, factor).results()
+            found = Search(tree, ids, vectors, k, safe_factor(tree, ids, vectors, k, factor, min_recall)).results()
             yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
 
     blocks = _in_parts(queries, vec_id, embedding, block_bytes).groupBy("dimension", "part")

@@ -12,6 +12,7 @@ import numpy as np
 _SCORE_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-5
 _VALUES_AT_ONCE = 2**20
+_TRIAL_QUERIES = 64
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class Search:
     """The `k` best rows of a tree for each query, leaving out the row that has the query's id.
 
     By the triangle inequality, the far side of a split is at least as far from a query as its boundary. That side is
-    skipped if this bound, times `factor`, exceeds the distance of the query's `k`th best so far. Factor 1 is exact.
+    skipped unless it could beat the query's `k`th best so far by `factor`, in distance or in score. Factor 1 is exact.
+    Distance alone would skip too much where lengths differ widely, since all rows are then about equally far away.
     """
 
     def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float):
@@ -87,7 +89,10 @@ class Search:
         self._visit(2 * node + 2, middle, end, queries[outer], homing)
 
     def _may_improve(self, queries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return self._factor * (bounds - _DISTANCE_SLACK) <= self._distances(self._best[queries, 0], queries)
+        bounds, worst = np.maximum(bounds - _DISTANCE_SLACK, 0), self._best[queries, 0]
+        highest = (1 - bounds**2 / 2) * self._top_scores[queries]
+        is_nearer = self._factor * bounds <= self._distances(worst, queries)
+        return is_nearer | (highest >= np.maximum(worst * self._factor, worst / self._factor))
 
     def _distances(self, scores: np.ndarray, queries: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * scores / self._top_scores[queries], 0))
@@ -118,3 +123,18 @@ class Search:
         kept = order[ranks < self._k]
         self._candidates, self._n_candidates = [(queries[kept], rows[kept])], len(kept)
         return queries[kept], rows[kept], scores[kept]
+
+
+def safe_factor(
+    tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float, min_recall: float
+) -> float:
+    """`factor`, lowered until a trial on some of the queries finds `min_recall` of what the exact search finds."""
+    trial = np.argsort(query_ids)[:: -(-len(queries) // _TRIAL_QUERIES)]
+
+    def found(tried: float) -> set[tuple]:
+        return set(zip(*Search(tree, query_ids[trial], queries[trial], k, tried).results()[:2]))
+
+    exact = found(1) if factor > 1 and min_recall > 0 else set()
+    while exact and factor > 1 and len(found(factor) & exact) < min_recall * len(exact):
+        factor = max(1, 0.75 * factor)
+    return factor

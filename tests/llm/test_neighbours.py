@@ -7,7 +7,7 @@ import pytest
 
 from farelake.llm import queries, statements, vantage_tree
 from farelake.llm.neighbours import build_index, nearest_neighbours
-from farelake.llm.vantage_tree import Search, VantageTree
+from farelake.llm.vantage_tree import Search, VantageTree, safe_factor
 from farelake.sources.scratch import staged
 from tests.llm.support import duck, table
 from tests.support import values
@@ -55,6 +55,18 @@ def test_a_larger_factor_compares_less_and_still_finds_most():
     assert len(found & wanted) >= 0.9 * len(wanted)
 
 
+@pytest.mark.parametrize("rank", [5, 64])
+def test_a_factor_that_would_lose_too_much_is_lowered(rank):
+    chance, ids = np.random.default_rng(0), np.arange(8000)
+    vectors = chance.normal(size=(8000, rank)) @ chance.normal(size=(rank, 64))
+
+    lowered = safe_factor(VantageTree.build(ids, vectors, 128), ids[:400], vectors[:400], 10, 20, min_recall=0.97)
+
+    wanted, reckless, careful = (set(zip(*search(vectors, 400, one, 128).results()[:2])) for one in (1, 20, lowered))
+    assert lowered > 1
+    assert len(reckless & wanted) < 0.9 * len(wanted) < 0.94 * len(wanted) < len(careful & wanted)
+
+
 def test_many_shards_and_query_blocks_give_the_exact_result(spark):
     vectors = np.random.default_rng(0).integers(1, 6, size=(300, 4)) * [1.0, -1.0, 0.5, 2.0]
     rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
