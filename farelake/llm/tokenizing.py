@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from farelake.llm.texts import Texts, balanced_runs, offsets_of, sum_between, unpacked
+from farelake.llm.words import is_space
 
 # The larger a batch, the smaller the share of its pieces that are distinct.
 BATCH_BYTES = 4 * 2**20
@@ -31,7 +32,7 @@ _MARK_LETTERS = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 _PLAIN_WORD = re.compile(rb"[ \n][!-~\x80-\xbf\xc3-\xcb]+")
 
 # Stresses the ways in which tokenizers treat the end of a word, to find out whether cutting changes their ids.
-_PROBE = "It's 12  o'clock,\n\nsaid Zoë.\n  x = self.name,y; \t\n(ΟΣ)  \u0301e in the\nend... \n"
+_PROBE = "It's 12  o'clock,\n\nsaid Zoë.\r\n  x = self.name,y; \t\n(ΟΣ)  \u0301e in the\nend... \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -138,10 +139,10 @@ class SharedEncoder:
 
 
 def safe_boundaries(texts: Texts) -> np.ndarray:
-    """The ends of texts, spaces and line feeds after a visible character, and full stops and commas after a letter."""
+    """The ends of texts, ASCII white space after a visible character, and full stops and commas after a letter."""
     data = texts.data
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
+    cut[1:-1] = is_space(data[1:]) & (data[:-1] > ord(" "))
     # White space outside ASCII begins with one of these bytes, and a run of white space must stay in one piece.
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)

@@ -21,9 +21,9 @@ class Words:
 
     def __init__(self, texts: Texts):
         self.texts = texts
-        self.in_word = _in_word(texts)
-        self.starts = np.flatnonzero(_begins_word(texts, self.in_word))
-        self.lengths = np.flatnonzero(_ends_word(texts, self.in_word)) + 1 - self.starts
+        in_word = ~is_space(texts.data)
+        self.starts = np.flatnonzero(_begins_word(texts, in_word))
+        self.lengths = np.flatnonzero(_ends_word(texts, in_word)) + 1 - self.starts
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.counts = np.diff(self.offsets)
         self.hashes = _hash_spans(texts.data, self.starts, self.lengths)
@@ -45,7 +45,7 @@ def with_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches: Iterable[Texts]) -> Iterator[dict]:
         for texts in batches:
-            yield {"n_words": sum_between(_begins_word(texts, _in_word(texts)), texts.offsets)}
+            yield {"n_words": sum_between(_begins_word(texts, ~is_space(texts.data)), texts.offsets)}
 
     return with_measures(docs, text, count, "n_words long")
 
@@ -66,8 +66,9 @@ def overlapping(data: np.ndarray, dtype: str) -> np.ndarray:
     return np.ndarray(len(data), dtype, padded, strides=(1,))
 
 
-def _in_word(texts: Texts) -> np.ndarray:
-    return (texts.data != 0x20) & ((texts.data < 0x09) | (texts.data > 0x0D))
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
 def _begins_word(texts: Texts, in_word: np.ndarray) -> np.ndarray:

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "",
     " \t\n\r\x0b\x0c",
     "one",
-    "no break space \x1c x\x00y",
-    "ΟΔΟΣ İstanbul é ́ 😀 日本語の文。",
+    "no\u00a0break\u2003space \x1c x\x00y",
+    "ΟΔΟΣ İstanbul e\u0301 \u0301 😀 日本語の文。",
     "a <|endoftext|> b<|startoftext|>.",
     "x" * 5000,
     "line\nline\n\n \nline \nline",

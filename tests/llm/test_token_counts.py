@@ -15,7 +15,8 @@ from farelake.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, batch, duck, prose, table
 from tests.support import final_plan, values
 
-FRAGMENTS = [*" \n\t.,'sA1éΣİ \u0085 　̸́<\x1f\x7f", "  ", " the", "<|endoftext|>", "ᄀ", "ᅡ"]
+CHARACTERS = " \n\t\r\v\f.,'sA1éΣİ\u00a0\u0085\u2003\u3000\u0301\u0338<\x1f\x7f"
+FRAGMENTS = [*CHARACTERS, "  ", " the", "<|endoftext|>", "\u1100", "\u1161"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=5)
 
 
