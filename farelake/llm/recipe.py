@@ -55,5 +55,6 @@ def weigh_sources(sized: DataFrame) -> Mix:
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """Lay the documents' tokens out in batches of sequences that fit the context."""
-    return pack_into_batches(count_tokens(docs, tokenizer()), max_length=CONTEXT_TOKENS)
+    """Lay out each document's tokens and its end id, as token files hold them, in sequences that fit the context."""
+    counted = count_tokens(docs, tokenizer()).withColumn("n_tokens", F.col("n_tokens") + 1)
+    return pack_into_batches(counted, max_length=CONTEXT_TOKENS)

@@ -66,8 +66,8 @@ def test_documents_without_tokens_have_no_sequence(spark):
         pack_into_batches(docs, token_budget=100)
 
 
-def test_the_query_packs_all_tokens_with_little_padding(spark, sample_dir):
+def test_the_query_packs_all_tokens_and_end_ids_with_little_padding(spark, sample_dir):
     packed = queries.packed_batches(spark, sample_dir).toPandas()
 
-    assert packed.n_tokens.sum() == sum(values(queries.token_counts(spark, sample_dir), "n_tokens"))
+    assert packed.n_tokens.sum() == sum(n + 1 for n in values(queries.token_counts(spark, sample_dir), "n_tokens"))
     assert packed.n_tokens.sum() > 0.92 * packed.padded_length.sum()
