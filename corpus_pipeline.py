@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of tokens its batch and slot. A long text has several, and a null or empty one has none."""
+    """Give every sequence its batch and slot. A long text has several, and a null or empty one only its end id."""
     return recipe.pack(docs)
 
 
