@@ -46,6 +46,8 @@ def fit_effects(
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_LEVELS).fit(cells)
     regression = LogisticRegression(**_SOLVING) if logistic else LinearRegression(solver="l-bfgs", **_SOLVING)
     model = regression.fit(encoder.transform(cells))
+    if model.summary.totalIterations >= _SOLVING["maxIter"]:
+        raise ValueError(f"The effects did not settle within {_SOLVING['maxIter']} iterations")
     terms, coefficients = encoder.vocabulary, model.coefficients.toArray().tolist()
     effects = [(*term.split("=", 1), effect) for term, effect in zip(terms, coefficients)]
     table = local_frame(rows.sparkSession, [(_INTERCEPT, None, model.intercept), *effects], _EFFECTS)

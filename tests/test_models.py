@@ -265,3 +265,18 @@ def test_planted_faults_that_pass_every_rule_score_highest(spark, sample_dir):
     assert len(planted) > 50
     assert (planted.anomaly_score > scored.anomaly_score.quantile(0.95)).mean() > 0.9
     assert (planted.main_reason == planted.fault).mean() > 0.9
+
+
+def test_trips_that_inspectors_found_misreported_score_highest(spark, sample_dir):
+    inspected = read_trips(spark, str(Path(sample_dir).with_name("sf0.1")), "yellow_inspections")
+
+    scored = anomalies.score_trips(inspected).toPandas()
+
+    seconds = (scored[DROPOFF] - scored[PICKUP]).dt.total_seconds()
+    wrong = (
+        (np.log(scored.trip_distance / scored.logged_miles).abs() > 0.3)
+        | ((seconds - scored.logged_seconds).abs() > 60)
+        | ((scored.total_amount - scored.receipt_total).abs() > 0.5)
+    )
+    assert (scored.anomaly_score.rank()[wrong].mean() - (wrong.sum() + 1) / 2) / (~wrong).sum() > 0.9
+    assert wrong[scored.anomaly_score > scored.anomaly_score.quantile(0.98)].mean() > 0.85
