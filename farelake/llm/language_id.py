@@ -4,7 +4,7 @@ import string
 from collections.abc import Iterable, Iterator, Mapping
 
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.texts import Texts, with_measures
@@ -12,6 +12,8 @@ from farelake.llm.texts import Texts, with_measures
 UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 1024
+# So many times more documents are drawn than are needed, to make up for copies and for texts without letters.
+_OVERDRAW = 4
 # A long text soon compresses against itself, not the dictionary. Short frames keep margins alike at every length.
 _FRAME_BYTES = 2048
 # A few words alone would be stored uncompressed whatever the dictionary. With this after them, matches still count.
@@ -33,30 +35,31 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each language, made of one passage each from `docs_per_language` documents.
 
-    Documents and passages are picked by the hash of the text, so reruns agree. Every task passes on only its own best
-    picks, however common a language is. Rows whose language is null, or whose passage has no letter, teach nothing.
-    More than `max_languages` languages are refused.
+    Documents and passages are picked by the hash of the text, so reruns agree. Languages are counted first, so that the
+    scan keeps only a few times that many documents of each, however common it is. Rows whose language is null, or whose
+    passage has no letter, teach nothing. More than `max_languages` languages are refused.
     """
-    pick = F.xxhash64(F.col(text))
-    first_char = F.pmod(pick, F.greatest(F.length(text) - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
-    picked = (
-        docs.select(
-            F.col(lang).cast("string").alias("lang"),
-            pick.alias("pick"),
-            F.substring(text, first_char, _PASSAGE_CHARS).alias("passage"),
-        )
-        .where(F.col("lang").isNotNull() & F.col("passage").rlike(r"\p{L}"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
-        .where(F.col("place") <= docs_per_language)
-        .select("lang", "pick", F.col("passage").cast("binary"))
-        .limit(max_languages * docs_per_language + 1)
-        .collect()
+    labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna(subset="lang")
+    counts = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(counts) > max_languages:
+        raise ValueError(f"The column {lang} has more than {max_languages} languages")
+    if not counts:
+        return {}
+
+    pick = F.xxhash64("text")
+    n_docs = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    first_char = F.pmod(pick, F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
+    drawn = (
+        labelled.where(F.pmod(pick, n_docs) < _OVERDRAW * docs_per_language)
+        .select("lang", pick.alias("pick"), F.substring("text", first_char, _PASSAGE_CHARS).cast("binary"))
+        .dropna()
+        .distinct()
     )
     passages: dict[str, list[bytes]] = {}
-    for language, _, passage in sorted({(row.lang, row.pick, bytes(row.passage)) for row in picked}):
-        passages.setdefault(language, []).append(_normalise(passage.decode(errors="replace")))
-    if len(passages) > max_languages:
-        raise ValueError(f"The column {lang} has more than {max_languages} languages")
+    for language, _, content in sorted(drawn.collect()):
+        passage = content.decode(errors="replace")
+        if _has_letter(passage) and len(passages.setdefault(language, [])) < docs_per_language:
+            passages[language].append(_normalise(passage))
     return {language: b" ".join(parts)[:dictionary_bytes] for language, parts in passages.items()}
 
 
@@ -77,7 +80,7 @@ def identify_language(
     contents = [dictionaries[language] for language in languages] + [b""] * (len(languages) == 1)
 
     def classify(content: str, compressors: list[zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
-        if not languages or not any(map(str.isalpha, content)):
+        if not languages or not _has_letter(content):
             return UNDETERMINED, 0.0, True
         letters = _normalise(content) + _PADDING
         frames = [letters[start : start + _FRAME_BYTES] for start in range(0, len(letters), _FRAME_BYTES)]
@@ -95,6 +98,10 @@ def identify_language(
     return with_measures(docs, text, identify, "lang_pred string, margin double, rejected boolean")
 
 
+def _has_letter(content: str) -> bool:
+    return any(map(str.isalpha, content))
+
+
 def _normalise(content: str) -> bytes:
     """Case, digits, punctuation and line breaks say little about the language, but would break up matches."""
     return content.lower().encode().translate(_SPACES, _NOT_LANGUAGE)
