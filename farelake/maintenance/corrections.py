@@ -21,7 +21,14 @@ from farelake.schemas import BIGINT, PERIOD_FIELDS, TEXT, TRIP_COLUMNS, TRIP_KEY
 from farelake.session import local_frame
 from farelake.sources.scratch import checkpoint
 from farelake.sources.storage import join
-from farelake.sources.stored import APPEND, PeriodTable, files_named_in, periods_in, with_file_name
+from farelake.sources.stored import (
+    APPEND,
+    PeriodTable,
+    checkpoint_with_periods,
+    files_named_in,
+    periods_in,
+    with_file_name,
+)
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +66,7 @@ def store_trips(trips: DataFrame, path: str, periods: Sequence[Period] = ()) ->
     table.write(align(trips, CORRECTED_TRIPS), periods=periods)
     if corrected := _winners(table).periods():
         again = sorted({*corrected} & {*(periods or periods_in(trips))})
-        _apply(table, checkpoint(latest_submissions(_winners(table).read_present(again))), again)
+        _apply(table, checkpoint(_numbered_winners(_winners(table).read_present(again))), again)
     return table
 
 
@@ -80,11 +87,10 @@ def merge_submissions(table: PeriodTable, submissions: DataFrame) -> Merged:
     if not table.exists():
         raise MissingTableError(table.path)
     table.recover()
-    winners = checkpoint(latest_submissions(submissions))
-    periods, recorded = periods_in(winners), _winners(table)
+    winners, periods = checkpoint_with_periods(_numbered_winners(submissions))
+    recorded = _winners(table)
     if {*periods} & {*recorded.periods()}:
-        winners = checkpoint(_newer_than(recorded.read_present(periods), winners))
-        periods = periods_in(winners)
+        winners, periods = checkpoint_with_periods(_newer_than(recorded.read_present(periods), winners))
     merged = _apply(table, winners, periods)
     if periods:
         recorded.write(align(winners, LOGGED_SUBMISSIONS).hint("rebalance", *PERIOD), APPEND)
@@ -96,18 +102,18 @@ def restated_kpis(table: PeriodTable, periods: Sequence[Period]) -> DataFrame:
     """Per period of merged trips: their number, how many came from submissions, revenue and mean amount.
 
     The totals of each file are kept beside the table, so only the files that are new since the last call are read.
+    Like any listing of files, those totals are held in memory.
     """
     remembered = PeriodTable(table.spark, join(table.path, "_file_totals"), _FILE_TOTALS)
-    listed = [(period.year, period.month_text, name) for period in periods for name in table.files(period)]
-    present = local_frame(table.spark, listed, _FILE)
-    totals = remembered.read_present(periods).join(present, _FILE.names, "left_semi")
-    if new_files := files_named_in(present.join(totals, _FILE.names, "left_anti")):
-        totals = totals.union(
-            with_file_name(table.read_files(new_files))
-            .groupBy(*_FILE.names)
-            .agg(F.count("*"), F.count("submission_id"), exact.tally("total_amount"))
-        )
-    totals = checkpoint(totals.hint("rebalance", *PERIOD))
+    listed = {(period.year, period.month_text, name) for period in periods for name in table.files(period)}
+    known = [tuple(file) for file in remembered.read_present(periods).collect() if file[:3] in listed]
+    new_files: dict[Period, list[str]] = {}
+    for *period, name in sorted(listed - {file[:3] for file in known}):
+        new_files.setdefault(Period.of(*period), []).append(name)
+    if new_files:
+        by_file = with_file_name(table.read_files(new_files)).groupBy(*_FILE.names)
+        known += by_file.agg(F.count("*"), F.count("submission_id"), exact.tally("total_amount")).collect()
+    totals = local_frame(table.spark, known, _FILE_TOTALS).coalesce(1)
     remembered.write(totals)
     months = totals.groupBy(*PERIOD).agg(
         F.sum("total_trips").alias("total_trips"),
@@ -122,6 +128,11 @@ def _winners(table: PeriodTable) -> PeriodTable:
     return PeriodTable(table.spark, join(table.path, "_winners"), LOGGED_SUBMISSIONS)
 
 
+def _numbered_winners(submissions: DataFrame) -> DataFrame:
+    marks = {"winner": F.monotonically_increasing_id(), "void": F.expr(IS_VOID)}
+    return latest_submissions(submissions).withColumns(marks)
+
+
 def _newer_than(recorded: DataFrame, arrived: DataFrame) -> DataFrame:
     seniority = F.struct("received_at", "submission_id")
     rivals = prefilter(recorded, arrived, CORRECTION_KEY).groupBy(*CORRECTION_KEY).agg(F.max(seniority).alias("rival"))
@@ -133,23 +144,22 @@ def _apply(table: PeriodTable, winners: DataFrame, periods: list[Period]) -> Mer
     """Join the keys with the stored key columns once, and copy the files found there without the rows found."""
     if not periods:
         return Merged(0, 0, 0, [])
-    winners = winners.withColumn("void", F.expr(IS_VOID))
     # Spread over the periods at random, the new rows would add one small file per task and period.
     rows = align(winners.where("NOT void"), CORRECTED_TRIPS).hint("rebalance", *PERIOD)
-    keys = winners.select(*CORRECTION_KEY, "void")
-    hits, files = keys.withColumn("hits", F.lit(0)), {}
+    hits, files = winners.selectExpr("winner", "void", "0 AS hits"), {}
 
     if stored := sorted({*periods} & {*table.periods()}):
         places = _with_place(table.read_periods(stored)).select(*CORRECTION_KEY, "file_name", "file", "word", "bit")
-        found = checkpoint(join_null_safe(places, broadcast_if_small(keys), CORRECTION_KEY))
-        hits, files = hits.union(found.select(*keys.columns, F.lit(1))), files_named_in(found)
+        keys = broadcast_if_small(winners.select(*CORRECTION_KEY, "winner", "void"))
+        found = checkpoint(join_null_safe(places, keys, CORRECTION_KEY).drop(*TRIP_KEY))
+        hits, files = hits.union(found.selectExpr("winner", "void", "1")), files_named_in(found)
         if files:
             masks = broadcast_if_small(found.groupBy("file", "word").agg(F.bit_or("bit").alias("mask")))
             copied = _with_place(table.read_files(files)).join(masks, ["file", "word"], "left")
             rows = copied.where("(coalesce(mask, 0) & bit) = 0").select(*CORRECTED_TRIPS.names).union(rows)
     table.replace_files(files, rows)
 
-    per_trip = hits.groupBy(*keys.columns).agg(F.sum("hits").alias("hits"))
+    per_trip = hits.groupBy("winner", "void").agg(F.sum("hits").alias("hits"))
     counts = per_trip.selectExpr("count_if(NOT void AND hits = 0)", "sum(if(void, 0, hits))", "sum(if(void, hits, 0))")
     return Merged(*(count or 0 for count in counts.first()), periods)
 

@@ -18,6 +18,7 @@ from farelake.schemas import INT, TEXT, struct
 from farelake.session import for_partitioned_write, local_frame, side_by_side
 from farelake.sources import storage
 from farelake.sources.parquet import write_partitions
+from farelake.sources.scratch import checkpoint_and_measure
 from farelake.sources.swaps import Swap, finish_swaps, unfinished_swaps
 
 log = logging.getLogger(__name__)
@@ -320,6 +321,12 @@ def periods_in(rows: DataFrame) -> list[Period]:
     return sorted(Period.of(*row) for row in rows.select(*PERIOD).distinct().collect())
 
 
+def checkpoint_with_periods(rows: DataFrame) -> tuple[DataFrame, list[Period]]:
+    """`rows`, computed once, and `periods_in` them from the same job."""
+    kept, found = checkpoint_and_measure(rows, periods=F.collect_set(F.struct(*PERIOD)))
+    return kept, sorted(Period.of(*period) for period in found["periods"] or ())
+
+
 def with_file_name(scan: DataFrame) -> DataFrame:
     """Add `file_name` to rows that come straight from the files of a table."""
     return scan.withColumn("file_name", F.col("_metadata.file_name"))
