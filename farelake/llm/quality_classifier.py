@@ -85,7 +85,7 @@ def fit_discriminant(
     """Learn from every row whose `label` is 0 or 1; all others, null included, are ignored.
 
     Each class's covariance is moved by `pooling` towards that of both classes, and then by `shrinkage` towards its own
-    diagonal. Tasks add up second moments, so only two small matrices reach the driver. A repeated row counts each time.
+    diagonal. Tasks add up second moments, so only two small matrices are collected. A repeated row counts each time.
     If a class has no example, the model gives every text the smoothed share of label 1, and 0.5 without any example.
     """
     size = N_FEATURES + 1

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -24,8 +25,9 @@ from farelake.llm.words import is_space
 BATCH_BYTES = 4 * 2**20
 
 _CALL_BYTES = 2**12
-_REMEMBERED_BYTES = 160 * 2**20
-_ENTRY_OVERHEAD_BYTES = 120
+_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BATCHES = 256
+_ENCODED = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 
 _MARK_LETTERS = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 # A space or line feed and then visible characters without combining marks. Such pieces can follow each other safely.
@@ -53,10 +55,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        # Arrow holds a piece in a quarter of the memory that a Python dictionary needs, and gives it back afterwards.
+        self._remembered = _ENCODED.empty_table()
         self.may_cut = True
         if not self._agrees_with_library():
-            self.may_cut = False
+            self._remembered, self.may_cut = _ENCODED.empty_table(), False
 
     def id_limit(self) -> int:
         """One more than the largest id."""
@@ -79,31 +82,20 @@ class Encoder:
         bounds = safe_boundaries(texts) if self.may_cut else texts.offsets
         first_pieces = np.searchsorted(bounds, texts.offsets) if self.may_cut else np.arange(len(bounds))
         pieces = Texts(texts.data, bounds).to_arrow().dictionary_encode()
-        ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(ids, pa.large_binary()), pieces.indices, first_pieces
+        return self._look_up(pieces.dictionary), pieces.indices, first_pieces
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._remembered_bytes > _REMEMBERED_BYTES:
-            self._forget()
-        ids = list(map(self._remembered.get, pieces))
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        known = self._remembered.filter(pc.is_in(self._remembered["piece"], pieces))
         words, others = [], []
-        for piece in [piece for piece, found in zip(pieces, ids) if found is None]:
+        for piece in pieces.filter(pc.invert(pc.is_in(pieces, known["piece"]))).to_numpy(zero_copy_only=False):
             (words if self.may_cut and _PLAIN_WORD.fullmatch(piece) else others).append(piece)
-        self._remember(words, self._encode_joined)
-        self._remember(others, self._encode_each)
-        return [self._remembered[piece] if found is None else found for piece, found in zip(pieces, ids)]
-
-    def _remember(self, pieces: list[bytes], encode: Callable[[list[str]], list[bytes]]) -> None:
-        offsets = offsets_of(list(map(len, pieces)))
-        for first, last in balanced_runs(offsets, _CALL_BYTES):
-            ids = encode([piece.decode("utf-8", "replace") for piece in pieces[first:last]])
-            self._remembered.update(zip(pieces[first:last], ids))
-            self._remembered_bytes += sum(map(len, ids))
-        self._remembered_bytes += offsets[-1] + len(pieces) * _ENTRY_OVERHEAD_BYTES
-
-    def _forget(self) -> None:
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
+        ids = _in_calls(words, self._encode_joined) + _in_calls(others, self._encode_each)
+        new = pa.table({"piece": words + others, "ids": ids}, schema=_ENCODED)
+        found = pa.concat_tables([known, new]).combine_chunks()
+        grown = pa.concat_tables([self._remembered, new])
+        is_full = grown.nbytes > _REMEMBERED_BYTES or grown["piece"].num_chunks > _REMEMBERED_BATCHES
+        self._remembered = found if is_full else grown
+        return found["ids"].combine_chunks().take(pc.index_in(pieces, found["piece"]))
 
     def _encode_each(self, pieces: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -120,7 +112,6 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " a ".join([_PROBE, *added, "z"])
         ids, _ = self.encode(Texts.of(pa.array([probe])))
-        self._forget()
         return [ids.tobytes()] == self._encode_each([probe])
 
 
@@ -150,3 +141,10 @@ def safe_boundaries(texts: Texts) -> np.ndarray:
     cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_letter[:-1]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
+
+
+def _in_calls(pieces: list[bytes], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+    ids = []
+    for first, last in balanced_runs(offsets_of(list(map(len, pieces))), _CALL_BYTES):
+        ids += encode([piece.decode("utf-8", "replace") for piece in pieces[first:last]])
+    return ids
