@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.llm import recipe
@@ -14,12 +17,33 @@ from farelake.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+StageFunction = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
+
+def in_small_batches(stage: StageFunction) -> StageFunction:
+    """Have the session hand texts to Python in small batches from now on, unless it has chosen a size itself.
+
+    A batch is copied several times outside the heap, so the default of 64 MB takes hundreds from every executor.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@in_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share their verdict."""
     return recipe.judge_quality(docs, read_table(spark, sf_dir, "labels")).where("kept").select(DOCUMENT_COLUMNS)
 
 
+@in_small_batches
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that no learned language wins clearly, which includes those that are null or have no letter.
 
@@ -28,17 +52,20 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return recipe.identify_languages(docs).where("NOT rejected").select(DOCUMENT_COLUMNS)
 
 
+@in_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id, once, of each group linked by 80% of five-word shingles. Texts without words all stay."""
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, so that the sources, null among them, reach their weights."""
     mix = recipe.weigh_sources(recipe.measure_sizes(docs))
     return repeat_rows(mix.assign_copies(with_word_counts(docs))).select(DOCUMENT_COLUMNS)
 
 
+@in_small_batches
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every sequence its batch and slot. A long text has several, and a null or empty one only its end id."""
     return recipe.pack(docs)
