@@ -17,7 +17,7 @@ from farelake.llm.jaccard.shingles import shingle_sets
 from farelake.llm.texts import Texts, balanced_runs, packed, unpacked
 
 _BATCH_BYTES = 4 * 2**20
-_MIN_BUCKETS = 32
+_MIN_BUCKETS = 64
 
 _PARCELS = "bucket long, owners binary, counts binary, marks binary, shared_marks binary"
 
@@ -31,7 +31,7 @@ class _Load(NamedTuple):
 
 
 def count_singletons(
-    docs: DataFrame, width: int, n_shingles: int, bucket_shingles: int = 5_000_000, fan_out: int = 2048
+    docs: DataFrame, width: int, n_shingles: int, bucket_shingles: int = 2_500_000, fan_out: int = 2048
 ) -> DataFrame:
     """From `owner` and `text` as bytes, rows of `owner` and `n_singletons` that are still to be added up.
 
@@ -68,7 +68,7 @@ def _load_of(texts: Texts, owners: np.ndarray, width: int) -> _Load:
     sets = [shingle_sets(part, width) for part in texts.batches()]
     shingles = np.concatenate([found for found, _ in sets])
     owners = np.repeat(owners, np.concatenate([np.diff(offsets) for _, offsets in sets]))
-    is_shared = _occurs_twice(shingles)
+    is_shared = _occurs_twice(shingles.copy())
     return _Load(shingles[~is_shared], owners[~is_shared], shingles[is_shared])
 
 
@@ -112,13 +112,13 @@ def _bucket_of(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((shingles >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.min_scalar_type(n_buckets))
 
 
-def _occurs_twice(hashes: np.ndarray) -> np.ndarray:
-    """Which hashes agree with another in their high bits. The low bits carry each one's place through a plain sort."""
-    place_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
-    keys = hashes & ~place_mask
-    keys |= np.arange(len(hashes), dtype=np.uint32)
+def _occurs_twice(keys: np.ndarray) -> np.ndarray:
+    """Which keys agree with another in their high bits. The keys are sorted in place, with their places in the rest."""
+    place_mask = np.uint64(2 ** len(keys).bit_length() - 1)
+    keys &= ~place_mask
+    keys |= np.arange(len(keys), dtype=np.uint32)
     keys.sort()
     twins = np.flatnonzero((keys[1:] ^ keys[:-1]) <= place_mask)
-    found = np.zeros(len(hashes), bool)
+    found = np.zeros(len(keys), bool)
     found[keys[twins] & place_mask] = found[keys[twins + 1] & place_mask] = True
     return found

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from farelake.llm.columns import private_name
 
+Batch = TypeVar("Batch")
+
 # Work arrays are some tens of times as large as the text, and are fastest while they fit the processor's cache.
 BATCH_BYTES = 2**19
 
@@ -92,6 +95,17 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.n
     return content.data.view(dtype), content.offsets // np.dtype(dtype).itemsize
 
 
+def releasing(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The same batches, returning freed memory to the system after each.
+
+    A worker outlives its tasks, and would otherwise hold on to the peak of every allocator that any of them used.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def as_bytes(text: str) -> Column:
     """A text column as `Texts.of` needs it: its UTF-8 bytes, with null as empty."""
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
@@ -113,7 +127,7 @@ def with_measures(
     fields = list(to_arrow_type(result))
 
     def measured(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        batches = (batch for column in columns for batch in Texts.of(column).batches(batch_bytes))
+        batches = (batch for column in releasing(columns) for batch in Texts.of(column).batches(batch_bytes))
         for found in measure(batches):
             yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
 

@@ -21,11 +21,11 @@ from tokenizers import Tokenizer
 from farelake.llm.texts import Texts, balanced_runs, offsets_of, sum_between, unpacked
 from farelake.llm.words import is_space
 
-# The larger a batch, the smaller the share of its pieces that are distinct.
-BATCH_BYTES = 4 * 2**20
+# The larger a batch, the smaller the share of its pieces that are distinct, but it needs 20 times its size.
+BATCH_BYTES = 2 * 2**20
 
 _CALL_BYTES = 2**12
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _REMEMBERED_BATCHES = 256
 _ENCODED = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 
