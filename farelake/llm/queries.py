@@ -45,6 +45,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 85% Jaccard similarity between sets of four-word shingles."""
+    recipe.use_small_batches(spark)
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(width=4, percent=85))
 
 

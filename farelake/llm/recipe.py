@@ -2,7 +2,7 @@
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.labels import in_fold, with_label
@@ -23,6 +23,18 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches from now on, unless it has chosen a size itself.
+
+    A batch is copied several times outside the heap, so the default of 64 MB takes hundreds from every executor. That
+    matters in jobs whose shuffles also fill the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def tokenizer() -> str:
     """The path of the model's tokenizer."""
