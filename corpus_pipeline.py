@@ -19,19 +19,13 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 StageFunction = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
-
 
 def in_small_batches(stage: StageFunction) -> StageFunction:
-    """Have the session hand texts to Python in small batches from now on, unless it has chosen a size itself.
-
-    A batch is copied several times outside the heap, so the default of 64 MB takes hundreds from every executor.
-    """
+    """Apply `recipe.use_small_batches` first, also when the stage is run on its own."""
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(_BATCH_SETTING, None) is None:
-            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        recipe.use_small_batches(spark)
         return stage(spark, docs, sf_dir)
 
     return configured
