@@ -9,12 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.joins import broadcast_if_small
+from farelake.llm.numbering import with_position
 from farelake.session import local_frame
-from farelake.sources.scratch import staged, staging
-
-# `monotonically_increasing_id` keeps a row's number within its partition in this many low bits.
-_ROW_BITS = 33
+from farelake.sources.scratch import staging
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -81,7 +78,8 @@ def pack_into_batches(
         bucketed = sequences.join(F.broadcast(local_frame(spark, layout, schema)), "n_tokens")
         shuffled = bucketed.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "token_start", "n_tokens"))
         # `row` orders only sequences that are alike in all else, and lets a range of them span several tasks.
-        numbered = _with_position(shuffled, "padded_length", "lot", "doc_id", "token_start", "n_tokens", "row")
+        order = ["padded_length", "lot", "doc_id", "token_start", "n_tokens", "row"]
+        numbered = with_position(shuffled, order, "position")
     return numbered.selectExpr(
         "doc_id",
         "token_start",
@@ -101,15 +99,3 @@ def _batch_layout(histogram: Mapping[int, int], boundaries: list[int], token_bud
     n_batches = [-(-size // (token_budget // padded)) for size, padded in zip(sizes, boundaries)]
     buckets = list(zip(boundaries, accumulate(sizes, initial=0), accumulate(n_batches, initial=0), n_batches))
     return [(length, *buckets[bucket]) for length, bucket in bucket_of.items()]
-
-
-def _with_position(rows: DataFrame, *order: str) -> DataFrame:
-    """Number the rows from 0 in `order`. Each task numbers its own range; only the sizes of ranges are collected."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = staged(ranged.withColumn("row", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("range", F.shiftright("row", _ROW_BITS))
-    sizes = dict(sorted(numbered.groupBy("range").count().collect()))
-    offsets = list(zip(sizes, accumulate(sizes.values(), initial=0)))
-    offsets = local_frame(rows.sparkSession, offsets, StructType.fromDDL("range long, offset long"))
-    position = F.col("offset") + F.col("row") % 2**_ROW_BITS
-    return numbered.join(broadcast_if_small(offsets), "range").withColumn("position", position)
