@@ -14,9 +14,11 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
+from farelake.functions.text import quoted
 from farelake.llm.columns import private_name
+from farelake.llm.numbering import with_position
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.session import local_frame
 from farelake.sources.scratch import Stage, staging
@@ -31,7 +33,7 @@ _RATES = "source string, source_size long, target double, whole int, chance doub
 
 @dataclass(frozen=True)
 class Mix:
-    """A drawn mix: the rate of each source, and the tickets of the documents that are rounded up."""
+    """A drawn mix: the rate of each source, and the tickets of which `n_up` of `n_rows` rows are rounded up."""
 
     rates: DataFrame
     winners: DataFrame
@@ -41,16 +43,23 @@ class Mix:
     def assign_copies(self, docs: DataFrame) -> DataFrame:
         """Add `copies`, how often the mix takes a document, and its source's `source_size` and `target`.
 
-        `docs` need the columns that the mix was drawn from. Their other columns stay, unless named like a new one.
+        `docs` are the rows that the mix was drawn from. Their other columns stay, unless named like a new one.
         """
-        name, total, target, whole, chance, winner = (private_name() for _ in range(6))
-        copies = F.coalesce(F.col(whole), F.lit(0)) + (F.col(winner).isNotNull() & (F.col(chance) > 0)).cast("int")
-        return (
-            docs.join(self.rates.toDF(name, total, target, whole, chance), self.source.eqNullSafe(F.col(name)), "left")
-            .join(self.winners.toDF(winner), self.ticket == F.col(winner), "left")
-            .withColumns({"copies": copies, "source_size": F.col(total), "target": F.col(target)})
-            .drop(name, total, target, whole, chance, winner)
+        name, total, target, whole, chance, winner, n_up, n_rows, turn = working = [private_name() for _ in range(9)]
+        rated = docs.join(
+            self.rates.toDF(name, total, target, whole, chance), self.source.eqNullSafe(F.col(name)), "left"
         )
+        drawn = rated.join(self.winners.toDF(winner, n_up, n_rows), self.ticket == F.col(winner), "left")
+        drawn = drawn.withColumn(turn, F.lit(0))
+        if not self.winners.where("n_up < n_rows").isEmpty():
+            is_divided = F.coalesce(F.col(n_up) < F.col(n_rows), F.lit(False))
+            in_line = _line_up(drawn.where(is_divided), winner, _content_hash(docs), turn)
+            drawn = drawn.where(~is_divided).unionByName(in_line)
+        # The turns of a ticket's rows are consecutive, so they leave each remainder once.
+        is_up = (F.col(chance) > 0) & (F.col(turn) % F.col(n_rows) < F.col(n_up))
+        copies = F.coalesce(F.col(whole), F.lit(0)) + F.when(is_up, 1).otherwise(0)
+        added = {"copies": copies, "source_size": F.col(total), "target": F.col(target)}
+        return drawn.withColumns(added).drop(*working)
 
 
 def source_sizes(docs: DataFrame, size: str, source: str = "source", max_sources: int = 100_000) -> dict[Source, int]:
@@ -96,8 +105,9 @@ def draw_mix(
 
     Null is a source like any other, and a source that `sizes` lacks is left out of the mix. A size that is null or
     negative counts as 0, like that of a null or empty text, and such a document is rounded down. Even the longest is
-    taken whole or not at all. Rows that agree in source, id and size, null ids included, are rounded together like one
-    larger document. Other columns are ignored. An empty table gives an empty mix.
+    taken whole or not at all. Rows that agree in source, id and size, null ids included, each count as a document: as
+    many of them are rounded up as the rate asks, so that even a much repeated row cannot take a source off its target.
+    Other columns are ignored. An empty table gives an empty mix.
     """
     if fan_in < 2:
         raise ValueError("A node of the tree must combine at least two documents")
@@ -109,15 +119,26 @@ def draw_mix(
 
     name, ticket = F.col(source).cast("string"), F.xxhash64(F.lit(seed), source, doc_id, _size(size))
     entrants = docs.select(name.alias("source"), ticket.alias("ticket"), _size(size).alias("size"))
+    # Transfers among equal rows fill a known number of them and leave one open, so only that one enters the tree.
     undecided = (
         join_null_safe(entrants, rates, ["source"])
         .where("chance > 0 AND size > 0")
-        .groupBy("source", "ticket", "chance")
-        .agg((F.sum("size") * _MASS_PER_UNIT).alias("capacity"))
-        .selectExpr("source", "ticket", "capacity", "bigint(rint(capacity * chance)) AS mass")
+        .groupBy("source", "ticket", "chance", (F.col("size") * _MASS_PER_UNIT).alias("capacity"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("n_up", F.expr("floor(n_rows * chance)"))
+        .withColumn("mass", F.expr("bigint(rint(capacity * (n_rows * chance - n_up)))"))
+        .drop("chance")
     )
     with staging(spark) as stage:
-        return Mix(rates, broadcast_if_small(_round_in_tree(stage(undecided), fan_in, stage)), name, ticket)
+        undecided = stage(undecided)
+        winners = (
+            undecided.where("n_rows > 1 OR n_up > 0")
+            .select("ticket", "n_up", "n_rows")
+            .union(_round_in_tree(undecided, fan_in, stage).select("ticket", F.lit(1), F.lit(1)))
+            .groupBy("ticket")
+            .agg(F.sum("n_up").alias("n_up"), F.max("n_rows").alias("n_rows"))
+        )
+        return Mix(rates, broadcast_if_small(winners.where("n_up > 0")), name, ticket)
 
 
 def repeat_rows(docs: DataFrame, copies: str = "copies") -> DataFrame:
@@ -154,7 +175,7 @@ def _round_in_tree(undecided: DataFrame, fan_in: int, stage: Stage) -> DataFrame
         widest = math.ceil(widest / fan_in)
     # The last open document of a source has no partner left, and goes whichever way is nearer to the target.
     rounded_up.append(nodes.where("mass >= capacity - mass"))
-    return reduce(DataFrame.unionByName, rounded_up).select("ticket").distinct()
+    return reduce(DataFrame.unionByName, rounded_up).select("ticket")
 
 
 def _duel(node: pa.Table) -> pa.Table:
@@ -171,5 +192,18 @@ def _duel(node: pa.Table) -> pa.Table:
     return node.drop_columns(["mass", "draw"]).append_column("mass", pa.array(masses, pa.int64()))
 
 
+def _line_up(repeats: DataFrame, ticket: str, content: Column, turn: str) -> DataFrame:
+    """Give the rows of each ticket consecutive turns, in the order of `content`. A large group spans many tasks."""
+    lot, row = private_name(), private_name()
+    with staging(repeats.sparkSession) as stage:
+        told_apart = stage(repeats.withColumns({lot: content, row: F.monotonically_increasing_id()}))
+        shuffled = told_apart.withColumn(lot, F.xxhash64(ticket, lot))
+        return with_position(shuffled, [ticket, lot, row], turn).drop(lot, row)
+
+
+def _content_hash(docs: DataFrame) -> Column:
+    return F.xxhash64(*(quoted(field.name) for field in docs.schema if isinstance(field.dataType, AtomicType)))
+
+
 def _size(size: str) -> Column:
     return F.greatest(F.col(size).cast("long"), F.lit(0))

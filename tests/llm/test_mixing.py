@@ -65,7 +65,7 @@ def test_a_deep_tree_meets_the_targets_fairly_and_repeatably(spark):
     assert values(assign_copies(docs, sizes, targets, "size", seed=1, fan_in=16)) != values(mixed)
 
 
-def test_odd_rows_all_stay_and_repeats_agree(spark):
+def test_odd_rows_all_stay_and_repeats_are_rounded_one_by_one(spark):
     rows = [(1, "a", None), (2, "a", -4), (None, "a", 10), (None, "a", 10), (3, "a", 20), (4, "empty", 0)]
     docs = table(spark, [(*row, "clash", "kept") for row in rows], f"{SIZED}, copies string, ticket string")
     sizes = source_sizes(docs, "size")
@@ -73,13 +73,38 @@ def test_odd_rows_all_stay_and_repeats_agree(spark):
     mixed = assign_copies(docs, sizes, {"a": 60, "empty": 0}, "size")
 
     copies = [copies for _, copies in values(mixed, "doc_id", "copies")]
-    assert copies in ([2, 2, 1, 1, 1, 0], [1, 1, 1, 1, 2, 0])
+    assert copies == [1, 2, 1, 1, 2, 0]
     assert values(repeat_rows(mixed), "ticket") == ["kept"] * sum(copies)
     assert assign_copies(docs.limit(0), source_sizes(docs.limit(0), "size"), {}, "size").isEmpty()
     with pytest.raises(ValueError, match="more than 1 sources"):
         source_sizes(docs, "size", max_sources=1)
 
 
+def test_a_row_that_is_a_third_of_the_table_does_not_move_the_total(spark):
+    rows = [(n, "hot", 5 + n % 20, "own") for n in range(1000)] + [(7, "hot", 20, "same")] * 601
+    rows += [(None, "hot", 9, f"text {n}") for n in range(200)]
+    sizes = {"hot": sum(row[2] for row in rows)}
+    targets = {"hot": sizes["hot"] * Fraction("1.4")}
+
+    def mix(ordered: list[tuple]) -> list[tuple]:
+        mixed = assign_copies(table(spark, ordered, f"{SIZED}, position string"), sizes, targets, "size", fan_in=64)
+        return values(mixed, "doc_id", "position", "size", "copies")
+
+    found = mix(rows)
+
+    assert sum(size * copies for *_, size, copies in found) == pytest.approx(float(targets["hot"]), abs=12.1)
+    assert sum(copies for _, text, _, copies in found if text == "same") in (841, 842)
+    assert sum(copies for doc_id, *_, copies in found if doc_id is None) == 280
+    with spark_settings(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+        assert mix(rows[::-1]) == found
+
+
+def test_a_source_of_one_repeated_row_meets_its_target(spark):
+    mixed = assign_copies(table(spark, [(1, "a", 10)] * 100, SIZED), {"a": 1000}, {"a": 250}, "size")
+
+    assert values(mixed, "copies") == [0] * 75 + [1] * 25
+
+
 def test_the_query_takes_half_as_much_again_and_no_document_over_twice(spark, sample_dir):
     mixed, expected = queries.source_mix(spark, sample_dir), duck(sample_dir, statements.SOURCE_SIZES)
 
