@@ -14,6 +14,8 @@ UNDETERMINED = "und"
 _PASSAGE_CHARS = 1024
 # So many times more documents are drawn than are needed, to make up for copies and for texts without letters.
 _OVERDRAW = 4
+# A language that still has too few is drawn again, from so many times more documents.
+_WIDENING = 16
 # A long text soon compresses against itself, not the dictionary. Short frames keep margins alike at every length.
 _FRAME_BYTES = 2048
 # A few words alone would be stored uncompressed whatever the dictionary. With this after them, matches still count.
@@ -36,31 +38,26 @@ def learn_dictionaries(
     """A raw-content dictionary for each language, made of one passage each from `docs_per_language` documents.
 
     Documents and passages are picked by the hash of the text, so reruns agree. Languages are counted first, so that the
-    scan keeps only a few times that many documents of each, however common it is. Rows whose language is null, or whose
+    scan keeps only a few times that many documents of each, however common it is. A language that comes up short,
+    because most of its rows are copies or empty, is drawn again more widely. Rows whose language is null, or whose
     passage has no letter, teach nothing. More than `max_languages` languages are refused.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna(subset="lang")
     counts = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"The column {lang} has more than {max_languages} languages")
-    if not counts:
-        return {}
 
-    pick = F.xxhash64("text")
-    n_docs = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
-    first_char = F.pmod(pick, F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
-    drawn = (
-        labelled.where(F.pmod(pick, n_docs) < _OVERDRAW * docs_per_language)
-        .select("lang", pick.alias("pick"), F.substring("text", first_char, _PASSAGE_CHARS).cast("binary"))
-        .dropna()
-        .distinct()
-    )
     passages: dict[str, list[bytes]] = {}
-    for language, _, content in sorted(drawn.collect()):
-        passage = content.decode(errors="replace")
-        if _has_letter(passage) and len(passages.setdefault(language, [])) < docs_per_language:
-            passages[language].append(_normalise(passage))
-    return {language: b" ".join(parts)[:dictionary_bytes] for language, parts in passages.items()}
+    n_drawn = _OVERDRAW * docs_per_language
+    while counts:
+        passages |= _draw_passages(labelled, counts, n_drawn)
+        counts = {
+            language: n_docs
+            for language, n_docs in counts.items()
+            if n_docs > n_drawn and len(passages.get(language, ())) < docs_per_language
+        }
+        n_drawn *= _WIDENING
+    return {language: b" ".join(parts[:docs_per_language])[:dictionary_bytes] for language, parts in passages.items()}
 
 
 def identify_language(
@@ -98,6 +95,24 @@ def identify_language(
     return with_measures(docs, text, identify, "lang_pred string, margin double, rejected boolean")
 
 
+def _draw_passages(labelled: DataFrame, counts: Mapping[str, int], n_drawn: int) -> dict[str, list[bytes]]:
+    """For each language of `counts`, a passage of every distinct text among about `n_drawn` of its rows."""
+    pick = F.xxhash64("text")
+    n_docs = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    first_char = F.pmod(pick, F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
+    drawn = (
+        labelled.where(F.pmod(pick, n_docs) < n_drawn)
+        .select("lang", pick.alias("pick"), F.substring("text", first_char, _PASSAGE_CHARS).alias("passage"))
+        .where(F.col("passage").rlike(r"\p{L}"))
+        .withColumn("passage", F.col("passage").cast("binary"))
+        .distinct()
+    )
+    passages: dict[str, list[bytes]] = {}
+    for language, _, passage in sorted(drawn.collect()):
+        passages.setdefault(language, []).append(_normalise(passage.decode(errors="replace")))
+    return passages
+
+
 def _has_letter(content: str) -> bool:
     return any(map(str.isalpha, content))
 

@@ -65,6 +65,15 @@ def test_learning_is_bounded_and_ignores_the_order_of_rows(spark):
         learn_dictionaries(forwards, docs_per_language=5, max_languages=2)
 
 
+def test_a_language_is_learned_although_nearly_all_its_rows_are_copies_or_empty(spark):
+    crowd = [(prose(0, 12), "north")] * 5000 + [(None, "south"), ("12 34", "south")] * 2500
+
+    learned = learn_dictionaries(table(spark, EXAMPLES + crowd, "text string, lang string"), docs_per_language=5)
+
+    assert learned.keys() == SYLLABLES.keys()
+    assert min(map(len, learned.values())) > 2500
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     found = queries.language_id(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").toPandas()
 
