@@ -28,9 +28,10 @@ _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split
 _ARTICLES = frozenset({"article", "main"})
 _LAYOUT = frozenset("body center details div fieldset head header hgroup html section".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-_BLOCKS = _ARTICLES | _LAYOUT | _CLOSED_BY_SIBLING | frozenset(
-    "address aside blockquote br caption dialog dl figcaption figure footer form h1 h2 h3 h4 h5 h6 hr menu nav ol p "
-    "pre summary table tbody tfoot thead ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _ARTICLES | _LAYOUT | _CLOSED_BY_SIBLING | _HEADINGS | frozenset(
+    "address aside blockquote br caption dialog dl figcaption figure footer form hr menu nav ol p pre summary table "
+    "tbody tfoot thead ul".split()
 )
 
 # Elements, and words in a class, id or role, that mark the furniture around an article.
@@ -44,6 +45,8 @@ _FURNITURE_WORDS = _READER_WORDS | frozenset(
     "contentinfo cookie cookies copyright dialog footer gdpr menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+# With one of these beside it, as in "content-sidebar-wrap", such a word may only say what else a wrapper holds.
+_WRAPPER_WORDS = frozenset("container content layout main page site wrap wrapper".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?)""", re.DOTALL
@@ -76,12 +79,20 @@ class Page(NamedTuple):
         return {block: " ".join("".join(texts).split()) for block, texts in parts.items()}
 
 
+class _Furniture(IntEnum):
+    """Whether an element is furniture. What is only presumed so may turn out to wrap the article."""
+
+    NO = 0
+    PRESUMED = 1
+    CERTAIN = 2
+
+
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     name: str = ""
     block_name: str = ""
-    furniture: str = ""
+    furniture: _Furniture = _Furniture.NO
     article: int = 0
     in_link: bool = False
 
@@ -163,11 +174,11 @@ class _Reader:
                 return self._count_tag(element, self._stack[-1])
 
     def _child(self, parent: _Element, name: str, attributes: str) -> _Element:
-        # Some sites wrap a whole page in a form, and the main element is content wherever it stands.
-        resumes = name == "main" or (name == "article" and parent.furniture == "form")
-        furniture = "" if resumes else parent.furniture
-        if furniture in ("", "form") and _is_furniture(name, attributes, bool(parent.article)):
-            furniture = name
+        # The main element is content wherever it stands.
+        resumes = name == "main" or (name == "article" and parent.furniture == _Furniture.PRESUMED)
+        furniture = _Furniture.NO if resumes else parent.furniture
+        if furniture != _Furniture.CERTAIN:
+            furniture = max(furniture, _furniture(name, attributes, bool(parent.article)))
         article = parent.article
         if name in _ARTICLES and not furniture:
             article = self._n_articles = self._n_articles + 1
@@ -187,16 +198,20 @@ class _Reader:
         self._pending[kind] += 1
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _furniture(name: str, attributes: str, in_article: bool) -> _Furniture:
     if name in _FURNITURE_ELEMENTS or (name == "header" and not in_article):
-        return True
+        # Some sites wrap a whole page in a form.
+        return _Furniture.PRESUMED if name == "form" else _Furniture.CERTAIN
     if not attributes or name in ("html", "body", "main"):
-        return False
+        return _Furniture.NO
     found = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in found or "display:none" in found.get("style", "").replace(" ", "").lower():
-        return True
-    names = " ".join(found.get(key, "") for key in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if name == "article":
-        return bool(words & _READER_WORDS)
-    return bool(words & _FURNITURE_WORDS or (words & _HEADER_WORDS and not in_article))
+        return _Furniture.CERTAIN
+    # A heading's id is made from its text, as in "market-share", and says nothing about its purpose.
+    keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    words = {word.lower() for word in _NAME_WORD.findall(" ".join(found.get(key, "") for key in keys))}
+    if words & _READER_WORDS:
+        return _Furniture.CERTAIN
+    if name == "article" or not (words & _FURNITURE_WORDS or (words & _HEADER_WORDS and not in_article)):
+        return _Furniture.NO
+    return _Furniture.PRESUMED if words & _WRAPPER_WORDS and not in_article else _Furniture.CERTAIN

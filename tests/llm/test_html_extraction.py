@@ -34,6 +34,11 @@ PAGES = {
     f"<form><article><p>{STORY}</p><form><label>Mail</label></form><p hidden>no<p>yes</article></form>": (
         f"{STORY}\nyes"
     ),
+    f"<div class=content-sidebar-wrap><article><p>{STORY}</article><div class=sidebar>{ASIDE}</div></div>": STORY,
+    f"<article><p>{STORY}</article><div class=comments-wrapper><article><p>{ASIDE}</article></div>": STORY,
+    f"<article><p>{STORY}<div class=related-content><article>{ASIDE}</article></div><p>End.": f"{STORY}\nEnd.",
+    f"<div class=sidebar-content>{ASIDE}</div><div><p>{STORY}</div>": STORY,
+    f"<article><p>{STORY}<h2 id=market-share>Market share</h2><p>End.</article>": f"{STORY}\nMarket share\nEnd.",
     "<article>first one</article><article>other one</article>": "first one",
     "<div>" * 5000 + "<p>word</p>" * 5000: "\n".join(["word"] * 5000),
 }
