@@ -1,6 +1,6 @@
 """An exact Jaccard similarity join on word shingles, by token-combination prefixes. `join` describes the steps."""
 
-from farelake.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from farelake.llm.jaccard.join import count_links, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from farelake.llm.jaccard.similarity import Similarity
 
-__all__ = ["Similarity", "drop_near_duplicates", "near_duplicate_groups", "similar_pairs"]
+__all__ = ["Similarity", "count_links", "drop_near_duplicates", "near_duplicate_groups", "similar_pairs"]

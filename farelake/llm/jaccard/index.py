@@ -10,13 +10,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farelake.llm.jaccard.components import connected_components
 from farelake.llm.jaccard.signatures import prefix_signatures
 from farelake.llm.jaccard.similarity import Similarity
-from farelake.llm.jaccard.verification import tile_links
+from farelake.llm.jaccard.verification import tile_link_counts, tile_links
 from farelake.llm.texts import balanced_runs, offsets_of, packed, unpacked
 from farelake.operators.joins import broadcast_if_small
 from farelake.sources.scratch import Stage
@@ -39,9 +39,14 @@ class SignatureIndex:
 
     def links(self) -> DataFrame:
         """Every link, once, as `node` and `other`."""
-        blocks = self._deal_into_blocks(self._followers, "leader")
-        between = self._tiles_between_blocks(blocks.withColumn("component", F.col("node")))
-        return self._verify(_tiles_within_blocks(blocks).unionByName(between), spanning_only=False)
+        return self._verify(self._all_tiles(), spanning_only=False)
+
+    def link_counts(self, weights: DataFrame) -> DataFrame:
+        """`node` and `n_links` for every linked set. A partner counts as many times as its `n_rows` in `weights`."""
+        similarity = self._similarity
+        tiles = self._filled(self._all_tiles().join(weights, "node"))
+        counted = tiles.applyInArrow(lambda tile: tile_link_counts(tile, similarity), "node long, n_links long")
+        return counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
     def components(self) -> DataFrame:
         """`node` and `component` for every linked set but the smallest of each component.
@@ -127,9 +132,17 @@ class SignatureIndex:
         sides = tiles.selectExpr("left", "right", "stack(2, left, true, right, false) AS (block, is_left)")
         return sides.join(postings.select("node", "block").distinct(), "block").drop("block")
 
+    def _all_tiles(self) -> DataFrame:
+        """The seats of tiles that hold every candidate pair exactly once."""
+        blocks = self._deal_into_blocks(self._followers, "leader")
+        between = self._tiles_between_blocks(blocks.withColumn("component", F.col("node")))
+        return _tiles_within_blocks(blocks).unionByName(between)
+
+    def _filled(self, seats: DataFrame) -> GroupedData:
+        return seats.join(self._profiles.drop("frequencies"), "node").groupBy("left", "right")
+
     def _verify(self, seats: DataFrame, spanning_only: bool) -> DataFrame:
-        similarity = self._similarity
-        tiles = seats.join(self._profiles.drop("frequencies"), "node").groupBy("left", "right")
+        similarity, tiles = self._similarity, self._filled(seats)
         return tiles.applyInArrow(lambda tile: tile_links(tile, similarity, spanning_only), "node long, other long")
 
 

@@ -7,7 +7,7 @@
 
 No step samples or caps, so the result equals that of comparing all pairs, up to collisions of 64-bit shingle hashes.
 
-All three functions treat odd input alike. A text that is null or has no word is linked with nothing. Texts are used
+All four functions treat odd input alike. A text that is null or has no word is linked with nothing. Texts are used
 whole at any length. Rows are told apart by their integer id and their text, so ids may be null or repeated; null counts
 as the largest id. An empty table gives an empty result.
 """
@@ -83,6 +83,24 @@ def similar_pairs(
         return staged(pairs), staged(members.selectExpr("doc_id", "hex(digest) AS class_id"))
 
 
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """For each row: `doc_id`, `class_id` as in `similar_pairs`, and `n_links`, the other rows that it is linked with.
+
+    Copies and repeated rows each count. Links are added up in the tasks that verify them, so no pair is ever shuffled
+    or stored, but all pairs of near copies are still compared.
+    """
+    with staging(docs.sparkSession) as stage:
+        members, classes, index = _build_index(docs, similarity, doc_id, text, stage)
+        sizes = members.where("size > 0").groupBy("digest").agg(F.count("*").alias("n_rows"))
+        weights = stage(classes.select("node", "digest").join(sizes, "digest"))
+        counted = weights.join(index.link_counts(weights.drop("digest")), "node", "left")
+        counted = counted.selectExpr("digest", "n_rows - 1 + coalesce(n_links, 0) AS n_links")
+        found = members.join(broadcast_if_small(counted), "digest", "left")
+        return staged(found.selectExpr("doc_id", "hex(digest) AS class_id", "coalesce(n_links, 0) AS n_links"))
+
+
 def _groups(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
     """Each row's `doc_id`, `text_hash` and `n_shingles`, with the id and hash of the first row of its group."""
     with staging(docs.sparkSession) as stage:

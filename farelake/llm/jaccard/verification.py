@@ -16,15 +16,28 @@ def tile_links(tile: pa.Table, similarity: Similarity, spanning_only: bool) -> p
     """
     # A task that runs again after a lost executor must pick the same edges, in whatever order its rows arrive.
     tile = tile.sort_by("node")
-    nodes, sizes, is_left = (tile[name].to_numpy() for name in ("node", "size", "is_left"))
+    nodes, ends = tile["node"].to_numpy(), _linked_rows(tile, similarity)
+    first, second = _spanning_edges(len(nodes), *ends) if spanning_only else ends
+    return pa.table({"node": nodes[first], "other": nodes[second]})
+
+
+def tile_link_counts(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """For each set that has a link in the tile, the `n_rows` of its partners there, added up."""
+    first, second = _linked_rows(tile, similarity)
+    n_rows, n_links = tile["n_rows"].to_numpy(), np.zeros(len(tile), np.int64)
+    np.add.at(n_links, first, n_rows[second])
+    np.add.at(n_links, second, n_rows[first])
+    return pa.table({"node": tile["node"], "n_links": n_links}).filter(n_links > 0)
+
+
+def _linked_rows(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    sizes, is_left = tile["size"].to_numpy(), tile["is_left"].to_numpy()
     left = np.flatnonzero(is_left)
     right = left if is_left.all() else np.flatnonzero(~is_left)
     overlaps = _overlaps(*unpacked(tile["shingles"], np.uint64), left, right)
     is_link = similarity.links(overlaps, sizes[left, None], sizes[None, right])
     rows, columns = np.nonzero(np.triu(is_link, 1) if right is left else is_link)
-    ends = (left[rows], right[columns])
-    first, second = _spanning_edges(len(nodes), *ends) if spanning_only else ends
-    return pa.table({"node": nodes[first], "other": nodes[second]})
+    return left[rows], right[columns]
 
 
 def _overlaps(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

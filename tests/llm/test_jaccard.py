@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from farelake.llm import queries, statements
-from farelake.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from farelake.llm.jaccard import Similarity, count_links, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from farelake.llm.jaccard.components import connected_components
 from farelake.llm.jaccard.shingles import shingle_sets
 from farelake.llm.jaccard.signatures import prefix_signatures
@@ -147,6 +147,22 @@ def test_the_join_loses_and_repeats_no_link(spark, corpus):
     assert len(set(classes.values())) == len({shingles_of(text, 3) for text in corpus})
 
 
+@pytest.mark.slow
+def test_link_counts_equal_those_of_all_pairs_with_copies_and_null_ids(spark, corpus):
+    rows = list(enumerate(corpus))
+    rows += rows[:30] + [(None, text) for text in corpus[20:40]]
+
+    found = values(count_links(table(spark, rows), STRAINED), "doc_id", "n_links")
+
+    ends = Counter(end for link in all_links([text for _, text in rows], STRAINED) for end in link)
+    assert Counter(found) == Counter((doc_id, ends[n]) for n, (doc_id, _) in enumerate(rows))
+
+
+@pytest.mark.slow
+def test_an_empty_table_has_no_link_counts(spark):
+    assert count_links(table(spark, [])).isEmpty()
+
+
 @pytest.mark.slow
 def test_one_row_of_each_group_stays_although_ids_are_null_or_repeated(spark):
     first, second, third = prose(1), prose(2), prose(3)
