@@ -1,18 +1,23 @@
 """Trips that were delivered more than once, within a file or across files."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.months import month_text, period_number
-from farelake.periods import MONTH, YEAR, Period
+from farelake.periods import MONTH, PERIOD, YEAR, Period
 from farelake.schemas import TRIP_COLUMNS
+from farelake.session import spread
 from farelake.sources.storage import join
-from farelake.sources.stored import PeriodTable, periods_in
+from farelake.sources.stored import PeriodTable
 
 _MONTHS_PER_MASK = 64
 
+# Nearly every trip is a group of its own, so a task holds all the trips that it reads, at about 250 bytes each.
+_TRIPS_PER_TASK = 500_000
+
 
 def distinct_trips(trips: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """One row per set of identical trips, under its earliest period, with its `copies` and the `periods` they span.
@@ -38,10 +43,15 @@ def distinct_trips(trips: DataFrame, periods: Sequence[Period]) -> DataFrame:
 
 
 def store_distinct_trips(trips: DataFrame, folder: str) -> PeriodTable:
-    """Write `distinct_trips` to `<folder>/distinct_trips`, partitioned by period. The source stays as it is."""
-    periods = periods_in(trips)
-    # The grouping leaves every task with some trips of every period, which would give each period many slivers.
-    distinct = distinct_trips(trips, periods).hint("rebalance", YEAR, MONTH)
-    table = PeriodTable(trips.sparkSession, join(folder, "distinct_trips"), distinct.schema)
-    table.write(distinct, periods=periods)
+    """Write `distinct_trips` to `<folder>/distinct_trips`, partitioned by period. The source stays as it is.
+
+    More trips are grouped by more tasks, not by larger ones.
+    """
+    counts = {Period.of(*period): count for *period, count in trips.groupBy(*PERIOD).count().collect()}
+    periods = sorted(counts)
+    with spread(trips, math.ceil(sum(counts.values()) / _TRIPS_PER_TASK)) as rows:
+        # The grouping leaves every task with some trips of every period, which would give each period many slivers.
+        distinct = distinct_trips(rows, periods).hint("rebalance", YEAR, MONTH)
+        table = PeriodTable(trips.sparkSession, join(folder, "distinct_trips"), distinct.schema)
+        table.write(distinct, periods=periods)
     return table

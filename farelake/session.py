@@ -69,27 +69,29 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def for_partitioned_write(rows: DataFrame) -> DataFrame:
     """The same rows in a session that writes partitions without sorting, unless theirs has made its own choice."""
+    return _under(rows, _WRITE_SETTINGS) if _left_open(rows.sparkSession, _WRITE_SETTINGS) else rows
+
+
+@contextmanager
+def spread(rows: DataFrame, tasks: int) -> Iterator[DataFrame]:
+    """The same rows, whose scans and shuffles are cut into about `tasks` parts, or more, for the jobs in the block."""
     spark = rows.sparkSession
-    if not _left_open(spark, _WRITE_SETTINGS):
-        return rows
-    view = f"farelake_{uuid.uuid4().hex}"
-    # Without the filter, dropping the view would also drop `rows` from the cache.
-    rows.where("true").createTempView(view)
-    try:
-        return session_with(spark, _WRITE_SETTINGS).table(view)
-    finally:
-        spark.catalog.dropTempView(view)
+    splits = max(tasks, spark.sparkContext.defaultParallelism)
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Files are split by the settings of the session that opened them.
+    with tuned(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        yield _under(rows, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
+def tuned(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> Iterator[None]:
     """Apply the job settings that the session has left open, until the last job that runs with them has ended."""
     session = spark._jsparkSession.sessionUUID()
     with _relying_lock:
-        left_open = _left_open(spark, JOB_SETTINGS)
-        held = [(session, key) for key in JOB_SETTINGS if key in left_open or (session, key) in _relying]
+        left_open = _left_open(spark, settings)
+        held = [(session, key) for key in settings if key in left_open or (session, key) in _relying]
         for key in left_open:
-            spark.conf.set(key, JOB_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         _relying.update(held)
     try:
         yield
@@ -125,5 +127,15 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _under(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    spark, view = rows.sparkSession, f"farelake_{uuid.uuid4().hex}"
+    # Without the filter, dropping the view would also drop `rows` from the cache.
+    rows.where("true").createTempView(view)
+    try:
+        return session_with(spark, settings).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def _left_open(spark: SparkSession, keys: Iterable[str]) -> list[str]:
     return [key for key in keys if spark.conf.get(key, None) is None]

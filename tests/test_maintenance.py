@@ -213,6 +213,25 @@ def test_deduplicating_many_months_leaves_one_file_for_each(spark, tmp_path):
     assert len(table.read().inputFiles()) == len(years)
 
 
+def test_more_trips_are_deduplicated_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("farelake.maintenance.repeats._TRIPS_PER_TASK", 2, raising=False)
+    frame(spark, [trip(extra=step % 50) for step in range(100)]).coalesce(1).write.parquet(str(tmp_path / "trips"))
+    trips, context = spark.read.parquet(str(tmp_path / "trips")), spark.sparkContext
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "0"}
+
+    with settings(spark, unmerged):
+        before = spark.conf.getAll
+        context.setLocalProperty("spark.jobGroup.id", "deduplication")
+        table = store_distinct_trips(trips, str(tmp_path))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert spark.conf.getAll == before
+
+    tracker = context.statusTracker()
+    stages = tracker.getJobInfo(max(tracker.getJobIdsForGroup("deduplication"))).stageIds
+    assert [tracker.getStageInfo(stage).numTasks >= 50 for stage in stages] == [True] * 3
+    assert values(table.read(), "extra", "copies") == [(step, 2) for step in range(50)]
+
+
 def test_refiling_again_adds_no_rows_and_keeps_undated_trips_apart(spark, tmp_path):
     trips = frame(spark, [trip(), trip("2001-01-01 00:00"), trip(None)])
 
