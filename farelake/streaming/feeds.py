@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.schemas import SUBMISSION_FILE, YELLOW_FILE
-from farelake.session import tuned
+from farelake.session import for_partitioned_write, tuned
 from farelake.sources.landing import FOLDER_FIELDS, LandingZone, with_folder_period
 from farelake.sources.stored import PeriodTable
 
@@ -33,7 +33,11 @@ def arriving_submissions(zone: LandingZone, files_per_batch: int | None = None)
 
 
 def append_files(rows: DataFrame, table: PeriodTable, progress: str, every: str | None) -> StreamingQuery:
-    """Append each batch to `table` through Spark's file sink."""
+    """Append each batch to `table` through Spark's file sink, without a task holding its rows to sort them.
+
+    The sink reads that setting at every batch, so unless the caller's session has it, the stream runs in a second one.
+    """
+    rows = for_partitioned_write(rows)
     writer = rows.writeStream.format("parquet").partitionBy(*table.partition_columns).option("path", table.path)
     return _start(rows.sparkSession, writer, progress, every)
 

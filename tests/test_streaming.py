@@ -67,6 +67,18 @@ def test_each_landed_row_reaches_bronze_and_silver_exactly_once(lake):
         bronze.ingest_month(lake, "yellow", 2023, 1)
 
 
+def test_the_landing_streams_write_without_a_sort_and_leave_the_callers_session_alone(lake):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    land(lake.landing, [trip(), trip(month=2)])
+
+    streams = follow_landing(lake)
+    streams[-1].awaitTermination()
+
+    assert [stream._jsq.sparkSession().conf().get(open_files) for stream in streams] == ["16", "16"]
+    assert lake.spark.conf.get(open_files, None) is None
+    assert values(lake.silver.read(), "reference_month") == ["01", "02"]
+
+
 def test_a_running_stream_picks_up_the_first_file_of_an_empty_landing_zone(lake):
     Path(lake.landing.path).mkdir(parents=True)
     streams = follow_landing(lake, every="100 milliseconds")
